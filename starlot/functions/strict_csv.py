@@ -16,18 +16,19 @@ _SOUND_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line as written, quotes included; null if its quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    plain_fields = F.split(line, ",")
-    return F.when(~line.contains('"'), plain_fields).when(line.rlike(_SOUND_LINE), quoted_fields)
-
-
-def field_text(field: Column) -> Column:
-    """The content of one field from ``split_fields``; null if it is empty, quoted or not."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+    """The fields of a line, without their quotes; null if its quoting is broken."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_SOUND_LINE), F.transform(as_written, _unquote))
+    )
 
 
 def whole_number(text: Column, kind: DataType) -> Column:
     """Optionally signed ASCII digits as ``kind``; null for other text and on overflow."""
     return F.when(text.rlike(r"\A[+-]?[0-9]++\z"), text.try_cast(kind))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starlot.functions.columns import all_present
 from starlot.functions.sales import has_valid_month, is_priced
-from starlot.operators.joins import lookup
-from starlot.session import staged
+from starlot.operators.joins import fits_broadcast, lookup
+from starlot.session import cached, staged
 
 PRICE_INDEX_SWEEPS = 10
 # The factors of a price, broadest first, and how many sales without any effect each level is
@@ -38,11 +38,19 @@ def dealer_price_index(sales: DataFrame, sweeps: int = PRICE_INDEX_SWEEPS) -> Da
             (unexplained / F.sum("sales")).alias("effect"), F.sum("sales").alias("sale_count")
         )
 
-    with_dealer_effect = cells.withColumn("effect", F.lit(0.0))
-    for _ in range(sweeps):
-        models = staged(fit("model_id", with_dealer_effect))
+    models = staged(fit("model_id", cells.withColumn("effect", F.lit(0.0))))
+    # With few models no dealer has many cells. The cells can then stay partitioned by dealer
+    # throughout, and a sweep shuffles nothing but one partial sum per model and partition.
+    few_models = fits_broadcast(models)
+    with cached(cells.repartition("dealer_id") if few_models else cells) as cells:
+        for _ in range(sweeps - 1):
+            dealers = fit("dealer_id", lookup(cells, models, ["model_id"], "inner"))
+            if few_models:
+                with_dealer_effect = cells.join(dealers.hint("shuffle_hash"), "dealer_id")
+            else:
+                with_dealer_effect = lookup(cells, dealers, ["dealer_id"], "inner")
+            models = staged(fit("model_id", with_dealer_effect))
         dealers = staged(fit("dealer_id", lookup(cells, models, ["model_id"], "inner")))
-        with_dealer_effect = lookup(cells, dealers, ["dealer_id"], "inner")
     return dealers.select("dealer_id", "sale_count", F.exp("effect").alias("price_index"))
 
 

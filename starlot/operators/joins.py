@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
@@ -97,11 +98,16 @@ def salted_join(
         raise ValueError(f"a {how} join cannot be salted")
     if not hot:
         return equi_join(rows, table, on, how, null_safe=null_safe)
-    key_hash = F.xxhash64(*on)
-    salts_by_hash = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
-    salts = F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash]).otherwise(1)
+    salts_by_hash = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")
+
+    def salts(*key: Column | str) -> Column:
+        key_hash = F.xxhash64(*key)
+        return F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash.cast("string")]).otherwise(1)
+
     # Unlike a random salt, the partition id is the same when a lost task is run again; unlike a
     # hash of the row, it also spreads exact copies.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts(*on))
+    # Equal values of different types hash differently, so the table's key is hashed as the rows'.
+    table_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts(*table_key) - 1)))
     return equi_join(spread, copied, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")

@@ -21,5 +21,5 @@ def assign_keys(members: DataFrame, id_column: str, key_column: str, after: int)
 
 def greatest_key(table: DataFrame, key_column: str, reserved: int | None = None) -> int:
     """The greatest of the stored keys and ``reserved``; 0 if there is none."""
-    stored = table.agg(F.max(key_column)).first()[0]
-    return max((key for key in (stored, reserved) if key is not None), default=0)
+    stored = table.select(key_column).orderBy(F.desc(key_column)).first() or []
+    return max((key for key in (*stored, reserved) if key is not None), default=0)

@@ -1,13 +1,15 @@
-"""MERGE for tables whose format has none, built from two joins."""
+"""MERGE for tables whose format has none, built from joins."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlot.operators.joins import lookup, narrow_to_keys
+from starlot.functions.columns import all_present
+from starlot.operators.joins import fits_broadcast, hot_keys, lookup, narrow_to_keys
 
 AMBIGUOUS_MERGE = "merge refused: several source rows match the stored row "
 
@@ -28,13 +30,24 @@ def merge(
     unless ``null_safe``. If ``version`` columns are named, a row is never replaced by an older
     one. Computing the result fails if two source rows match one target row.
 
-    Both inputs are read twice, so stage a source that is costly to compute.
+    If one side is small enough to broadcast, the other is not shuffled at all. Otherwise each is
+    shuffled once, apart from the rows of hot keys, which are merged separately. Both inputs are
+    read more than once, so stage a source that is costly to compute.
     """
+    source = source.select([F.col(name).cast(kind) for name, kind in target.dtypes])
     if update is None:
         update = [name for name in target.columns if name not in on]
-    updated = update_matched(target, source, on, update, version=version, null_safe=null_safe)
-    added = unmatched(source, target, on, null_safe=null_safe)
-    return updated.unionByName(added.select(target.columns))
+    rule = {"on": on, "update": update, "version": version, "null_safe": null_safe}
+    by_lookups, by_outer_join = partial(_by_lookups, **rule), partial(_by_outer_join, **rule)
+
+    if fits_broadcast(source) or fits_broadcast(target):
+        return by_lookups(target, source)
+    hot = hot_keys(target.select(*on).union(source.select(*on)), on)
+    if not hot:
+        return by_outer_join(target, source)
+    is_hot = F.xxhash64(*on).isin(list(hot))
+    cold_rows = by_outer_join(target.where(~is_hot), source.where(~is_hot))
+    return cold_rows.union(by_lookups(target.where(is_hot), source.where(is_hot)))
 
 
 def update_matched(
@@ -47,23 +60,58 @@ def update_matched(
     null_safe: bool = False,
 ) -> DataFrame:
     """The update half of ``merge``: each target row once, changed if the source matches it."""
-    offered = {name: f"_offered_{name}" for name in [*update, *version]}
-    offers = source.groupBy(*on).agg(
-        F.count("*").alias("_offers"),
-        *[F.first(name).alias(alias) for name, alias in offered.items()],
-    )
-    accept = F.col("_offers").isNotNull()
-    if version:
-        accept &= F.struct(*[F.col(offered[name]).alias(name) for name in version]) >= F.struct(*version)
-    refusal = F.raise_error(F.concat(F.lit(AMBIGUOUS_MERGE), F.to_json(F.struct(*on))))
-    accept = F.when(F.col("_offers") > 1, refusal).otherwise(accept)
-    changes = {name: F.when(accept, F.col(offered[name])).otherwise(F.col(name)) for name in update}
-    return lookup(target, offers, on, null_safe=null_safe).withColumns(changes).select(target.columns)
+    offered = [F.first(name).alias(_offered(name)) for name in dict.fromkeys([*update, *version])]
+    relevant = narrow_to_keys(source, target, on, null_safe=null_safe)
+    offers = relevant.groupBy(*on).agg(F.count("*").alias("_offers"), *offered)
+    paired = lookup(target, offers, on, null_safe=null_safe)
+    return paired.withColumns(_updates(on, update, version)).select(target.columns)
 
 
 def unmatched(
     source: DataFrame, target: DataFrame, on: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
     """The insert half of ``merge``: the source rows whose key the target lacks."""
-    stored_keys = narrow_to_keys(target.select(*on), source, on, null_safe=null_safe)
-    return lookup(source, stored_keys.distinct(), on, "left_anti", null_safe=null_safe)
+    stored_keys = target.select(*on)
+    if not fits_broadcast(stored_keys):
+        stored_keys = narrow_to_keys(stored_keys, source, on, null_safe=null_safe).distinct()
+    return lookup(source, stored_keys, on, "left_anti", null_safe=null_safe)
+
+
+def _by_lookups(target: DataFrame, source: DataFrame, on, update, version, null_safe) -> DataFrame:
+    updated = update_matched(target, source, on, update, version=version, null_safe=null_safe)
+    return updated.union(unmatched(source, target, on, null_safe=null_safe))
+
+
+def _by_outer_join(target: DataFrame, source: DataFrame, on, update, version, null_safe) -> DataFrame:
+    # Counting a key's source rows and joining share one shuffle and sort, by hash and struct of
+    # the key. Structs take nulls as equal; flipping the hash on one side keeps null keys apart.
+    values = [name for name in target.columns if name not in on]
+    key_hash, key = F.xxhash64(*on), F.struct(*on).alias("_key")
+    source_hash = F.when(all_present(on) | F.lit(null_safe), key_hash).otherwise(F.bitwise_not(key_hash))
+    stored = target.select(key_hash.alias("_hash"), key, F.lit(True).alias("_stored"), *values)
+    offers = source.select(
+        source_hash.alias("_hash"), key, *[F.col(name).alias(_offered(name)) for name in values]
+    ).withColumn("_offers", F.count("*").over(Window.partitionBy("_hash", "_key")))
+
+    updates = _updates(on, update, version)
+    final = [
+        F.when(F.col("_stored"), updates.get(name, F.col(name))).otherwise(F.col(_offered(name))).alias(name)
+        for name in values
+    ]
+    paired = stored.join(offers, ["_hash", "_key"], "full")
+    return paired.select("_key.*", *final).select(target.columns)
+
+
+def _updates(on: Sequence[str], update: Sequence[str], version: Sequence[str]) -> dict[str, Column]:
+    """The new values of a stored row that has been paired with its ``_offers`` source rows."""
+    accept = F.col("_offers").isNotNull()
+    if version:
+        offered_version = F.struct(*[F.col(_offered(name)).alias(name) for name in version])
+        accept &= offered_version >= F.struct(*version)
+    refusal = F.raise_error(F.concat(F.lit(AMBIGUOUS_MERGE), F.to_json(F.struct(*on))))
+    accept = F.when(F.col("_offers") > 1, refusal).otherwise(accept)
+    return {name: F.when(accept, F.col(_offered(name))).otherwise(F.col(name)) for name in update}
+
+
+def _offered(name: str) -> str:
+    return f"_offered_{name}"

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from starlot.operators.joins import equi_join
-from starlot.session import slice_count
+from starlot.operators.newest import newest
+from starlot.session import size_in_bytes, slice_count
 
 SAMPLES_PER_SLICE = 20
 MIN_SLICE_ROWS = 1000
+# Below this size, sorting a group takes less time than deciding where to cut it.
+MIN_BYTES_TO_CUT = 1 << 19
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -40,14 +43,17 @@ def sliced_window(
     group: Sequence[str],
     order: Sequence[str],
     *,
+    ties_to: Sequence[str] = (),
     skewed_like: DataFrame | None = None,
     **functions: SlicedFunction,
 ) -> DataFrame:
     """Add one column per entry of ``functions``, computed over each ``group`` in ascending ``order``.
 
-    ``order`` must be unique within a group; an empty ``group`` means all rows. ``rows`` are read up
-    to four times, so stage them if they are costly, or name a cheaper frame ``skewed_like`` them
-    to draw the cut points from.
+    An empty ``group`` means all rows. ``order`` must be unique within a group, unless ``ties_to``
+    names columns: then of tied rows only the one with their greatest values is kept.
+
+    ``rows`` are read several times, so stage them if they are costly, or name a cheaper frame
+    ``skewed_like`` them to draw the cut points from.
     """
     group_hash = F.xxhash64(*group) if group else F.lit(0)
     sort_key = F.struct(group_hash.alias("group_hash"), *order)
@@ -55,10 +61,15 @@ def sliced_window(
     is_large = group_hash.isin(large_groups) if group else F.lit(True)
     sliced = rows.withColumn("_slice", F.when(is_large, slice_no).otherwise(0))
     slice_key = [*group, "_slice"]
+    in_large_groups = sliced.where(is_large)
+    if ties_to and large_groups:
+        # No cut can divide tied rows, so in large groups they are thinned out beforehand.
+        in_large_groups = newest(in_large_groups, [*slice_key, *order], ties_to)
+        sliced = sliced.where(~is_large).union(in_large_groups)
 
     carried_in = dict.fromkeys(functions, F.lit(None))
     if large_groups:
-        summaries = sliced.where(is_large).groupBy(*slice_key).agg(
+        summaries = in_large_groups.groupBy(*slice_key).agg(
             F.first(group_hash).alias("_group_hash"),
             *[f.summarise(F.struct(*order)).alias(f"_{name}") for name, f in functions.items()],
         )
@@ -71,6 +82,8 @@ def sliced_window(
         # One row per slice, and the number of slices follows the session's partitions, not the data.
         sliced = equi_join(sliced, F.broadcast(carried), slice_key, "left", null_safe=True)
 
+    if ties_to:
+        sliced = newest(sliced.repartition(*slice_key), [*slice_key, *order], ties_to)
     own_slice = Window.partitionBy(*slice_key).orderBy(*order)
     values = [f.finish(carried_in[name], own_slice).alias(name) for name, f in functions.items()]
     return sliced.select(*rows.columns, *values)
@@ -134,12 +147,11 @@ def _cut(rows: DataFrame, sort_key: Column) -> tuple[list[int], Column]:
     """The hashes of the groups worth cutting, and an expression numbering a row's slice."""
     keys = rows.select(sort_key.alias("key"))
     large_groups, cut_count, cuts_json = [], 0, "[]"
-    row_count = rows.count()
-    if row_count > MIN_SLICE_ROWS:
-        slice_rows = max(row_count / slice_count(rows.sparkSession), MIN_SLICE_ROWS)
+    if size_in_bytes(rows) > MIN_BYTES_TO_CUT:
+        slice_rows = max(rows.count() / slice_count(rows.sparkSession), MIN_SLICE_ROWS)
         place = F.row_number().over(Window.partitionBy("key.group_hash").orderBy("key"))
         large_groups, cut_count, cuts_json = (
-            keys.sample(min(SAMPLES_PER_SLICE / slice_rows, 1.0), seed=0)
+            keys.sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
             .withColumn("place", place)
             .where(F.col("place") % SAMPLES_PER_SLICE == 0)
             .agg(

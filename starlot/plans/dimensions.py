@@ -11,7 +11,7 @@ from starlot.operators.keys import assign_keys, greatest_key
 from starlot.operators.merge import unmatched, update_matched
 from starlot.operators.newest import newest
 from starlot.plans.warehouse import Warehouse, written_in_run
-from starlot.schema import DIMENSIONS, VERSION, Dimension
+from starlot.schema import DIMENSIONS, LINEAGE, VERSION, Dimension
 from starlot.session import cached, run_together
 from starlot.sources.table import Table
 
@@ -67,16 +67,22 @@ def upsert_dimension(
     continue, without gaps, after the greatest stored or reserved key.
     """
     stored = table.read()
-    carried = [*dimension.labels, *VERSION]
-    latest = newest(sales.select(dimension.id, *carried), [dimension.id])
-    with cached(written_in_run(latest, run_no)) as members:
-        known = update_matched(
-            stored, members, [dimension.id], [*carried, "updated_in_run"], version=VERSION
-        )
+    update = [*dimension.labels, *VERSION, "updated_in_run"]
+    with cached(written_in_run(members_of(sales, dimension), run_no)) as members:
         added = key_new_members(members, stored, dimension, reserved_key)
+        known = update_matched(stored, members, [dimension.id], update, version=VERSION)
         table.replace(known.unionByName(added), **notes)
 
 
+def members_of(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per id in ``sales``, null included, with its label and the version that gave it."""
+    if dimension.renamable:
+        return newest(sales.select(dimension.id, *dimension.labels, *VERSION), [dimension.id])
+    # Every version gives the same label, so none need be sorted or remembered.
+    no_version = {name: F.lit(None).cast(LINEAGE[name].dataType) for name in VERSION}
+    return sales.select(dimension.id, *dimension.labels).distinct().withColumns(no_version)
+
+
 def key_new_members(
     members: DataFrame, stored: DataFrame, dimension: Dimension, reserved_key: int | None = None
 ) -> DataFrame:

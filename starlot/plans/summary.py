@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from starlot.functions.columns import total
 from starlot.functions.sales import version
-from starlot.operators.joins import equi_join
-from starlot.operators.newest import newest
+from starlot.operators.joins import equi_join, narrow_to_keys
 from starlot.schema import BRONZE, DATE, GRAIN, LONG, VERSION, pick, struct
 from starlot.session import size_in_bytes, staged
 from starlot.sources.table import PART_BYTES, Table
@@ -59,41 +58,40 @@ class SalesSummary:
         if in_totals not in (in_state, label):
             raise ValueError(f"the refresh labelled {in_totals!r} is unfinished; repeat it first")
 
-        arrived = staged(newest(increment.select(self.counted.schema.fieldNames()), GRAIN))
+        changes = staged(self._changes(increment))
         if in_totals != label:
-            moves = self._moves(arrived, self.counted.read(touched=arrived))
-            totals = self.totals.read().unionByName(moves).groupBy(*self.group_by)
+            totals = self.totals.read().unionByName(self._moves(changes)).groupBy(*self.group_by)
             refreshed = totals.agg(*[total(name).alias(name) for name in _TALLIES])
             self.totals.replace(refreshed.where(F.col("sale_count") > 0), label=label)
-        self.counted.update(
-            arrived,
-            lambda held: newest(held.unionByName(arrived), GRAIN),
-            added_bytes=size_in_bytes(arrived),
-            label=label,
-        )
 
-    def _moves(self, arrived: DataFrame, held: DataFrame) -> DataFrame:
-        """A row adding each newer version to its group, and one withdrawing what it replaces."""
-        counted_as = version(*self.group_by, self.measure)
-        pairs = equi_join(
-            arrived.select(*GRAIN, counted_as.alias("new")),
-            held.select(*GRAIN, counted_as.alias("old")),
-            GRAIN,
-            "left",
-            null_safe=True,
+        def apply_changes(held: DataFrame) -> DataFrame:
+            unchanged = equi_join(held, changes.select(GRAIN), GRAIN, "left_anti", null_safe=True)
+            return unchanged.unionByName(changes.select(*GRAIN, "new.*"))
+
+        self.counted.update(changes, apply_changes, added_bytes=size_in_bytes(changes), label=label)
+
+    def _changes(self, increment: DataFrame) -> DataFrame:
+        """Each sale for which the increment has a ``new`` version, with the ``old`` one if any."""
+        held = narrow_to_keys(self.counted.read(touched=increment), increment, GRAIN, null_safe=True)
+        counted_as = version(*[name for name in held.columns if name not in [*GRAIN, *VERSION]])
+        versions = held.select(*GRAIN, counted_as.alias("row"), F.lit(True).alias("is_held")).union(
+            increment.select(*GRAIN, counted_as, F.lit(False))
+        )
+        compared = versions.groupBy(*GRAIN).agg(
+            F.max("row").alias("new"), F.max(F.when(F.col("is_held"), F.col("row"))).alias("old")
         )
-        signed = F.create_map(F.lit(1), "new", F.lit(-1), "old")
-        sign, value = F.col("sign").cast("bigint"), F.col("sale")[self.measure]
-        return (
-            pairs.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-            .select(F.explode(signed).alias("sign", "sale"))
-            .where(F.col("sale").isNotNull())
-            .select(
-                *[f"sale.{name}" for name in self.group_by],
-                sign.alias("sale_count"),
-                F.when(value.isNotNull(), sign).alias("value_count"),
-                (sign * value).alias("value_sum"),
-            )
+        return compared.where(~F.equal_null("new", "old"))
+
+    def _moves(self, changes: DataFrame) -> DataFrame:
+        """A row adding each new version to its group, and one withdrawing the old from its own."""
+        signed = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "row")
+        moves = changes.select(*GRAIN, signed).where(F.col("row").isNotNull())
+        sign, value = F.col("sign").cast("bigint"), F.col(self.measure)
+        return moves.select(*GRAIN, "sign", "row.*").select(
+            *self.group_by,
+            sign.alias("sale_count"),
+            F.when(value.isNotNull(), sign).alias("value_count"),
+            (sign * value).alias("value_sum"),
         )
 
 

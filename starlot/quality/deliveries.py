@@ -19,9 +19,9 @@ from starlot.session import staged
 def classify_changes(bronze: DataFrame) -> DataFrame:
     """Each delivered row as new, stale, unchanged or updated, given the version held on arrival."""
     content = [name for name in FEED_COLUMNS if name not in GRAIN]
-    delivered = bronze.select(*FEED_COLUMNS, *VERSION, "landed_at").distinct()
+    delivered = bronze.select(*FEED_COLUMNS, *VERSION, "landed_at")
     own = version(F.struct(*content).alias("content"))
-    compared = sliced_window(delivered, GRAIN, ARRIVAL, skewed_like=bronze, held=greatest_before(own))
+    compared = sliced_window(delivered, GRAIN, ARRIVAL, ties_to=["row_id"], held=greatest_before(own))
     held = F.col("held")
     change_kind = (
         F.when(held.isNull(), "new")

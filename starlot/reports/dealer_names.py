@@ -16,10 +16,12 @@ from starlot.session import staged
 
 def name_history(bronze: DataFrame) -> DataFrame:
     """Each dealer's successive names, valid from their first use until the next name's."""
-    named = _naming_rows(bronze)
-    moments = newest(named, ["dealer_id", "modified_at"], version=["row_id"])
     compared = sliced_window(
-        moments, ["dealer_id"], ["modified_at"], skewed_like=named, before=previous("dealer_name")
+        _naming_rows(bronze),
+        ["dealer_id"],
+        ["modified_at"],
+        ties_to=["row_id"],
+        before=previous("dealer_name"),
     )
     renamings = staged(
         compared.where(~F.equal_null("dealer_name", "before")).select(

@@ -73,6 +73,8 @@ class Dimension:
 
     name: str
     label: str | None = None
+    renamable: bool = False
+    """Whether rows with one id can disagree about its label."""
 
     @property
     def id(self) -> str:
@@ -91,8 +93,8 @@ class Dimension:
         return struct(pick(SILVER, [self.id, *self.labels]), **{self.key: LONG})
 
 
-BRANCH = Dimension("branch", "branch_name")
-DEALER = Dimension("dealer", "dealer_name")
+BRANCH = Dimension("branch", "branch_name", renamable=True)
+DEALER = Dimension("dealer", "dealer_name", renamable=True)
 MODEL = Dimension("model", "model_category")
 DATE = Dimension("date")
 DIMENSIONS = [BRANCH, DEALER, MODEL, DATE]

@@ -11,7 +11,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot import files
@@ -23,7 +22,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # A load compiles more than the default 100 classes, so each would be compiled again next time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SMALLEST_SPLIT = 4 << 20
+_BYTES_WORTH_A_TASK = 128 << 10
 
 
 def build_session(
@@ -80,13 +85,13 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty, typed DataFrame that the optimizer removes from any join or union."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*columns).limit(0)
+    columns = [f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in schema]
+    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, with its order and types. A missing one is an error."""
-    return rows.select(schema.fieldNames()).to(schema)
+    return rows.selectExpr(*[f"`{each.name}`" for each in schema]).to(schema)
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -97,3 +102,13 @@ def size_in_bytes(rows: DataFrame) -> int:
 def slice_count(spark: SparkSession) -> int:
     """Into how many even slices to cut skewed data: a few for each shuffle partition."""
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_over_cores(rows: DataFrame, unique_id: str) -> DataFrame:
+    """Before costly parsing, divide an input that Spark would read in too few splits.
+
+    An input large enough to give each core a split of its own is not shuffled.
+    """
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, size_in_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, unique_id) if tasks > 1 + size // _SMALLEST_SPLIT else rows

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.columns import all_of
-from starlot.functions.strict_csv import field_text, split_fields, whole_number
+from starlot.functions.strict_csv import split_fields, whole_number
 from starlot.operators.joins import lookup
 from starlot.schema import FEED, GRAIN, SENDER_NAMES, TEXT
-from starlot.session import staged
+from starlot.session import spread_over_cores, staged
 from starlot.sources.landing import ACCEPTED, land, lines_of
 from starlot.sources.runs import RunFolder
 
@@ -41,11 +41,12 @@ def parse_lines(lines: DataFrame, *, by_header: bool = False) -> DataFrame:
     its quoting is broken, it is not as wide as its header, or a number does not fit its column.
     """
     headers = staged(_headers(lines, by_header))
-    body = lookup(lines, headers, ["file_name"], "inner").where("line_id != header_line_id")
+    body = lookup(spread_over_cores(lines, "line_id"), headers, ["file_name"], "inner")
+    body = body.where(F.col("line_id") != F.col("header_line_id"))
     split = body.withColumn("fields", F.when(F.col("usable"), split_fields(F.col("raw_line"))))
 
     def text_of(index: int) -> Column:
-        return field_text(F.get("fields", F.col("places")[index]))
+        return F.nullif(F.get("fields", F.col("places")[index]), F.lit(""))
 
     texts = split.withColumns({each.name: text_of(index) for index, each in enumerate(FEED)})
     numbers = {
@@ -75,7 +76,7 @@ def _headers(lines: DataFrame, by_header: bool) -> DataFrame:
     first_lines = lines.groupBy("file_name").agg(
         F.min(F.struct("line_no", "line_id", "raw_line")).alias("header")
     )
-    names = F.transform(split_fields(F.col("header.raw_line")), lambda x: F.lower(field_text(x)))
+    names = F.transform(split_fields(F.col("header.raw_line")), lambda name: F.lower(name))
     if by_header:
         usable = all_of(F.array_contains("names", _HEADER_NAMES[column]) for column in GRAIN)
     else:

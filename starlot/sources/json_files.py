@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starlot.functions import strict_json
 from starlot.functions.columns import all_of
 from starlot.schema import FEED, SENDER_NAMES, TEXT
+from starlot.session import spread_over_cores
 from starlot.sources.landing import ACCEPTED, land, lines_of
 from starlot.sources.runs import RunFolder
 
@@ -19,7 +20,8 @@ def ingest_json(
 
     Corrupt and mistyped lines are quarantined with their text.
     """
-    lines = lines_of(upload, bronze).withColumnRenamed("raw_line", "raw_text")
+    lines = spread_over_cores(lines_of(upload, bronze), "line_id")
+    lines = lines.withColumnRenamed("raw_line", "raw_text")
     records = with_feed_columns(lines, strict_json.tag_strings(F.col("raw_text")))
     return land(records, "json", F.col("line_id"), bronze, quarantine, label)
 
@@ -62,6 +64,7 @@ def field_drift(lines: DataFrame) -> DataFrame:
             strict_json.value_kind(entry.value).alias("value_kind"),
         ),
     )
+    lines = spread_over_cores(lines, "line_id")
     shapes = lines.select(F.reverse(shape).alias("last_first"), "landed_at").groupBy("last_first").agg(
         F.count("*").alias("line_count"),
         F.min("landed_at").alias("first_seen"),

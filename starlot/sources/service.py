@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions import strict_json
+from starlot.session import spread_over_cores
 from starlot.sources.json_files import with_feed_columns
 from starlot.sources.landing import land
 from starlot.sources.runs import RunFolder
@@ -24,7 +25,8 @@ def ingest_responses(
     Unusable responses and rejected records are quarantined with their text.
     """
     row_id = F.shiftleft("response_id", RECORD_BITS).bitwiseOR(F.col("record_no"))
-    return land(parse_responses(responses), "api", row_id, bronze, quarantine, label)
+    records = parse_responses(spread_over_cores(responses, "response_id"))
+    return land(records, "api", row_id, bronze, quarantine, label)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
