@@ -16,7 +16,7 @@ def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str] = VERSIO
     Spark applies the top-1 limit before the shuffle as well as after it, so a hot key sends one
     row per input partition.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in version])
+    newest_first = Window.partitionBy(F.hash(*keys), *keys).orderBy(*[F.desc(name) for name in version])
     numbered = rows.withColumn("_age", F.row_number().over(newest_first))
     return numbered.where(F.col("_age") == 1).drop("_age")
 
