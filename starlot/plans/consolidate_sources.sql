@@ -1,4 +1,5 @@
 -- The most recently changed row of each sale among four origins.
+-- DuckDB takes trailing commas, NaN and infinity for valid JSON, so a pattern rules them out.
 WITH split_lines AS (
     SELECT *, CASE WHEN regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),)+') THEN [
         nullif(CASE WHEN x LIKE '"%' THEN replace(x[2:-3], '""', '"') ELSE x[:-2] END, '')
@@ -37,19 +38,31 @@ WITH split_lines AS (
            v[11] AS dealer_name,
            v[12] AS product_name
     FROM (SELECT *, CASE WHEN verdict = 'accepted' THEN f END AS v FROM csv_verdicts)
+), valid_lines AS (
+    SELECT *, CASE WHEN json_valid(raw_line) AND NOT regexp_matches(
+        regexp_replace(raw_line, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[]}]|nan|inf')
+        THEN raw_line END AS body
+    FROM json_lines
+), valid_responses AS (
+    SELECT *, CASE WHEN json_valid(raw_body) AND NOT regexp_matches(
+        regexp_replace(raw_body, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[]}]|nan|inf')
+        THEN raw_body END AS body
+    FROM api_responses WHERE http_status = 200
+), pages AS (
+    SELECT response_id, landed_at, json_extract(
+        json_extract(body, '$.*')[-list_position(list_reverse(json_keys(body)), 'records')],
+        '$[*]') AS records
+    FROM valid_responses
 ), documents AS (
     SELECT 'api' AS origin, response_id, generate_subscripts(records, 1)::INT AS record_no,
            unnest(records) AS body, landed_at
-    FROM (SELECT *, json_extract(CASE WHEN json_valid(raw_body) THEN raw_body END,
-                                 '$.records[*]') AS records
-          FROM api_responses WHERE http_status = 200)
+    FROM pages
     UNION ALL
-    SELECT 'json', line_id, 0, CASE WHEN json_valid(raw_line) THEN raw_line END, landed_at
-    FROM json_lines
+    SELECT 'json', line_id, 0, body, landed_at FROM valid_lines
 ), objects AS (
-    SELECT *, try_cast(CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END
-                       AS MAP(VARCHAR, JSON)) AS m
-    FROM documents
+    SELECT *, CASE WHEN json_type(body) = 'OBJECT' THEN map_from_entries([
+        (k, sent[-list_position(list_reverse(names), k)]) FOR k IN list_distinct(names)]) END AS m
+    FROM (SELECT *, json_keys(body) AS names, json_extract(body, '$.*') AS sent FROM documents)
 ), json_verdicts AS (
     SELECT *, m IS NOT NULL
         AND list_bool_and([coalesce(json_type(m[k]), 'NULL') IN ('NULL', 'VARCHAR') FOR k IN [

@@ -1,15 +1,23 @@
--- Each record of a usable response with whether it is accepted, and its typed values if so. DuckDB
--- treats repeated names and some non-standard JSON differently; unit tests cover those.
-WITH documents AS (
+-- Each record of a usable response with whether it is accepted, and its typed values if so.
+-- DuckDB takes trailing commas, NaN and infinity for valid JSON, so a pattern rules them out.
+WITH valid_responses AS (
+    SELECT *, CASE WHEN json_valid(raw_body) AND NOT regexp_matches(
+        regexp_replace(raw_body, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[]}]|nan|inf')
+        THEN raw_body END AS body
+    FROM api_responses WHERE http_status = 200
+), pages AS (
+    SELECT response_id, landed_at, json_extract(
+        json_extract(body, '$.*')[-list_position(list_reverse(json_keys(body)), 'records')],
+        '$[*]') AS records
+    FROM valid_responses
+), documents AS (
     SELECT response_id, generate_subscripts(records, 1)::INT AS record_no,
            unnest(records) AS body, landed_at
-    FROM (SELECT *, json_extract(CASE WHEN json_valid(raw_body) THEN raw_body END,
-                                 '$.records[*]') AS records
-          FROM api_responses WHERE http_status = 200)
+    FROM pages
 ), objects AS (
-    SELECT *, try_cast(CASE WHEN json_type(body) = 'OBJECT' THEN body::JSON END
-                       AS MAP(VARCHAR, JSON)) AS m
-    FROM documents
+    SELECT *, CASE WHEN json_type(body) = 'OBJECT' THEN map_from_entries([
+        (k, sent[-list_position(list_reverse(names), k)]) FOR k IN list_distinct(names)]) END AS m
+    FROM (SELECT *, json_keys(body) AS names, json_extract(body, '$.*') AS sent FROM documents)
 ), json_verdicts AS (
     SELECT *, m IS NOT NULL
         AND list_bool_and([coalesce(json_type(m[k]), 'NULL') IN ('NULL', 'VARCHAR') FOR k IN [

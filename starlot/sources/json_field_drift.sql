@@ -1,10 +1,16 @@
--- Each top-level field name and kind of value, with its lines and landing times. DuckDB treats
--- repeated names and some non-standard JSON differently; unit tests cover those.
-WITH objects AS (
-    SELECT landed_at, CASE WHEN json_valid(raw_line) THEN raw_line END AS body FROM json_lines
+-- Each top-level field name and kind of value, with its lines and landing times.
+-- DuckDB takes trailing commas, NaN and infinity for valid JSON, so a pattern rules them out.
+WITH valid_lines AS (
+    SELECT *, CASE WHEN json_valid(raw_line) AND NOT regexp_matches(
+        regexp_replace(raw_line, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[]}]|nan|inf')
+        THEN raw_line END AS body
+    FROM json_lines
+), entries AS (
+    SELECT line_id, landed_at, generate_subscripts(json_keys(body), 1) AS place,
+           unnest(json_keys(body)) AS field_name, unnest(json_type(body, '$.*')) AS kind
+    FROM valid_lines WHERE json_type(body) = 'OBJECT'
 ), fields AS (
-    SELECT landed_at, unnest(json_keys(body)) AS field_name, unnest(json_type(body, '$.*')) AS kind
-    FROM objects WHERE json_type(body) = 'OBJECT'
+    SELECT line_id, landed_at, field_name, arg_max(kind, place) AS kind FROM entries GROUP BY ALL
 )
 SELECT field_name,
        CASE WHEN kind = 'VARCHAR' THEN 'string'

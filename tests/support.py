@@ -7,13 +7,14 @@ import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,31 @@ from starlot.schema import BRONZE
 from starlot.sources import lake
 
 START = datetime(2024, 1, 1)
+_CURRENT_SALES = """
+    SELECT *, split_part(model_id, '-', 1) AS category, revenue / nullif(units_sold, 0) AS price
+    FROM bronze_sales
+    QUALIFY row_number() OVER (
+        PARTITION BY branch_id, dealer_id, model_id, date_id ORDER BY modified_at DESC, row_id DESC
+    ) = 1
+"""
+
+
+@dataclass(frozen=True)
+class Result:
+    """What a query returned for the tables of a data folder."""
+
+    folder: str
+    columns: list[str]
+    rows: list[Row]
+
+    @classmethod
+    def of(cls, query: Callable, spark: SparkSession, folder: str) -> Result:
+        returned = query(spark, folder)
+        return cls(folder, returned.columns, returned.collect())
+
+    def sql(self, sql: str) -> list[tuple]:
+        """The rows of ``sql`` over the same tables."""
+        return sql_rows(sql, self.folder)
 
 
 def data_dir(name: str) -> str:
@@ -73,10 +99,14 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 
 def sql_rows(sql: str, folder: str, columns: Sequence[str] | None = None) -> list[tuple]:
-    """Run SQL in DuckDB over the tables of a data folder, checking the result's column names."""
+    """Run SQL in DuckDB over the tables of a data folder, checking the result's column names.
+
+    The view ``current_sales`` holds each sale's newest row, with its category and price.
+    """
     with duckdb.connect() as database:
         for name in lake.SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{lake.path(folder, name)}'")
+        database.execute(f"CREATE VIEW current_sales AS {_CURRENT_SALES}")
         result = database.sql(sql)
         assert columns is None or result.columns == list(columns)
         return result.fetchall()
@@ -87,10 +117,9 @@ def sql_file(query: Callable) -> Path:
     return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
 
 
-def assert_matches_sql(spark: SparkSession, query: Callable, folder: str) -> None:
-    result = query(spark, folder)
-    expected = sql_rows(sql_file(query).read_text("utf-8"), folder, result.columns)
-    assert_same_rows(result.collect(), expected)
+def assert_matches_sql(result: Result, query: Callable) -> None:
+    expected = sql_rows(sql_file(query).read_text("utf-8"), result.folder, result.columns)
+    assert_same_rows(result.rows, expected)
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -99,7 +128,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     extra = sorted((actual - expected).elements(), key=_sort_key)
     missing = sorted((expected - actual).elements(), key=_sort_key)
     same = len(extra) == len(missing) and all(map(_close, extra, missing))
-    assert same, f"{len(extra)} unexpected: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
+    assert same, f"{len(extra)} extra: {extra!s:.600}\n{len(missing)} missing: {missing!s:.600}"
 
 
 def _arrow(rows: Iterable[Mapping], schema: StructType) -> pa.Table:
