@@ -8,7 +8,7 @@ from starlot.estimates import merge_screen, sketches
 from starlot.plans.fact import fully_keyed_sales
 from starlot.plans.silver import clean_sales
 from starlot.schema import FACT_KEYS
-from starlot.session import scratch_folder
+from starlot.scratch import scratch_folder
 from starlot.sources import lake
 from starlot.sources.runs import RunFolder
 

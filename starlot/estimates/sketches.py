@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.functions.columns import all_present
 from starlot.functions.sales import each_member_id, is_priced
 from starlot.schema import GRAIN
 
@@ -22,7 +23,7 @@ def monthly_sketches(bronze: DataFrame) -> DataFrame:
     # Ids are hashed first because a sketch ignores the empty text. The hash in turn skips nulls,
     # so a sale's also covers which of its ids are null.
     sale = F.xxhash64(*GRAIN, *[F.col(name).isNull() for name in GRAIN])
-    branch, dealer = (F.when(F.col(x).isNotNull(), F.xxhash64(x)) for x in ("branch_id", "dealer_id"))
+    branch, dealer = (F.when(all_present([x]), F.xxhash64(x)) for x in ("branch_id", "dealer_id"))
     return bronze.groupBy(F.trunc(F.col("landed_at").cast("date"), "month").alias("month")).agg(
         F.count("*").alias("row_count"),
         *[

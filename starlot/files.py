@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import lru_cache
+from operator import attrgetter
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def _java(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, class_name)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it means the same in any session."""
     system, location = _locate(spark, path)
@@ -27,14 +24,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths matching ``pattern``, fetched from the JVM in one piece."""
-    system, location = _locate(spark, pattern)
+def literal(path: str) -> str:
+    """``path`` as a pattern that matches only itself. Spark's readers take paths as patterns."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match ``pattern``, fetched from the JVM in one piece."""
+    system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     found = system.globStatus(location)
     if not found:
         return []
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-    return _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n").split("\n")
+    context = spark.sparkContext
+    paths = _java(context, "org.apache.hadoop.fs.FileUtil.stat2Paths")(found)
+    return _java(context, "scala.Predef.genericWrapArray")(paths).mkString("\n").split("\n")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -65,11 +68,42 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"cannot create {path}; is another job writing there?")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder under ``parent`` that is removed when the application ends."""
+    folder, system, location = _make_unique_folder(spark, parent, prefix)
+    system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder under ``parent`` that is removed when the block ends."""
+    folder, system, location = _make_unique_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
+def _make_unique_folder(spark: SparkSession, parent: str, prefix: str):
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
     if not system.mkdirs(location):
         raise OSError(f"cannot create {folder}")
-    system.deleteOnExit(location)
-    return folder
+    return folder, system, location
+
+
+def _locate(spark: SparkSession, path: str):
+    context = spark.sparkContext
+    location = _java(context, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_hadoop_settings(context)), location
+
+
+@lru_cache(maxsize=16)
+def _java(context: SparkContext, name: str):
+    return attrgetter(name)(context._jvm)
+
+
+@lru_cache(maxsize=1)
+def _hadoop_settings(context: SparkContext):
+    return context._jsc.hadoopConfiguration()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column
@@ -20,7 +21,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def all_present(names: Iterable[str]) -> Column:
     """True where none of the named columns is null."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def is_blank(name: str) -> Column:
@@ -33,6 +34,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def moment(time: datetime) -> Column:
+    """A zoneless timestamp literal. ``lit`` would read the time in the machine's own zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def day_of(name: str) -> Column:
     return F.col(name).cast("date")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.columns import total
-from starlot.session import staged
+from starlot.scratch import staged
 
 # How far, as a share of its yearly units, a category's growth usually lies from the market's.
 GROWTH_SPREAD = 0.1
@@ -19,8 +19,8 @@ def monthly_demand(sales: DataFrame) -> DataFrame:
     ``noise`` is the variance that chance alone gives those units: the sum of the squared order
     sizes. It is large in a month with a fleet order.
     """
-    usable = F.col("model_id").isNotNull() & (F.col("units_sold") > 0) & F.col("sale_month").between(1, 12)
-    return sales.where(usable).groupBy("model_category", "sale_year", "sale_month").agg(
+    usable = sales.where("model_id IS NOT NULL AND units_sold > 0 AND sale_month BETWEEN 1 AND 12")
+    return usable.groupBy("model_category", "sale_year", "sale_month").agg(
         F.sum("units_sold").alias("units"), F.sum(F.pow("units_sold", 2)).alias("noise")
     )
 
@@ -69,4 +69,5 @@ def backtest(sales: DataFrame, year: int) -> DataFrame:
         total(F.when(F.col("sale_year") == year, F.col("units"))).alias("actual_units"),
     )
     compared = forecast(demand, year).join(outcomes, _CATEGORY_MONTH, "left")
-    return compared.fillna(0, ["prior_units", "actual_units"]).select(*outcomes.columns, "forecast_units")
+    compared = compared.fillna(0, ["prior_units", "actual_units"])
+    return compared.select(*outcomes.columns, "forecast_units")

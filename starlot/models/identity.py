@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starlot.functions.columns import is_blank
 from starlot.operators.components import connected_components
 from starlot.operators.joins import lookup
-from starlot.session import staged
+from starlot.scratch import staged
 
 
 def identity_groups(bronze: DataFrame) -> DataFrame:

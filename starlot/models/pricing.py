@@ -7,15 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlot.frames import cached
 from starlot.functions.columns import all_present
 from starlot.functions.sales import has_valid_month, is_priced
 from starlot.operators.joins import fits_broadcast, lookup
-from starlot.session import cached, staged
+from starlot.scratch import staged
 
 PRICE_INDEX_SWEEPS = 10
 # The factors of a price, broadest first, and how many sales without any effect each level is
 # imagined to have had. That pulls the effect of a rarely seen level towards none.
-PRIOR_SALES = {"model_category": 0.0, "model_id": 0.1, "quarter": 1.0, "deal_size": 1.0, "dealer_id": 1.0}
+PRIOR_SALES = {
+    "model_category": 0.0,
+    "model_id": 0.1,
+    "quarter": 1.0,
+    "deal_size": 1.0,
+    "dealer_id": 1.0,
+}
 MEDIAN_ACCURACY = 1000
 
 

@@ -1,4 +1,4 @@
-"""The models, fitted to the feed of a data folder. Those that predict hold data back for testing."""
+"""The models, fitted to the feed of a data folder. Those that predict hold test data back."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from starlot.functions.sales import is_priced
 from starlot.models import demand, identity, pricing, recommendations, segments
 from starlot.plans.silver import clean_sales
 from starlot.schema import MEASURES
-from starlot.session import staged
+from starlot.scratch import staged
 from starlot.sources import lake
 
 

@@ -9,7 +9,7 @@ from starlot.functions.columns import all_present
 from starlot.functions.sales import model_category
 from starlot.operators.joins import lookup
 from starlot.operators.windows import group_sum, position, sliced_window
-from starlot.session import staged
+from starlot.scratch import staged
 
 # The taste of the market as a whole counts as much as this many of a dealer's own sales.
 MARKET_WEIGHT = 3

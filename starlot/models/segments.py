@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.sales import is_priced
-from starlot.session import staged
+from starlot.scratch import staged
 
 TRAITS = ["sale_count", "mean_units", "average_price"]
 MAX_ITERATIONS = 50
@@ -31,12 +31,13 @@ def segment_dealers(sales: DataFrame, segments: int = 4, seed: int = 1) -> DataF
             (F.sum(F.col("revenue").cast("double")) / F.sum("units_sold")).alias("average_price"),
         )
     )
-    scales = dealers.agg(*[F.array(F.avg(F.log(x)), F.stddev_pop(F.log(x))) for x in TRAITS]).first()
+    logs = [F.log(trait) for trait in TRAITS]
+    scales = dealers.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
     if scales[0][0] is None:
         return dealers.withColumn("segment_no", F.lit(0))
     standardized = [
-        (F.log(trait) - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
-        for trait, (mean, deviation) in zip(TRAITS, scales)
+        (log - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        for log, (mean, deviation) in zip(logs, scales)
     ]
     points = dealers.withColumn("features", array_to_vector(F.array(*standardized)))
     model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.columns import all_of
-from starlot.operators.joins import lookup
 from starlot.schema import LONG, struct
 
 WORDS = [f"word_{index}" for index in range(4)]
@@ -36,8 +35,11 @@ def build(rows: DataFrame, keys: Sequence[str], block_count: int) -> DataFrame:
 def probe(
     rows: DataFrame, keys: Sequence[str], blocks: DataFrame, block_count: int, alias: str
 ) -> DataFrame:
-    """Add a column that is true if the filter may hold the row's ``keys``, and false if it cannot."""
-    paired = lookup(rows.withColumn("block", _block(keys, block_count)), blocks, ["block"])
+    """Add a column that is true if the filter may hold a row's ``keys``, and false if it cannot.
+
+    ``rows`` should hold each key once; hashing then spreads them evenly over the blocks.
+    """
+    paired = rows.withColumn("block", _block(keys, block_count)).join(blocks, "block", "left")
     all_set = all_of(F.col(word).bitwiseAND(bits) == bits for word, bits in _bits(keys).items())
     return paired.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(alias))
 

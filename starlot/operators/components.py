@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.operators.joins import lookup
-from starlot.session import staged
+from starlot.scratch import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         moved.where(F.col("a_leader") != F.col("b_leader"))
         .select(
-            F.least("a_leader", "b_leader").alias("a"), F.greatest("a_leader", "b_leader").alias("b")
+            F.least("a_leader", "b_leader").alias("a"),
+            F.greatest("a_leader", "b_leader").alias("b"),
         )
         .distinct()
     )

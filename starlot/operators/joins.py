@@ -6,11 +6,10 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlot.functions.columns import all_of
-from starlot.session import size_in_bytes, slice_count
+from starlot.frames import size_in_bytes, slice_count
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 10
@@ -45,12 +44,11 @@ def lookup(
 def narrow_to_keys(
     rows: DataFrame, wanted: DataFrame, on: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
-    """Drop rows whose key is not ``wanted``, but only if that saves a shuffle rather than adds one.
+    """Drop rows whose key is not ``wanted``, but only if that saves a shuffle and adds none.
 
     A small frame then filters a large one while it is scanned; otherwise ``rows`` come back whole.
     """
-    keys = wanted.select(*on).distinct()
-    if fits_broadcast(rows) or not fits_broadcast(keys):
+    if fits_broadcast(rows) or not fits_broadcast(keys := wanted.select(*on).distinct()):
         return rows
     return equi_join(rows, F.broadcast(keys), on, "left_semi", null_safe=null_safe)
 
@@ -65,13 +63,13 @@ def equi_join(
 ) -> DataFrame:
     """Join on equally named columns, keeping the left side's copy of them and its column order."""
     renamed = {name: f"_right_{name}" for name in on}
-    pairs = [(F.col(name), F.col(other)) for name, other in renamed.items()]
-    equal = all_of(a.eqNullSafe(b) if null_safe else a == b for a, b in pairs)
+    equals = "<=>" if null_safe else "="
+    equal = F.expr(" AND ".join(f"`{name}` {equals} `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """For each key that is too large for one slice of the data: its hash and the slices it fills."""
+    """For each key too large for one slice of the data: its hash and the slices it fills."""
     hits = (
         rows.select(F.xxhash64(*on).alias("key_hash"))
         .sample(SAMPLE_FRACTION, seed=0)
@@ -81,7 +79,7 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     commonest = dict(hits.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
     sampled = commonest.pop(None, 0)
     per_slice = max(sampled / slice_count(rows.sparkSession), MIN_SAMPLE_HITS)
-    return {key: math.ceil(count / per_slice) for key, count in commonest.items() if count > per_slice}
+    return {key: math.ceil(n / per_slice) for key, n in commonest.items() if n > per_slice}
 
 
 def salted_join(
@@ -102,7 +100,8 @@ def salted_join(
 
     def salts(*key: Column | str) -> Column:
         key_hash = F.xxhash64(*key)
-        return F.when(key_hash.isin(list(hot)), salts_by_hash[key_hash.cast("string")]).otherwise(1)
+        is_hot = key_hash.isin(list(hot))
+        return F.when(is_hot, salts_by_hash[key_hash.cast("string")]).otherwise(1)
 
     # Unlike a random salt, the partition id is the same when a lost task is run again; unlike a
     # hash of the row, it also spreads exact copies.

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.operators.windows import position, sliced_window
-from starlot.session import staged
+from starlot.scratch import staged
 
 
 def assign_keys(members: DataFrame, id_column: str, key_column: str, after: int) -> DataFrame:
-    """Key distinct ``members`` as ``after + 1``, ``after + 2``, ... in ascending order of their ids.
+    """Key distinct ``members`` as ``after + 1``, ``after + 2``, ... in the order of their ids.
 
     The keys have no gaps and depend on the ids alone, not on partitioning or retries, and no task
     sorts more than a slice of the members.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlot.functions.columns import all_present
@@ -34,7 +34,7 @@ def merge(
     shuffled once, apart from the rows of hot keys, which are merged separately. Both inputs are
     read more than once, so stage a source that is costly to compute.
     """
-    source = source.select([F.col(name).cast(kind) for name, kind in target.dtypes])
+    source = source.selectExpr(*[f"CAST(`{x}` AS {kind}) AS `{x}`" for x, kind in target.dtypes])
     if update is None:
         update = [name for name in target.columns if name not in on]
     rule = {"on": on, "update": update, "version": version, "null_safe": null_safe}
@@ -60,11 +60,13 @@ def update_matched(
     null_safe: bool = False,
 ) -> DataFrame:
     """The update half of ``merge``: each target row once, changed if the source matches it."""
-    offered = [F.first(name).alias(_offered(name)) for name in dict.fromkeys([*update, *version])]
+    offered = [F.expr(f"first(`{x}`) AS {_offered(x)}") for x in dict.fromkeys([*update, *version])]
     relevant = narrow_to_keys(source, target, on, null_safe=null_safe)
-    offers = relevant.groupBy(*on).agg(F.count("*").alias("_offers"), *offered)
-    paired = lookup(target, offers, on, null_safe=null_safe)
-    return paired.withColumns(_updates(on, update, version)).select(target.columns)
+    offers = relevant.groupBy(*on).agg(F.expr("count(*) AS _offers"), *offered)
+    paired = _decide(lookup(target, offers, on, null_safe=null_safe), on, version)
+    return paired.selectExpr(
+        *[_offered_if("_accepted", x) if x in update else f"`{x}`" for x in target.columns]
+    )
 
 
 def unmatched(
@@ -82,36 +84,45 @@ def _by_lookups(target: DataFrame, source: DataFrame, on, update, version, null_
     return updated.union(unmatched(source, target, on, null_safe=null_safe))
 
 
-def _by_outer_join(target: DataFrame, source: DataFrame, on, update, version, null_safe) -> DataFrame:
+def _by_outer_join(
+    target: DataFrame, source: DataFrame, on, update, version, null_safe
+) -> DataFrame:
     # Counting a key's source rows and joining share one shuffle and sort, by hash and struct of
     # the key. Structs take nulls as equal; flipping the hash on one side keeps null keys apart.
     values = [name for name in target.columns if name not in on]
     key_hash, key = F.xxhash64(*on), F.struct(*on).alias("_key")
-    source_hash = F.when(all_present(on) | F.lit(null_safe), key_hash).otherwise(F.bitwise_not(key_hash))
+    can_match = all_present(on) | F.lit(null_safe)
+    source_hash = F.when(can_match, key_hash).otherwise(F.bitwise_not(key_hash))
     stored = target.select(key_hash.alias("_hash"), key, F.lit(True).alias("_stored"), *values)
     offers = source.select(
-        source_hash.alias("_hash"), key, *[F.col(name).alias(_offered(name)) for name in values]
+        source_hash.alias("_hash"), key, *[F.expr(f"`{x}` AS {_offered(x)}") for x in values]
     ).withColumn("_offers", F.count("*").over(Window.partitionBy("_hash", "_key")))
 
-    updates = _updates(on, update, version)
+    paired = stored.join(offers, ["_hash", "_key"], "full").select("*", "_key.*")
     final = [
-        F.when(F.col("_stored"), updates.get(name, F.col(name))).otherwise(F.col(_offered(name))).alias(name)
+        _offered_if("_stored IS NULL OR _accepted" if name in update else "_stored IS NULL", name)
         for name in values
     ]
-    paired = stored.join(offers, ["_hash", "_key"], "full")
-    return paired.select("_key.*", *final).select(target.columns)
+    matches = paired.withColumn("_offers", F.expr("IF(_stored, _offers, NULL)"))
+    return _decide(matches, on, version).selectExpr("_key.*", *final).select(target.columns)
+
+
+def _decide(paired: DataFrame, on: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Add whether a stored row, paired with its number of source ``_offers``, has ``_accepted``."""
+    offered_version = ", ".join(f"{_offered(name)} AS `{name}`" for name in version)
+    is_current = f"struct({offered_version}) >= struct({_listed(version)})" if version else "true"
+    refusal = f"raise_error(concat('{AMBIGUOUS_MERGE}', to_json(struct({_listed(on)}))))"
+    accepted = f"CASE WHEN _offers > 1 THEN {refusal} WHEN _offers = 1 THEN {is_current} END"
+    return paired.withColumn("_accepted", F.expr(accepted))
 
 
-def _updates(on: Sequence[str], update: Sequence[str], version: Sequence[str]) -> dict[str, Column]:
-    """The new values of a stored row that has been paired with its ``_offers`` source rows."""
-    accept = F.col("_offers").isNotNull()
-    if version:
-        offered_version = F.struct(*[F.col(_offered(name)).alias(name) for name in version])
-        accept &= offered_version >= F.struct(*version)
-    refusal = F.raise_error(F.concat(F.lit(AMBIGUOUS_MERGE), F.to_json(F.struct(*on))))
-    accept = F.when(F.col("_offers") > 1, refusal).otherwise(accept)
-    return {name: F.when(accept, F.col(_offered(name))).otherwise(F.col(name)) for name in update}
+def _offered_if(condition: str, name: str) -> str:
+    return f"IF({condition}, {_offered(name)}, `{name}`) AS `{name}`"
 
 
 def _offered(name: str) -> str:
-    return f"_offered_{name}"
+    return f"`_offered_{name}`"
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(f"`{name}`" for name in names)

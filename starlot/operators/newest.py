@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.schema import VERSION
@@ -14,11 +14,12 @@ def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str] = VERSIO
     """One whole row for each value of ``keys`` (nulls equal): that with the greatest ``version``.
 
     Spark applies the top-1 limit before the shuffle as well as after it, so a hot key sends one
-    row per input partition.
+    row per input partition. Sorting by a hash first spares it most comparisons of long ids.
     """
-    newest_first = Window.partitionBy(F.hash(*keys), *keys).orderBy(*[F.desc(name) for name in version])
-    numbered = rows.withColumn("_age", F.row_number().over(newest_first))
-    return numbered.where(F.col("_age") == 1).drop("_age")
+    same_key = ", ".join(f"`{name}`" for name in keys)
+    newest_first = ", ".join(f"`{name}` DESC" for name in version)
+    age = f"row_number() OVER (PARTITION BY hash({same_key}), {same_key} ORDER BY {newest_first})"
+    return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
 
 
 def newest_with_total(
@@ -26,7 +27,7 @@ def newest_with_total(
 ) -> DataFrame:
     """Like ``newest``, but the column ``tally`` becomes its sum over all the rows of the key."""
     others = [name for name in rows.columns if name not in [*keys, tally]]
-    folded = rows.groupBy(*keys).agg(
+    folded = rows.groupBy(F.hash(*keys), *keys).agg(
         F.max_by(F.struct(*others), F.struct(*version)).alias("_row"), F.sum(tally).alias(tally)
     )
     return folded.select(*keys, "_row.*", tally).select(rows.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlot.operators.joins import lookup
-from starlot.session import staged
+from starlot.scratch import staged
 
 CELL_BITS = 16
 

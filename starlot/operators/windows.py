@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from starlot.frames import size_in_bytes, slice_count
 from starlot.operators.joins import equi_join
 from starlot.operators.newest import newest
-from starlot.session import size_in_bytes, slice_count
 
 SAMPLES_PER_SLICE = 20
 MIN_SLICE_ROWS = 1000
@@ -47,7 +47,7 @@ def sliced_window(
     skewed_like: DataFrame | None = None,
     **functions: SlicedFunction,
 ) -> DataFrame:
-    """Add one column per entry of ``functions``, computed over each ``group`` in ascending ``order``.
+    """Add a column for each of ``functions``, computed per ``group`` in ascending ``order``.
 
     An empty ``group`` means all rows. ``order`` must be unique within a group, unless ``ties_to``
     names columns: then of tied rows only the one with their greatest values is kept.
@@ -57,34 +57,31 @@ def sliced_window(
     """
     group_hash = F.xxhash64(*group) if group else F.lit(0)
     sort_key = F.struct(group_hash.alias("group_hash"), *order)
-    large_groups, slice_no = _cut(rows if skewed_like is None else skewed_like, sort_key)
+    large_groups, cuts, cut_count = _cut(rows if skewed_like is None else skewed_like, sort_key)
     is_large = group_hash.isin(large_groups) if group else F.lit(True)
-    sliced = rows.withColumn("_slice", F.when(is_large, slice_no).otherwise(0))
-    slice_key = [*group, "_slice"]
-    in_large_groups = sliced.where(is_large)
-    if ties_to and large_groups:
-        # No cut can divide tied rows, so in large groups they are thinned out beforehand.
-        in_large_groups = newest(in_large_groups, [*slice_key, *order], ties_to)
-        sliced = sliced.where(~is_large).union(in_large_groups)
+    # A small group is one slice. Its hash serves as the number, which speeds up the sort.
+    slice_no = F.when(is_large, _cuts_passed(sort_key, cuts, cut_count)).otherwise(group_hash)
+    sliced = rows.withColumn("_slice", slice_no)
+    slice_key = ["_slice", *group]
 
     carried_in = dict.fromkeys(functions, F.lit(None))
     if large_groups:
-        summaries = in_large_groups.groupBy(*slice_key).agg(
-            F.first(group_hash).alias("_group_hash"),
-            *[f.summarise(F.struct(*order)).alias(f"_{name}") for name, f in functions.items()],
-        )
-        slices = Window.partitionBy("_group_hash", *group).orderBy("_slice")
+        large = sliced.where(is_large)
+        if ties_to:
+            # No cut can divide tied rows, so in large groups they are thinned out beforehand.
+            large = newest(large, [*slice_key, *order], ties_to)
+            sliced = sliced.where(~is_large).union(large)
+        # One row per slice, whose number follows the session's partitions and not the data.
+        carried = F.broadcast(_carried(large, group, order, functions))
+        sliced = equi_join(sliced, carried, slice_key, "left", null_safe=True)
         carried_in = {name: F.col(f"_{name}") for name in functions}
-        carried = summaries.select(
-            *slice_key,
-            *[f.carry(carried_in[name], slices).alias(f"_{name}") for name, f in functions.items()],
-        )
-        # One row per slice, and the number of slices follows the session's partitions, not the data.
-        sliced = equi_join(sliced, F.broadcast(carried), slice_key, "left", null_safe=True)
 
-    if ties_to:
-        sliced = newest(sliced.repartition(*slice_key), [*slice_key, *order], ties_to)
     own_slice = Window.partitionBy(*slice_key).orderBy(*order)
+    if ties_to:
+        # Unlike ``newest``, this shares its shuffle and sort with the window that follows.
+        place, greatest_first = F.struct(*order), own_slice.orderBy(*order, *map(F.desc, ties_to))
+        is_tied = F.equal_null(place, F.lag(place).over(greatest_first))
+        sliced = sliced.withColumn("_is_tied", is_tied).where("NOT _is_tied")
     values = [f.finish(carried_in[name], own_slice).alias(name) for name, f in functions.items()]
     return sliced.select(*rows.columns, *values)
 
@@ -99,7 +96,7 @@ def running_sum(value: Column | str) -> SlicedFunction:
     return SlicedFunction(
         summarise=lambda _: F.sum(value),
         carry=lambda sums, slices: F.sum(sums).over(_before(slices)),
-        finish=lambda carried, rows: F.sum(value).over(_so_far(rows)) + F.coalesce(carried, F.lit(0)),
+        finish=lambda carried, rows: F.sum(value).over(_so_far(rows)) + _or_zero(carried),
     )
 
 
@@ -143,31 +140,56 @@ def _neighbour(value: Column | str, at_edge: Callable, shift: Callable) -> Slice
     )
 
 
-def _cut(rows: DataFrame, sort_key: Column) -> tuple[list[int], Column]:
-    """The hashes of the groups worth cutting, and an expression numbering a row's slice."""
+def _cut(rows: DataFrame, sort_key: Column) -> tuple[list[int], Column, int]:
+    """The hashes of the groups worth cutting, the sorted array of cut points, and its length."""
     keys = rows.select(sort_key.alias("key"))
-    large_groups, cut_count, cuts_json = [], 0, "[]"
+    large_groups, cuts_json, cut_count = [], "[]", 0
     if size_in_bytes(rows) > MIN_BYTES_TO_CUT:
         slice_rows = max(rows.count() / slice_count(rows.sparkSession), MIN_SLICE_ROWS)
         place = F.row_number().over(Window.partitionBy("key.group_hash").orderBy("key"))
-        large_groups, cut_count, cuts_json = (
+        large_groups, cuts_json, cut_count = (
             keys.sample(SAMPLES_PER_SLICE / slice_rows, seed=0)
             .withColumn("place", place)
             .where(F.col("place") % SAMPLES_PER_SLICE == 0)
             .agg(
                 F.collect_set("key.group_hash"),
-                F.count("*"),
                 F.to_json(F.sort_array(F.collect_list("key")), _MICROSECONDS),
+                F.count("*"),
             )
             .first()
         )
     cuts = F.from_json(F.lit(cuts_json), ArrayType(keys.schema["key"].dataType), _MICROSECONDS)
+    return large_groups, cuts, cut_count
+
+
+def _cuts_passed(sort_key: Column, cuts: Column, cut_count: int) -> Column:
+    """How many of the sorted ``cuts`` lie at or below a row, by binary search."""
 
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) <= sort_key, passed + step).otherwise(passed)
 
     halving_steps = [2**power for power in range(cut_count.bit_length(), -1, -1)]
-    return large_groups, F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
+
+
+def _carried(
+    large: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    functions: dict[str, SlicedFunction],
+) -> DataFrame:
+    """For each slice of the large groups, what each function needs from the group's others."""
+    summaries = large.groupBy("_slice", *group).agg(
+        F.first(F.xxhash64(F.lit(0), *group)).alias("_group_hash"),
+        *[f.summarise(F.struct(*order)).alias(f"_{name}") for name, f in functions.items()],
+    )
+    slices = Window.partitionBy("_group_hash", *group).orderBy("_slice")
+    carries = [f.carry(F.col(f"_{x}"), slices).alias(f"_{x}") for x, f in functions.items()]
+    return summaries.select("_slice", *group, *carries)
+
+
+def _or_zero(value: Column) -> Column:
+    return F.coalesce(value, F.lit(0))
 
 
 def _before(window: WindowSpec) -> WindowSpec:

@@ -12,7 +12,8 @@ from starlot.operators.merge import unmatched, update_matched
 from starlot.operators.newest import newest
 from starlot.plans.warehouse import Warehouse, written_in_run
 from starlot.schema import DIMENSIONS, LINEAGE, VERSION, Dimension
-from starlot.session import cached, run_together
+from starlot.scratch import staged, temporary_stages
+from starlot.session import run_together
 from starlot.sources.table import Table
 
 INITIAL, INCREMENTAL = "0", "1"
@@ -66,10 +67,15 @@ def upsert_dimension(
     A member's label is that of its newest sale, and is never replaced by an older one. New keys
     continue, without gaps, after the greatest stored or reserved key.
     """
-    stored = table.read()
-    update = [*dimension.labels, *VERSION, "updated_in_run"]
-    with cached(written_in_run(members_of(sales, dimension), run_no)) as members:
+    members = written_in_run(members_of(sales, dimension), run_no)
+    with temporary_stages(table.spark):
+        if not table.exists():
+            keyed = assign_keys(members, dimension.id, dimension.key, after=reserved_key or 0)
+            table.replace(keyed, **notes)
+            return
+        members, stored = staged(members), table.read()
         added = key_new_members(members, stored, dimension, reserved_key)
+        update = [*dimension.labels, *VERSION, "updated_in_run"]
         known = update_matched(stored, members, [dimension.id], update, version=VERSION)
         table.replace(known.unionByName(added), **notes)
 

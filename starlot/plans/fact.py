@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.frames import size_in_bytes
 from starlot.functions.columns import all_present
 from starlot.operators.joins import lookup
 from starlot.operators.merge import merge, unmatched
@@ -13,7 +14,7 @@ from starlot.plans.silver import clean_sales, with_derived_columns
 from starlot.plans.star_joins import Dimensions, with_every_key, with_smallest_key
 from starlot.plans.warehouse import Warehouse, written_in_run
 from starlot.schema import DATE, FACT_KEYS, GRAIN, MEASURES, VERSION
-from starlot.session import size_in_bytes, staged
+from starlot.scratch import staged, temporary_stages
 
 _KEYED_SALE = [*MEASURES, *FACT_KEYS, *VERSION]
 
@@ -33,7 +34,8 @@ def load_fact(warehouse: Warehouse) -> int:
     sales = pending if last_run - (seen or 0) <= 1 else newest(pending, GRAIN)
     keyed = with_every_key(sales, warehouse.read_dimensions(), pending).select(_KEYED_SALE)
     if warehouse.fact.exists():
-        merge_into_fact(warehouse, staged(keyed), last_run, silver_run=last_run)
+        with temporary_stages(warehouse.spark):
+            merge_into_fact(warehouse, staged(keyed), last_run, silver_run=last_run)
     else:
         warehouse.fact.update(
             keyed,

@@ -8,22 +8,27 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlot.frames import stack
 from starlot.functions.columns import total
 from starlot.operators.newest import newest
-from starlot.plans import export, fact, ingest, repair, silver, star, watermarks
-from starlot.plans.dimensions import INCREMENTAL, key_new_members, load_dimension, load_dimensions
-from starlot.plans.star_joins import (
-    all_members,
-    with_members,
-    with_placeholder_keys,
-    with_smallest_key,
-    without_labels,
+from starlot.plans import (
+    export,
+    fact,
+    ingest,
+    placeholders,
+    repair,
+    silver,
+    star,
+    status,
+    watermarks,
 )
+from starlot.plans.dimensions import INCREMENTAL, key_new_members, load_dimension, load_dimensions
+from starlot.plans.star_joins import all_members, with_members, without_labels
 from starlot.plans.summary import monthly_dealer_summary
 from starlot.plans.warehouse import Warehouse, outcome_of_run
 from starlot.schema import (
@@ -39,9 +44,11 @@ from starlot.schema import (
     MEASURES,
     MODEL,
     SILVER,
+    VERSION,
     Dimension,
 )
-from starlot.session import run_together, scratch_folder
+from starlot.scratch import scratch_folder, staged
+from starlot.session import run_together
 from starlot.sources import lake
 from starlot.sources.runs import RunFolder
 
@@ -94,13 +101,14 @@ def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dims_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of all four dimensions when they are created from nothing, keyed from 1."""
-    warehouse = _with_silver(Warehouse.temporary(spark), data_dir)
+    warehouse = Warehouse.temporary(spark)
+    _fill_silver(warehouse, data_dir, [*GRAIN, *LABELS])
     load_dimensions(warehouse)
     return all_members(warehouse.read_dimensions())
 
 
 def dense_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of the feed that the stored dimensions lack, with the gap-free keys they would get."""
+    """The feed's ids that the stored dimensions lack, with the gap-free keys they would get."""
     bronze, stored = lake.bronze(spark, data_dir), lake.dimensions(spark, data_dir)
     jobs = [
         partial(key_new_members, bronze.select(each.id).dropna().distinct(), members, each)
@@ -111,20 +119,22 @@ def dense_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new fact table, built from the cleaned feed and the stored dimensions."""
-    warehouse = _with_silver(Warehouse.temporary(spark).adopt_dimensions(data_dir), data_dir)
+    warehouse = Warehouse.temporary(spark).adopt_dimensions(data_dir)
+    _fill_silver(warehouse, data_dir, [*GRAIN, *MEASURES])
     fact.load_fact(warehouse)
     return warehouse.fact.read_by_name().select(*MEASURES, *FACT_KEYS)
 
 
 def fact_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the cleaned feed is merged into it, and what happened to each row."""
-    warehouse = _with_silver(Warehouse.temporary(spark).adopt_star(data_dir), data_dir)
+    warehouse = Warehouse.temporary(spark).adopt_star(data_dir)
+    _fill_silver(warehouse, data_dir, [*GRAIN, *MEASURES])
     run_no = fact.load_fact(warehouse)
     return warehouse.fact.read_by_name().select(*MEASURES, *FACT_KEYS, outcome_of_run(run_no))
 
 
 def fact_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact after a null-safe merge of the feed and a replay of it, which adds nothing."""
+    """The stored fact after a null-safe merge of the feed and a replay, which adds nothing."""
     warehouse = Warehouse.temporary(spark).adopt_star(data_dir)
     source = fact.replayable_source(lake.bronze(spark, data_dir), warehouse.read_dimensions())
     fact.merge_into_fact(warehouse, source, run_no=1, null_safe=True)
@@ -142,10 +152,19 @@ def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned sale once, keyed -1 where a member is unknown, with its ids for later repair."""
-    bronze = lake.bronze(spark, data_dir)
-    keyed = with_smallest_key(silver.clean_sales(bronze), lake.dimensions(spark, data_dir), bronze)
-    columns = [*GRAIN, *FACT_KEYS, "revenue", "units_sold", "unknown_count"]
-    return with_placeholder_keys(keyed).select(columns)
+    bronze, stored = lake.bronze(spark, data_dir), lake.dimensions(spark, data_dir)
+    keyed = placeholders.with_placeholder_keys(silver.clean_sales(bronze), stored, bronze)
+    return keyed.select(*GRAIN, *FACT_KEYS, "revenue", "units_sold", "unknown_count")
+
+
+def fact_late_member_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales of ``fact_unknown_members`` after a dimension load has given their members keys."""
+    warehouse = Warehouse.temporary(spark).adopt_dimensions(data_dir)
+    _fill_silver(warehouse, data_dir, [*GRAIN, *LABELS, "revenue", "units_sold"])
+    keyed = placeholders.with_placeholder_keys(warehouse.silver.read(), warehouse.read_dimensions())
+    waiting = staged(keyed.select(*GRAIN, *FACT_KEYS, "revenue", "units_sold", "unknown_count"))
+    load_dimensions(warehouse, INCREMENTAL, skip_null_id=True)
+    return placeholders.resolve_placeholders(waiting, warehouse.read_dimensions())
 
 
 def fact_period_rebuild(
@@ -176,18 +195,22 @@ def star_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored star after loading the rows past the logged marks, with each fact row's outcome."""
-    warehouse = Warehouse.temporary(spark).adopt_star(data_dir)
-    warehouse.marks.replace(_logged_marks(spark, data_dir))
-    run_no = star.load_increment(warehouse, lake.bronze(spark, data_dir))
+    """The stored star after loading the rows past the logged marks, with each row's outcome."""
+    warehouse, run_no = _load_past_logged_marks(spark, data_dir)
     flat = with_members(warehouse.fact.read_by_name(), without_labels(warehouse.read_dimensions()))
     return flat.select(*GRAIN, "revenue", "units_sold", outcome_of_run(run_no))
 
 
+def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each gold table the incremental load inserted, matched and left alone."""
+    warehouse, _ = _load_past_logged_marks(spark, data_dir)
+    return status.last_load_outcomes(warehouse)
+
+
 def star_load_restart(
     spark: SparkSession, data_dir: str, cut: str = SECOND_DELIVERY_FROM
 ) -> DataFrame:
-    """A recovery drill: the star after its second load stops before the fact and is started again."""
+    """A recovery drill: the star after its second load stops before the fact and is restarted."""
     first, second = two_deliveries(lake.bronze(spark, data_dir), cut)
     warehouse = Warehouse.temporary(spark)
     star.load_star(warehouse, first, "first", require_ids=True)
@@ -196,7 +219,8 @@ def star_load_restart(
     reopened = Warehouse(spark, warehouse.root, warehouse.database)
     star.load_star(reopened, second, "second", require_ids=True)
     load_no = F.col("updated_in_run").alias("load_no")
-    return _with_dealer_names(reopened).select(*GRAIN, "dealer_name", "revenue", "units_sold", load_no)
+    loaded = _with_dealer_names(reopened)
+    return loaded.select(*GRAIN, "dealer_name", "revenue", "units_sold", load_no)
 
 
 def star_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,8 +266,7 @@ def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
         extracted.select("source_system", F.lit(1).alias("extracted")),
         rerun.select("source_system", F.lit(1).alias("rerun")),
     ]
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
-    return together.groupBy("source_system").agg(
+    return stack(findings).groupBy("source_system").agg(
         F.max("old_mark").alias("old_mark"),
         F.max("new_mark").alias("new_mark"),
         F.count("extracted").alias("extracted_rows"),
@@ -261,7 +284,7 @@ def summary_incremental_refresh(
         summary.refresh(delivery, label=age)
         figures = {"sale_count": f"{age}_count", "total": f"{age}_revenue"}
         sides.append(summary.read().withColumnsRenamed(figures))
-    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy(*summary.group_by)
+    both = stack(sides).groupBy(*summary.group_by)
     figures = ["old_count", "old_revenue", "new_count", "new_revenue"]
     return both.agg(*[total(name).alias(name) for name in figures])
 
@@ -275,13 +298,12 @@ def consolidate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored star as read back from its ORC export and from its CSV export."""
-    exports = export.export_star(
-        lake.fact(spark, data_dir), lake.dimensions(spark, data_dir), scratch_folder(spark, "export")
+    root = scratch_folder(spark, "export")
+    exports = export.export_star(lake.fact(spark, data_dir), lake.dimensions(spark, data_dir), root)
+    return stack(
+        table.read().select(F.lit(name).alias("export_format"), "*")
+        for name, table in exports.items()
     )
-    read_back = [
-        table.read().select(F.lit(name).alias("export_format"), "*") for name, table in exports.items()
-    ]
-    return reduce(DataFrame.unionByName, read_back)
 
 
 def two_deliveries(bronze: DataFrame, cut: str = SECOND_DELIVERY_FROM) -> list[DataFrame]:
@@ -301,9 +323,16 @@ def _logged_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return watermarks.marks_from_log(lake.read(spark, data_dir, "extract_runs"))
 
 
-def _with_silver(warehouse: Warehouse, data_dir: str) -> Warehouse:
-    silver.load_silver(warehouse.spark, lake.path(data_dir, "bronze_sales"), warehouse.silver.path)
-    return warehouse
+def _load_past_logged_marks(spark: SparkSession, data_dir: str) -> tuple[Warehouse, int | None]:
+    warehouse = Warehouse.temporary(spark).adopt_star(data_dir)
+    warehouse.marks.replace(_logged_marks(spark, data_dir))
+    return warehouse, star.load_increment(warehouse, lake.bronze(spark, data_dir))
+
+
+def _fill_silver(warehouse: Warehouse, data_dir: str, columns: list[str]) -> None:
+    """Clean the feed into a trial's silver, storing only the ``columns`` that its job reads."""
+    sales = silver.clean_sales(lake.bronze(warehouse.spark, data_dir))
+    RunFolder(warehouse.spark, warehouse.silver.path).append(sales.select(*columns, *VERSION))
 
 
 def _with_dealer_names(warehouse: Warehouse) -> DataFrame:
@@ -313,7 +342,8 @@ def _with_dealer_names(warehouse: Warehouse) -> DataFrame:
 
 def _dimension_load(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = Warehouse.temporary(spark).adopt_dimensions(data_dir, [dimension])
-    run_no = load_dimension(_with_silver(warehouse, data_dir), dimension, INCREMENTAL)
+    _fill_silver(warehouse, data_dir, [dimension.id, *dimension.labels])
+    run_no = load_dimension(warehouse, dimension, INCREMENTAL)
     prior_key = F.when(F.col("created_in_run").isNull(), F.col(dimension.key)).alias("prior_key")
     stored = warehouse.dimensions[dimension].read_by_name()
     return stored.select(*dimension.schema.fieldNames(), prior_key, outcome_of_run(run_no))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.frames import stack
 from starlot.functions.columns import all_present
 from starlot.operators.joins import lookup
 from starlot.plans.warehouse import Warehouse
 from starlot.schema import DIMENSIONS, FACT_KEYS, Dimension
-from starlot.session import run_together, staged
+from starlot.scratch import staged
+from starlot.session import run_together
 
 
 def repair_duplicate_members(warehouse: Warehouse) -> DataFrame:
@@ -24,7 +26,7 @@ def repair_duplicate_members(warehouse: Warehouse) -> DataFrame:
     """
     spark, audit = warehouse.spark, warehouse.audit("removed_keys")
     maps = [_removed_keys(each, members) for each, members in warehouse.read_dimensions().items()]
-    key_map = audit.read_run(audit.append(reduce(DataFrame.unionByName, maps)))
+    key_map = audit.read_run(audit.append(stack(maps)))
     replacements = {
         each: key_map.where(F.col("dim_name") == each.name).select(
             F.col("removed_key").alias(each.key), "surviving_key"
@@ -63,7 +65,8 @@ def fold_duplicate_rows(fact: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*ranking, *others)).alias("row"), F.count("*").alias("merged_rows"))
         .select(*FACT_KEYS, "row.*", "merged_rows")
     )
-    return folded.unionByName(fact.where(~all_present(FACT_KEYS)).withColumn("merged_rows", F.lit(1)))
+    unfolded = fact.where(~all_present(FACT_KEYS)).withColumn("merged_rows", F.lit(1))
+    return folded.unionByName(unfolded)
 
 
 def _removed_keys(dimension: Dimension, members: DataFrame) -> DataFrame:

@@ -3,49 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlot.operators.joins import lookup
-from starlot.schema import FACT_KEYS, Dimension
+from starlot.frames import stack
+from starlot.operators.joins import lookup, narrow_to_keys
+from starlot.schema import Dimension
 
 Dimensions = Mapping[Dimension, DataFrame]
 
-UNKNOWN_KEY = -1
-
 
 def with_every_key(
-    sales: DataFrame, dimensions: Dimensions, skewed_like: DataFrame | None = None
+    sales: DataFrame, dimensions: Dimensions, taken_from: DataFrame | None = None
 ) -> DataFrame:
     """Add the dimension keys of each sale; a null or unknown id gives a null key.
 
     An id that is stored twice gives one row per key, so that a merge reaches the fact rows stored
-    under either.
+    under either. If the sales are costly to compute, name the stored rows they were ``taken_from``:
+    those show which ids are hot, and spare a small increment the shuffle of a large dimension.
     """
-    skewed_like = sales if skewed_like is None else skewed_like
-    for dimension, members in dimensions.items():
-        keys = members.select(dimension.id, dimension.key)
-        sales = lookup(sales, keys, [dimension.id], skewed_like=skewed_like)
+    taken_from = sales if taken_from is None else taken_from
+    for each, members in dimensions.items():
+        keys = narrow_to_keys(members.select(each.id, each.key), taken_from, [each.id])
+        sales = lookup(sales, keys, [each.id], skewed_like=taken_from)
     return sales
 
 
 def with_smallest_key(
-    sales: DataFrame, dimensions: Dimensions, skewed_like: DataFrame | None = None
+    sales: DataFrame, dimensions: Dimensions, taken_from: DataFrame | None = None
 ) -> DataFrame:
     """Like ``with_every_key``, but each sale stays one row: an id has only its smallest key."""
     smallest = {
         each: members.groupBy(each.id).agg(F.min(each.key).alias(each.key))
         for each, members in dimensions.items()
     }
-    return with_every_key(sales, smallest, skewed_like)
-
-
-def with_placeholder_keys(keyed: DataFrame, placeholder: int = UNKNOWN_KEY) -> DataFrame:
-    """Replace null keys by one that joins and merges can match; ``unknown_count`` counts them."""
-    unknown_count = sum(F.col(key).isNull().cast("int") for key in FACT_KEYS)
-    return keyed.withColumn("unknown_count", unknown_count).fillna(placeholder, FACT_KEYS)
+    return with_every_key(sales, smallest, taken_from)
 
 
 def with_members(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -65,7 +58,7 @@ def without_labels(dimensions: Dimensions, *, but: Dimension | None = None) -> D
 
 
 def all_members(dimensions: Dimensions) -> DataFrame:
-    """The dimensions stacked as ``dim_name``, ``member_id``, ``member_label`` and ``member_key``."""
+    """The dimensions stacked: ``dim_name``, ``member_id``, ``member_label``, ``member_key``."""
 
     def stackable(dimension: Dimension, members: DataFrame) -> DataFrame:
         label = F.col(dimension.label) if dimension.label in members.columns else F.lit(None)
@@ -76,4 +69,4 @@ def all_members(dimensions: Dimensions) -> DataFrame:
             F.col(dimension.key).alias("member_key"),
         )
 
-    return reduce(DataFrame.unionByName, [stackable(*each) for each in dimensions.items()])
+    return stack(stackable(*each) for each in dimensions.items())

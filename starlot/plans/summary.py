@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlot.frames import size_in_bytes
 from starlot.functions.columns import total
 from starlot.functions.sales import version
 from starlot.operators.joins import equi_join, narrow_to_keys
 from starlot.schema import BRONZE, DATE, GRAIN, LONG, VERSION, pick, struct
-from starlot.session import size_in_bytes, staged
+from starlot.scratch import staged, temporary_stages
 from starlot.sources.table import PART_BYTES, Table
 
 _TALLIES = ["sale_count", "value_count", "value_sum"]
@@ -57,13 +58,18 @@ class SalesSummary:
             return
         if in_totals not in (in_state, label):
             raise ValueError(f"the refresh labelled {in_totals!r} is unfinished; repeat it first")
-
-        changes = staged(self._changes(increment))
-        if in_totals != label:
-            totals = self.totals.read().unionByName(self._moves(changes)).groupBy(*self.group_by)
-            refreshed = totals.agg(*[total(name).alias(name) for name in _TALLIES])
-            self.totals.replace(refreshed.where(F.col("sale_count") > 0), label=label)
-
+        with temporary_stages(self.totals.spark):
+            changes = staged(self._changes(increment))
+            if in_totals != label:
+                self._update_totals(changes, label)
+            self._update_counted(changes, label)
+
+    def _update_totals(self, changes: DataFrame, label: str) -> None:
+        totals = self.totals.read().unionByName(self._moves(changes)).groupBy(*self.group_by)
+        refreshed = totals.agg(*[total(name).alias(name) for name in _TALLIES])
+        self.totals.replace(refreshed.where(F.col("sale_count") > 0), label=label)
+
+    def _update_counted(self, changes: DataFrame, label: str) -> None:
         def apply_changes(held: DataFrame) -> DataFrame:
             unchanged = equi_join(held, changes.select(GRAIN), GRAIN, "left_anti", null_safe=True)
             return unchanged.unionByName(changes.select(*GRAIN, "new.*"))
@@ -72,15 +78,16 @@ class SalesSummary:
 
     def _changes(self, increment: DataFrame) -> DataFrame:
         """Each sale for which the increment has a ``new`` version, with the ``old`` one if any."""
-        held = narrow_to_keys(self.counted.read(touched=increment), increment, GRAIN, null_safe=True)
+        held = self.counted.read(touched=increment)
+        held = narrow_to_keys(held, increment, GRAIN, null_safe=True)
         counted_as = version(*[name for name in held.columns if name not in [*GRAIN, *VERSION]])
         versions = held.select(*GRAIN, counted_as.alias("row"), F.lit(True).alias("is_held")).union(
             increment.select(*GRAIN, counted_as, F.lit(False))
         )
-        compared = versions.groupBy(*GRAIN).agg(
+        compared = versions.groupBy(F.hash(*GRAIN), *GRAIN).agg(
             F.max("row").alias("new"), F.max(F.when(F.col("is_held"), F.col("row"))).alias("old")
         )
-        return compared.where(~F.equal_null("new", "old"))
+        return compared.where(~F.equal_null("new", "old")).select(*GRAIN, "new", "old")
 
     def _moves(self, changes: DataFrame) -> DataFrame:
         """A row adding each new version to its group, and one withdrawing the old from its own."""

@@ -9,8 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot import files
-from starlot.schema import BRONZE, DATE, DIMENSIONS, FACT, LINEAGE, MARKS, SILVER, Dimension, struct
-from starlot.session import scratch_folder
+from starlot.schema import (
+    BRONZE,
+    DATE,
+    DIMENSIONS,
+    FACT,
+    LINEAGE,
+    MARKS,
+    SENDER_NAMES,
+    SILVER,
+    Dimension,
+    struct,
+)
+from starlot.scratch import scratch_folder
 from starlot.sources import catalog, lake
 from starlot.sources.runs import RunFolder
 from starlot.sources.table import PART_BYTES, Table
@@ -80,6 +91,24 @@ class Warehouse:
         """Where a job keeps the record of what it changed."""
         return RunFolder(self.spark, f"{self.root}/audit/{kind}")
 
+    @property
+    def gold_tables(self) -> list[Table]:
+        return [*self.dimensions.values(), self.fact]
+
+    def register(self) -> None:
+        """Make the stored tables known to SQL in a session whose catalog does not keep names."""
+        for table in self.gold_tables:
+            table.read_by_name()
+
+    def create_sender_views(self, database: str) -> None:
+        """Show the gold tables in another database, under the column names that senders use."""
+        catalog.create_database(self.spark, database, f"{self.root}/views")
+        names = {**SENDER_NAMES, "rev_per_unit": "RevPerUnit"}
+        for table in filter(Table.exists, self.gold_tables):
+            shown = [name for name in table.read_by_name().columns if name not in LINEAGE.names]
+            view = f"{database}.{table.name.rpartition('.')[2]}"
+            catalog.create_view(self.spark, view, table.name, {x: names.get(x, x) for x in shown})
+
     def read_dimensions(self) -> dict[Dimension, DataFrame]:
         """The four dimensions, read by name and without their lineage columns."""
         return {

@@ -13,7 +13,7 @@ from starlot.functions.sales import version
 from starlot.operators.joins import lookup, narrow_to_keys
 from starlot.operators.windows import greatest_before, running_sum, sliced_window
 from starlot.schema import ARRIVAL, FEED_COLUMNS, GRAIN, VERSION
-from starlot.session import staged
+from starlot.scratch import staged
 
 
 def classify_changes(bronze: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def classify_changes(bronze: DataFrame) -> DataFrame:
     content = [name for name in FEED_COLUMNS if name not in GRAIN]
     delivered = bronze.select(*FEED_COLUMNS, *VERSION, "landed_at")
     own = version(F.struct(*content).alias("content"))
-    compared = sliced_window(delivered, GRAIN, ARRIVAL, ties_to=["row_id"], held=greatest_before(own))
+    compared = sliced_window(
+        delivered, GRAIN, ARRIVAL, ties_to=["row_id"], held=greatest_before(own)
+    )
     held = F.col("held")
     change_kind = (
         F.when(held.isNull(), "new")
@@ -29,11 +31,13 @@ def classify_changes(bronze: DataFrame) -> DataFrame:
         .when(own.content == held.content, "unchanged")
         .otherwise("updated")
     )
-    return compared.select("row_id", change_kind.alias("change_kind"), held.row_id.alias("held_row_id"))
+    return compared.select(
+        "row_id", change_kind.alias("change_kind"), held.row_id.alias("held_row_id")
+    )
 
 
 def audit_daily_loads(bronze: DataFrame) -> DataFrame:
-    """For each day of landing: rows read, and the sales a load of them inserts, updates or ignores."""
+    """Per day of landing: rows read, and the sales that their load inserts, updates or ignores."""
     loaded = bronze.groupBy(*GRAIN, day_of("landed_at").alias("load_date")).agg(
         F.count("*").alias("rows"), F.max(version()).alias("offered")
     )
@@ -93,7 +97,7 @@ def reporting_gaps(bronze: DataFrame, longer_than_days: int = 90) -> DataFrame:
 
 def revenue_restatement(bronze: DataFrame) -> DataFrame:
     """For each month of sale, how far corrections moved revenue from what first arrived."""
-    sales = bronze.groupBy(*GRAIN).agg(
+    sales = bronze.groupBy(F.hash(*GRAIN), *GRAIN).agg(
         F.min_by("revenue", F.struct(*ARRIVAL)).alias("first"),
         F.max_by(F.struct("sale_year", "sale_month", "revenue"), version()).alias("final"),
     )

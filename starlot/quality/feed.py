@@ -13,7 +13,8 @@ from starlot.functions.sales import each_member_id, is_priced, sale_date
 from starlot.operators.joins import lookup
 from starlot.operators.median import exact_median
 from starlot.schema import BRONZE, FEED, GRAIN, LONG, TEXT
-from starlot.session import run_together, staged
+from starlot.scratch import staged
+from starlot.session import run_together
 from starlot.sources.runs import RunFolder
 
 

@@ -8,7 +8,7 @@ from starlot.operators.sampling import stratified_sample
 from starlot.plans.silver import clean_sales
 from starlot.quality import deliveries, feed, star
 from starlot.schema import BRANCH, DEALER, FACT_KEYS, FEED_COLUMNS
-from starlot.session import scratch_folder, staged
+from starlot.scratch import scratch_folder, staged
 from starlot.sources import lake
 from starlot.sources.runs import RunFolder
 
@@ -45,8 +45,9 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, one_in: int = 100) -> DataFrame:
     """A repeatable random sample of the sales of every source and year, for manual audit."""
-    sales = clean_sales(lake.bronze(spark, data_dir)).select("row_id", "source_system", *FEED_COLUMNS)
-    return stratified_sample(staged(sales), ["source_system", "sale_year"], "row_id", one_in)
+    sales = clean_sales(lake.bronze(spark, data_dir))
+    audited = staged(sales.select("row_id", "source_system", *FEED_COLUMNS))
+    return stratified_sample(audited, ["source_system", "sale_year"], "row_id", one_in)
 
 
 def feed_change_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.frames import stack
 from starlot.functions.columns import all_present, total
 from starlot.functions.sales import each_member_key
 from starlot.operators.joins import lookup
 from starlot.plans.star_joins import Dimensions, all_members, with_members, without_labels
 from starlot.schema import GRAIN
-from starlot.session import staged
+from starlot.scratch import staged
 
 _MEMBER_ID = ["dim_name", "member_id"]
 _MEMBER_KEY = ["dim_name", "member_key"]
@@ -24,13 +25,13 @@ def repeated_keys(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def duplicate_rows(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """In full, the rows that share non-null ``keys`` with another, and how many do: ``key_rows``."""
+    """The whole rows that share non-null ``keys`` with another, and how many do: ``key_rows``."""
     repeated = repeated_keys(fact, keys).withColumnRenamed("fact_rows", "key_rows")
     return lookup(fact, repeated, keys, "inner")
 
 
 def orphan_keys(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Fact keys that are null or missing from their dimension, with the rows and revenue affected."""
+    """Fact keys that are null or missing from their dimension, with their rows and revenue."""
     used = fact.select(each_member_key(), "revenue").groupBy(*_MEMBER_KEY).agg(
         F.count("*").alias("fact_rows"), total("revenue").alias("total_revenue")
     )
@@ -51,7 +52,7 @@ def audit_dimensions(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
         F.explode(F.lit([each.name for each in dimensions])).alias("dim_name")
     )
     has_id = F.col("member_id").isNotNull()
-    return ids.unionByName(names, allowMissingColumns=True).groupBy("dim_name").agg(
+    return stack([ids, names]).groupBy("dim_name").agg(
         total("rows").alias("member_rows"),
         total(F.when(~has_id, F.col("rows"))).alias("null_id_rows"),
         F.count_if(has_id & (F.col("rows") > 1)).alias("repeated_ids"),
@@ -76,7 +77,7 @@ def reconcile(sales: DataFrame, fact: DataFrame, dimensions: Dimensions) -> Data
         )
 
     stored = with_members(fact, without_labels(dimensions))
-    both = side(sales, "feed").unionByName(side(stored, "fact"), allowMissingColumns=True)
+    both = stack([side(sales, "feed"), side(stored, "fact")])
     figures = [F.sum(name).alias(name) for name in both.columns if name not in GRAIN]
     agree = F.equal_null("feed_revenue", "fact_revenue") & F.equal_null("feed_units", "fact_units")
     verdict = (
@@ -117,6 +118,7 @@ def preview_members(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
         .otherwise("renamed")
     )
     counted = lookup(pairs, name_counts, _MEMBER_ID, null_safe=True)
-    return lookup(counted, stored, _MEMBER_ID, skewed_like=pairs).select(
-        *_MEMBER_ID, "member_name", "stored_key", "stored_name", verdict.alias("verdict"), "name_count"
+    looked_up = lookup(counted, stored, _MEMBER_ID, skewed_like=pairs)
+    return looked_up.withColumn("verdict", verdict).select(
+        *_MEMBER_ID, "member_name", "stored_key", "stored_name", "verdict", "name_count"
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from starlot.functions.columns import all_present, total
 from starlot.functions.sales import version
 
+_BRANCH_YEAR = ["branch_id", "sale_year"]
+
 
 def units_by_year(sales: DataFrame) -> DataFrame:
     """Units per year and branch name as written, sorted by year and then best branch first."""
@@ -17,7 +19,7 @@ def units_by_year(sales: DataFrame) -> DataFrame:
 
 def year_over_year(sales: DataFrame) -> DataFrame:
     """Each branch's yearly units and revenue beside those of the year directly before, if any."""
-    years = sales.where(all_present(["branch_id", "sale_year"])).groupBy("branch_id", "sale_year").agg(
+    years = sales.where(all_present(_BRANCH_YEAR)).groupBy(*_BRANCH_YEAR).agg(
         total("units_sold").alias("total_units"), total("revenue").alias("total_revenue")
     )
     by_year = Window.partitionBy("branch_id").orderBy(F.col("sale_year").cast("bigint"))
@@ -33,12 +35,12 @@ def year_over_year(sales: DataFrame) -> DataFrame:
 
 def units_by_quarter(sales: DataFrame) -> DataFrame:
     """Each branch's yearly units with one column per quarter, under the branch's latest name."""
-    month = F.col("sale_month")
+    month, units = F.col("sale_month"), F.col("units_sold")
     quarter = F.when(month.between(1, 12), F.ceil(month / 3)).otherwise(0)
     columns = {1: "q1_units", 2: "q2_units", 3: "q3_units", 4: "q4_units", 0: "undated_units"}
-    years = sales.where(F.col("branch_id").isNotNull()).groupBy("branch_id", "sale_year").agg(
+    years = sales.where(F.col("branch_id").isNotNull()).groupBy(*_BRANCH_YEAR).agg(
         F.max(version("branch_name")).alias("latest"),
-        *[total(F.when(quarter == no, F.col("units_sold"))).alias(name) for no, name in columns.items()],
+        *[total(F.when(quarter == number, units)).alias(name) for number, name in columns.items()],
     )
     latest_name = F.max("latest").over(Window.partitionBy("branch_id")).branch_name
-    return years.select("branch_id", "sale_year", latest_name.alias("branch_name"), *columns.values())
+    return years.select(*_BRANCH_YEAR, latest_name.alias("branch_name"), *columns.values())

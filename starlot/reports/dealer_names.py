@@ -11,7 +11,7 @@ from starlot.operators.joins import lookup
 from starlot.operators.newest import newest
 from starlot.operators.windows import following, position, previous, sliced_window
 from starlot.schema import GRAIN
-from starlot.session import staged
+from starlot.scratch import staged
 
 
 def name_history(bronze: DataFrame) -> DataFrame:

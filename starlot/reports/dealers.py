@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from starlot.functions.columns import all_present, total
 from starlot.functions.sales import has_valid_month
 from starlot.operators.windows import group_sum, position, running_sum, sliced_window
-from starlot.session import staged
+from starlot.scratch import staged
 
-# A dealer is in the first class whose percentage of all revenue the dealers before it fall short of.
+# A class is full once the dealers placed so far hold this percentage of all revenue.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 
 def top_per_category(sales: DataFrame, places: int = 10) -> DataFrame:
-    """The dealers with most revenue in each year and model category, ties included, and their share."""
+    """The dealers with most revenue per year and category, ties included, and their share."""
     market = ["sale_year", "model_category"]
     totals = sales.where(all_present([*market, "dealer_id"])).groupBy(*market, "dealer_id").agg(
         total("revenue").alias("total_revenue")

@@ -56,4 +56,5 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_sales_by_dealer_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, reach and average price per dealer and model category, from the stored star."""
-    return totals.by_dealer_and_category(lake.fact(spark, data_dir), lake.dimensions(spark, data_dir))
+    fact, dimensions = lake.fact(spark, data_dir), lake.dimensions(spark, data_dir)
+    return totals.by_dealer_and_category(fact, dimensions)

@@ -24,7 +24,8 @@ def cube(sales: DataFrame) -> DataFrame:
     }
     finest = sales.groupBy(*axes).agg(*[value.alias(name) for name, value in figures.items()])
     totals = finest.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"), *[F.sum(name).alias(name) for name in figures]
+        F.grouping_id().cast("int").alias("rolled_up"),
+        *[F.sum(name).alias(name) for name in figures],
     )
     return totals.select("rolled_up", *axes, *figures)
 
@@ -33,7 +34,8 @@ def by_dealer_and_category(fact: DataFrame, dimensions: Dimensions) -> DataFrame
     """Sales, reach and average price per dealer id and model category of the stored star."""
     flat = with_members(fact, without_labels(dimensions, but=MODEL))
     has_both = all_present(["revenue", "units_sold"])
-    priced_revenue, priced_units = (F.sum(F.when(has_both, F.col(x))) for x in ("revenue", "units_sold"))
+    priced_revenue = F.sum(F.when(has_both, F.col("revenue")))
+    priced_units = F.sum(F.when(has_both, F.col("units_sold")))
     return flat.groupBy("dealer_id", "model_category").agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct("branch_id").alias("branch_count"),

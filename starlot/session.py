@@ -1,19 +1,14 @@
-"""The Spark session and what jobs borrow from it: scratch space, caching and parallel actions."""
+"""The Spark session, and running independent actions on it side by side."""
 
 from __future__ import annotations
 
-import re
-import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
-from starlot import files
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
@@ -27,8 +22,6 @@ SETTINGS = {
     # Recording the Python call site of every expression takes longer than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-_SMALLEST_SPLIT = 4 << 20
-_BYTES_WORTH_A_TASK = 128 << 10
 
 
 def build_session(
@@ -39,76 +32,10 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach and that lasts until the application ends.
-
-    It lies under ``spark.checkpoint.dir``. Only a single-machine session may leave that unset.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starlot-"))
-        shared = context.getCheckpointDir()
-    return files.make_temporary_folder(spark, shared, f"starlot-{purpose}")
-
-
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them from there.
-
-    This cuts the lineage in a way that survives lost executors, lets later passes read only the
-    columns they need, and tells the optimizer the true size.
-    """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'stage')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost blocks are recomputed."""
-    rows = rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side; wait for all, then raise the first failure."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty, typed DataFrame that the optimizer removes from any join or union."""
-    columns = [f"CAST(NULL AS {each.dataType.simpleString()}) AS `{each.name}`" for each in schema]
-    return spark.sql(f"SELECT {', '.join(columns)} LIMIT 0")
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the columns of ``schema``, with its order and types. A missing one is an error."""
-    return rows.selectExpr(*[f"`{each.name}`" for each in schema]).to(schema)
-
-
-def size_in_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for ``rows``: the file size of a scan, a high estimate after a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def slice_count(spark: SparkSession) -> int:
-    """Into how many even slices to cut skewed data: a few for each shuffle partition."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_over_cores(rows: DataFrame, unique_id: str) -> DataFrame:
-    """Before costly parsing, divide an input that Spark would read in too few splits.
-
-    An input large enough to give each core a split of its own is not shuffled.
-    """
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, size_in_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, unique_id) if tasks > 1 + size // _SMALLEST_SPLIT else rows

@@ -21,7 +21,8 @@ class Layout:
     def ddl(self) -> str:
         columns = ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in self.schema)
         options = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in self.options.items())
-        return f"({columns}) USING {self.file_format}" + (f" OPTIONS ({options})" if options else "")
+        using = f"({columns}) USING {self.file_format}"
+        return f"{using} OPTIONS ({options})" if options else using
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
@@ -43,9 +44,9 @@ def point_view(
 
     Moving a table's partitions one by one would let readers see a mix of old and new. Instead the
     folders become partitions of the external table ``<name>_files``, and ``name`` is a view that
-    selects the current ones.
+    selects the current ones. A table that had the name before it was split steps aside.
     """
-    backing = _name(f"{name}_files")
+    view, backing = _name(name), _name(f"{name}_files")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {backing} {layout.ddl()} "
         f"PARTITIONED BY (folder_id string) LOCATION {_text(root)}"
@@ -54,13 +55,21 @@ def point_view(
     if ids:
         parts = [f"PARTITION (folder_id = {ids[each]}) LOCATION {_text(each)}" for each in folders]
         spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {' '.join(parts)}")
+    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType == "EXTERNAL":
+        spark.sql(f"ALTER TABLE {view} RENAME TO {_name(f'{name}_unsplit')}")
     is_current = f"folder_id IN ({', '.join(ids.values())})" if ids else "false"
     spark.sql(
-        f"CREATE OR REPLACE VIEW {_name(name)} AS "
+        f"CREATE OR REPLACE VIEW {view} AS "
         f"SELECT * EXCEPT (folder_id) FROM {backing} WHERE {is_current}"
     )
 
 
+def create_view(spark: SparkSession, name: str, table: str, aliases: Mapping[str, str]) -> None:
+    """Make ``name`` show some columns of ``table`` under their ``aliases``."""
+    columns = ", ".join(f"{_name(column)} AS {_name(alias)}" for column, alias in aliases.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {_name(name)} AS SELECT {columns} FROM {_name(table)}")
+
+
 def _name(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 

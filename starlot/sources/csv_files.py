@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlot.frames import spread_over_cores
 from starlot.functions.columns import all_of
 from starlot.functions.strict_csv import split_fields, whole_number
 from starlot.operators.joins import lookup
 from starlot.schema import FEED, GRAIN, SENDER_NAMES, TEXT
-from starlot.session import spread_over_cores, staged
+from starlot.scratch import staged
 from starlot.sources.landing import ACCEPTED, land, lines_of
 from starlot.sources.runs import RunFolder
 
@@ -54,7 +55,7 @@ def parse_lines(lines: DataFrame, *, by_header: bool = False) -> DataFrame:
         for each in FEED
         if each.dataType != TEXT
     }
-    numbers_fit = all_of(F.col(name).isNull() | value.isNotNull() for name, value in numbers.items())
+    numbers_fit = all_of(F.isnull(name) | value.isNotNull() for name, value in numbers.items())
     verdict = (
         F.when(~F.col("usable"), "bad_header")
         .when((F.array_size("fields") == F.col("width")) & numbers_fit, ACCEPTED)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlot.frames import spread_over_cores
 from starlot.functions import strict_json
 from starlot.functions.columns import all_of
 from starlot.schema import FEED, SENDER_NAMES, TEXT
-from starlot.session import spread_over_cores
 from starlot.sources.landing import ACCEPTED, land, lines_of
 from starlot.sources.runs import RunFolder
 
@@ -33,8 +33,9 @@ def with_feed_columns(rows: DataFrame, tagged_record: Column) -> DataFrame:
     is absent, null or of its column's type: a string, or an integer literal that fits. Names are
     case-sensitive, and other fields are ignored.
     """
-    parsed = rows.withColumn("_fields", strict_json.named_fields(tagged_record, SENDER_NAMES.values()))
-    sent = {each.name: strict_json.field(F.col("_fields"), SENDER_NAMES[each.name]) for each in FEED}
+    fields = strict_json.named_fields(tagged_record, SENDER_NAMES.values())
+    parsed = rows.withColumn("_fields", fields)
+    sent = {name: strict_json.field(F.col("_fields"), SENDER_NAMES[name]) for name in FEED.names}
     typed = {
         each.name: strict_json.string_value(sent[each.name])
         if each.dataType == TEXT
@@ -64,8 +65,8 @@ def field_drift(lines: DataFrame) -> DataFrame:
             strict_json.value_kind(entry.value).alias("value_kind"),
         ),
     )
-    lines = spread_over_cores(lines, "line_id")
-    shapes = lines.select(F.reverse(shape).alias("last_first"), "landed_at").groupBy("last_first").agg(
+    lines = spread_over_cores(lines, "line_id").withColumn("last_first", F.reverse(shape))
+    shapes = lines.groupBy("last_first").agg(
         F.count("*").alias("line_count"),
         F.min("landed_at").alias("first_seen"),
         F.max("landed_at").alias("last_seen"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlot.frames import cached
 from starlot.operators.joins import lookup
 from starlot.operators.windows import running_sum, sliced_window
 from starlot.schema import FEED_COLUMNS
-from starlot.session import cached, staged
+from starlot.scratch import staged
 from starlot.sources.runs import RunFolder
 
 ACCEPTED = "accepted"
@@ -48,8 +49,12 @@ def lines_of(upload: DataFrame | str, bronze: RunFolder) -> DataFrame:
     """
     if isinstance(upload, DataFrame):
         return upload
-    lines = number_file_rows(bronze.spark.read.text(upload, recursiveFileLookup=True), bronze)
-    return lines.withColumnRenamed("value", "raw_line")
+    return number_lines(bronze.spark.read.text(upload, recursiveFileLookup=True), bronze)
+
+
+def number_lines(text: DataFrame, bronze: RunFolder) -> DataFrame:
+    """A scan of text files as the numbered lines that the ingest jobs take."""
+    return number_file_rows(text, bronze).withColumnRenamed("value", "raw_line")
 
 
 def number_file_rows(scan: DataFrame, bronze: RunFolder) -> DataFrame:
@@ -59,11 +64,12 @@ def number_file_rows(scan: DataFrame, bronze: RunFolder) -> DataFrame:
     a file. Large files are read in several splits; a row's number is its place in its split plus
     the sizes of the splits before, so the rows themselves are never sorted.
     """
+    content = [name for name in scan.columns if name != "_metadata"]
     modified = F.unix_micros("_metadata.file_modification_time")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     rows = staged(
         scan.select(
-            "*",
+            *content,
             F.col("_metadata.file_path").alias("file_name"),
             (epoch + modified * F.expr("INTERVAL 1 MICROSECOND")).alias("landed_at"),
             F.col("_metadata.file_block_start").alias("_split"),
@@ -85,5 +91,5 @@ def number_file_rows(scan: DataFrame, bronze: RunFolder) -> DataFrame:
         "file_name",
         (F.col("_last_line_no") - before_last).alias("line_no"),
         "landed_at",
-        *scan.columns,
+        *content,
     )

@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlot.frames import stack
 from starlot.schema import FEED_COLUMNS
-from starlot.session import scratch_folder
+from starlot.scratch import scratch_folder
 from starlot.sources import csv_files, json_files, lake, service
 from starlot.sources.landing import ACCEPTED
 from starlot.sources.runs import RunFolder
@@ -38,7 +39,7 @@ def ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of a usable response with whether it was accepted, and its typed values if so."""
+    """Every record of a usable response: whether it was accepted, and its typed values if so."""
     landed = _ingest(service.ingest_responses, lake.read(spark, data_dir, "api_responses"))
     records = landed.where(F.col("verdict") != service.UNUSABLE)
     return records.select("response_id", "record_no", "accepted", *FEED_COLUMNS)
@@ -49,12 +50,12 @@ def json_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_files.field_drift(lake.read(spark, data_dir, "json_lines"))
 
 
-def _ingest(job: Callable[[DataFrame, RunFolder, RunFolder], int], delivery: DataFrame) -> DataFrame:
+def _ingest(job: Callable[..., int], delivery: DataFrame) -> DataFrame:
     """Run an ingest job and read its bronze and quarantine folders back as one frame."""
     spark = delivery.sparkSession
     root = scratch_folder(spark, "ingest")
     bronze, quarantine = RunFolder(spark, f"{root}/bronze"), RunFolder(spark, f"{root}/quarantine")
     job(delivery, bronze, quarantine)
     typed = bronze.read().withColumn("verdict", F.lit(ACCEPTED))
-    landed = typed.unionByName(quarantine.read(), allowMissingColumns=True)
+    landed = stack([typed, quarantine.read()])
     return landed.withColumn("accepted", F.col("verdict") == ACCEPTED)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starlot import files
+from starlot.frames import conform, no_rows
 from starlot.schema import INT, struct
-from starlot.session import conform, no_rows
+
+_NOTES = "_notes.json"
 
 
 class RunFolder:
@@ -25,22 +28,31 @@ class RunFolder:
         self.spark = spark
         self.path = files.absolute(spark, path)
         self.schema = schema
+        self._read_schema = schema
 
     def runs(self) -> list[int]:
-        found = files.glob(self.spark, f"{self.path}/run_no=*")
+        found = files.glob(self.spark, self.path, "run_no=*")
         return sorted(int(folder.rpartition("=")[2]) for folder in found)
 
     def last_run(self) -> int:
         """The number of the latest run; 0 before the first."""
         return max(self.runs(), default=0)
 
+    def notes(self, run_no: int) -> dict:
+        """What was noted when the run was appended, including its ``label``."""
+        path = f"{self._folder(run_no)}/{_NOTES}"
+        if not files.exists(self.spark, path):
+            return {}
+        return json.loads(files.read_text(self.spark, path))
+
     def find(self, label: str) -> int | None:
         """The run that was appended under ``label``, if any."""
-        found = files.glob(self.spark, f"{self.path}/run_no=*/{_marker(label)}")
-        return int(found[0].split("/")[-2].partition("=")[2]) if found else None
+        attempts = files.glob(self.spark, self._attempts(label), "[0-9]*")
+        tried = [int(path.rpartition("/")[2]) for path in attempts]
+        return next((run_no for run_no in tried if self.notes(run_no).get("label") == label), None)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
-        """Store ``rows`` as the next run and return its number.
+    def append(self, rows: DataFrame, label: str | None = None, **notes) -> int:
+        """Store ``rows``, together with any ``notes``, as the next run and return its number.
 
         A ``label`` names the delivery and makes the call safe to repeat: if a run has that label
         already, nothing is written and its number is returned.
@@ -49,27 +61,34 @@ class RunFolder:
             return earlier
         draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
         (rows if self.schema is None else conform(rows, self.schema)).write.parquet(draft)
-        if label is not None:
-            files.write_new_text(self.spark, f"{draft}/{_marker(label)}", label)
         run_no = self.last_run() + 1
-        files.publish(self.spark, draft, f"{self.path}/run_no={run_no}")
+        if label is not None:
+            notes["label"] = label
+            if not files.exists(self.spark, attempt := f"{self._attempts(label)}/{run_no}"):
+                files.write_new_text(self.spark, attempt, label)
+        if notes:
+            files.write_new_text(self.spark, f"{draft}/{_NOTES}", json.dumps(notes))
+        files.publish(self.spark, draft, self._folder(run_no))
+        self._read_schema = self.schema or rows.schema
         return run_no
 
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The runs above ``after``, up to and including ``through``, with their ``run_no``."""
         wanted = [run for run in self.runs() if after < run and (through is None or run <= through)]
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema is not None:
-            schema = struct(self.schema, run_no=INT)
-            if not wanted:
-                return no_rows(self.spark, schema)
-            reader = reader.schema(schema)
-        return reader.parquet(*[f"{self.path}/run_no={run}" for run in wanted])
+        schema = self._read_schema and struct(self._read_schema, run_no=INT)
+        if schema and not wanted:
+            return no_rows(self.spark, schema)
+        folders = [files.literal(self._folder(run)) for run in wanted]
+        return self.spark.read.load(folders, "parquet", schema, basePath=self.path)
 
     def read_run(self, run_no: int) -> DataFrame:
         """The rows of one run, as they were appended."""
-        return self.read(run_no - 1, run_no).drop("run_no")
+        folder = files.literal(self._folder(run_no))
+        return self.spark.read.load(folder, "parquet", self._read_schema)
 
+    def _folder(self, run_no: int) -> str:
+        return f"{self.path}/run_no={run_no}"
 
-def _marker(label: str) -> str:
-    return f"_label-{quote(label, safe='')}"
+    def _attempts(self, label: str) -> str:
+        """A folder naming the runs tried under ``label``, so that finding it opens no others."""
+        return f"{self.path}/_labels/{hashlib.sha256(label.encode()).hexdigest()}"

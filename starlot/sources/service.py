@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.frames import spread_over_cores
 from starlot.functions import strict_json
-from starlot.session import spread_over_cores
 from starlot.sources.json_files import with_feed_columns
 from starlot.sources.landing import land
 from starlot.sources.runs import RunFolder

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot import files
-from starlot.session import conform, no_rows, size_in_bytes
+from starlot.frames import conform, no_rows, size_in_bytes
 from starlot.sources import catalog
 
 PART_BYTES = 1 << 30
@@ -42,7 +42,7 @@ class Table:
     rows. One job writes at a time; a second one fails. Nothing is ever deleted.
 
     With ``split_by``, a large table is divided into parts by a hash of that column, and ``update``
-    rewrites only the parts it touches. With a ``name``, the table is kept registered in the catalog.
+    rewrites only the parts it touches. With a ``name``, it is kept registered in the catalog.
     """
 
     def __init__(
@@ -67,12 +67,16 @@ class Table:
         self.file_format = file_format
         self.read_options = dict(read_options or {})
         self.write_options = dict(write_options or {})
+        self._latest = Version()
         self._registered: Version | None = None
 
     def current(self) -> Version:
         """The latest version; number 0, without rows, if the table does not exist yet."""
-        found = files.glob(self.spark, f"{self.path}/versions/*.json")
-        return Version(**json.loads(files.read_text(self.spark, max(found)))) if found else Version()
+        known = self._latest
+        if known.number == 0 or files.exists(self.spark, self._version_file(known.number + 1)):
+            if found := files.glob(self.spark, self.path, "versions/*.json"):
+                self._latest = Version(**json.loads(files.read_text(self.spark, max(found))))
+        return self._latest
 
     def exists(self) -> bool:
         return self.current().number > 0
@@ -132,7 +136,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire."""
-        written = files.glob(self.spark, f"{self.path}/data/*/part_no=*")
+        written = files.glob(self.spark, self.path, "data/*/part_no=*")
         return sorted(set(written) - set(self.current().folders.values()))
 
     def _part_count(self, base: Version, added_bytes: int) -> int:
@@ -155,7 +159,7 @@ class Table:
         return {part: folder for part, folder in version.folders.items() if part in wanted}
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        folders = list(folders)
+        folders = [files.literal(folder) for folder in folders]
         if not folders:
             return no_rows(self.spark, self.schema)
         return self.spark.read.load(folders, self.file_format, self.schema, **self.read_options)
@@ -169,21 +173,25 @@ class Table:
             # Rebalancing gives each part a few large files and spreads a hot part over tasks.
             parted = rows.withColumn("part_no", self._part(part_count)).hint("rebalance", "part_no")
             parted.write.save(folder, self.file_format, partitionBy="part_no", **self.write_options)
-        written = files.glob(self.spark, f"{folder}/part_no=*")
+        written = files.glob(self.spark, folder, "part_no=*")
         return {path.rpartition("=")[2]: path for path in written}
 
     def _commit(self, base: Version, part_count: int, folders: dict[str, str], notes: dict) -> None:
         version = Version(base.number + 1, part_count, folders, {**base.notes, **notes})
-        path = f"{self.path}/versions/{version.number:010d}.json"
-        files.write_new_text(self.spark, path, json.dumps(asdict(version)))
+        content = json.dumps(asdict(version))
+        files.write_new_text(self.spark, self._version_file(version.number), content)
+        self._latest = version
         if self.name:
             self._register(version)
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
     def _register(self, version: Version) -> None:
         if self._registered and self._registered.folders == version.folders:
             return
         layout = catalog.Layout(self.schema, self.file_format, self.read_options)
-        if self.split_by is None:
+        if version.part_count == 1:
             catalog.point_table(self.spark, self.name, layout, version.folders["0"])
         else:
             folders = list(version.folders.values())

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starlot.functions.columns import all_present
+from starlot.functions.columns import all_present, moment
 from starlot.operators.joins import lookup
 from starlot.schema import ARRIVAL, BRONZE, GRAIN, LONG, TEXT, pick, struct
-from starlot.session import staged
+from starlot.scratch import staged
 from starlot.sources.runs import RunFolder
-from starlot.streaming.history import landed_near
+from starlot.streaming.history import remember
 from starlot.streaming.runner import for_each_batch
 
 SEEN_REVENUES = pick(BRONZE, [*GRAIN, *ARRIVAL, "revenue"])
 ALERTS = struct(earlier_row_id=LONG, later_row_id=LONG, dealer_id=TEXT, revenue_change=LONG)
 QUICK = timedelta(hours=24)
+_SALE_SLOT = [*GRAIN, "slot"]
 
 
 def watch_quick_corrections(
@@ -36,48 +37,49 @@ def watch_quick_corrections(
 def alert_on_batch(
     seen: RunFolder, alerts: RunFolder, batch: DataFrame, label: str, within: timedelta = QUICK
 ) -> None:
-    """One batch of ``watch_quick_corrections``. A pair is reported by the batch that completes it."""
-    nearby = landed_near(batch, within)
-    unseen = batch.distinct().join(seen.read().where(nearby), "row_id", "left_anti")
-    run_no = seen.append(unseen, label)
-    rows = seen.read(through=run_no).where(nearby).withColumn("is_new", F.col("run_no") == run_no)
-    alerts.append(conflicting_pairs(rows, within), label)
+    """One batch of ``watch_quick_corrections``. It reports the pairs that it completes."""
+    alerts.append(conflicting_pairs(remember(seen, batch, label, within), within), label)
 
 
 def conflicting_pairs(rows: DataFrame, within: timedelta) -> DataFrame:
     """Pairs of distinct rows of one sale, at least one ``is_new``, that differ in revenue.
 
-    Time is cut into slots of length ``within``, so partners lie in the same or adjacent slots.
     Each row asks only for the other revenues that occur near it, and is joined to just the rows
-    that have them. However often a sale is resent unchanged, its copies are never paired.
+    that have them. However often a sale is resent unchanged, those rows are never paired.
     """
-    since_epoch = F.col("landed_at") - F.lit("1970-01-01").cast("timestamp_ntz")
-    rows = rows.withColumn("slot", F.floor(since_epoch.cast("bigint") / within.total_seconds()))
-    sale_slot = [*GRAIN, "slot"]
-
-    # A revenue is on offer to earlier rows in its own slot and in the slot before.
-    offers = rows.select(
-        *GRAIN,
-        F.explode(F.array("slot", F.col("slot") - 1)).alias("slot"),
-        F.col("slot").alias("later_slot"),
-        F.col("revenue").alias("later_revenue"),
+    disputed = staged(_disputed_rows(rows, within))
+    later = disputed.select(
+        *_SALE_SLOT, *[F.col(x).alias(f"later_{x}") for x in ["revenue", "is_new", *ARRIVAL]]
     )
-    disputed = offers.groupBy(*sale_slot).agg(
-        (F.min("later_revenue") != F.max("later_revenue")).alias("disputed")
-    )
-    disputed = staged(disputed.where("disputed").select(sale_slot))
-    rival_offers = staged(lookup(offers, disputed, sale_slot, "left_semi").distinct())
+    revenues = later.select(*_SALE_SLOT, "later_revenue").distinct()
+    asking = lookup(disputed.where("is_own_slot"), revenues, _SALE_SLOT, "inner")
+    asking = staged(asking.where("revenue != later_revenue"))
+    pairs = lookup(later, asking, [*_SALE_SLOT, "later_revenue"], "inner")
 
-    asking = lookup(rows, rival_offers, sale_slot, "inner").where("revenue != later_revenue")
-    later = rows.select(
-        *GRAIN, *[F.col(name).alias(f"later_{name}") for name in ["slot", "revenue", "is_new", *ARRIVAL]]
-    )
-    pairs = lookup(later, staged(asking), [*GRAIN, "later_slot", "later_revenue"], "inner")
-    arrives_later = F.struct(*[F.col(f"later_{x}").alias(x) for x in ARRIVAL]) > F.struct(*ARRIVAL)
-    soon = F.col("later_landed_at") - F.col("landed_at") <= F.lit(within)
-    return pairs.where(arrives_later & soon & (F.col("is_new") | F.col("later_is_new"))).select(
-        F.col("row_id").alias("earlier_row_id"),
-        "later_row_id",
-        "dealer_id",
-        (F.col("later_revenue") - F.col("revenue")).alias("revenue_change"),
+    later_arrival = F.struct(*[F.col(f"later_{name}").alias(name) for name in ARRIVAL])
+    return (
+        pairs.where(later_arrival > F.struct(*ARRIVAL))
+        .where(F.col("later_landed_at") - F.col("landed_at") <= F.lit(within))
+        .where("is_new OR later_is_new")
+        .select(
+            F.col("row_id").alias("earlier_row_id"),
+            "later_row_id",
+            "dealer_id",
+            (F.col("later_revenue") - F.col("revenue")).alias("revenue_change"),
+        )
     )
+
+
+def _disputed_rows(rows: DataFrame, within: timedelta) -> DataFrame:
+    """The few rows that can have a partner, each with the slots of time in which they would meet.
+
+    Slots are as long as ``within``, and a row visits its own and the one before, so a pair meets
+    in the earlier row's own slot. Only slots with a new row and two revenues for a sale are kept.
+    """
+    since_epoch = (F.col("landed_at") - moment(datetime(1970, 1, 1))).cast("bigint")
+    own_slot = F.floor(since_epoch / within.total_seconds())
+    visits = rows.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
+    is_disputed = (F.min("revenue") != F.max("revenue")) & F.bool_or("is_new")
+    slots = visits.groupBy(*_SALE_SLOT).agg(is_disputed.alias("is_disputed")).where("is_disputed")
+    disputed = lookup(visits, staged(slots.select(_SALE_SLOT)), _SALE_SLOT, "left_semi")
+    return disputed.withColumn("is_own_slot", F.col("slot") == own_slot)

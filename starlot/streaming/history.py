@@ -1,19 +1,46 @@
-"""Finding the few earlier rows that a batch has to be compared with."""
+"""A stream's memory of earlier rows, of which each batch reads only the part near it in time."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.functions.columns import moment
+from starlot.sources.runs import RunFolder
 
-def landed_near(batch: DataFrame, margin: timedelta = timedelta(0)) -> Column:
-    """A filter for rows that landed within ``margin`` of the span of the batch's landing times.
 
-    Its bounds are literals, so a scan of the history skips other files by their statistics. They
-    come from the batch and not from the clock, so a late batch still finds its neighbours.
+def remember(
+    seen: RunFolder, batch: DataFrame, label: str, margin: timedelta = timedelta(0)
+) -> DataFrame:
+    """Append the rows of ``batch`` that are no copy of another, here or in ``seen``.
+
+    Returns the remembered rows that landed within ``margin`` of the batch, with ``is_new`` for
+    those just appended. A copy has its original's landing time, so only runs that reach into the
+    batch's span are read: for a feed in order, the last one at most. The span comes from the batch
+    and not from the clock, so a batch that is years late still finds its neighbours.
     """
-    span = [F.min("landed_at") - F.lit(margin), F.max("landed_at") + F.lit(margin)]
-    bounds = batch.agg(*[bound.cast("string") for bound in span]).first()
-    return F.col("landed_at").between(*[F.lit(bound).cast("timestamp_ntz") for bound in bounds])
+    first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
+    if first is None:
+        return batch.limit(0).withColumn("is_new", F.lit(True))
+    nearby = F.col("landed_at").between(moment(first - margin), moment(last + margin))
+
+    too_early = latest_run = seen.last_run()
+    while too_early > 0 and _landed_through(seen, too_early) >= first - margin:
+        too_early -= 1
+    known = seen.read(after=too_early).where(nearby)
+    unseen = batch.dropDuplicates(["row_id"]).join(known, "row_id", "left_anti")
+    reached = max(last, _landed_through(seen, latest_run))
+    run_no = seen.append(unseen, label, landed_through=reached.isoformat())
+
+    neighbours = seen.read(too_early, run_no).where(nearby)
+    return neighbours.withColumn("is_new", F.col("run_no") == run_no).drop("run_no")
+
+
+def _landed_through(seen: RunFolder, run_no: int) -> datetime:
+    """No row of this or any earlier run landed later. A run without the note may hold any time."""
+    if run_no == 0:
+        return datetime.min
+    noted = seen.notes(run_no).get("landed_through")
+    return datetime.fromisoformat(noted) if noted else datetime.max

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starlot.frames import size_in_bytes
 from starlot.operators.newest import newest_with_total
 from starlot.plans.dimensions import upsert_dimension
 from starlot.plans.silver import with_derived_columns
-from starlot.plans.star import load_star
+from starlot.plans.star import load_csv, load_star
 from starlot.plans.summary import SalesSummary
 from starlot.plans.warehouse import Warehouse
 from starlot.schema import DATE, GRAIN, LONG, SILVER, VERSION, Dimension, struct
-from starlot.session import size_in_bytes
+from starlot.sources.landing import number_lines
 from starlot.sources.runs import RunFolder
 from starlot.sources.table import PART_BYTES, Table
-from starlot.streaming.history import landed_near
+from starlot.streaming.history import remember
 from starlot.streaming.runner import for_each_batch
 
 CURRENT_SALES = struct(SILVER, deliveries=LONG)
@@ -26,14 +28,7 @@ CURRENT_SALES = struct(SILVER, deliveries=LONG)
 
 def append_new_rows(stream: DataFrame, target: RunFolder) -> DataStreamWriter:
     """Append every delivered row once, with its derived columns; only exact copies are dropped."""
-    return for_each_batch(stream, partial(append_unseen, target))
-
-
-def append_unseen(target: RunFolder, batch: DataFrame, label: str) -> None:
-    """One batch of ``append_new_rows``. A copy has its original's landing time, so look only there."""
-    seen = target.read().where(landed_near(batch)).select("row_id")
-    unseen = batch.dropDuplicates(["row_id"]).join(seen, "row_id", "left_anti")
-    target.append(with_derived_columns(unseen), label)
+    return for_each_batch(with_derived_columns(stream), partial(remember, target))
 
 
 def current_sales_table(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> Table:
@@ -77,6 +72,17 @@ def keep_star_current(stream: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return for_each_batch(stream, partial(load_star, warehouse, require_ids=True))
 
 
+def keep_loading_uploads(
+    text: DataFrame, warehouse: Warehouse, load: Callable[..., int] = load_csv
+) -> DataStreamWriter:
+    """Take ``arriving_text`` into the star as it is uploaded, by ``load_csv`` or ``load_json``."""
+
+    def load_batch(batch: DataFrame, label: str) -> None:
+        load(warehouse, number_lines(batch, warehouse.bronze), label)
+
+    return for_each_batch(text, load_batch)
+
+
 def keep_summary_current(stream: DataFrame, summary: SalesSummary) -> DataStreamWriter:
     """Refresh a stored summary after each batch, taking back the figures of corrected sales."""
     return for_each_batch(stream.select(summary.counted.schema.fieldNames()), summary.refresh)

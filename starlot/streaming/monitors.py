@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starlot.frames import cached
 from starlot.functions.columns import seconds_between
 from starlot.functions.sales import each_member_id
 from starlot.operators.merge import merge
 from starlot.plans.star_joins import Dimensions, all_members
 from starlot.schema import GRAIN, LONG, TEXT, TIME, struct
-from starlot.session import cached
 from starlot.sources.table import Table
 from starlot.streaming.runner import for_each_batch
 
@@ -47,14 +47,18 @@ def watch_daily_volumes(
     return totals.writeStream.outputMode("update").foreachBatch(upsert)
 
 
-def watch_unknown_members(stream: DataFrame, dimensions: Dimensions, table: Table) -> DataStreamWriter:
+def watch_unknown_members(
+    stream: DataFrame, dimensions: Dimensions, table: Table
+) -> DataStreamWriter:
     """Keep an ``UNKNOWN_MEMBERS`` table of the ids that sales name and the dimensions lack."""
     return for_each_batch(
         stream.select(*GRAIN, "landed_at"), partial(count_unknown_members, dimensions, table)
     )
 
 
-def count_unknown_members(dimensions: Dimensions, table: Table, batch: DataFrame, label: str) -> None:
+def count_unknown_members(
+    dimensions: Dimensions, table: Table, batch: DataFrame, label: str
+) -> None:
     """One batch of ``watch_unknown_members``. A replay is skipped, as it would count twice."""
     if table.current().notes.get("label") == label:
         return

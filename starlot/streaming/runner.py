@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starlot.schema import BRONZE
+from starlot.scratch import temporary_stages
 
 MAX_BATCH_BYTES = 256 << 30
 
@@ -20,7 +21,17 @@ def arriving_files(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+def arriving_text(
+    spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Like ``arriving_files`` for text files: their lines, each with its file's ``_metadata``."""
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.text(folder, recursiveFileLookup=True).select("value", "_metadata")
+
+
+def for_each_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, str], object]
+) -> DataStreamWriter:
     """A writer that calls ``apply(rows, label)`` for each batch.
 
     After a failure Spark delivers the last batch again. It then has the same label, which no other
@@ -29,16 +40,17 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, str], object])
 
     def labelled(rows: DataFrame, batch_id: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, f"stream-{stream_id}-batch-{batch_id}")
+        with temporary_stages(rows.sparkSession):
+            apply(rows, f"stream-{stream_id}-batch-{batch_id}")
 
     return stream.writeStream.foreachBatch(labelled)
 
 
 def drain(job: DataStreamWriter, checkpoint: str) -> None:
     """Process the files that arrived since the progress recorded in ``checkpoint``, then stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    job.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
 def keep_running(job: DataStreamWriter, checkpoint: str, every: str = "1 minute") -> StreamingQuery:
     """Start a job that looks for new files at an interval until it is stopped."""
-    return job.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+    return job.trigger(processingTime=every).start(checkpointLocation=checkpoint)

@@ -44,6 +44,16 @@ def shuffling_spark(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def wide_spark(spark) -> SparkSession:
+    """A session that keeps all of its sixteen partitions, so that their balance can be seen."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session
+
+
 @pytest.fixture(params=["spark", "shuffling_spark"])
 def each_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)

@@ -7,8 +7,10 @@ import math
 import os
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starlot.plans.star_joins import with_members
+from starlot.plans.warehouse import Warehouse
 from starlot.schema import BRONZE
 from starlot.sources import lake
 
@@ -98,6 +102,32 @@ def values(rows: DataFrame, *columns: str) -> list:
     return [row[0] if len(row) == 1 else row for row in sorted(found, key=_sort_key)]
 
 
+def flat_sales(warehouse: Warehouse) -> DataFrame:
+    """The fact rows with their ids and labels, as a reader of the catalog gets them."""
+    return with_members(warehouse.fact.read_by_name(), warehouse.read_dimensions())
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same frame, except that computing it fails with the message ``outage``."""
+    return rows.where("assert_true(rand() < 0, 'outage') IS NULL")
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_share(rows: DataFrame) -> float:
+    """The share of all rows that the busiest task of the last stage handles."""
+    tasks = Counter(row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def file_contents(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def sql_rows(sql: str, folder: str, columns: Sequence[str] | None = None) -> list[tuple]:
     """Run SQL in DuckDB over the tables of a data folder, checking the result's column names.
 
@@ -143,6 +173,6 @@ def _sort_key(row: Sequence) -> list:
 
 def _close(left: Sequence, right: Sequence) -> bool:
     return all(
-        math.isclose(a, b, rel_tol=1e-9) if isinstance(a, float) and isinstance(b, float) else a == b
+        a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9)
         for a, b in zip(left, right, strict=True)
     )
