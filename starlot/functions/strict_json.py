@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType
 from starlot.schema import TEXT, struct
 
 _TAG = "s"
-_STRING_CONTENT = r'((?:[^"\\]++|\\.)*+)'
+_STRING_CONTENT = r'([^"\\]*+(?:\\.[^"\\]*+)*+)'
 _END = "end"
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # What the first character of a tagged value says about it; anything else starts a number.

@@ -14,15 +14,10 @@ from starlot.operators.joins import fits_broadcast, lookup
 from starlot.scratch import staged
 
 PRICE_INDEX_SWEEPS = 10
-# The factors of a price, broadest first, and how many sales without any effect each level is
-# imagined to have had. That pulls the effect of a rarely seen level towards none.
-PRIOR_SALES = {
-    "model_category": 0.0,
-    "model_id": 0.1,
-    "quarter": 1.0,
-    "deal_size": 1.0,
-    "dealer_id": 1.0,
-}
+# What moves a price besides the model, broadest first.
+ADJUSTMENTS = ["quarter", "deal_size", "dealer_id"]
+# A log price further than this from what is expected of it counts as only this far.
+OUTLIER_LIMIT = 0.3
 MEDIAN_ACCURACY = 1000
 
 
@@ -63,53 +58,67 @@ def dealer_price_index(sales: DataFrame, sweeps: int = PRICE_INDEX_SWEEPS) -> Da
 
 @dataclass(frozen=True)
 class UnitPriceModel:
-    """A typical log price, and for each factor a table of what its levels add to it."""
+    """Log prices overall, per category and per model, and what each adjustment's levels add."""
 
     typical: float
+    categories: DataFrame
+    models: DataFrame
     effects: dict[str, DataFrame]
 
     @classmethod
     def fit(cls, sales: DataFrame) -> UnitPriceModel:
-        """Learn from cleaned sales, which are read once per factor.
+        """Learn from cleaned sales, which are read once for the models and once per adjustment.
 
-        Each factor takes the median of what the factors before it left unexplained. Medians keep
-        the revenues that were typed a hundred times too high from dragging their model along.
+        A model's price is its median. Each adjustment is then the mean of what is still
+        unexplained, pulled towards none for a rarely seen level. Medians and ``OUTLIER_LIMIT``
+        keep revenues that were typed a hundred times too high from dragging the others along.
         """
-        rows = _with_factors(sales.where(is_priced())).withColumn("rest", F.log("rev_per_unit"))
-        typical = rows.agg(_median("rest")).first()[0] or 0.0
-        rows = rows.withColumn("rest", F.col("rest") - typical)
+        priced = _with_adjustments(sales.where(is_priced()))
+        by_model = priced.groupBy("model_category", "model_id")
+        medians = staged(by_model.agg(_median(F.log("rev_per_unit")).alias("log_price")))
+        typical = medians.agg(_median("log_price")).first()[0] or 0.0
+        categories = medians.groupBy("model_category").agg(_median("log_price").alias("fallback"))
+        models = medians.drop("model_category")
+
+        expected = lookup(priced, models, ["model_id"], "inner")
+        error = F.log("rev_per_unit") - F.col("log_price")
+        limited = F.greatest(F.lit(-OUTLIER_LIMIT), F.least(error, F.lit(OUTLIER_LIMIT)))
+        effect = (F.sum(limited) / (F.count("*") + 1)).alias("effect")
         effects = {}
-        for factor, prior_sales in PRIOR_SALES.items():
-            credibility = F.count("*") / (F.count("*") + prior_sales)
-            unexplained = _add_effects(rows, effects, "rest", sign=-1)
-            effect = (_median("rest") * credibility).alias("effect")
-            effects[factor] = staged(unexplained.dropna(subset=factor).groupBy(factor).agg(effect))
-        return cls(typical, effects)
+        for name in ADJUSTMENTS:
+            effects[name] = staged(_adjust(expected, effects, priced).groupBy(name).agg(effect))
+        return cls(typical, categories, models, effects)
 
     def predict(self, sales: DataFrame) -> DataFrame:
-        """Add ``predicted_price``. A null or unseen level of a factor has no effect."""
-        rows = _with_factors(sales).withColumn("log_price", F.lit(self.typical))
-        predicted = _add_effects(rows, self.effects, "log_price", sign=1)
+        """Add ``predicted_price``.
+
+        A null or unseen model costs what its category does, or else what is typical. A null or
+        unseen level of an adjustment has no effect.
+        """
+        rows = _with_adjustments(sales)
+        known = lookup(rows, self.models, ["model_id"])
+        known = lookup(known, self.categories, ["model_category"], skewed_like=rows)
+        base_price = F.coalesce("log_price", "fallback", F.lit(self.typical))
+        predicted = _adjust(known.withColumn("log_price", base_price), self.effects, rows)
         return predicted.select(*sales.columns, F.exp("log_price").alias("predicted_price"))
 
 
-def _with_factors(sales: DataFrame) -> DataFrame:
+def _with_adjustments(sales: DataFrame) -> DataFrame:
     quarter = F.when(has_valid_month(), F.col("sale_year") * 4 + F.ceil(F.col("sale_month") / 3))
     # Steps of half a doubling: 1, 2, 3, 4-5, 6-7, 8-11, ... units.
     deal_size = F.floor(2 * F.log2("units_sold"))
     return sales.withColumns({"quarter": quarter, "deal_size": deal_size})
 
 
-def _add_effects(rows: DataFrame, effects: dict[str, DataFrame], to: str, sign: int) -> DataFrame:
-    summed = rows
-    for factor, table in effects.items():
-        summed = (
-            lookup(summed, table, [factor], skewed_like=rows)
-            .withColumn(to, F.col(to) + sign * F.zeroifnull("effect"))
+def _adjust(rows: DataFrame, effects: dict[str, DataFrame], skewed_like: DataFrame) -> DataFrame:
+    for name, table in effects.items():
+        rows = (
+            lookup(rows, table, [name], skewed_like=skewed_like)
+            .withColumn("log_price", F.col("log_price") + F.zeroifnull("effect"))
             .drop("effect")
         )
-    return summed
+    return rows
 
 
-def _median(value: str) -> Column:
+def _median(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)

@@ -10,7 +10,7 @@ from starlot.scratch import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges ``(a, b)``, a ``leader`` shared by exactly its component.
+    """For each ``node`` of the stored edges ``(a, b)``, a ``leader`` shared by just its component.
 
     In each pass every node joins the neighbour, or itself, with the lowest hash, and the joined
     nodes become one. A new hash per pass shrinks any graph by a constant factor on average, so
@@ -19,15 +19,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     while not passes or not edges.isEmpty():
-        leaders = staged(_choose_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        edges = staged(_contract(edges, leaders))
+        passes.append(_choose_leaders(edges, seed=len(passes)))
+        edges = staged(_contract(edges, passes[-1]))
 
     final = passes.pop()
     for leaders in reversed(passes):
-        later = final.select(F.col("node").alias("leader"), F.col("leader").alias("last_leader"))
-        last_leader = F.coalesce("last_leader", "leader").alias("leader")
-        final = staged(lookup(leaders, later, ["leader"]).select("node", last_leader))
+        followed = lookup(leaders, final.toDF("leader", "last_leader"), ["leader"])
+        final = staged(followed.selectExpr("node", "coalesce(last_leader, leader) AS leader"))
     return final
 
 
@@ -43,15 +41,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The distinct edges between different leaders."""
-    moved = edges.where(F.col("a") != F.col("b"))
+    moved = edges.where("a != b")
     for end in ("a", "b"):
         of_end = leaders.toDF(end, f"{end}_leader")
         moved = lookup(moved, of_end, [end], "inner", skewed_like=edges)
-    return (
-        moved.where(F.col("a_leader") != F.col("b_leader"))
-        .select(
-            F.least("a_leader", "b_leader").alias("a"),
-            F.greatest("a_leader", "b_leader").alias("b"),
-        )
-        .distinct()
-    )
+    ends = ["least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b"]
+    return moved.where("a_leader != b_leader").selectExpr(*ends).distinct()

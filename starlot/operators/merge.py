@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlot.frames import size_in_bytes
 from starlot.functions.columns import all_present
 from starlot.operators.joins import fits_broadcast, hot_keys, lookup, narrow_to_keys
 
@@ -30,7 +31,7 @@ def merge(
     unless ``null_safe``. If ``version`` columns are named, a row is never replaced by an older
     one. Computing the result fails if two source rows match one target row.
 
-    If one side is small enough to broadcast, the other is not shuffled at all. Otherwise each is
+    If one side is small, it is broadcast and the other is not shuffled at all. Otherwise each is
     shuffled once, apart from the rows of hot keys, which are merged separately. Both inputs are
     read more than once, so stage a source that is costly to compute.
     """
@@ -40,7 +41,7 @@ def merge(
     rule = {"on": on, "update": update, "version": version, "null_safe": null_safe}
     by_lookups, by_outer_join = partial(_by_lookups, **rule), partial(_by_outer_join, **rule)
 
-    if fits_broadcast(source) or fits_broadcast(target):
+    if fits_broadcast(source) or _is_dwarfed(target, source):
         return by_lookups(target, source)
     hot = hot_keys(target.select(*on).union(source.select(*on)), on)
     if not hot:
@@ -79,6 +80,11 @@ def unmatched(
     return lookup(source, stored_keys, on, "left_anti", null_safe=null_safe)
 
 
+def _is_dwarfed(target: DataFrame, source: DataFrame) -> bool:
+    """Lookups read the source twice, which only pays if the target is a trifle beside it."""
+    return fits_broadcast(target) and 10 * size_in_bytes(target) < size_in_bytes(source)
+
+
 def _by_lookups(target: DataFrame, source: DataFrame, on, update, version, null_safe) -> DataFrame:
     updated = update_matched(target, source, on, update, version=version, null_safe=null_safe)
     return updated.union(unmatched(source, target, on, null_safe=null_safe))

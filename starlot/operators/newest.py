@@ -22,6 +22,11 @@ def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str] = VERSIO
     return rows.selectExpr("*", f"{age} AS _age").where("_age = 1").drop("_age")
 
 
+def without_copies(bronze: DataFrame) -> DataFrame:
+    """Each delivered row once. Rows that share a ``row_id`` are equal in every column."""
+    return newest(bronze, ["row_id"], ["landed_at"])
+
+
 def newest_with_total(
     rows: DataFrame, keys: Sequence[str], tally: str, version: Sequence[str] = VERSION
 ) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -22,8 +23,10 @@ def stratified_sample(
     depend on row order. A histogram of the lots' leading bits shows which cells hold winners; only
     those rows are ranked, cell by cell. ``rows`` are read twice.
     """
-    lot = F.xxhash64(unique_id, F.lit(seed))
-    drawn = rows.withColumn("_cell", F.shiftright(lot, 64 - CELL_BITS))
+    lot = F.shiftrightunsigned(F.xxhash64(unique_id, F.lit(seed)), 1)
+    # Lots beyond twice the winning share win only in tiny strata, so one cell holds them all.
+    last_cell = F.lit(math.ceil(2 * 2**CELL_BITS / one_in))
+    drawn = rows.withColumn("_cell", F.least(F.shiftright(lot, 63 - CELL_BITS), last_cell))
     cell = [*strata, "_cell"]
 
     stratum = Window.partitionBy(*strata)

@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from starlot.frames import size_in_bytes
 from starlot.functions.columns import total
 from starlot.functions.sales import version
-from starlot.operators.joins import equi_join, narrow_to_keys
-from starlot.schema import BRONZE, DATE, GRAIN, LONG, VERSION, pick, struct
-from starlot.scratch import staged, temporary_stages
+from starlot.schema import BRONZE, DATE, GRAIN, INT, LONG, VERSION, pick, struct
 from starlot.sources.table import PART_BYTES, Table
 
 _TALLIES = ["sale_count", "value_count", "value_sum"]
@@ -24,6 +22,8 @@ class SalesSummary:
     A correction must take back what the sale added before, possibly from another group. So beside
     the totals, the few columns that each sale is counted with are kept, divided by sale date. A
     refresh reads the increment and that state for the increment's dates, and no earlier feed rows.
+    It first updates the state, noting what each changed sale ``replaced``, and then moves the
+    totals by those changes.
     """
 
     def __init__(
@@ -36,7 +36,13 @@ class SalesSummary:
     ):
         self.group_by = list(group_by)
         self.measure = measure
-        counted = pick(BRONZE, dict.fromkeys([*GRAIN, *VERSION, *group_by, measure]))
+        self.input_columns = list(dict.fromkeys([*GRAIN, *VERSION, *group_by, measure]))
+        self._changeable = self.input_columns[len(GRAIN) + len(VERSION) :]
+        counted = struct(
+            pick(BRONZE, self.input_columns),
+            changed_in=INT,
+            replaced=pick(BRONZE, self._changeable),
+        )
         self.counted = Table(
             spark, f"{root}/counted", counted, split_by=DATE.id, part_bytes=part_bytes
         )
@@ -53,53 +59,56 @@ class SalesSummary:
 
         If a refresh fails, repeat it under the same ``label`` before starting another.
         """
-        in_totals, in_state = (t.current().notes.get("label") for t in (self.totals, self.counted))
-        if in_state == label:
-            return
-        if in_totals not in (in_state, label):
-            raise ValueError(f"the refresh labelled {in_totals!r} is unfinished; repeat it first")
-        with temporary_stages(self.totals.spark):
-            changes = staged(self._changes(increment))
-            if in_totals != label:
-                self._update_totals(changes, label)
-            self._update_counted(changes, label)
-
-    def _update_totals(self, changes: DataFrame, label: str) -> None:
-        totals = self.totals.read().unionByName(self._moves(changes)).groupBy(*self.group_by)
-        refreshed = totals.agg(*[total(name).alias(name) for name in _TALLIES])
-        self.totals.replace(refreshed.where(F.col("sale_count") > 0), label=label)
-
-    def _update_counted(self, changes: DataFrame, label: str) -> None:
-        def apply_changes(held: DataFrame) -> DataFrame:
-            unchanged = equi_join(held, changes.select(GRAIN), GRAIN, "left_anti", null_safe=True)
-            return unchanged.unionByName(changes.select(*GRAIN, "new.*"))
-
-        self.counted.update(changes, apply_changes, added_bytes=size_in_bytes(changes), label=label)
-
-    def _changes(self, increment: DataFrame) -> DataFrame:
-        """Each sale for which the increment has a ``new`` version, with the ``old`` one if any."""
-        held = self.counted.read(touched=increment)
-        held = narrow_to_keys(held, increment, GRAIN, null_safe=True)
-        counted_as = version(*[name for name in held.columns if name not in [*GRAIN, *VERSION]])
-        versions = held.select(*GRAIN, counted_as.alias("row"), F.lit(True).alias("is_held")).union(
-            increment.select(*GRAIN, counted_as, F.lit(False))
+        in_state, in_totals = (t.current().notes.get("label") for t in (self.counted, self.totals))
+        if in_state not in (in_totals, label):
+            raise ValueError(f"the refresh labelled {in_state!r} is unfinished; repeat it first")
+        increment = increment.select(self.input_columns)
+        if in_state != label:
+            refresh_no = self.counted.current().number + 1
+            self.counted.update(
+                increment,
+                lambda held: self._with_newest_versions(held, increment, refresh_no),
+                added_bytes=size_in_bytes(increment),
+                label=label,
+            )
+        if in_totals != label:
+            state = self.counted.read(touched=increment)
+            changed = state.where(F.col("changed_in") == self.counted.current().number)
+            groups = self.totals.read().unionByName(self._moves(changed)).groupBy(*self.group_by)
+            refreshed = groups.agg(*[total(name).alias(name) for name in _TALLIES])
+            self.totals.replace(refreshed.where(F.col("sale_count") > 0), label=label)
+
+    def _with_newest_versions(
+        self, held: DataFrame, increment: DataFrame, refresh_no: int
+    ) -> DataFrame:
+        row = version(*self._changeable).alias("row")
+        versions = held.select(*GRAIN, row, F.lit(True).alias("is_held")).union(
+            increment.select(*GRAIN, row, F.lit(False))
         )
         compared = versions.groupBy(F.hash(*GRAIN), *GRAIN).agg(
             F.max("row").alias("new"), F.max(F.when(F.col("is_held"), F.col("row"))).alias("old")
         )
-        return compared.where(~F.equal_null("new", "old")).select(*GRAIN, "new", "old")
+        return compared.select(
+            *GRAIN,
+            "new.*",
+            F.when(~F.equal_null("new", "old"), refresh_no).alias("changed_in"),
+            F.when(F.expr("new != old"), F.col("old").dropFields(*VERSION)).alias("replaced"),
+        )
 
-    def _moves(self, changes: DataFrame) -> DataFrame:
+    def _moves(self, changed: DataFrame) -> DataFrame:
         """A row adding each new version to its group, and one withdrawing the old from its own."""
-        signed = F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "row")
-        moves = changes.select(*GRAIN, signed).where(F.col("row").isNotNull())
-        sign, value = F.col("sign").cast("bigint"), F.col(self.measure)
-        return moves.select(*GRAIN, "sign", "row.*").select(
-            *self.group_by,
-            sign.alias("sale_count"),
-            F.when(value.isNotNull(), sign).alias("value_count"),
-            (sign * value).alias("value_sum"),
-        )
+
+        def signed(sales: DataFrame, sign: int) -> DataFrame:
+            step, value = F.lit(sign).cast("bigint"), F.col(self.measure)
+            return sales.select(
+                *self.group_by,
+                step.alias("sale_count"),
+                F.when(value.isNotNull(), step).alias("value_count"),
+                (step * value).alias("value_sum"),
+            )
+
+        replaced = changed.where(F.col("replaced").isNotNull()).select(*GRAIN, "replaced.*")
+        return signed(changed, 1).union(signed(replaced, -1))
 
 
 def monthly_dealer_summary(spark: SparkSession, root: str) -> SalesSummary:

@@ -38,10 +38,12 @@ def classify_changes(bronze: DataFrame) -> DataFrame:
 
 def audit_daily_loads(bronze: DataFrame) -> DataFrame:
     """Per day of landing: rows read, and the sales that their load inserts, updates or ignores."""
-    loaded = bronze.groupBy(*GRAIN, day_of("landed_at").alias("load_date")).agg(
+    sale = ["sale_hash", *GRAIN]
+    rows = bronze.withColumns({"sale_hash": F.hash(*GRAIN), "load_date": day_of("landed_at")})
+    loaded = rows.groupBy(*sale, "load_date").agg(
         F.count("*").alias("rows"), F.max(version()).alias("offered")
     )
-    held = _greatest_on_earlier_days("offered", GRAIN, "load_date")
+    held = _greatest_on_earlier_days("offered", sale, "load_date")
     days = loaded.withColumn("held", held).groupBy("load_date").agg(
         F.sum("rows").alias("rows_read"),
         F.count_if(F.col("held").isNull()).alias("inserted"),

@@ -12,6 +12,7 @@ from starlot.functions.columns import all_present, any_of, is_blank, total
 from starlot.functions.sales import each_member_id, is_priced, sale_date
 from starlot.operators.joins import lookup
 from starlot.operators.median import exact_median
+from starlot.operators.newest import without_copies
 from starlot.schema import BRONZE, FEED, GRAIN, LONG, TEXT
 from starlot.scratch import staged
 from starlot.session import run_together
@@ -50,8 +51,8 @@ def validate(
     require_schema(bronze)
     rules = broken_rules()
     fails = any_of(rules.values())
-    good = bronze.where(~fails).dropDuplicates(["row_id"])
-    bad = bronze.where(fails).dropDuplicates(["row_id"]).withColumns(rules)
+    good = without_copies(bronze.where(~fails))
+    bad = without_copies(bronze.where(fails)).withColumns(rules)
     writes = [lambda: quarantine.append(bad, label), lambda: passed.append(good, label)]
     return quarantine.read_run(run_together(bronze.sparkSession, writes)[0])
 

@@ -102,8 +102,8 @@ def dim_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the sales on which the feed and the stored fact agree, differ or stand alone."""
-    sales = clean_sales(lake.bronze(spark, data_dir))
-    return star.reconcile(sales, lake.fact(spark, data_dir), lake.dimensions(spark, data_dir))
+    bronze = lake.bronze(spark, data_dir)
+    return star.reconcile(bronze, lake.fact(spark, data_dir), lake.dimensions(spark, data_dir))
 
 
 def member_pair_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starlot.frames import stack
 from starlot.functions.columns import all_present, total
-from starlot.functions.sales import each_member_key
+from starlot.functions.sales import each_member_key, version
 from starlot.operators.joins import lookup
 from starlot.plans.star_joins import Dimensions, all_members, with_members, without_labels
 from starlot.schema import GRAIN
@@ -61,36 +61,33 @@ def audit_dimensions(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     )
 
 
-def reconcile(sales: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Compare cleaned sales with the fact, sale by sale, and total each verdict per date id.
+def reconcile(bronze: DataFrame, fact: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Compare the feed's newest versions with the fact, and total each verdict per date id.
 
     Only rows whose four ids are known take part. The two sides are stacked and grouped rather than
-    joined, so repeated fact rows are counted without being multiplied.
+    joined, so one shuffle picks the versions and counts repeated fact rows without multiplying.
     """
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(all_present(GRAIN)).select(
-            *GRAIN,
-            F.lit(1).alias(f"{name}_rows"),
-            F.col("revenue").alias(f"{name}_revenue"),
-            F.col("units_sold").alias(f"{name}_units"),
-        )
-
-    stored = with_members(fact, without_labels(dimensions))
-    both = stack([side(sales, "feed"), side(stored, "fact")])
-    figures = [F.sum(name).alias(name) for name in both.columns if name not in GRAIN]
-    agree = F.equal_null("feed_revenue", "fact_revenue") & F.equal_null("feed_units", "fact_units")
+    delivered = bronze.select(*GRAIN, version("revenue", "units_sold").alias("feed"))
+    stored = with_members(fact, without_labels(dimensions)).select(*GRAIN, "revenue", "units_sold")
+    sales = stack([delivered, stored]).where(all_present(GRAIN)).groupBy(F.hash(*GRAIN), *GRAIN)
+    compared = sales.agg(
+        F.max("feed").alias("feed"),
+        F.count_if(F.isnull("feed")).alias("fact_rows"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("units_sold").alias("units_sold"),
+    )
+    agree = F.equal_null("feed.revenue", "revenue") & F.equal_null("feed.units_sold", "units_sold")
     verdict = (
-        F.when(F.col("fact_rows").isNull(), "feed_only")
-        .when(F.col("feed_rows").isNull(), "fact_only")
+        F.when(F.col("fact_rows") == 0, "feed_only")
+        .when(F.isnull("feed"), "fact_only")
         .when(F.col("fact_rows") > 1, "repeated")
         .when(agree, "equal")
         .otherwise("different")
     )
-    return both.groupBy(*GRAIN).agg(*figures).groupBy("date_id", verdict.alias("verdict")).agg(
+    return compared.groupBy("date_id", verdict.alias("verdict")).agg(
         F.count("*").alias("grain_count"),
-        total("feed_revenue").alias("feed_revenue"),
-        total("fact_revenue").alias("fact_revenue"),
+        total("feed.revenue").alias("feed_revenue"),
+        total("revenue").alias("fact_revenue"),
     )
 
 

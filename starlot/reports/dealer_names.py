@@ -48,7 +48,7 @@ def sales_with_names(bronze: DataFrame) -> DataFrame:
     )
     days = (
         observed.unionByName(dated.select(dealer_day), allowMissingColumns=True)
-        .groupBy(*dealer_day)
+        .groupBy(F.hash(*dealer_day), *dealer_day)
         .agg(F.max("seen").dealer_name.alias("name"))
     )
     so_far = Window.partitionBy("dealer_id").orderBy("sale_date")

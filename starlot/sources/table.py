@@ -20,6 +20,8 @@ PART_BYTES = 1 << 30
 MAX_PARTS = 4096
 # A table is split anew once it has outgrown its number of parts by this factor.
 GROWTH_BEFORE_RESPLIT = 4
+# Spark reports exabytes for a frame whose size it does not know.
+_UNKNOWN_SIZE = 1 << 56
 
 
 @dataclass(frozen=True)
@@ -142,7 +144,8 @@ class Table:
     def _part_count(self, base: Version, added_bytes: int) -> int:
         if self.split_by is None or base.part_count == MAX_PARTS:
             return base.part_count
-        size = size_in_bytes(self._scan(base.folders.values())) + added_bytes
+        size = size_in_bytes(self._scan(base.folders.values()))
+        size += added_bytes if added_bytes < _UNKNOWN_SIZE else 0
         wanted = math.ceil(size / self.part_bytes)
         outgrown = wanted >= GROWTH_BEFORE_RESPLIT * base.part_count
         return min(wanted, MAX_PARTS) if outgrown else base.part_count

@@ -74,12 +74,15 @@ def _disputed_rows(rows: DataFrame, within: timedelta) -> DataFrame:
     """The few rows that can have a partner, each with the slots of time in which they would meet.
 
     Slots are as long as ``within``, and a row visits its own and the one before, so a pair meets
-    in the earlier row's own slot. Only slots with a new row and two revenues for a sale are kept.
+    in the earlier row's own slot. A sale is kept if one of its slots has a new row and two
+    revenues. Hashes stand in for the ids in that test; a collision merely keeps a few more rows.
     """
     since_epoch = (F.col("landed_at") - moment(datetime(1970, 1, 1))).cast("bigint")
     own_slot = F.floor(since_epoch / within.total_seconds())
-    visits = rows.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
-    is_disputed = (F.min("revenue") != F.max("revenue")) & F.bool_or("is_new")
-    slots = visits.groupBy(*_SALE_SLOT).agg(is_disputed.alias("is_disputed")).where("is_disputed")
-    disputed = lookup(visits, staged(slots.select(_SALE_SLOT)), _SALE_SLOT, "left_semi")
-    return disputed.withColumn("is_own_slot", F.col("slot") == own_slot)
+    slot = F.explode(F.array(own_slot, own_slot - 1))
+    hashed = rows.withColumn("sale_hash", F.xxhash64(*GRAIN))
+    is_disputed = ((F.min("revenue") != F.max("revenue")) & F.bool_or("is_new")).alias("disputed")
+    slots = hashed.withColumn("slot", slot).groupBy("sale_hash", "slot").agg(is_disputed)
+    sales = staged(slots.where("disputed").select("sale_hash").distinct())
+    visits = lookup(hashed, sales, ["sale_hash"], "left_semi").withColumn("slot", slot)
+    return visits.withColumn("is_own_slot", F.col("slot") == own_slot).drop("sale_hash")

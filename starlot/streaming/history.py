@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.functions.columns import moment
+from starlot.operators.newest import without_copies
 from starlot.sources.runs import RunFolder
 
 
@@ -30,7 +31,7 @@ def remember(
     while too_early > 0 and _landed_through(seen, too_early) >= first - margin:
         too_early -= 1
     known = seen.read(after=too_early).where(nearby)
-    unseen = batch.dropDuplicates(["row_id"]).join(known, "row_id", "left_anti")
+    unseen = without_copies(batch).join(known, "row_id", "left_anti")
     reached = max(last, _landed_through(seen, latest_run))
     run_no = seen.append(unseen, label, landed_through=reached.isoformat())
 

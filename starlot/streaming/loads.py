@@ -85,4 +85,4 @@ def keep_loading_uploads(
 
 def keep_summary_current(stream: DataFrame, summary: SalesSummary) -> DataStreamWriter:
     """Refresh a stored summary after each batch, taking back the figures of corrected sales."""
-    return for_each_batch(stream.select(summary.counted.schema.fieldNames()), summary.refresh)
+    return for_each_batch(stream.select(summary.input_columns), summary.refresh)

@@ -57,7 +57,7 @@ def test_price_model_beats_the_category_median(data, result):
         baseline = median(abs(typical.get(kind, overall) / price - 1) for kind, price in held_out)
         tested = [row for row in result.rows if row.row_kind == "holdout"]
         error = median(abs(row.predicted_price / row.actual_price - 1) for row in tested)
-        assert error <= 0.7 * baseline
+        assert error <= 0.4 * baseline
 
 
 @on_all_data

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from starlot import files
-from starlot.frames import conform
+from starlot.frames import conform, size_in_bytes
 from starlot.schema import LONG, struct
 from starlot.scratch import scratch_folder, staged, temporary_stages
 from starlot.session import run_together
@@ -68,8 +68,10 @@ def test_update_rewrites_only_the_parts_it_touches(spark, tmp_path):
 
 def test_table_is_split_once_it_has_grown(spark, tmp_path):
     table = new_table(spark, tmp_path, split_by="id", part_bytes=10_000)
-    table.replace(spark.range(50, numPartitions=1))
-    added = spark.range(50, 51)
+    first, added = spark.range(50, numPartitions=1), spark.range(50, 51)
+    unknown_size = size_in_bytes(spark.createDataFrame([(1,)], NUMBERS))
+    table.update(first, lambda _: first, added_bytes=unknown_size)
+    assert table.current().part_count == 1
     table.update(added, lambda stored: stored.union(added), added_bytes=45_000)
     assert table.current().part_count == 5
     assert values(table.read_by_name()) == list(range(51))
