@@ -25,10 +25,11 @@ def remember(
     first, last = batch.agg(F.min("landed_at"), F.max("landed_at")).first()
     if first is None:
         return batch.limit(0).withColumn("is_new", F.lit(True))
-    nearby = F.col("landed_at").between(moment(first - margin), moment(last + margin))
+    start, end = first - min(margin, first - datetime.min), last + min(margin, datetime.max - last)
+    nearby = F.col("landed_at").between(moment(start), moment(end))
 
     too_early = latest_run = seen.last_run()
-    while too_early > 0 and _landed_through(seen, too_early) >= first - margin:
+    while too_early > 0 and _landed_through(seen, too_early) >= start:
         too_early -= 1
     known = seen.read(after=too_early).where(nearby)
     unseen = without_copies(batch).join(known, "row_id", "left_anti")

@@ -11,13 +11,14 @@ from starlot.schema import SENDER_NAMES
 HEADER = ",".join(SENDER_NAMES.values())
 
 IDS = {
-    "branch": ["BR1", "BR1", "BR1", "BR2", "br1", " BR1", "BR9", "", None],
+    "branch": ["BR1", "BR1", "BR1", "BR2", "br1", " BR1", "#BR9", "", None],
     "dealer": ["DLR1", "DLR1", "DLR1", "DLR2", "DLR3", "dlr2 ", "￮", "😀", " ", None],
     "model": ["Van-M1", "Van-M1", "Van-M2", "Bus-M1-x", "-M3", "NoDash", "", None],
     "date": ["DT21462", "DT21462", "DT21552", "DT21553", "DT21500", "dt21462", None],
 }
 NAMES = ["Ridge Cars", "RIDGE  CARS", " Fen, \"the\" \\ Yard ", "Café", "Café", "a\r\nb"]
 NAMES += ["車 😀", "\\N", "null", '""', "x" * 5000, " ", "", None]
+NAMES += ["\r", "\t#\u2028\x85", "\ufeffmark", "nul\0byte", "\0", 'ends\\"']
 # Around midnight, a change to summer time and the cut between two deliveries.
 MOMENTS = [
     datetime(2021, 3, 14, 2, 30),
@@ -142,6 +143,8 @@ def _bronze(chance: random.Random) -> list[dict]:
                 "landed_at": modified_at + timedelta(seconds=chance.choice(DELAYS)),
             }
         )
+    for row, extreme in zip(rows, [datetime.min, datetime(1969, 12, 31, 12), datetime.max] * 6):
+        row.update(modified_at=extreme, landed_at=extreme)
     return rows + chance.choices(rows, k=60)
 
 
