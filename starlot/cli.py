@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
@@ -35,6 +36,8 @@ _ARGUMENTS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starlot").setLevel(logging.INFO)
     result = options.run(options)
     if result is None:
         return
@@ -90,6 +93,9 @@ def build_parser() -> ArgumentParser:
 
 def _adopt(options: Namespace) -> None:
     """Start a warehouse from the stored star and extract log of a data folder."""
+    for name in ["stored_fact", *[f"stored_{each}" for each in _DIMENSIONS], "extract_runs"]:
+        stored = build_session().read.parquet(lake.path(options.data_dir, name))
+        require_schema(stored, lake.SCHEMAS[name])
     warehouse = _open(options).adopt_star(options.data_dir)
     log = lake.read(warehouse.spark, options.data_dir, "extract_runs")
     warehouse.marks.replace(watermarks.marks_from_log(log))

@@ -34,9 +34,9 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def moment(time: datetime) -> Column:
+def moment(time: datetime | None) -> Column:
     """A zoneless timestamp literal. ``lit`` would read the time in the machine's own zone."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
 
 
 def day_of(name: str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -54,8 +55,10 @@ def narrow_to_keys(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(table) <= limit
+    """Whether ``table`` is within the size that the session allows for a broadcast."""
+    limit = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return size_in_bytes(table) <= int(number) * 1024 ** "bkmgtp".index(unit)
 
 
 def equi_join(

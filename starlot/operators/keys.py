@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlot.operators.windows import position, sliced_window
+from starlot.operators.windows import is_worth_cutting, position, sliced_window
 from starlot.scratch import staged
 
 
@@ -15,7 +15,9 @@ def assign_keys(members: DataFrame, id_column: str, key_column: str, after: int)
     The keys have no gaps and depend on the ids alone, not on partitioning or retries, and no task
     sorts more than a slice of the members.
     """
-    numbered = sliced_window(staged(members), [], [id_column], **{key_column: position()})
+    if is_worth_cutting(members):
+        members = staged(members)
+    numbered = sliced_window(members, [], [id_column], **{key_column: position()})
     return numbered.withColumn(key_column, F.col(key_column) + after)
 
 

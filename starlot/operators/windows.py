@@ -86,6 +86,11 @@ def sliced_window(
     return sliced.select(*rows.columns, *values)
 
 
+def is_worth_cutting(rows: DataFrame) -> bool:
+    """False for rows so few that ``sliced_window`` reads them once and cuts no group."""
+    return size_in_bytes(rows) > MIN_BYTES_TO_CUT
+
+
 def position() -> SlicedFunction:
     """The row's place in its group, from 1, as a 64-bit number."""
     return running_sum(F.lit(1))
@@ -144,7 +149,7 @@ def _cut(rows: DataFrame, sort_key: Column) -> tuple[list[int], Column, int]:
     """The hashes of the groups worth cutting, the sorted array of cut points, and its length."""
     keys = rows.select(sort_key.alias("key"))
     large_groups, cuts_json, cut_count = [], "[]", 0
-    if size_in_bytes(rows) > MIN_BYTES_TO_CUT:
+    if is_worth_cutting(rows):
         slice_rows = max(rows.count() / slice_count(rows.sparkSession), MIN_SLICE_ROWS)
         place = F.row_number().over(Window.partitionBy("key.group_hash").orderBy("key"))
         large_groups, cuts_json, cut_count = (

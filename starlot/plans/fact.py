@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starlot.frames import size_in_bytes
 from starlot.functions.columns import all_present
-from starlot.operators.joins import lookup
+from starlot.operators.joins import fits_broadcast, lookup
 from starlot.operators.merge import merge, unmatched
 from starlot.operators.newest import newest
 from starlot.plans.silver import clean_sales, with_derived_columns
@@ -29,6 +29,7 @@ def load_fact(warehouse: Warehouse) -> int:
     seen = warehouse.fact.current().notes.get("silver_run")
     if seen == last_run:
         return last_run
+    _require_current_dimensions(warehouse, last_run)
     pending = warehouse.silver.read(seen or 0, last_run).select(*GRAIN, *MEASURES, *VERSION)
     # A single run holds each sale once already.
     sales = pending if last_run - (seen or 0) <= 1 else newest(pending, GRAIN)
@@ -47,6 +48,17 @@ def load_fact(warehouse: Warehouse) -> int:
     return last_run
 
 
+def _require_current_dimensions(warehouse: Warehouse, run_no: int) -> None:
+    """Sales keyed before their members are loaded would keep their null keys for good.
+
+    A dimension that was never loaded from silver is maintained elsewhere, and is used as it is.
+    """
+    for table in warehouse.dimensions.values():
+        current = table.current()
+        if current.number == 0 or current.notes.get("silver_run", run_no) < run_no:
+            raise ValueError(f"{table.name} has not taken in silver run {run_no}; load it first")
+
+
 def merge_into_fact(
     warehouse: Warehouse, keyed: DataFrame, run_no: int, *, null_safe: bool = False, **notes
 ) -> None:
@@ -61,7 +73,9 @@ def merge_into_fact(
     def upsert(stored: DataFrame) -> DataFrame:
         return merge(stored, source, FACT_KEYS, update=update, version=VERSION, null_safe=null_safe)
 
-    warehouse.fact.update(keyed, upsert, added_bytes=size_in_bytes(keyed), **notes)
+    warehouse.fact.update(
+        keyed, upsert, added_bytes=size_in_bytes(keyed), in_place=fits_broadcast(source), **notes
+    )
 
 
 def replayable_source(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:

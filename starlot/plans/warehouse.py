@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot import files
+from starlot.frames import conform, no_rows, stack
 from starlot.schema import (
     BRONZE,
     DATE,
@@ -26,6 +27,8 @@ from starlot.sources import catalog, lake
 from starlot.sources.runs import RunFolder
 from starlot.sources.table import PART_BYTES, Table
 
+_NAMES_AS_SENT = {**SENDER_NAMES, "rev_per_unit": "RevPerUnit"}
+
 
 class Warehouse:
     """One warehouse under one root folder, with its gold tables named in one database.
@@ -83,6 +86,23 @@ class Warehouse:
         self.fact.adopt(lake.path(data_dir, "stored_fact"))
         return self.adopt_dimensions(data_dir)
 
+    def import_star(self, fact: DataFrame, dimensions: Mapping[Dimension, DataFrame]) -> Warehouse:
+        """Start from a copy of a star in any format, keeping its keys.
+
+        Its columns may have the names used here or those that senders use.
+        """
+        sources = {self.dimensions[each]: dimensions[each] for each in DIMENSIONS}
+        copies = {
+            table: conform(_in_own_terms(rows), table.schema)
+            for table, rows in {**sources, self.fact: fact}.items()
+        }
+        if self.fact.exists() or self.silver.runs():
+            raise FileExistsError(f"{self.root} holds a warehouse already")
+        # The fact comes last, so an import that stopped can be started again.
+        for table, rows in copies.items():
+            table.replace(rows)
+        return self
+
     def quarantine(self, kind: str) -> RunFolder:
         """Where rows of one ``kind`` go when they cannot be loaded."""
         return RunFolder(self.spark, f"{self.root}/quarantine/{kind}")
@@ -103,11 +123,11 @@ class Warehouse:
     def create_sender_views(self, database: str) -> None:
         """Show the gold tables in another database, under the column names that senders use."""
         catalog.create_database(self.spark, database, f"{self.root}/views")
-        names = {**SENDER_NAMES, "rev_per_unit": "RevPerUnit"}
         for table in filter(Table.exists, self.gold_tables):
             shown = [name for name in table.read_by_name().columns if name not in LINEAGE.names]
+            aliases = {name: _NAMES_AS_SENT.get(name, name) for name in shown}
             view = f"{database}.{table.name.rpartition('.')[2]}"
-            catalog.create_view(self.spark, view, table.name, {x: names.get(x, x) for x in shown})
+            catalog.create_view(self.spark, view, table.name, aliases)
 
     def read_dimensions(self) -> dict[Dimension, DataFrame]:
         """The four dimensions, read by name and without their lineage columns."""
@@ -144,3 +164,8 @@ def outcome_of_run(run_no: int) -> Column:
         .otherwise("kept")
         .alias("outcome")
     )
+
+
+def _in_own_terms(rows: DataFrame) -> DataFrame:
+    renamed = rows.withColumnsRenamed({sent: own for own, sent in _NAMES_AS_SENT.items()})
+    return stack([renamed, no_rows(rows.sparkSession, LINEAGE)])

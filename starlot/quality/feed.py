@@ -38,20 +38,21 @@ def require_schema(rows: DataFrame, expected: StructType = BRONZE) -> None:
         if found.get(each.name) != each.dataType.simpleString()
     ]
     if problems:
-        raise ValueError(f"the feed does not fit its schema: {'; '.join(problems)}")
+        raise ValueError(f"the table does not fit its schema: {'; '.join(problems)}")
 
 
 def validate(
     bronze: DataFrame, passed: RunFolder, quarantine: RunFolder, label: str | None = None
 ) -> DataFrame:
-    """Append each row, once, to ``passed`` or with its flags to ``quarantine``; return the latter.
+    """Append each row to ``passed``, or with its flags to ``quarantine``; return the latter.
 
-    Nothing is written if the feed does not fit its schema.
+    A failing row is quarantined once however often it came. Passing rows are not shuffled, as
+    silver drops their copies anyway. Nothing is written if the feed does not fit its schema.
     """
     require_schema(bronze)
     rules = broken_rules()
     fails = any_of(rules.values())
-    good = without_copies(bronze.where(~fails))
+    good = bronze.where(~fails)
     bad = without_copies(bronze.where(fails)).withColumns(rules)
     writes = [lambda: quarantine.append(bad, label), lambda: passed.append(good, label)]
     return quarantine.read_run(run_together(bronze.sparkSession, writes)[0])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from starlot import files
 from starlot.frames import conform, no_rows
 from starlot.schema import INT, struct
 
+log = logging.getLogger(__name__)
+
 _NOTES = "_notes.json"
 
 
@@ -69,6 +72,7 @@ class RunFolder:
         if notes:
             files.write_new_text(self.spark, f"{draft}/{_NOTES}", json.dumps(notes))
         files.publish(self.spark, draft, self._folder(run_no))
+        log.info("%s: appended run %d %s", self.path, run_no, notes)
         self._read_schema = self.schema or rows.schema
         return run_no
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -16,6 +17,8 @@ from starlot import files
 from starlot.frames import conform, no_rows, size_in_bytes
 from starlot.sources import catalog
 
+log = logging.getLogger(__name__)
+
 PART_BYTES = 1 << 30
 MAX_PARTS = 4096
 # A table is split anew once it has outgrown its number of parts by this factor.
@@ -120,18 +123,22 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         *,
         added_bytes: int = 0,
+        in_place: bool = False,
         **notes,
     ) -> None:
         """Replace some parts by ``change(their rows)``, creating the table if need be.
 
         ``touched`` holds every ``split_by`` value that the change may alter or add. ``added_bytes``
         is the rough size of what it adds, so that a large first load is split from the start.
+        ``in_place`` says that it adds little and moves no row between tasks, so the rows still lie
+        by part and are written without a shuffle.
         """
         base = self.current()
         part_count = self._part_count(base, added_bytes)
         rewritten = self._folders_holding(touched if part_count == base.part_count else None, base)
         kept = {part: folder for part, folder in base.folders.items() if part not in rewritten}
-        written = self._write(change(self._scan(rewritten.values())), part_count)
+        changed = change(self._scan(rewritten.values()))
+        written = self._write(changed, part_count, in_place and part_count == base.part_count)
         if written.keys() & kept.keys():
             raise ValueError(f"the change wrote {self.split_by} values that it did not announce")
         self._commit(base, part_count, {**kept, **written}, notes)
@@ -167,14 +174,16 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.load(folders, self.file_format, self.schema, **self.read_options)
 
-    def _write(self, rows: DataFrame, part_count: int) -> dict[str, str]:
+    def _write(self, rows: DataFrame, part_count: int, in_place: bool = False) -> dict[str, str]:
         folder = f"{self.path}/data/{uuid.uuid4().hex}"
         rows = conform(rows, self.schema)
         if part_count == 1:
             rows.write.save(f"{folder}/part_no=0", self.file_format, **self.write_options)
         else:
-            # Rebalancing gives each part a few large files and spreads a hot part over tasks.
-            parted = rows.withColumn("part_no", self._part(part_count)).hint("rebalance", "part_no")
+            parted = rows.withColumn("part_no", self._part(part_count))
+            if not in_place:
+                # Rebalancing gives each part a few large files and spreads a hot part over tasks.
+                parted = parted.hint("rebalance", "part_no")
             parted.write.save(folder, self.file_format, partitionBy="part_no", **self.write_options)
         written = files.glob(self.spark, folder, "part_no=*")
         return {path.rpartition("=")[2]: path for path in written}
@@ -183,6 +192,7 @@ class Table:
         version = Version(base.number + 1, part_count, folders, {**base.notes, **notes})
         content = json.dumps(asdict(version))
         files.write_new_text(self.spark, self._version_file(version.number), content)
+        log.info("%s: committed version %d %s", self.path, version.number, notes)
         self._latest = version
         if self.name:
             self._register(version)

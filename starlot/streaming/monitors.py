@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starlot.frames import cached
 from starlot.functions.columns import seconds_between
 from starlot.functions.sales import each_member_id
+from starlot.operators.joins import narrow_to_keys
 from starlot.operators.merge import merge
 from starlot.plans.star_joins import Dimensions, all_members
 from starlot.schema import GRAIN, LONG, TEXT, TIME, struct
@@ -69,7 +70,8 @@ def count_unknown_members(
         .groupBy(*member)
         .agg(F.count("*").alias("row_count"), F.min("landed_at").alias("first_landed_at"))
     )
-    unknown = named.join(all_members(dimensions), member, "left_anti")
+    known = narrow_to_keys(all_members(dimensions).select(member), named, member)
+    unknown = named.join(known, member, "left_anti")
     alerts = table.read().unionByName(unknown).groupBy(*member).agg(
         F.sum("row_count").alias("row_count"), F.min("first_landed_at").alias("first_landed_at")
     )

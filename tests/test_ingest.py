@@ -126,7 +126,7 @@ def test_parquet_upload_is_widened_but_may_not_lack_a_column(spark, tmp_path, br
 def test_validation_puts_each_row_in_exactly_one_folder(spark, bronze, quarantine):
     rows = [sale(1, revenue=-5), sale(2, branch_id=" "), sale(3, sale_month=2, sale_day=30)]
     rejected = validate(frame(spark, rows * 2), bronze, quarantine)
-    assert values(bronze.read(), "row_id") == [1]
+    assert values(bronze.read(), "row_id") == [1, 1]
     flags = values(rejected, "row_id", "missing_id", "bad_date", "dealer_name")
     assert flags == [(2, True, False, "Ridge Cars"), (3, False, True, "Ridge Cars")]
 
@@ -149,6 +149,14 @@ def test_database_extracts_continue_from_the_recorded_mark(spark, connection, wa
     assert values(marks.read()) == [("sales", day(2 + 1e-11))]
 
 
+def test_given_mark_is_recorded_even_if_nothing_lies_past_it(spark, connection, warehouse):
+    insert(spark, connection, [sale(1)])
+    for last_mark in (day(5), None):
+        ingest_database(connection, "sales", last_mark, warehouse.bronze, warehouse.marks)
+    assert warehouse.bronze.read().isEmpty()
+    assert values(warehouse.marks.read()) == [("sales", day(5))]
+
+
 @pytest.mark.parametrize("connections", [1, 7])
 def test_no_division_of_the_reading_loses_or_doubles_a_row(spark, connection, connections):
     row_ids = [-(2**62), -1, 0, 0, *range(5, 30), 2**62]

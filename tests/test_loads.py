@@ -84,6 +84,15 @@ def test_correction_replaces_a_sale_but_a_late_older_version_does_not(spark, war
     ]
 
 
+def test_fact_is_not_loaded_ahead_of_its_dimensions(warehouse):
+    for run_no in (1, 2):
+        add_to_silver(warehouse, sale(run_no, branch_id=f"BR{run_no}"))
+        with pytest.raises(ValueError, match=f"dim_branch has not taken in silver run {run_no}"):
+            load_fact(warehouse)
+        load_dimensions(warehouse)
+    assert not warehouse.fact.exists()
+
+
 def test_fact_catches_up_with_several_runs_once(warehouse):
     add_to_silver(warehouse, sale(2, revenue=20), sale(3, branch_id=None))
     add_to_silver(warehouse, sale(1, revenue=10))

@@ -8,8 +8,10 @@ from starlot.plans.export import export_star
 from starlot.plans.fact import rebuild_period
 from starlot.plans.repair import repair_duplicate_members
 from starlot.plans.silver import compact_silver
+from starlot.plans.star import load_star
 from starlot.plans.summary import SalesSummary, monthly_dealer_summary
-from starlot.schema import DEALER, FACT_KEYS
+from starlot.plans.warehouse import Warehouse
+from starlot.schema import DEALER, DIMENSIONS, FACT_KEYS
 from starlot.sources.runs import RunFolder
 from tests.support import failing, flat_sales, frame, sale, values, write_lake
 
@@ -71,6 +73,22 @@ def test_sender_views_use_the_names_of_the_uploaded_files(spark, stored):
     assert values(spark.table(f"{views}.fact_sales"), "Revenue") == [20, 30]
 
 
+def test_imported_star_keeps_its_keys_and_takes_further_loads(spark, stored):
+    views = f"{stored.database}_as_sent"
+    stored.create_sender_views(views)
+    fact = spark.table(f"{views}.fact_sales")
+    dimensions = {each: spark.table(f"{views}.dim_{each.name}") for each in DIMENSIONS}
+    copy = Warehouse.temporary(spark)
+    with pytest.raises(ValueError, match="lack the columns rev_per_unit"):
+        copy.import_star(fact.drop("RevPerUnit"), dimensions)
+    assert values(flat_sales(copy.import_star(fact, dimensions))) == values(flat_sales(stored))
+    with pytest.raises(FileExistsError):
+        copy.import_star(fact, dimensions)
+
+    load_star(copy, frame(spark, [sale(1)]))
+    assert values(flat_sales(copy), DEALER.key, "revenue") == [(1, 30), (1, 1000), (9, 1000)]
+
+
 def test_compaction_leaves_one_file_per_year_and_the_old_folder_readable(spark, tmp_path):
     old = RunFolder(spark, str(tmp_path / "old"))
     old.append(frame(spark, [sale(1, sale_year=2023), sale(2, date_id="DT2", sale_year=None)]))
