@@ -1,9 +1,10 @@
 """JSON objects, read strictly.
 
-``from_json`` is lenient in two ways that would let bad records through: read as text, the string
-``"7"`` and the number ``7`` look alike, and whatever follows the first value is ignored. So every
-string is first tagged with a leading letter, and the document is parsed inside an array whose
-closing element is only reached if nothing trails the document.
+``from_json`` is lenient in ways that would let bad records through: read as text, the string
+``"7"`` and the number ``7`` look alike, whatever follows the first value is ignored, and a field
+with a syntax error may just become null. So every string is first tagged with a leading letter,
+the document is parsed inside an array whose closing element is only reached if nothing trails the
+document, and a result counts only if Spark reports no damage.
 """
 
 from __future__ import annotations
@@ -19,7 +20,11 @@ from starlot.schema import TEXT, struct
 _TAG = "s"
 _STRING_CONTENT = r'([^"\\]*+(?:\\.[^"\\]*+)*+)'
 _END = "end"
-_STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_ONLY = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 # What the first character of a tagged value says about it; anything else starts a number.
 _KIND_BY_OPENING = {_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -77,14 +82,18 @@ def value_kind(value: Column) -> Column:
 
 
 def _only_object(tagged: Column, shape: DataType) -> Column:
-    # The closing element holds the document's own hash, which the document cannot imitate.
+    wrapper = struct(pair=ArrayType(shape), damage=TEXT)
+
     def parse(document: Column) -> Column:
+        # The closing element holds the document's own hash, which the document cannot imitate.
         seal = F.xxhash64(document).cast("string")
-        sealed = F.concat(F.lit("["), document, F.lit(f',{{"{_END}":'), seal, F.lit("}]"))
-        return _once(
-            F.from_json(sealed, ArrayType(shape), _STANDARD_ONLY),
-            lambda pair: F.when(F.get(pair, 1)[_END] == seal, F.get(pair, 0)),
-        )
+        sealed = F.concat(F.lit('{"pair":['), document, F.lit(f',{{"{_END}":'), seal, F.lit("}]}"))
+
+        def unwrap(parsed: Column) -> Column:
+            is_sound = parsed.damage.isNull() & (F.get(parsed.pair, 1)[_END] == seal)
+            return F.when(is_sound, F.get(parsed.pair, 0))
+
+        return _once(F.from_json(sealed, wrapper, _STANDARD_ONLY), unwrap)
 
     return _once(tagged, parse)
 

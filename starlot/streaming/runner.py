@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from starlot.schema import BRONZE
 from starlot.scratch import temporary_stages
@@ -17,16 +17,14 @@ def arriving_files(
     spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """The bronze Parquet files that appear anywhere under ``folder``, a bounded batch at a time."""
-    reader = spark.readStream.schema(BRONZE).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return _file_reader(spark, max_batch_bytes).schema(BRONZE).parquet(folder)
 
 
 def arriving_text(
     spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
     """Like ``arriving_files`` for text files: their lines, each with its file's ``_metadata``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.text(folder, recursiveFileLookup=True).select("value", "_metadata")
+    return _file_reader(spark, max_batch_bytes).text(folder).select("value", "_metadata")
 
 
 def for_each_batch(
@@ -54,3 +52,10 @@ def drain(job: DataStreamWriter, checkpoint: str) -> None:
 def keep_running(job: DataStreamWriter, checkpoint: str, every: str = "1 minute") -> StreamingQuery:
     """Start a job that looks for new files at an interval until it is stopped."""
     return job.trigger(processingTime=every).start(checkpointLocation=checkpoint)
+
+
+def _file_reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
+    # By default Spark silently skips a file that was written a week before the newest one.
+    return spark.readStream.options(
+        maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d", recursiveFileLookup=True
+    )

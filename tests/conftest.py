@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tiny inputs never repay the work of the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g"
         ),
     }
     session = build_session("local[*]", settings)

@@ -12,11 +12,11 @@ HEADER = ",".join(SENDER_NAMES.values())
 
 IDS = {
     "branch": ["BR1", "BR1", "BR1", "BR2", "br1", " BR1", "#BR9", "", None],
-    "dealer": ["DLR1", "DLR1", "DLR1", "DLR2", "DLR3", "dlr2 ", "￮", "😀", " ", None],
+    "dealer": ["DLR1", "DLR1", "DLR1", "DLR2", "DLR3", "dlr2 ", "\uffee", "😀", " ", None],
     "model": ["Van-M1", "Van-M1", "Van-M2", "Bus-M1-x", "-M3", "NoDash", "", None],
     "date": ["DT21462", "DT21462", "DT21552", "DT21553", "DT21500", "dt21462", None],
 }
-NAMES = ["Ridge Cars", "RIDGE  CARS", " Fen, \"the\" \\ Yard ", "Café", "Café", "a\r\nb"]
+NAMES = ["Ridge Cars", "RIDGE  CARS", " Fen, \"the\" \\ Yard ", "Café", "Cafe\u0301", "a\r\nb"]
 NAMES += ["車 😀", "\\N", "null", '""', "x" * 5000, " ", "", None]
 NAMES += ["\r", "\t#\u2028\x85", "\ufeffmark", "nul\0byte", "\0", 'ends\\"']
 # Around midnight, a change to summer time and the cut between two deliveries.
@@ -97,6 +97,8 @@ BROKEN_JSON = [
     '{"Revenue":01}',
     '{"Revenue":1,}',
     '{"other":NaN}',
+    '{"Revenue":[7+]}',
+    '{"DealerName":"short \\udee","Day":1}',
     '{"BranchName":"bad \\x escape"}',
 ]
 

@@ -1,5 +1,6 @@
 """Streams whose files arrive out of order, and which stop, resume and replay their batches."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,7 +13,13 @@ from starlot.sources.runs import RunFolder
 from starlot.sources.table import Table
 from starlot.streaming import corrections, loads, monitors
 from starlot.streaming.history import remember
-from starlot.streaming.runner import arriving_files, arriving_text, drain, keep_running
+from starlot.streaming.runner import (
+    arriving_files,
+    arriving_text,
+    drain,
+    for_each_batch,
+    keep_running,
+)
 from tests.odd_rows import HEADER
 from tests.support import day, flat_sales, frame, sale, values, write_lake
 
@@ -147,6 +154,20 @@ def test_every_quick_correction_is_reported_once(spark, tmp_path, run):
     assert found == [(1, 2, 10), (2, 3, 30), (3, 4, -30)]
 
 
+def test_old_file_is_still_read_and_no_two_batches_share_a_label(spark, tmp_path):
+    landing, lines_by_label = tmp_path / "landing", {}
+    landing.mkdir()
+
+    def note(batch, label):
+        lines_by_label[label] = values(batch, "value")
+
+    for name, written, checkpoint in [("a", 10**9, "one"), ("b", 0, "one"), ("c", 0, "another")]:
+        (landing / name).write_text(name)
+        os.utime(landing / name, (written, written))
+        drain(for_each_batch(arriving_text(spark, str(landing)), note), str(tmp_path / checkpoint))
+    assert list(lines_by_label.values()) == [["a"], ["b"], ["a", "b", "c"]]
+
+
 def test_running_job_takes_bounded_batches(spark, tmp_path):
     landing, target = str(tmp_path / "landing"), RunFolder(spark, str(tmp_path / "rows"), SILVER)
     for rows in DELIVERIES:

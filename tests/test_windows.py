@@ -24,7 +24,7 @@ def events(wide_spark):
         "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id % 500) END AS owner",
         "timestampadd(MICROSECOND, id * 7919 % 45007, TIMESTAMP_NTZ '2024-03-10 02:30') AS at",
         "nullif(abs(hash(id)) % 9000, 0) AS amount",
-        "elt(int(id % 5) + 1, '', '\"', 'é', '￮', '😀') || md5(string(id)) AS code",
+        "elt(int(id % 5) + 1, '', '\"', 'é', '\uffee', '😀') || md5(string(id)) AS code",
     )
     return staged(rows)
 
