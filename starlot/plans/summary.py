@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlot.frames import size_in_bytes
 from starlot.functions.columns import total
 from starlot.functions.sales import version
+from starlot.plans.sale_state import fold_batch
 from starlot.schema import BRONZE, DATE, GRAIN, INT, LONG, VERSION, pick, struct
 from starlot.sources.table import PART_BYTES, Table
 
@@ -64,13 +65,8 @@ class SalesSummary:
             raise ValueError(f"the refresh labelled {in_state!r} is unfinished; repeat it first")
         increment = increment.select(self.input_columns)
         if in_state != label:
-            refresh_no = self.counted.current().number + 1
-            self.counted.update(
-                increment,
-                lambda held: self._with_newest_versions(held, increment, refresh_no),
-                added_bytes=size_in_bytes(increment),
-                label=label,
-            )
+            fold = partial(self._newest_versions, increment, self.counted.current().number + 1)
+            fold_batch(self.counted, increment, fold, label=label)
         if in_totals != label:
             state = self.counted.read(touched=increment)
             changed = state.where(F.col("changed_in") == self.counted.current().number)
@@ -78,9 +74,7 @@ class SalesSummary:
             refreshed = groups.agg(*[total(name).alias(name) for name in _TALLIES])
             self.totals.replace(refreshed.where(F.col("sale_count") > 0), label=label)
 
-    def _with_newest_versions(
-        self, held: DataFrame, increment: DataFrame, refresh_no: int
-    ) -> DataFrame:
+    def _newest_versions(self, increment: DataFrame, refresh_no: int, held: DataFrame) -> DataFrame:
         row = version(*self._changeable).alias("row")
         versions = held.select(*GRAIN, row, F.lit(True).alias("is_held")).union(
             increment.select(*GRAIN, row, F.lit(False))

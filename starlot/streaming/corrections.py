@@ -51,9 +51,15 @@ def conflicting_pairs(rows: DataFrame, within: timedelta) -> DataFrame:
     later = disputed.select(
         *_SALE_SLOT, *[F.col(x).alias(f"later_{x}") for x in ["revenue", "is_new", *ARRIVAL]]
     )
-    revenues = later.select(*_SALE_SLOT, "later_revenue").distinct()
-    asking = lookup(disputed.where("is_own_slot"), revenues, _SALE_SLOT, "inner")
-    asking = staged(asking.where("revenue != later_revenue"))
+    revenues = later.groupBy(*_SALE_SLOT, "later_revenue").agg(
+        (F.min("later_landed_at") - F.lit(within)).alias("in_reach_from"),
+        F.max("later_landed_at").alias("in_reach_until"),
+    )
+    asking = staged(
+        lookup(disputed.where("is_own_slot"), revenues, _SALE_SLOT, "inner")
+        .where("revenue != later_revenue AND landed_at BETWEEN in_reach_from AND in_reach_until")
+        .drop("is_own_slot", "in_reach_from", "in_reach_until")
+    )
     pairs = lookup(later, asking, [*_SALE_SLOT, "later_revenue"], "inner")
 
     later_arrival = F.struct(*[F.col(f"later_{name}").alias(name) for name in ARRIVAL])

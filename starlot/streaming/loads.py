@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starlot.frames import size_in_bytes
 from starlot.operators.newest import newest_with_total
 from starlot.plans.dimensions import upsert_dimension
+from starlot.plans.sale_state import fold_batch
 from starlot.plans.silver import with_derived_columns
 from starlot.plans.star import load_csv, load_star
 from starlot.plans.summary import SalesSummary
@@ -50,7 +50,7 @@ def upsert_sales(table: Table, batch: DataFrame, label: str) -> None:
     def fold(stored: DataFrame) -> DataFrame:
         return newest_with_total(stored.unionByName(arrived), GRAIN, "deliveries")
 
-    table.update(batch, fold, added_bytes=size_in_bytes(batch), label=label)
+    fold_batch(table, batch, fold, label=label)
 
 
 def keep_dimension_current(

@@ -82,6 +82,23 @@ def test_silver_keeps_the_newest_version_and_counts_each_delivery_once(spark, tm
     assert values(table.read(), "dealer_id", "row_id", "deliveries") == expected
 
 
+def test_small_batch_is_folded_into_tables_too_large_to_broadcast(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    table = loads.current_sales_table(session, str(tmp_path / "silver"), part_bytes=4000)
+    summary = yearly_branch_summary(session, str(tmp_path / "report"))
+    others = [sale(no, date_id=f"DT{no}", sale_year=2020) for no in range(100, 200)]
+    batches = [DELIVERIES[0] + others, DELIVERIES[1], [sale(8, dealer_id=None, units_sold=9)]]
+    for number, rows in enumerate(batches):
+        loads.upsert_sales(table, frame(session, rows), f"batch {number}")
+        summary.refresh(frame(session, rows), f"batch {number}")
+
+    assert table.current().part_count > 1
+    expected = [(3, 5), (6, 2), (7, 1), (8, 2), *[(no, 1) for no in range(100, 200)]]
+    assert values(table.read(), "row_id", "deliveries") == expected
+    assert values(summary.read(), "sale_count", "total") == [(1, 2), (3, 13), (100, 200)]
+
+
 def test_dimension_keeps_its_keys_and_newest_names(warehouse, run):
     run(loads.keep_dimension_current, warehouse, DEALER)
     expected = [("A", "Ridge Cars", 3), ("DLR1", "New Name", 1), ("Z", "Ridge Cars", 2)]
