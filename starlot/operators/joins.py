@@ -106,10 +106,18 @@ def salted_join(
         is_hot = key_hash.isin(list(hot))
         return F.when(is_hot, salts_by_hash[key_hash.cast("string")]).otherwise(1)
 
-    # Unlike a random salt, the partition id is the same when a lost task is run again; unlike a
-    # hash of the row, it also spreads exact copies.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts(*on))
+    spread = rows.withColumn("_salt", F.pmod(_scatter(rows, on), salts(*on)).cast("int"))
     # Equal values of different types hash differently, so the table's key is hashed as the rows'.
     table_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts(*table_key) - 1)))
     return equi_join(spread, copied, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
+
+
+def _scatter(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A number that varies among the rows of a key, but not when a lost task is run again.
+
+    The partition id spreads even exact copies. One further column spreads a partition's own rows;
+    hashing them all would keep Spark from pruning any, and a computed float can differ on a retry.
+    """
+    exact = [x for x, kind in rows.dtypes if x not in on and kind in ("bigint", "int", "string")]
+    return F.xxhash64(F.spark_partition_id(), *exact[:1])

@@ -19,10 +19,10 @@ def rows_of(spark, rows):
     return frame(spark, [dict(zip(ROW.names, row)) for row in rows], ROW)
 
 
-def skewed(spark, size=30_000):
+def skewed(spark, size=30_000, partitions=16):
     """A third of the rows have the key 7 and a third have none."""
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"
-    return spark.range(size, numPartitions=16).selectExpr("id", key)
+    return spark.range(size, numPartitions=partitions).selectExpr("id", key)
 
 
 def names(spark):
@@ -41,8 +41,9 @@ def test_salted_lookup_equals_a_plain_join(shuffling_spark, how, null_safe):
     assert_same_rows(salted.collect(), rows.join(other, equal, how).drop("other").collect())
 
 
-def test_lookup_spreads_hot_keys_over_tasks(wide_spark):
-    rows, table = skewed(wide_spark), names(wide_spark)
+@pytest.mark.parametrize("partitions, columns", [(1, "*"), (16, "*"), (64, "key")])
+def test_lookup_spreads_hot_keys_and_exact_copies_over_tasks(wide_spark, partitions, columns):
+    rows, table = skewed(wide_spark, partitions=partitions).select(columns), names(wide_spark)
     assert len(hot_keys(rows, ["key"])) == 2
     assert largest_share(rows.join(table, "key", "left")) > 1 / 3
     assert largest_share(lookup(rows, table, ["key"])) < 1 / 6
