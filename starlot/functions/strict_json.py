@@ -31,7 +31,8 @@ _KIND_BY_OPENING = {_TAG: "string", "{": "object", "[": "array", "t": "boolean",
 
 def tag_strings(document: Column) -> Column:
     """The document in the form that the other functions here expect."""
-    return F.regexp_replace(document, f'(?s)"{_STRING_CONTENT}"', f'"{_TAG}$1"')
+    # A string that was cut off matches too, or the search would start over at each quote in it.
+    return F.regexp_replace(document, f'(?s)"{_STRING_CONTENT}("?)', f'"{_TAG}$1$2')
 
 
 def untag(value: Column) -> Column:

@@ -82,7 +82,8 @@ def read_record(record) -> tuple | None:
 
 
 def test_csv_lines(spark):
-    lines = [HEADER, *damaged(CSV_RECORDS, 8000)]
+    very_long = ["," * 11 + '"' + 'a""' * 100_000 + '"', '"a",' * 100_000, '"' * 100_001]
+    lines = [HEADER, *very_long, *damaged(CSV_RECORDS, 8000)]
     rows = [
         {"line_id": no, "line_no": no, "file_name": "upload.csv", "raw_line": line}
         for no, line in enumerate(lines)
@@ -92,7 +93,8 @@ def test_csv_lines(spark):
 
 
 def test_json_lines(spark):
-    lines = damaged([*JSON_VALUES, *BROKEN_JSON], 8000)
+    very_long = json.dumps({"DealerName": 'a"' * 100_000})
+    lines = [very_long, very_long[:-2], *damaged([*JSON_VALUES, *BROKEN_JSON], 8000)]
     rows = [{"line_id": no, "raw_line": line} for no, line in enumerate(lines)]
     landed = frame(spark, rows, lake.SCHEMAS["json_lines"])
     parsed = json_files.with_feed_columns(landed, tag_strings(landed.raw_line))
