@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlot.frames import cached
+from starlot.frames import cached, partitioned_by
 from starlot.functions.columns import all_present
 from starlot.functions.sales import has_valid_month, is_priced
 from starlot.operators.joins import fits_broadcast, lookup
@@ -44,7 +44,7 @@ def dealer_price_index(sales: DataFrame, sweeps: int = PRICE_INDEX_SWEEPS) -> Da
     # With few models no dealer has many cells. The cells can then stay partitioned by dealer
     # throughout, and a sweep shuffles nothing but one partial sum per model and partition.
     few_models = fits_broadcast(models)
-    with cached(cells.repartition("dealer_id") if few_models else cells) as cells:
+    with cached(partitioned_by(cells, "dealer_id") if few_models else cells) as cells:
         for _ in range(sweeps - 1):
             dealers = fit("dealer_id", lookup(cells, models, ["model_id"], "inner"))
             if few_models:

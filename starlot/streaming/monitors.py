@@ -31,7 +31,8 @@ def watch_daily_volumes(
     """Keep a ``DAILY_VOLUMES`` table of each source's rows and delivery delay per day of change.
 
     The running totals are one small row per source and day, so they live in Spark's state store.
-    Each batch upserts the new totals of the days it touched, which a replay merely repeats.
+    Each batch upserts the new totals of the days it touched, which a replay merely repeats. Spark
+    keeps one store per shuffle partition, so start this job in a session that has only a few.
     """
     delay = F.greatest(seconds_between("modified_at", "landed_at"), F.lit(0))
     days = stream.groupBy("source_system", F.window("modified_at", "1 day")).agg(
