@@ -6,9 +6,10 @@ import pytest
 
 from starlot.cli import main
 from starlot.queries import all_queries
+from starlot.schema import FEED_COLUMNS, SENDER_NAMES
 from starlot.sources import lake
 from tests.odd_rows import HEADER
-from tests.support import day, sale, values, write_lake
+from tests.support import day, frame, sale, values, write_lake
 
 
 @pytest.fixture
@@ -62,6 +63,20 @@ def test_adopted_warehouse_loads_past_its_logged_marks(spark, tmp_path, starlot)
         starlot("load", lake.path(folder, "extract_runs"))
 
 
+def test_parquet_upload_is_corrected_by_streamed_json(spark, tmp_path, starlot):
+    def as_sent(revenue):
+        rows = frame(spark, [sale(1, revenue=revenue)]).select(FEED_COLUMNS)
+        return rows.withColumnsRenamed(SENDER_NAMES)
+
+    as_sent(10).write.parquet(f"{tmp_path}/first")
+    starlot("upload", tmp_path / "first", "--format", "parquet")
+    as_sent(20).write.json(f"{tmp_path}/landing")
+    starlot("stream", tmp_path / "landing", tmp_path / "progress", "--format", "json")
+    starlot("repair")
+    starlot("sql", "SELECT revenue FROM gold.fact_sales", "--output", tmp_path / "report")
+    assert values(spark.read.parquet(f"{tmp_path}/report")) == [20]
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     main(["queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
