@@ -49,13 +49,13 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 def slice_count(spark: SparkSession) -> int:
     """Into how many even slices to cut skewed data: a few for each shuffle partition."""
-    return 4 * _shuffle_partitions(spark)
+    return 4 * shuffle_partitions(spark)
 
 
 def partitioned_by(rows: DataFrame, key: str) -> DataFrame:
     """Stored ``rows`` in no more partitions than their size calls for, as caching merges none."""
     wanted = 1 + size_in_bytes(rows) // _BYTES_WORTH_A_TASK
-    return rows.repartition(min(wanted, _shuffle_partitions(rows.sparkSession)), key)
+    return rows.repartition(min(wanted, shuffle_partitions(rows.sparkSession)), key)
 
 
 def spread_over_cores(rows: DataFrame, unique_id: str) -> DataFrame:
@@ -68,5 +68,5 @@ def spread_over_cores(rows: DataFrame, unique_id: str) -> DataFrame:
     return rows.repartition(tasks, unique_id) if tasks > 1 + size // _SMALLEST_SPLIT else rows
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
+def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

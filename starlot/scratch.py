@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return files.folder_until_exit(spark, _shared_folder(spark), f"starlot-{purpose}")
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 
     This cuts the lineage in a way that survives lost executors, lets later passes read only the
@@ -31,7 +32,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{_stage_folder.get() or scratch_folder(spark, 'stage')}/{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
@@ -52,5 +53,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return shared
     if not _SINGLE_MACHINE.fullmatch(context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starlot-"))
-    return context.getCheckpointDir()
+    return _local_folder(spark)
+
+
+@lru_cache(maxsize=1)
+def _local_folder(spark: SparkSession) -> str:
+    """For a single machine without the setting: a folder that goes when the application ends."""
+    return files.folder_until_exit(spark, f"file:{tempfile.gettempdir()}", "starlot")
