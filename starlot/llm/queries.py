@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,6 @@ from starlot.llm import (
     mixing,
     multi_index,
     personal_data,
-    rans,
     sanitisation,
     sharding,
     simhash,
@@ -50,16 +48,11 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as entropy-coded token ids, and list each document as it is read back."""
-
-    @F.arrow_udf("long")
-    def checksum(id_lists: pa.Array) -> pa.Array:
-        return pa.array([rans.checksum(ids.values.to_numpy()) for ids in id_lists], pa.int64())
-
     path = scratch_folder(spark, "tokens")
     docs = corpus.read(spark, data_dir, "documents")
     token_files.write_tokens(docs, path, tokenizer_file("byte_bpe_50k.json"), end_id=0)
-    return token_files.read_tokens(spark, path).select(
-        "doc_id", "start", _token_count(), checksum("token_ids").alias("ids_crc32")
+    return token_files.read_tokens(spark, path, packed=True).selectExpr(
+        "doc_id", "start", "length(token_ids) DIV 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 
@@ -128,7 +121,7 @@ def tokens_with_digests(docs: DataFrame) -> DataFrame:
     little_endian = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
     return bpe.encode(docs, ranks).select(
         "doc_id",
-        _token_count(),
+        F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(bpe.concatenate("token_ids", little_endian), 256).alias("ids_sha256"),
         F.sha2(bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
         "token_ids",
@@ -137,7 +130,3 @@ def tokens_with_digests(docs: DataFrame) -> DataFrame:
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def _token_count() -> Column:
-    return F.size("token_ids").cast("long").alias("n_tokens")

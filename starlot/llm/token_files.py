@@ -30,7 +30,7 @@ from starlot.scratch import staged, temporary_stages
 
 BLOCK_TOKENS = 2 << 20
 
-_TEXT_BYTES_AT_ONCE = 6 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _SCHEMAS = {
     "frequencies": "token_id long, frequency long",
     "blocks": """part long, start_in_part long, n_tokens long,
@@ -70,13 +70,15 @@ def write_tokens(
     _write_small(spark, path, "parts", part=parts["part"], part_start=starts)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str, *, packed: bool = False) -> DataFrame:
     """Each stored document's ``doc_id``, ``token_ids`` and ``start``, the number of ids before it.
 
+    The ids are an array, or if ``packed`` one binary value of little-endian 32-bit integers.
     Blocks are decoded in parallel. One that fails its checksums fails the job.
     """
     table = _read(spark, path, "frequencies").toArrow()
     frequencies = _by_id(table["token_id"], table["frequency"])
+    divide, kind = (_pack, "binary") if packed else (batches.lists, "array<int>")
 
     def decode(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = rans.Coder(frequencies)
@@ -86,12 +88,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 columns = {
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
                     "start": block_start + batches.offsets(row["doc_tokens"])[:-1],
-                    "token_ids": batches.lists(coder.decode(row["block"]), row["doc_tokens"]),
+                    "token_ids": divide(coder.decode(row["block"]), row["doc_tokens"]),
                 }
                 yield pa.record_batch(columns)
 
     blocks = lookup(_read(spark, path, "blocks"), _read(spark, path, "parts"), ["part"])
-    return blocks.mapInArrow(decode, "doc_id long, start long, token_ids array<int>")
+    return blocks.mapInArrow(decode, f"doc_id long, start long, token_ids {kind}")
 
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int, id_count: int) -> DataFrame:
@@ -104,9 +106,7 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_count: int) -> D
             for rows in batches.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
                 ids, starts = tokenizer.encode(batch["text"][rows])
                 ended = np.insert(ids.astype(id_type), starts[1:], end_id)
-                byte_starts = (starts + np.arange(len(starts), dtype=np.int32)) * id_type.itemsize
-                buffers = [None, pa.py_buffer(byte_starts), pa.py_buffer(ended)]
-                packed = pa.Array.from_buffers(pa.binary(), len(starts) - 1, buffers)
+                packed = _pack(ended, np.diff(starts) + 1)
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": packed})
 
     tokens = corpus.texts(docs).mapInArrow(tokenize, "doc_id long, ids binary")
@@ -156,6 +156,13 @@ def _encode_blocks(tokens: DataFrame, frequencies: np.ndarray, block_tokens: int
     return ordered.select("doc_id", "ids").mapInArrow(encode, _SCHEMAS["blocks"])
 
 
+def _pack(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The bytes of ``ids``, divided into one binary value for each of ``lengths``."""
+    byte_starts = (batches.offsets(lengths) * ids.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_starts), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 def _unpack(packed: pa.Array, id_type: np.dtype) -> np.ndarray:
     return np.frombuffer(b"".join(packed.to_pylist()), id_type)
 
