@@ -99,9 +99,13 @@ def read_tokens(spark: SparkSession, path: str, *, packed: bool = False) -> Data
 def _tokenize(docs: DataFrame, definition: str, end_id: int, id_count: int) -> DataFrame:
     """Each document's ``ids``, packed into as few bytes each as ``id_count`` allows."""
     id_type = np.min_scalar_type(id_count)
+    # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
+    per_worker = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def tokenize(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition)
+        if "tokenizer" not in per_worker.value:
+            per_worker.value["tokenizer"] = WordTokenizer(per_worker.value["definition"])
+        tokenizer = per_worker.value["tokenizer"]
         for batch in incoming:
             for rows in batches.portions(batch["text"], _TEXT_BYTES_AT_ONCE):
                 ids, starts = tokenizer.encode(batch["text"][rows])

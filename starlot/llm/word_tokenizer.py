@@ -9,16 +9,17 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from starlot.llm import batches
 
-MAX_CACHE_BYTES = 48 << 20
-_BYTES_PER_CALL = 16 << 10
+MAX_CACHE_BYTES = 64 << 20
+_BYTES_PER_CALL = 4 << 10
 
 
 class WordTokenizer:
     """Gives the ids that the library gives for a whole text, without special tokens.
 
     The byte-level split never joins a space to what precedes it if a visible character stands on
-    either side of that space. Texts are cut there into words, and the ids of the words seen so far
-    are remembered. Any other kind of tokenizer is given each text in one piece.
+    either side of that space, nor a full stop or comma to a letter. Texts are cut there into words,
+    and the ids of the words seen so far are remembered. Any other kind of tokenizer is given each
+    text in one piece.
     """
 
     def __init__(self, definition: str):
@@ -51,6 +52,8 @@ class WordTokenizer:
         if self._can_cut:
             visible = (data > ord(" ")) & (data <= ord("~"))
             is_start[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+            stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            is_start[stops + 1] = (data[stops] >= ord("a")) & (data[stops] <= ord("z"))
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         buffers = pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)
