@@ -34,11 +34,11 @@ def recommend_models(bronze: DataFrame, suggestions: int = 5) -> DataFrame:
     # The null shelf is the whole market.
     shelved = sold.withColumn("shelf", F.explode(F.array(model_category(), F.lit(None))))
 
-    browsed = (
-        shelved.groupBy("dealer_id", "shelf")
-        .agg(F.sum("sales").alias("own_sales"), F.count("*").alias("models_sold"))
-        .withColumn("place", F.explode(F.sequence(F.lit(1), F.col("models_sold") + suggestions)))
+    visits = shelved.groupBy("dealer_id", "shelf").agg(
+        F.sum("sales").alias("own_sales"), F.count("*").alias("models_sold")
     )
+    places = F.sequence(F.lit(1), F.col("models_sold") + suggestions)
+    browsed = staged(visits).withColumn("place", F.explode(places))
     scored = lookup(browsed, _bestsellers(shelved), ["shelf", "place"], "inner", null_safe=True)
     candidates = (
         scored.groupBy("dealer_id", "model_id")

@@ -42,6 +42,27 @@ def lookup(
     return salted_join(rows, table, on, hot, how, null_safe=null_safe)
 
 
+def lookup_each(
+    rows: DataFrame, tables: Mapping[str, DataFrame], skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """A left ``lookup`` in each of ``tables`` by the column it is listed under, sampling once.
+
+    Unless one combination of those columns is hot too, they serve as each other's salt.
+    """
+    columns = list(tables)
+    large = [name for name in columns if not fits_broadcast(tables[name])]
+    keys = [columns, *[[name] for name in large]]
+    sampled = rows if skewed_like is None else skewed_like
+    hot_together, *hot = hot_keys_of_each(sampled, keys) if large else [{}]
+    scatter = _scatter(rows, columns) if hot_together else F.xxhash64(*columns)
+    for name, table in tables.items():
+        if name in large:
+            rows = salted_join(rows, table, [name], hot[large.index(name)], scatter=scatter)
+        else:
+            rows = equi_join(rows, F.broadcast(table), [name], "left")
+    return rows
+
+
 def narrow_to_keys(
     rows: DataFrame, wanted: DataFrame, on: Sequence[str], *, null_safe: bool = False
 ) -> DataFrame:
@@ -73,16 +94,26 @@ def equi_join(
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """For each key too large for one slice of the data: its hash and the slices it fills."""
+    return hot_keys_of_each(rows, [on])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """The ``hot_keys`` for each of several lists of columns, from a single pass."""
     hits = (
-        rows.select(F.xxhash64(*on).alias("key_hash"))
+        rows.select(F.array(*[F.xxhash64(*on) for on in keys]).alias("hashes"))
         .sample(SAMPLE_FRACTION, seed=0)
-        .rollup("key_hash")
+        .select(F.posexplode("hashes").alias("key_no", "key_hash"))
+        .groupingSets([["key_no", "key_hash"], ["key_no"]], "key_no", "key_hash")
         .count()
     )
-    commonest = dict(hits.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS + 1).collect())
-    sampled = commonest.pop(None, 0)
+    commonest = hits.orderBy(F.desc("count")).limit((MAX_SALTED_KEYS + 1) * len(keys)).collect()
+    sampled = commonest[0]["count"] if commonest else 0
     per_slice = max(sampled / slice_count(rows.sparkSession), MIN_SAMPLE_HITS)
-    return {key: math.ceil(n / per_slice) for key, n in commonest.items() if n > per_slice}
+    hot = [{} for _ in keys]
+    for key_no, key_hash, count in commonest:
+        if key_hash is not None and count > per_slice:
+            hot[key_no][key_hash] = math.ceil(count / per_slice)
+    return hot
 
 
 def salted_join(
@@ -93,8 +124,13 @@ def salted_join(
     how: str = "left",
     *,
     null_safe: bool = False,
+    scatter: Column | None = None,
 ) -> DataFrame:
-    """Spread the ``hot`` keys of ``rows`` over salts and copy only their ``table`` rows to each."""
+    """Spread the ``hot`` keys of ``rows`` over salts and copy only their ``table`` rows to each.
+
+    ``scatter`` is a number that varies among a hot key's rows. If it comes from their columns
+    alone, which the default does not, Spark can push a later filter through the join.
+    """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
     if not hot:
@@ -106,7 +142,8 @@ def salted_join(
         is_hot = key_hash.isin(list(hot))
         return F.when(is_hot, salts_by_hash[key_hash.cast("string")]).otherwise(1)
 
-    spread = rows.withColumn("_salt", F.pmod(_scatter(rows, on), salts(*on)).cast("int"))
+    scatter = _scatter(rows, on) if scatter is None else scatter
+    spread = rows.withColumn("_salt", F.pmod(scatter, salts(*on)).cast("int"))
     # Equal values of different types hash differently, so the table's key is hashed as the rows'.
     table_key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts(*table_key) - 1)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.frames import stack
-from starlot.operators.joins import lookup, narrow_to_keys
+from starlot.operators.joins import lookup_each, narrow_to_keys
 from starlot.schema import Dimension
 
 Dimensions = Mapping[Dimension, DataFrame]
@@ -24,10 +24,11 @@ def with_every_key(
     those show which ids are hot, and spare a small increment the shuffle of a large dimension.
     """
     taken_from = sales if taken_from is None else taken_from
-    for each, members in dimensions.items():
-        keys = narrow_to_keys(members.select(each.id, each.key), taken_from, [each.id])
-        sales = lookup(sales, keys, [each.id], skewed_like=taken_from)
-    return sales
+    keys = {
+        each.id: narrow_to_keys(members.select(each.id, each.key), taken_from, [each.id])
+        for each, members in dimensions.items()
+    }
+    return lookup_each(sales, keys, skewed_like=taken_from)
 
 
 def with_smallest_key(
@@ -43,10 +44,7 @@ def with_smallest_key(
 
 def with_members(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the ids and labels that a fact row's keys stand for; null for a null or dangling key."""
-    flat = fact
-    for dimension, members in dimensions.items():
-        flat = lookup(flat, members, [dimension.key], skewed_like=fact)
-    return flat
+    return lookup_each(fact, {each.key: members for each, members in dimensions.items()})
 
 
 def without_labels(dimensions: Dimensions, *, but: Dimension | None = None) -> Dimensions:

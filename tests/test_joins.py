@@ -1,13 +1,16 @@
 """Skew-proof joins and the merge built on them."""
 
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from starlot.operators import joins
 from starlot.operators.joins import hot_keys, lookup, narrow_to_keys, salted_join
 from starlot.operators.merge import AMBIGUOUS_MERGE, merge
-from starlot.schema import INT, TEXT, struct
+from starlot.plans.star_joins import with_members
+from starlot.schema import DIMENSIONS, FACT_KEYS, INT, TEXT, struct
 from starlot.scratch import staged
 from tests.support import assert_same_rows, frame, largest_share, plan_of, values
 
@@ -114,3 +117,19 @@ def test_small_source_is_merged_without_sorting_the_target(spark):
 def test_two_large_sides_are_shuffled_once_each(wide_spark):
     target, source = (wide_spark.range(x, 999).selectExpr("id", "id AS value") for x in (0, 5))
     assert plan_of(merge(target, source, ["id"])).count(") Exchange") == 2
+
+
+def test_star_lookup_samples_once_and_lets_a_filter_reach_the_fact(wide_spark, monkeypatch):
+    def fact_with(*keys):
+        rows = wide_spark.range(30_000).selectExpr(*keys, "int(id % 100)")
+        return staged(rows.toDF(*FACT_KEYS, "updated_in_run"))
+
+    members = {x: names(wide_spark).toDF(x.key, x.id) for x in DIMENSIONS}
+    sampling = Mock(wraps=joins.hot_keys_of_each)
+    monkeypatch.setattr(joins, "hot_keys_of_each", sampling)
+    hot = "IF(id % 3 = 0, 7, id)"
+    flat = with_members(fact_with("id", hot, "id", hot), members)
+    plan = plan_of(flat.where("updated_in_run = 1"))
+    assert "_salt" in plan and "EqualTo(updated_in_run,1)" in plan
+    assert sampling.call_count == 1 and largest_share(flat) < 1 / 6
+    assert largest_share(with_members(fact_with(*[hot] * 4), members)) < 1 / 6
