@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from starlot.frames import require_schema
 from starlot.plans import dimensions, export, fact, repair, silver, star, status, watermarks
-from starlot.plans.warehouse import Warehouse
-from starlot.quality.feed import require_schema
+from starlot.plans.cancellations import cancel_sales
+from starlot.plans.placeholders import load_fact_with_placeholders
+from starlot.plans.warehouse import Locations, Warehouse
+from starlot.plans.withdrawal import withdraw_delivery
+from starlot.quality.star import incoming_duplicates
 from starlot.queries import all_queries
-from starlot.schema import DIMENSIONS
+from starlot.schema import DIMENSIONS, NOTICES
 from starlot.session import build_session
 from starlot.sources import lake
 from starlot.streaming import loads, runner
 
 _UPLOADS = {"csv": star.load_csv, "json": star.load_json, "parquet": star.load_parquet}
 _DIMENSIONS = {each.name: each for each in DIMENSIONS}
+_LAYERS = ("bronze", "silver", "gold")
+_PLACES = ("warehouse", "--database", "--rename", *[f"--{layer}" for layer in _LAYERS])
 _ARGUMENTS = {
     "warehouse": {"help": "root folder of the warehouse"},
     "--database": {"default": "gold", "help": "database in which the gold tables are named"},
+    "--rename": {"nargs": 2, "action": "append", "help": "a gold table and the name it is to have"},
+    **{f"--{layer}": {"help": f"folder of {layer}, if not under the root"} for layer in _LAYERS},
+    "connection": {"help": "JSON file with Spark's JDBC options, such as url, user and password"},
+    "table": {"help": "name of the table in the database"},
+    "--by-header": {"action": "store_true", "help": "find CSV columns by name, in any order"},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name that 'queries' lists"},
     "data_dir": {"help": "folder with the input tables, each as <name>.parquet"},
     "feed": {"help": "Parquet data with bronze rows"},
@@ -54,7 +68,7 @@ def build_parser() -> ArgumentParser:
     def command(run: Callable, *shared: str, on_warehouse: bool = True) -> ArgumentParser:
         own = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
         own.set_defaults(run=run)
-        for name in ("warehouse", "--database", *shared) if on_warehouse else shared:
+        for name in (*_PLACES, *shared) if on_warehouse else shared:
             own.add_argument(name, **_ARGUMENTS[name])
         return own
 
@@ -62,12 +76,15 @@ def build_parser() -> ArgumentParser:
     command(_load, "feed", "--label", "--require-ids")
     increment = command(_increment, "feed", "--require-ids")
     increment.add_argument("--overlap-hours", type=float, default=0, help="reach below the marks")
-    upload = command(_upload, "folder", "--label")
+    upload = command(_upload, "folder", "--label", "--by-header")
     upload.add_argument("--format", choices=_UPLOADS, default="csv")
-    stream = command(_stream, "folder")
+    command(_responses, "folder", "--label")
+    command(_fetch, "connection", "table")
+    stream = command(_stream, "folder", "--by-header")
     stream.add_argument("checkpoint", help="folder in which the stream records its progress")
     stream.add_argument("--format", choices=["bronze", "csv", "json"], default="bronze")
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    stream.add_argument("--notices", help="folder in which cancellations of bronze rows arrive")
 
     command(_silver, "feed", "--label")
     dimension = command(_dimension)
@@ -75,14 +92,24 @@ def build_parser() -> ArgumentParser:
     dimension.add_argument(
         "--load-flag", default=dimensions.INITIAL, help="0 reads all silver, others its new runs"
     )
-    command(_fact)
+    command(_fact).add_argument(
+        "--placeholders", action="store_true", help="key unknown members -1, and repair them later"
+    )
 
     backfill = command(_backfill, "feed")
     backfill.add_argument("first_date_id")
     backfill.add_argument("last_date_id")
+    command(_cancel, "folder", "--label").add_argument("--feed", help="rows that book sales again")
+    withdraw = command(_withdraw)
+    withdraw.add_argument("source_system")
+    withdraw.add_argument("landed_from", type=datetime.fromisoformat)
+    withdraw.add_argument("landed_before", type=datetime.fromisoformat)
+    withdraw.add_argument("--feed", help="all loaded rows, if they are not in the bronze folder")
     command(_repair)
     command(_compact, "target")
     command(_export, "target")
+    command(_publish, "connection", "table")
+    command(_duplicates, "--output")
     command(_status, "--output")
     command(_sql, "--output").add_argument("statement")
 
@@ -94,8 +121,7 @@ def build_parser() -> ArgumentParser:
 def _adopt(options: Namespace) -> None:
     """Start a warehouse from the stored star and extract log of a data folder."""
     for name in ["stored_fact", *[f"stored_{each}" for each in _DIMENSIONS], "extract_runs"]:
-        stored = build_session().read.parquet(lake.path(options.data_dir, name))
-        require_schema(stored, lake.SCHEMAS[name])
+        _read(lake.path(options.data_dir, name), name)
     warehouse = _open(options).adopt_star(options.data_dir)
     log = lake.read(warehouse.spark, options.data_dir, "extract_runs")
     warehouse.marks.replace(watermarks.marks_from_log(log))
@@ -115,7 +141,17 @@ def _increment(options: Namespace) -> None:
 
 def _upload(options: Namespace) -> None:
     """Load a folder of files in the senders' layout into the star."""
-    _UPLOADS[options.format](_open(options), options.folder, options.label)
+    _upload_job(options)(_open(options), options.folder, options.label)
+
+
+def _responses(options: Namespace) -> None:
+    """Load saved answers of a sales service, stored as Parquet, into the star."""
+    star.load_responses(_open(options), _read(options.folder, "api_responses"), options.label)
+
+
+def _fetch(options: Namespace) -> None:
+    """Load the rows of a database table past its mark, then advance the mark."""
+    star.load_database(_open(options), _connection(options), options.table)
 
 
 def _stream(options: Namespace) -> None:
@@ -123,10 +159,16 @@ def _stream(options: Namespace) -> None:
     warehouse = _open(options)
     if options.format == "bronze":
         rows = runner.arriving_files(warehouse.spark, options.folder)
-        job = loads.keep_star_current(rows, warehouse)
+        if options.notices:
+            notices = runner.arriving_files(warehouse.spark, options.notices, NOTICES)
+            job = loads.keep_star_in_step(rows, notices, warehouse)
+        else:
+            job = loads.keep_star_current(rows, warehouse)
+    elif options.notices:
+        raise ValueError("--notices goes with the format bronze")
     else:
         text = runner.arriving_text(warehouse.spark, options.folder)
-        job = loads.keep_loading_uploads(text, warehouse, _UPLOADS[options.format])
+        job = loads.keep_loading_uploads(text, warehouse, _upload_job(options))
     if options.every:
         runner.keep_running(job, options.checkpoint, options.every).awaitTermination()
     else:
@@ -146,7 +188,7 @@ def _dimension(options: Namespace) -> None:
 
 def _fact(options: Namespace) -> None:
     """One step of a load, after the dimensions: bring the fact up to date with silver."""
-    fact.load_fact(_open(options))
+    (load_fact_with_placeholders if options.placeholders else fact.load_fact)(_open(options))
 
 
 def _backfill(options: Namespace) -> None:
@@ -155,6 +197,18 @@ def _backfill(options: Namespace) -> None:
     fact.rebuild_period(_open(options), feed, options.first_date_id, options.last_date_id)
 
 
+def _cancel(options: Namespace) -> None:
+    """Remove from the fact the sales that notices, stored as Parquet, have voided."""
+    notices, feed = _read(options.folder, "cancellations"), options.feed and _read_feed(options)
+    cancel_sales(_open(options), notices, options.label, feed=feed)
+
+
+def _withdraw(options: Namespace) -> None:
+    """Take one source's rows of a landing period back out of silver and the star."""
+    delivery = options.source_system, options.landed_from, options.landed_before
+    withdraw_delivery(_open(options), *delivery, options.feed and _read_feed(options))
+
+
 def _repair(options: Namespace) -> None:
     """Merge the members that are stored twice, and their fact rows."""
     repair.repair_duplicate_members(_open(options))
@@ -173,6 +227,20 @@ def _export(options: Namespace) -> None:
     )
 
 
+def _publish(options: Namespace) -> None:
+    """Make a database table hold the star as one flat table."""
+    warehouse = _open(options)
+    stored = warehouse.fact.read(), warehouse.read_dimensions()
+    export.export_to_database(*stored, _connection(options), options.table)
+
+
+def _duplicates(options: Namespace) -> DataFrame:
+    """List the silver rows that share all four keys, and whether the fact has those keys."""
+    warehouse = _open(options)
+    incoming, members = warehouse.silver.read(), warehouse.read_dimensions()
+    return incoming_duplicates(incoming, members, warehouse.fact.read())
+
+
 def _status(options: Namespace) -> DataFrame:
     """Show what the last load did to each table, and whether one is unfinished."""
     return status.last_load_outcomes(_open(options))
@@ -199,10 +267,25 @@ def _query(options: Namespace) -> DataFrame:
 
 
 def _open(options: Namespace) -> Warehouse:
-    return Warehouse(build_session(), options.warehouse, options.database)
+    layers = [vars(options)[layer] or f"{options.warehouse}/{layer}" for layer in _LAYERS]
+    places = Locations(*layers, records=options.warehouse)
+    return Warehouse(build_session(), places, options.database, dict(options.rename or ()))
+
+
+def _upload_job(options: Namespace) -> Callable[..., int]:
+    by_header = options.by_header and options.format == "csv"
+    return partial(star.load_csv, by_header=True) if by_header else _UPLOADS[options.format]
+
+
+def _connection(options: Namespace) -> dict[str, str]:
+    return json.loads(Path(options.connection).read_text("utf-8"))
 
 
 def _read_feed(options: Namespace) -> DataFrame:
-    feed = build_session().read.parquet(options.feed)
-    require_schema(feed)
-    return feed
+    return silver.read_bronze(build_session(), options.feed)
+
+
+def _read(path: str, kind: str) -> DataFrame:
+    rows = build_session().read.parquet(path)
+    require_schema(rows, lake.SCHEMAS[kind])
+    return rows

@@ -27,6 +27,18 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.to(schema)
 
 
+def require_schema(rows: DataFrame, expected: StructType, advice: str = "") -> None:
+    """Raise ``ValueError`` naming every expected column that is missing or of another type."""
+    found = {each.name.lower(): each.dataType.simpleString() for each in rows.schema}
+    problems = [
+        f"{each.name} is {found.get(each.name, 'missing')}, expected {each.dataType.simpleString()}"
+        for each in expected
+        if found.get(each.name) != each.dataType.simpleString()
+    ]
+    if problems:
+        raise ValueError(f"the table does not fit its schema: {'; '.join(problems)}. {advice}")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``frames``, matched by column name, with nulls where one lacks a column."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starlot.operators.keys import assign_keys, greatest_key
 from starlot.operators.merge import unmatched, update_matched
 from starlot.operators.newest import newest
-from starlot.plans.warehouse import Warehouse, written_in_run
+from starlot.plans.warehouse import Warehouse, next_stamp, written_in_run
 from starlot.schema import DIMENSIONS, LINEAGE, VERSION, Dimension
 from starlot.scratch import staged, temporary_stages
 from starlot.session import run_together
@@ -50,34 +50,35 @@ def load_dimension(
         if skip_null_id:
             sales = sales.where(F.col(dimension.id).isNotNull())
         reserved_key = warehouse.reserved_keys().get(dimension.name)
-        upsert_dimension(table, dimension, sales, last_run, reserved_key, silver_run=last_run)
+        upsert_dimension(table, dimension, sales, reserved_key, silver_run=last_run)
     return last_run
 
 
 def upsert_dimension(
-    table: Table,
-    dimension: Dimension,
-    sales: DataFrame,
-    run_no: int,
-    reserved_key: int | None = None,
-    **notes,
+    table: Table, dimension: Dimension, sales: DataFrame, reserved_key: int | None = None, **notes
 ) -> None:
     """Apply the members named in ``sales`` to a dimension table, overwriting labels in place.
 
     A member's label is that of its newest sale, and is never replaced by an older one. New keys
-    continue, without gaps, after the greatest stored or reserved key.
+    continue, without gaps, after the greatest stored or reserved key. Only the buckets of the
+    named members are rewritten.
     """
-    members = written_in_run(members_of(sales, dimension), run_no)
+    notes["stamp"] = stamp = next_stamp(table, notes.get("silver_run", 0))
+    members = written_in_run(members_of(sales, dimension), stamp)
+
+    def upsert(stored: DataFrame) -> DataFrame:
+        last_key = greatest_key(table.read(), dimension.key, reserved_key)
+        update = [*dimension.labels, *VERSION, "updated_in_run"]
+        known = update_matched(stored, members, [dimension.id], update, version=VERSION)
+        return known.unionByName(key_new_members(members, stored, dimension, last_key))
+
     with temporary_stages(table.spark):
-        if not table.exists():
+        if table.exists():
+            members = staged(members)
+            table.update(members, upsert, **notes)
+        else:
             keyed = assign_keys(members, dimension.id, dimension.key, after=reserved_key or 0)
             table.replace(keyed, **notes)
-            return
-        members, stored = staged(members), table.read()
-        added = key_new_members(members, stored, dimension, reserved_key)
-        update = [*dimension.labels, *VERSION, "updated_in_run"]
-        known = update_matched(stored, members, [dimension.id], update, version=VERSION)
-        table.replace(known.unionByName(added), **notes)
 
 
 def members_of(sales: DataFrame, dimension: Dimension) -> DataFrame:
@@ -90,12 +91,12 @@ def members_of(sales: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def key_new_members(
-    members: DataFrame, stored: DataFrame, dimension: Dimension, reserved_key: int | None = None
+    members: DataFrame, stored: DataFrame, dimension: Dimension, last_key: int | None = None
 ) -> DataFrame:
-    """Those of the distinct ``members`` that ``stored`` lacks, with the keys they are to get."""
-    return assign_keys(
-        unmatched(members, stored, [dimension.id]),
-        dimension.id,
-        dimension.key,
-        after=greatest_key(stored, dimension.key, reserved_key),
-    )
+    """Those of the distinct ``members`` that ``stored`` lacks, with the keys they are to get.
+
+    The keys continue after ``last_key``, by default the greatest in ``stored``.
+    """
+    after = greatest_key(stored, dimension.key) if last_key is None else last_key
+    new = unmatched(members, stored, [dimension.id])
+    return assign_keys(new, dimension.id, dimension.key, after)

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlot.frames import size_in_bytes
 from starlot.functions.columns import all_present
 from starlot.operators.joins import fits_broadcast, lookup
 from starlot.operators.merge import merge, unmatched
 from starlot.operators.newest import newest
+from starlot.plans.cancellations import not_cancelled
 from starlot.plans.silver import clean_sales, with_derived_columns
 from starlot.plans.star_joins import Dimensions, with_every_key, with_smallest_key
-from starlot.plans.warehouse import Warehouse, written_in_run
+from starlot.plans.warehouse import Warehouse, next_stamp, written_in_run
 from starlot.schema import DATE, FACT_KEYS, GRAIN, MEASURES, VERSION
 from starlot.scratch import staged, temporary_stages
 
-_KEYED_SALE = [*MEASURES, *FACT_KEYS, *VERSION]
+KEYED_SALE = [*MEASURES, *FACT_KEYS, *VERSION]
 
 
 def load_fact(warehouse: Warehouse) -> int:
@@ -26,28 +26,29 @@ def load_fact(warehouse: Warehouse) -> int:
     rows, so calling this again, or after a crash, never applies a run twice.
     """
     last_run = warehouse.silver.last_run()
-    seen = warehouse.fact.current().notes.get("silver_run")
-    if seen == last_run:
+    if warehouse.fact.current().notes.get("silver_run") == last_run:
         return last_run
     _require_current_dimensions(warehouse, last_run)
-    pending = warehouse.silver.read(seen or 0, last_run).select(*GRAIN, *MEASURES, *VERSION)
-    # A single run holds each sale once already.
-    sales = pending if last_run - (seen or 0) <= 1 else newest(pending, GRAIN)
-    keyed = with_every_key(sales, warehouse.read_dimensions(), pending).select(_KEYED_SALE)
+    sales, taken_from = pending_sales(warehouse, last_run)
+    keyed = with_every_key(sales, warehouse.read_dimensions(), taken_from).select(KEYED_SALE)
     if warehouse.fact.exists():
         with temporary_stages(warehouse.spark):
-            merge_into_fact(warehouse, staged(keyed), last_run, silver_run=last_run)
+            merge_into_fact(warehouse, staged(keyed), silver_run=last_run)
     else:
-        warehouse.fact.update(
-            keyed,
-            lambda _: written_in_run(keyed, last_run),
-            added_bytes=size_in_bytes(pending),
-            silver_run=last_run,
-            reserved_keys={},
-        )
+        notes = {"silver_run": last_run, "stamp": last_run, "reserved_keys": {}}
+        warehouse.fact.replace(written_in_run(keyed, last_run), **notes)
     return last_run
 
 
+def pending_sales(warehouse: Warehouse, last_run: int) -> tuple[DataFrame, DataFrame]:
+    """The standing sales of the silver runs that the fact has not seen, and those runs' rows."""
+    seen = warehouse.fact.current().notes.get("silver_run", 0)
+    pending = warehouse.silver.read(seen, last_run).select(*GRAIN, *MEASURES, *VERSION)
+    # A single run holds each sale once already.
+    sales = pending if last_run - seen <= 1 else newest(pending, GRAIN)
+    return not_cancelled(warehouse, sales, pending), pending
+
+
 def _require_current_dimensions(warehouse: Warehouse, run_no: int) -> None:
     """Sales keyed before their members are loaded would keep their null keys for good.
 
@@ -60,22 +61,26 @@ def _require_current_dimensions(warehouse: Warehouse, run_no: int) -> None:
 
 
 def merge_into_fact(
-    warehouse: Warehouse, keyed: DataFrame, run_no: int, *, null_safe: bool = False, **notes
+    warehouse: Warehouse, keyed: DataFrame, *, null_safe: bool = False, **notes
 ) -> None:
-    """Upsert staged, keyed sales into the fact, rewriting only the parts that hold their dates.
+    """Upsert staged, keyed sales into the fact, leaving the files of all other dates in place.
 
     A row with a null key is added every time unless ``null_safe``. If two sales match one stored
     row the merge fails, and like any failed merge it leaves the table as it was.
     """
-    source = written_in_run(keyed, run_no)
-    update = [*MEASURES, *VERSION, "updated_in_run"]
+    fact, touched = warehouse.fact, keyed
+    notes["stamp"] = next_stamp(fact, notes.get("silver_run", 0))
+    if fact.current().divided_by and fits_broadcast(keyed):
+        # A look at the keys, which needs no shuffle, spares the dates that only gain rows.
+        touched = lookup(fact.read(keyed), keyed, FACT_KEYS, "left_semi", null_safe=null_safe)
+    source = written_in_run(keyed, notes["stamp"])
+    fact.update(touched, lambda stored: upsert_sales(stored, source, null_safe), **notes)
 
-    def upsert(stored: DataFrame) -> DataFrame:
-        return merge(stored, source, FACT_KEYS, update=update, version=VERSION, null_safe=null_safe)
 
-    warehouse.fact.update(
-        keyed, upsert, added_bytes=size_in_bytes(keyed), in_place=fits_broadcast(source), **notes
-    )
+def upsert_sales(stored: DataFrame, source: DataFrame, null_safe: bool = False) -> DataFrame:
+    """Fact rows after stamped ``source`` rows have replaced their older versions or been added."""
+    update = [*MEASURES, *VERSION, "updated_in_run"]
+    return merge(stored, source, FACT_KEYS, update=update, version=VERSION, null_safe=null_safe)
 
 
 def replayable_source(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -84,7 +89,7 @@ def replayable_source(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
     Sales that differ only in ids the dimensions lack share a combination, and one stands for all.
     """
     latest = newest(with_smallest_key(bronze, dimensions), FACT_KEYS)
-    return staged(with_derived_columns(latest).select(_KEYED_SALE))
+    return staged(with_derived_columns(latest).select(KEYED_SALE))
 
 
 def fully_keyed_sales(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -127,8 +132,9 @@ def rebuild_period(
     in_period = F.col(DATE.id).between(first_date_id, last_date_id)
     period = dimensions[DATE].where(in_period).select(DATE.key)
     delivered = bronze.where(in_period)
-    keyed = with_smallest_key(clean_sales(delivered), dimensions, delivered)
-    rebuilt = keyed.where(F.col(DATE.key).isNotNull()).select(_KEYED_SALE)
+    sales = not_cancelled(warehouse, clean_sales(delivered), delivered)
+    keyed = with_smallest_key(sales, dimensions, delivered)
+    rebuilt = keyed.where(F.col(DATE.key).isNotNull()).select(KEYED_SALE)
 
     def swap_period(stored: DataFrame) -> DataFrame:
         outside = lookup(stored, period, [DATE.key], "left_anti")

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.operators.joins import lookup
+from starlot.operators.newest import newest
+from starlot.plans.cancellations import not_cancelled
+from starlot.plans.fact import KEYED_SALE, pending_sales, upsert_sales
 from starlot.plans.star_joins import Dimensions, with_smallest_key
-from starlot.schema import FACT_KEYS
+from starlot.plans.warehouse import Warehouse, next_stamp, written_in_run
+from starlot.schema import BRONZE, FACT, FACT_KEYS, GRAIN, INT, VERSION, pick, struct
+from starlot.scratch import staged, temporary_stages
 
 UNKNOWN_KEY = -1
+_WAITING = struct(pick(BRONZE, [*GRAIN, *VERSION]), FACT, unknown_count=INT)
 
 
 def with_placeholder_keys(
@@ -23,11 +30,42 @@ def with_placeholder_keys(
     return keyed.withColumn("unknown_count", unknown_count).fillna(UNKNOWN_KEY, FACT_KEYS)
 
 
-def resolve_placeholders(keyed: DataFrame, dimensions: Dimensions) -> DataFrame:
-    """Look up again the stored rows of ``with_placeholder_keys`` that lacked a member.
+def load_fact_with_placeholders(warehouse: Warehouse) -> int:
+    """Like ``load_fact``, but without waiting for the dimensions; return the last run read.
 
-    All other rows pass through without being joined or shuffled.
+    A sale with an unknown member is stored under the placeholder key, so that totals are complete,
+    and its ids are kept in ``waiting_sales``. Every call keys the waiting sales anew and gives
+    those whose members have come their real keys, in the same commit as the new sales.
     """
-    waiting = keyed.where(F.col("unknown_count") > 0).drop(*FACT_KEYS)
-    complete = keyed.where(F.col("unknown_count") == 0)
-    return complete.unionByName(with_placeholder_keys(waiting, dimensions))
+    fact, last_run = warehouse.fact, warehouse.silver.last_run()
+    waiting, (pending, _) = waiting_sales(warehouse), pending_sales(warehouse, last_run)
+    stamp = next_stamp(fact, last_run)
+    with temporary_stages(warehouse.spark):
+        still_valid = not_cancelled(warehouse, waiting.select(pending.columns), waiting)
+        sales = staged(newest(pending.union(still_valid), GRAIN))
+        keyed = staged(with_placeholder_keys(sales, warehouse.read_dimensions()))
+        complete, incomplete = keyed.where("unknown_count = 0"), keyed.where("unknown_count > 0")
+
+        def as_fact_rows(some: DataFrame) -> DataFrame:
+            return written_in_run(some.select(KEYED_SALE), stamp)
+
+        def rekey(stored: DataFrame) -> DataFrame:
+            settled = lookup(stored, waiting, [*FACT_KEYS, *VERSION], "left_anti")
+            merged = upsert_sales(settled, as_fact_rows(complete))
+            return merged.unionByName(as_fact_rows(incomplete))
+
+        fact.update(
+            keyed.unionByName(waiting),
+            rekey,
+            silver_run=last_run,
+            stamp=stamp,
+            waiting_run=warehouse.audit("waiting_sales", _WAITING).append(incomplete),
+            reserved_keys=warehouse.reserved_keys(),
+        )
+    return last_run
+
+
+def waiting_sales(warehouse: Warehouse) -> DataFrame:
+    """The fact's placeholder rows with their ids and their ``unknown_count``."""
+    run_no = warehouse.fact.current().notes.get("waiting_run", 0)
+    return warehouse.audit("waiting_sales", _WAITING).read(run_no - 1, run_no).drop("run_no")

@@ -6,17 +6,17 @@ stored. They show what a load would do before it is let loose on a warehouse.
 
 from __future__ import annotations
 
-from contextlib import suppress
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.frames import stack
 from starlot.functions.columns import total
 from starlot.operators.newest import newest
 from starlot.plans import (
+    cancellations,
     export,
     fact,
     ingest,
@@ -26,6 +26,7 @@ from starlot.plans import (
     star,
     status,
     watermarks,
+    withdrawal,
 )
 from starlot.plans.dimensions import INCREMENTAL, key_new_members, load_dimension, load_dimensions
 from starlot.plans.star_joins import all_members, with_members, without_labels
@@ -44,16 +45,16 @@ from starlot.schema import (
     MEASURES,
     MODEL,
     SILVER,
-    VERSION,
     Dimension,
 )
-from starlot.scratch import scratch_folder, staged
+from starlot.scratch import scratch_folder
 from starlot.session import run_together
 from starlot.sources import lake
 from starlot.sources.runs import RunFolder
 
 # Trials that need two deliveries cut the feed at this landing time.
 SECOND_DELIVERY_FROM = "2024-07-01"
+NAMED_SALE = [*GRAIN, "dealer_name", "revenue", "units_sold"]
 _EXTRACTED = ["row_id", *FEED_COLUMNS, "source_system", "modified_at"]
 
 
@@ -102,7 +103,7 @@ def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def dims_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members of all four dimensions when they are created from nothing, keyed from 1."""
     warehouse = Warehouse.temporary(spark)
-    _fill_silver(warehouse, data_dir, [*GRAIN, *LABELS])
+    _load_silver(warehouse, data_dir)
     load_dimensions(warehouse)
     return all_members(warehouse.read_dimensions())
 
@@ -120,7 +121,7 @@ def dense_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new fact table, built from the cleaned feed and the stored dimensions."""
     warehouse = Warehouse.temporary(spark).adopt_dimensions(data_dir)
-    _fill_silver(warehouse, data_dir, [*GRAIN, *MEASURES])
+    _load_silver(warehouse, data_dir)
     fact.load_fact(warehouse)
     return warehouse.fact.read_by_name().select(*MEASURES, *FACT_KEYS)
 
@@ -128,7 +129,7 @@ def fact_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the cleaned feed is merged into it, and what happened to each row."""
     warehouse = Warehouse.temporary(spark).adopt_star(data_dir)
-    _fill_silver(warehouse, data_dir, [*GRAIN, *MEASURES])
+    _load_silver(warehouse, data_dir)
     run_no = fact.load_fact(warehouse)
     return warehouse.fact.read_by_name().select(*MEASURES, *FACT_KEYS, outcome_of_run(run_no))
 
@@ -137,8 +138,8 @@ def fact_merge_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after a null-safe merge of the feed and a replay, which adds nothing."""
     warehouse = Warehouse.temporary(spark).adopt_star(data_dir)
     source = fact.replayable_source(lake.bronze(spark, data_dir), warehouse.read_dimensions())
-    fact.merge_into_fact(warehouse, source, run_no=1, null_safe=True)
-    fact.merge_into_fact(warehouse, source, run_no=1, null_safe=True)
+    fact.merge_into_fact(warehouse, source, null_safe=True)
+    fact.merge_into_fact(warehouse, source, null_safe=True)
     return warehouse.fact.read_by_name().select(*MEASURES, *FACT_KEYS)
 
 
@@ -160,11 +161,23 @@ def fact_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_late_member_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales of ``fact_unknown_members`` after a dimension load has given their members keys."""
     warehouse = Warehouse.temporary(spark).adopt_dimensions(data_dir)
-    _fill_silver(warehouse, data_dir, [*GRAIN, *LABELS, "revenue", "units_sold"])
-    keyed = placeholders.with_placeholder_keys(warehouse.silver.read(), warehouse.read_dimensions())
-    waiting = staged(keyed.select(*GRAIN, *FACT_KEYS, "revenue", "units_sold", "unknown_count"))
+    _load_silver(warehouse, data_dir)
+    placeholders.load_fact_with_placeholders(warehouse)
     load_dimensions(warehouse, INCREMENTAL, skip_null_id=True)
-    return placeholders.resolve_placeholders(waiting, warehouse.read_dimensions())
+    placeholders.load_fact_with_placeholders(warehouse)
+
+    flat = with_members(warehouse.fact.read_by_name(), without_labels(warehouse.read_dimensions()))
+    waiting = placeholders.waiting_sales(warehouse).select("row_id", "unknown_count")
+    counted = flat.join(waiting, "row_id", "left").fillna({"unknown_count": 0})
+    return counted.select(*GRAIN, *FACT_KEYS, "revenue", "units_sold", "unknown_count")
+
+
+def fact_source_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact without the sales that were cancelled and not booked again afterwards."""
+    warehouse = Warehouse.temporary(spark).adopt_star(data_dir)
+    notices = lake.read(spark, data_dir, "cancellations")
+    cancellations.cancel_sales(warehouse, notices, feed=lake.bronze(spark, data_dir))
+    return warehouse.fact.read_by_name().select(*MEASURES, *FACT_KEYS)
 
 
 def fact_period_rebuild(
@@ -216,19 +229,46 @@ def star_load_restart(
     star.load_star(warehouse, first, "first", require_ids=True)
     star.prepare_load(warehouse, second, "second", require_ids=True)
 
-    reopened = Warehouse(spark, warehouse.root, warehouse.database)
+    reopened = Warehouse(spark, warehouse.locations, warehouse.database)
     star.load_star(reopened, second, "second", require_ids=True)
     load_no = F.col("updated_in_run").alias("load_no")
-    loaded = _with_dealer_names(reopened)
-    return loaded.select(*GRAIN, "dealer_name", "revenue", "units_sold", load_no)
+    loaded = sales_by_dealer_name(reopened)
+    return loaded.select(*NAMED_SALE, load_no)
 
 
 def star_load_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that loading the uploaded CSV files into the stored star updates or adds."""
     warehouse = Warehouse.temporary(spark).adopt_star(data_dir)
     run_no = star.load_csv(warehouse, lake.read(spark, data_dir, "csv_lines"))
-    loaded = _with_dealer_names(warehouse).where(F.col("updated_in_run") == run_no)
-    return loaded.select(*GRAIN, "dealer_name", "revenue", "units_sold", outcome_of_run(run_no))
+    loaded = sales_by_dealer_name(warehouse, F.col("updated_in_run") == run_no)
+    return loaded.select(*NAMED_SALE, outcome_of_run(run_no))
+
+
+def star_load_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored star after the saved service answers are loaded, and then loaded again."""
+    warehouse = Warehouse.temporary(spark).adopt_star(data_dir)
+    responses = lake.read(spark, data_dir, "api_responses")
+    star.load_responses(warehouse, responses)
+    star.load_responses(warehouse, responses)
+    delivered = F.col("updated_in_run").isNotNull().alias("delivered")
+    return sales_by_dealer_name(warehouse).select(*NAMED_SALE, delivered)
+
+
+def star_delivery_withdrawal(
+    spark: SparkSession,
+    data_dir: str,
+    source_system: str = "north",
+    landed_from: datetime = datetime(2024, 11, 1),
+    landed_before: datetime = datetime(2024, 12, 1),
+) -> DataFrame:
+    """A star loaded from the whole feed, after one source's delivery is taken back out of it."""
+    warehouse = Warehouse.temporary(spark)
+    feed = lake.bronze(spark, data_dir)
+    run_no = star.load_star(warehouse, feed, require_ids=True)
+    withdrawal.withdraw_delivery(warehouse, source_system, landed_from, landed_before, feed)
+    restored = (F.col("updated_in_run") > run_no).alias("restored")
+    flat = with_members(warehouse.fact.read_by_name(), warehouse.read_dimensions())
+    return flat.select(*GRAIN, "branch_name", "dealer_name", "revenue", "units_sold", restored)
 
 
 def watermark_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,32 +288,6 @@ def watermark_overlap_extract(
     return newest(increment, GRAIN).select(*_EXTRACTED, in_overlap.alias("in_overlap"))
 
 
-def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An outage drill: each source's mark around a failed extract, a good one and a rerun."""
-    feed, warehouse = lake.bronze(spark, data_dir), Warehouse.temporary(spark)
-    marks = warehouse.marks
-    marks.replace(_logged_marks(spark, data_dir))
-    before = marks.read()
-    with suppress(ConnectionError):
-        watermarks.run_extract(feed, marks, _OfflineFolder(spark, warehouse.bronze.path))
-    extracted = watermarks.run_extract(feed, marks, warehouse.bronze)
-    rerun = watermarks.run_extract(feed, marks, warehouse.bronze)
-
-    findings = [
-        lake.read(spark, data_dir, "extract_runs").select("source_system"),
-        before.withColumnRenamed("mark", "old_mark"),
-        marks.read().withColumnRenamed("mark", "new_mark"),
-        extracted.select("source_system", F.lit(1).alias("extracted")),
-        rerun.select("source_system", F.lit(1).alias("rerun")),
-    ]
-    return stack(findings).groupBy("source_system").agg(
-        F.max("old_mark").alias("old_mark"),
-        F.max("new_mark").alias("new_mark"),
-        F.count("extracted").alias("extracted_rows"),
-        F.count("rerun").alias("rerun_rows"),
-    )
-
-
 def summary_incremental_refresh(
     spark: SparkSession, data_dir: str, cut: str = SECOND_DELIVERY_FROM
 ) -> DataFrame:
@@ -312,11 +326,10 @@ def two_deliveries(bronze: DataFrame, cut: str = SECOND_DELIVERY_FROM) -> list[D
     return [bronze.where(early), bronze.where(~early)]
 
 
-class _OfflineFolder(RunFolder):
-    """A folder whose storage cannot be reached when it is written to."""
-
-    def append(self, rows: DataFrame, label: str | None = None) -> int:
-        raise ConnectionError(f"{self.path} is offline")
+def sales_by_dealer_name(warehouse: Warehouse, where: Column | str = "true") -> DataFrame:
+    """Fact rows with their four ids and their dealer's name."""
+    dimensions = without_labels(warehouse.read_dimensions(), but=DEALER)
+    return with_members(warehouse.fact.read_by_name().where(where), dimensions)
 
 
 def _logged_marks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,20 +342,13 @@ def _load_past_logged_marks(spark: SparkSession, data_dir: str) -> tuple[Warehou
     return warehouse, star.load_increment(warehouse, lake.bronze(spark, data_dir))
 
 
-def _fill_silver(warehouse: Warehouse, data_dir: str, columns: list[str]) -> None:
-    """Clean the feed into a trial's silver, storing only the ``columns`` that its job reads."""
-    sales = silver.clean_sales(lake.bronze(warehouse.spark, data_dir))
-    RunFolder(warehouse.spark, warehouse.silver.path).append(sales.select(*columns, *VERSION))
-
-
-def _with_dealer_names(warehouse: Warehouse) -> DataFrame:
-    dimensions = without_labels(warehouse.read_dimensions(), but=DEALER)
-    return with_members(warehouse.fact.read_by_name(), dimensions)
+def _load_silver(warehouse: Warehouse, data_dir: str) -> None:
+    silver.load_silver(warehouse.spark, lake.path(data_dir, "bronze_sales"), warehouse.silver.path)
 
 
 def _dimension_load(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = Warehouse.temporary(spark).adopt_dimensions(data_dir, [dimension])
-    _fill_silver(warehouse, data_dir, [dimension.id, *dimension.labels])
+    _load_silver(warehouse, data_dir)
     run_no = load_dimension(warehouse, dimension, INCREMENTAL)
     prior_key = F.when(F.col("created_in_run").isNull(), F.col(dimension.key)).alias("prior_key")
     stored = warehouse.dimensions[dimension].read_by_name()

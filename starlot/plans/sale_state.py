@@ -4,14 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starlot.frames import size_in_bytes
 from starlot.operators.joins import equi_join, fits_broadcast
-from starlot.schema import GRAIN
+from starlot.schema import DATE, GRAIN
+from starlot.sources.partitions import by_number_in
 from starlot.sources.table import Table
 
+DAYS_PER_PARTITION = 32
+
+
+def sales_table(
+    spark: SparkSession, path: str, schema: StructType, days: int = DAYS_PER_PARTITION
+) -> Table:
+    """A table with a partition for so many consecutive ``days`` of sale; one suits a large feed."""
+    return Table(spark, path, schema, partition_by=[by_number_in(DATE.id, days)])
+
 
 def fold_batch(
     table: Table, batch: DataFrame, fold: Callable[[DataFrame], DataFrame], **notes
@@ -19,7 +29,7 @@ def fold_batch(
     """Replace the stored rows of the batch's sales by ``fold(those rows)``.
 
     If the batch is small enough to broadcast, no other stored row is shuffled. Otherwise ``fold``
-    is given the other rows of the touched parts as well, and must pass them on.
+    is given the other rows of the touched partitions as well, and must pass them on.
     """
     sales = batch.select(GRAIN).distinct()
     is_small = fits_broadcast(sales)
@@ -33,4 +43,4 @@ def fold_batch(
         )
         return others.unionByName(fold(named))
 
-    table.update(batch, change, added_bytes=size_in_bytes(batch), in_place=is_small, **notes)
+    table.update(batch, change, **notes)

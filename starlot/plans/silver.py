@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot import files
+from starlot.frames import require_schema
 from starlot.functions.sales import model_category, rev_per_unit
 from starlot.operators.newest import newest, newest_with_total
 from starlot.schema import BRONZE, GRAIN, SILVER
@@ -29,6 +30,13 @@ def clean_sales(bronze: DataFrame) -> DataFrame:
     return with_derived_columns(newest(bronze, GRAIN))
 
 
+def read_bronze(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet data with bronze rows. A missing column is an error, not a column of nulls."""
+    bronze = spark.read.parquet(path)
+    require_schema(bronze, BRONZE, "Files with just the senders' columns go through load_parquet.")
+    return bronze.select(BRONZE.names)
+
+
 def load_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, label: str | None = None
 ) -> int:
@@ -37,7 +45,7 @@ def load_silver(
     Each run is cleaned on its own, so a sale delivered to two runs is stored twice. Jobs that read
     several runs take its newest row. A run with a ``label`` is appended at most once.
     """
-    bronze = spark.read.schema(BRONZE).parquet(bronze_path)
+    bronze = read_bronze(spark, bronze_path)
     return RunFolder(spark, silver_path, SILVER).append(clean_sales(bronze), label)
 
 

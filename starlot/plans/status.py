@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlot.frames import stack
-from starlot.plans.warehouse import Warehouse, outcome_of_run
+from starlot.plans.warehouse import Warehouse, last_stamp, outcome_of_run
 from starlot.sources.table import Table
 
 OUTCOMES = ["inserted", "matched", "kept"]
@@ -21,7 +21,7 @@ def last_load_outcomes(warehouse: Warehouse) -> DataFrame:
 
     def outcomes(table: Table) -> DataFrame:
         reached = table.current().notes.get("silver_run", 0)
-        return table.read().select(outcome_of_run(reached)).agg(
+        return table.read().select(outcome_of_run(last_stamp(table))).agg(
             F.lit(table.name.rpartition(".")[2]).alias("table_name"),
             *[F.count_if(F.col("outcome") == name).alias(name) for name in OUTCOMES],
             F.lit(latest_run - reached).alias("runs_behind"),

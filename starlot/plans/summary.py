@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from starlot.functions.columns import total
 from starlot.functions.sales import version
-from starlot.plans.sale_state import fold_batch
-from starlot.schema import BRONZE, DATE, GRAIN, INT, LONG, VERSION, pick, struct
-from starlot.sources.table import PART_BYTES, Table
+from starlot.plans.sale_state import DAYS_PER_PARTITION, fold_batch, sales_table
+from starlot.schema import BRONZE, GRAIN, INT, LONG, VERSION, pick, struct
+from starlot.sources.partitions import by_hash, by_number_in
+from starlot.sources.table import Table
 
 _TALLIES = ["sale_count", "value_count", "value_sum"]
+_GROUP_BUCKETS = 16
 
 
 class SalesSummary:
@@ -24,7 +26,7 @@ class SalesSummary:
     the totals, the few columns that each sale is counted with are kept, divided by sale date. A
     refresh reads the increment and that state for the increment's dates, and no earlier feed rows.
     It first updates the state, noting what each changed sale ``replaced``, and then moves the
-    totals by those changes.
+    totals by those changes. Totals are divided by year, and only changed years are rewritten.
     """
 
     def __init__(
@@ -33,7 +35,7 @@ class SalesSummary:
         root: str,
         group_by: Sequence[str],
         measure: str,
-        part_bytes: int = PART_BYTES,
+        days_per_partition: int = DAYS_PER_PARTITION,
     ):
         self.group_by = list(group_by)
         self.measure = measure
@@ -44,11 +46,11 @@ class SalesSummary:
             changed_in=INT,
             replaced=pick(BRONZE, self._changeable),
         )
-        self.counted = Table(
-            spark, f"{root}/counted", counted, split_by=DATE.id, part_bytes=part_bytes
-        )
+        self.counted = sales_table(spark, f"{root}/counted", counted, days_per_partition)
         totals = struct(pick(BRONZE, group_by), **dict.fromkeys(_TALLIES, LONG))
-        self.totals = Table(spark, f"{root}/totals", totals)
+        yearly = "sale_year" in group_by
+        division = by_number_in("sale_year", 1) if yearly else by_hash(group_by[0], _GROUP_BUCKETS)
+        self.totals = Table(spark, f"{root}/totals", totals, partition_by=[division])
 
     def read(self) -> DataFrame:
         """One row per group that has a sale: ``sale_count``, and ``total``, null without values."""
@@ -70,9 +72,12 @@ class SalesSummary:
         if in_totals != label:
             state = self.counted.read(touched=increment)
             changed = state.where(F.col("changed_in") == self.counted.current().number)
-            groups = self.totals.read().unionByName(self._moves(changed)).groupBy(*self.group_by)
-            refreshed = groups.agg(*[total(name).alias(name) for name in _TALLIES])
-            self.totals.replace(refreshed.where(F.col("sale_count") > 0), label=label)
+            moves = self._moves(changed)
+            self.totals.update(moves, partial(self._moved_totals, moves), label=label)
+
+    def _moved_totals(self, moves: DataFrame, totals: DataFrame) -> DataFrame:
+        groups = totals.unionByName(moves).groupBy(*self.group_by)
+        return groups.agg(*[total(name).alias(name) for name in _TALLIES]).where("sale_count > 0")
 
     def _newest_versions(self, increment: DataFrame, refresh_no: int, held: DataFrame) -> DataFrame:
         row = version(*self._changeable).alias("row")

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starlot import files
 from starlot.frames import conform, no_rows, stack
+from starlot.plans.sale_state import sales_table
 from starlot.schema import (
+    BRANCH,
     BRONZE,
+    CANCELLED,
     DATE,
     DIMENSIONS,
     FACT,
@@ -24,49 +29,77 @@ from starlot.schema import (
 )
 from starlot.scratch import scratch_folder
 from starlot.sources import catalog, lake
+from starlot.sources.partitions import Partitioning, by_hash, by_value
 from starlot.sources.runs import RunFolder
-from starlot.sources.table import PART_BYTES, Table
+from starlot.sources.table import Table
 
+GOLD_TABLES = [*[f"dim_{each.name}" for each in DIMENSIONS], "fact_sales"]
 _NAMES_AS_SENT = {**SENDER_NAMES, "rev_per_unit": "RevPerUnit"}
 
 
+@dataclass(frozen=True)
+class Locations:
+    """The folders of a warehouse's layers, which may lie in different stores."""
+
+    bronze: str
+    silver: str
+    gold: str
+    records: str | None = None
+    """For marks, cancellations, quarantine and audit folders; by default inside ``gold``."""
+
+    @classmethod
+    def under(cls, root: str) -> Locations:
+        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", root)
+
+
 class Warehouse:
-    """One warehouse under one root folder, with its gold tables named in one database.
+    """One warehouse, under one root folder or at the caller's own ``Locations``.
 
-    All state is in the files, so a new ``Warehouse`` on the same root carries on where the last
+    The gold tables are ``dim_branch``, ``dim_dealer``, ``dim_model``, ``dim_date`` and
+    ``fact_sales`` in ``database``. ``names`` maps any of them to another name, with or without a
+    database of its own. A name that is in use for anything else is refused.
+
+    The fact has a folder per date key, and within it ``fact_buckets`` by branch if there is more
+    than one. Branches and dealers lie in ``member_buckets`` by id. A load rewrites only the folders
+    whose rows it changes. Both numbers are fixed when the tables are first written.
+
+    All state is in the files, so a new ``Warehouse`` at the same place carries on where the last
     job stopped, even in a session whose catalog has never heard of it.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, database: str = "gold", part_bytes: int = PART_BYTES
+        self,
+        spark: SparkSession,
+        place: str | Locations,
+        database: str = "gold",
+        names: Mapping[str, str] | None = None,
+        *,
+        fact_buckets: int = 1,
+        member_buckets: int = 16,
     ):
         self.spark = spark
-        self.root = root = files.absolute(spark, root)
+        self.locations = at = Locations.under(place) if isinstance(place, str) else place
         self.database = database
-        catalog.create_database(spark, database, f"{root}/gold")
-
-        self.bronze = RunFolder(spark, f"{root}/bronze", BRONZE)
-        self.silver = RunFolder(spark, f"{root}/silver", SILVER)
-        self.marks = Table(spark, f"{root}/marks", MARKS)
-        self.dimensions = {
-            each: Table(
-                spark,
-                f"{root}/gold/dim_{each.name}",
-                struct(each.schema, LINEAGE),
-                f"{database}.dim_{each.name}",
-            )
-            for each in DIMENSIONS
-        }
-        # The date key is part of the fact's grain, and an increment covers few days, so dividing
-        # by it keeps a merge away from most of the table.
-        self.fact = Table(
-            spark,
-            f"{root}/gold/fact_sales",
-            struct(FACT, LINEAGE),
-            f"{database}.fact_sales",
-            split_by=DATE.key,
-            part_bytes=part_bytes,
-        )
+        self._records = at.records or f"{at.gold}/records"
+        full_names = _full_names(database, names or {})
+        for each in {name.rpartition(".")[0] for name in full_names.values()}:
+            catalog.create_database(spark, each, files.absolute(spark, at.gold))
+
+        def gold(table: str, schema: StructType, partition_by: list[Partitioning]) -> Table:
+            path, schema = f"{at.gold}/{table}", struct(schema, LINEAGE)
+            return Table(spark, path, schema, full_names[table], partition_by=partition_by)
+
+        def dimension(each: Dimension) -> Table:
+            buckets = [by_hash(each.id, member_buckets)] if each.grows else []
+            return gold(f"dim_{each.name}", each.schema, buckets)
+
+        self.bronze = RunFolder(spark, at.bronze, BRONZE)
+        self.silver = RunFolder(spark, at.silver, SILVER)
+        self.marks = Table(spark, f"{self._records}/marks", MARKS)
+        self.cancelled = sales_table(spark, f"{self._records}/cancelled", CANCELLED)
+        self.dimensions = {each: dimension(each) for each in DIMENSIONS}
+        within_date = [by_hash(BRANCH.key, fact_buckets)] if fact_buckets > 1 else []
+        self.fact = gold("fact_sales", FACT, [by_value(DATE.key), *within_date])
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -83,6 +116,7 @@ class Warehouse:
 
     def adopt_star(self, data_dir: str) -> Warehouse:
         """Start from the stored dimensions and fact of a data folder."""
+        self.require_names()
         self.fact.adopt(lake.path(data_dir, "stored_fact"))
         return self.adopt_dimensions(data_dir)
 
@@ -97,7 +131,8 @@ class Warehouse:
             for table, rows in {**sources, self.fact: fact}.items()
         }
         if self.fact.exists() or self.silver.runs():
-            raise FileExistsError(f"{self.root} holds a warehouse already")
+            raise FileExistsError(f"{self.locations.gold} holds a warehouse already")
+        self.require_names()
         # The fact comes last, so an import that stopped can be started again.
         for table, rows in copies.items():
             table.replace(rows)
@@ -105,16 +140,21 @@ class Warehouse:
 
     def quarantine(self, kind: str) -> RunFolder:
         """Where rows of one ``kind`` go when they cannot be loaded."""
-        return RunFolder(self.spark, f"{self.root}/quarantine/{kind}")
+        return RunFolder(self.spark, f"{self._records}/quarantine/{kind}")
 
-    def audit(self, kind: str) -> RunFolder:
+    def audit(self, kind: str, schema: StructType | None = None) -> RunFolder:
         """Where a job keeps the record of what it changed."""
-        return RunFolder(self.spark, f"{self.root}/audit/{kind}")
+        return RunFolder(self.spark, f"{self._records}/audit/{kind}", schema)
 
     @property
     def gold_tables(self) -> list[Table]:
         return [*self.dimensions.values(), self.fact]
 
+    def require_names(self) -> None:
+        """Raise ``NameTaken`` before a load writes anything if a gold table's name is another's."""
+        for table in self.gold_tables:
+            table.require_name()
+
     def register(self) -> None:
         """Make the stored tables known to SQL in a session whose catalog does not keep names."""
         for table in self.gold_tables:
@@ -122,7 +162,8 @@ class Warehouse:
 
     def create_sender_views(self, database: str) -> None:
         """Show the gold tables in another database, under the column names that senders use."""
-        catalog.create_database(self.spark, database, f"{self.root}/views")
+        folder = f"{self._records}/views"
+        catalog.create_database(self.spark, database, files.absolute(self.spark, folder))
         for table in filter(Table.exists, self.gold_tables):
             shown = [name for name in table.read_by_name().columns if name not in LINEAGE.names]
             aliases = {name: _NAMES_AS_SENT.get(name, name) for name in shown}
@@ -151,6 +192,19 @@ class Warehouse:
         return reserved
 
 
+def last_stamp(table: Table) -> int:
+    """The run number on the rows that the last job to change a gold table wrote."""
+    return table.current().notes.get("stamp", 0)
+
+
+def next_stamp(table: Table, silver_run: int = 0) -> int:
+    """The run number for a job's rows, to be noted as ``stamp``. Each table has one sequence.
+
+    It is the job's ``silver_run`` as long as only loads have written to the table.
+    """
+    return max(last_stamp(table) + 1, silver_run)
+
+
 def written_in_run(rows: DataFrame, run_no: int) -> DataFrame:
     """Stamp rows on their way into a gold table."""
     return rows.withColumns({"created_in_run": F.lit(run_no), "updated_in_run": F.lit(run_no)})
@@ -166,6 +220,16 @@ def outcome_of_run(run_no: int) -> Column:
     )
 
 
+def _full_names(database: str, names: Mapping[str, str]) -> dict[str, str]:
+    if unknown := names.keys() - GOLD_TABLES:
+        raise ValueError(f"there are no gold tables {sorted(unknown)} to name")
+    chosen = {table: names.get(table, table) for table in GOLD_TABLES}
+    full = {table: name if "." in name else f"{database}.{name}" for table, name in chosen.items()}
+    if len({name.lower() for name in full.values()}) < len(full):
+        raise ValueError("each gold table needs a name of its own")
+    return full
+
+
 def _in_own_terms(rows: DataFrame) -> DataFrame:
     renamed = rows.withColumnsRenamed({sent: own for own, sent in _NAMES_AS_SENT.items()})
     return stack([renamed, no_rows(rows.sparkSession, LINEAGE)])

@@ -6,8 +6,9 @@ import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
+from starlot.frames import require_schema
 from starlot.functions.columns import all_present, any_of, is_blank, total
 from starlot.functions.sales import each_member_id, is_priced, sale_date
 from starlot.operators.joins import lookup
@@ -29,18 +30,6 @@ def broken_rules() -> dict[str, Column]:
     }
 
 
-def require_schema(rows: DataFrame, expected: StructType = BRONZE) -> None:
-    """Raise ``ValueError`` naming every expected column that is missing or of another type."""
-    found = {each.name.lower(): each.dataType.simpleString() for each in rows.schema}
-    problems = [
-        f"{each.name} is {found.get(each.name, 'missing')}, expected {each.dataType.simpleString()}"
-        for each in expected
-        if found.get(each.name) != each.dataType.simpleString()
-    ]
-    if problems:
-        raise ValueError(f"the table does not fit its schema: {'; '.join(problems)}")
-
-
 def validate(
     bronze: DataFrame, passed: RunFolder, quarantine: RunFolder, label: str | None = None
 ) -> DataFrame:
@@ -49,7 +38,7 @@ def validate(
     A failing row is quarantined once however often it came. Passing rows are not shuffled, as
     silver drops their copies anyway. Nothing is written if the feed does not fit its schema.
     """
-    require_schema(bronze)
+    require_schema(bronze, BRONZE)
     rules = broken_rules()
     fails = any_of(rules.values())
     good = bronze.where(~fails)

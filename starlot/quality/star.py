@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 from starlot.frames import stack
 from starlot.functions.columns import all_present, total
 from starlot.functions.sales import each_member_key, version
-from starlot.operators.joins import lookup
-from starlot.plans.star_joins import Dimensions, all_members, with_members, without_labels
-from starlot.schema import GRAIN
+from starlot.operators.joins import lookup, narrow_to_keys
+from starlot.plans.star_joins import (
+    Dimensions,
+    all_members,
+    with_every_key,
+    with_members,
+    without_labels,
+)
+from starlot.schema import FACT_KEYS, GRAIN, MEASURES
 from starlot.scratch import staged
 
 _MEMBER_ID = ["dim_name", "member_id"]
@@ -30,6 +36,19 @@ def duplicate_rows(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(fact, repeated, keys, "inner")
 
 
+def incoming_duplicates(silver: DataFrame, dimensions: Dimensions, fact: DataFrame) -> DataFrame:
+    """The ``duplicate_rows`` among silver's rows once they are keyed, before any is merged.
+
+    ``blocks_merge`` marks those whose keys the fact holds: merging them as they are would fail.
+    """
+    keyed = with_every_key(silver, dimensions).where(all_present(FACT_KEYS))
+    keyed = staged(keyed.select("row_id", *FACT_KEYS, *MEASURES))
+    repeated = staged(repeated_keys(keyed, FACT_KEYS).withColumnRenamed("fact_rows", "key_rows"))
+    stored = narrow_to_keys(fact.select(FACT_KEYS), repeated, FACT_KEYS).distinct()
+    marked = repeated.join(stored.withColumn("blocks_merge", F.lit(True)), FACT_KEYS, "left")
+    return lookup(keyed, marked.fillna({"blocks_merge": False}), FACT_KEYS, "inner")
+
+
 def orphan_keys(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Fact keys that are null or missing from their dimension, with their rows and revenue."""
     used = fact.select(each_member_key(), "revenue").groupBy(*_MEMBER_KEY).agg(

@@ -61,6 +61,8 @@ DERIVED = ["model_category", "rev_per_unit"]
 BRONZE = struct(struct(row_id=LONG), FEED, source_system=TEXT, modified_at=TIME, landed_at=TIME)
 SILVER = struct(BRONZE, model_category=TEXT, rev_per_unit=DOUBLE)
 MARKS = struct(source_system=TEXT, mark=TIME)
+CANCELLED = struct(pick(FEED, GRAIN), cancelled_at=TIME)
+NOTICES = struct(struct(cancel_id=LONG), CANCELLED, landed_at=TIME)
 
 # Every gold row remembers the feed version it holds, so that a late, older version cannot
 # replace it, and the runs that wrote it. All four are null in rows adopted from elsewhere.
@@ -75,6 +77,8 @@ class Dimension:
     label: str | None = None
     renamable: bool = False
     """Whether rows with one id can disagree about its label."""
+    grows: bool = False
+    """Whether the number of members grows with the sales."""
 
     @property
     def id(self) -> str:
@@ -93,8 +97,8 @@ class Dimension:
         return struct(pick(SILVER, [self.id, *self.labels]), **{self.key: LONG})
 
 
-BRANCH = Dimension("branch", "branch_name", renamable=True)
-DEALER = Dimension("dealer", "dealer_name", renamable=True)
+BRANCH = Dimension("branch", "branch_name", renamable=True, grows=True)
+DEALER = Dimension("dealer", "dealer_name", renamable=True, grows=True)
 MODEL = Dimension("model", "model_category")
 DATE = Dimension("date")
 DIMENSIONS = [BRANCH, DEALER, MODEL, DATE]

@@ -9,65 +9,120 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+# How Spark spells null in the name of a partition's folder.
+NULL_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+_OWNER, _CONTENT = "starlot.owner", "starlot.folders"
+
+
+class NameTaken(ValueError):
+    """A catalog name belongs to a table or view that is stored elsewhere."""
+
 
 @dataclass(frozen=True)
-class Layout:
-    """How the files behind a name are read."""
+class CatalogName:
+    """The ``name`` of the table stored at ``path``. What it creates is marked with that path.
 
+    An unpartitioned table is an external table. A partitioned one is a view, because moving an
+    external table's partitions one by one would let readers see a mix of old and new. The view
+    selects the current folders from ``<name>_history``, whose partitions are all that were written.
+    """
+
+    spark: SparkSession
+    name: str
+    path: str
     schema: StructType
     file_format: str
     options: Mapping[str, str]
 
-    def ddl(self) -> str:
-        columns = ", ".join(f"`{each.name}` {each.dataType.simpleString()}" for each in self.schema)
+    def require_own(self) -> None:
+        for suffix in ("", "_history", "_adopted"):
+            self._content(self.name + suffix)
+
+    def point_table(self, folder: str) -> None:
+        """Make the name an external table over one folder."""
+        table, marks = _name(self.name), _marks(self.path, [folder])
+        if (content := self._content(self.name)) is None:
+            self._create_table(self.name, f"LOCATION {_text(folder)} {marks}")
+        elif content != _digest([folder]):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(folder)}")
+            self.spark.sql(f"ALTER TABLE {table} SET {marks}")
+
+    def point_view_at_adopted(self, folder: str) -> None:
+        """Make the name show a folder of files that are not partitioned yet."""
+        if self._content(self.name) != _digest([folder]):
+            if self._content(adopted := f"{self.name}_adopted") is None:
+                self._create_table(adopted, f"LOCATION {_text(folder)} {_marks(self.path)}")
+            self._replace_view(_name(adopted), [folder])
+
+    def point_view(
+        self, columns: Sequence[str], folders: Sequence[str], previous: Sequence[str]
+    ) -> None:
+        """Make the name show ``folders``, whose paths give the values of some ``columns``."""
+        if (content := self._content(self.name)) == _digest(folders):
+            return
+        if self._content(history := f"{self.name}_history") is None:
+            levels = ", ".join([*columns, "folder_id"])
+            place = f"PARTITIONED BY ({levels}) LOCATION {_text(f'{self.path}/data')}"
+            self._create_table(history, f"{place} {_marks(self.path)}", "folder_id string")
+        if new := set(folders).difference(previous if content == _digest(previous) else ()):
+            added = " ".join(_partition(columns, folder) for folder in new)
+            self.spark.sql(f"ALTER TABLE {_name(history)} ADD IF NOT EXISTS {added}")
+        current = ", ".join(_text(_digest([folder])) for folder in folders) or "NULL"
+        self._replace_view(f"{_name(history)} WHERE folder_id IN ({current})", folders)
+        if self._content(adopted := f"{self.name}_adopted"):
+            self.spark.sql(f"DROP TABLE {_name(adopted)}")
+
+    def _content(self, name: str) -> str | None:
+        return _content_of(self.spark, name, self.path)
+
+    def _create_table(self, name: str, clauses: str, *more_columns: str) -> None:
+        own = [f"`{each.name}` {each.dataType.simpleString()}" for each in self.schema]
+        columns = ", ".join([*own, *more_columns])
         options = ", ".join(f"{_text(key)} = {_text(value)}" for key, value in self.options.items())
-        using = f"({columns}) USING {self.file_format}"
-        return f"{using} OPTIONS ({options})" if options else using
+        using = f"{self.file_format} OPTIONS ({options})" if options else self.file_format
+        self.spark.sql(f"CREATE TABLE {_name(name)} ({columns}) USING {using} {clauses}")
+
+    def _replace_view(self, source: str, folders: Sequence[str]) -> None:
+        query = f"SELECT {', '.join(map(_name, self.schema.names))} FROM {source}"
+        view = f"{_name(self.name)} {_marks(self.path, folders)}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
 
 
 def create_database(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(name)} LOCATION {_text(folder)}")
 
 
-def point_table(spark: SparkSession, name: str, layout: Layout, folder: str) -> None:
-    """Make ``name`` an external table over one folder."""
-    if spark.catalog.tableExists(_name(name)):
-        spark.sql(f"ALTER TABLE {_name(name)} SET LOCATION {_text(folder)}")
-    else:
-        spark.sql(f"CREATE TABLE {_name(name)} {layout.ddl()} LOCATION {_text(folder)}")
+def create_view(spark: SparkSession, name: str, table: str, aliases: Mapping[str, str]) -> None:
+    """Make ``name`` show some columns of ``table`` under their ``aliases``, unless it is taken."""
+    _content_of(spark, name, owner=table)
+    columns = ", ".join(f"{_name(column)} AS {_name(alias)}" for column, alias in aliases.items())
+    view = f"{_name(name)} {_marks(table)}"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {_name(table)}")
 
 
-def point_view(
-    spark: SparkSession, name: str, layout: Layout, root: str, folders: Sequence[str]
-) -> None:
-    """Make ``name`` show several folders.
+def _marks(owner: str, folders: Sequence[str] = ()) -> str:
+    return f"TBLPROPERTIES ('{_OWNER}' = '{_digest([owner])}', '{_CONTENT}' = '{_digest(folders)}')"
 
-    Moving a table's partitions one by one would let readers see a mix of old and new. Instead the
-    folders become partitions of the external table ``<name>_files``, and ``name`` is a view that
-    selects the current ones. A table that had the name before it was split steps aside.
-    """
-    view, backing = _name(name), _name(f"{name}_files")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {backing} {layout.ddl()} "
-        f"PARTITIONED BY (folder_id string) LOCATION {_text(root)}"
-    )
-    ids = {folder: _text(hashlib.sha256(folder.encode()).hexdigest()[:16]) for folder in folders}
-    if ids:
-        parts = [f"PARTITION (folder_id = {ids[each]}) LOCATION {_text(each)}" for each in folders]
-        spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {' '.join(parts)}")
-    if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType == "EXTERNAL":
-        spark.sql(f"ALTER TABLE {view} RENAME TO {_name(f'{name}_unsplit')}")
-    is_current = f"folder_id IN ({', '.join(ids.values())})" if ids else "false"
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {view} AS "
-        f"SELECT * EXCEPT (folder_id) FROM {backing} WHERE {is_current}"
-    )
 
+def _content_of(spark: SparkSession, name: str, owner: str) -> str | None:
+    """The digest of the folders that ``owner`` shows under ``name``, or None if it is free."""
+    if not spark.catalog.tableExists(_name(name)):
+        return None
+    marks = dict(spark.sql(f"SHOW TBLPROPERTIES {_name(name)}").collect())
+    if marks.get(_OWNER) != _digest([owner]):
+        raise NameTaken(f"the name {name} is in use for something other than {owner}")
+    return marks[_CONTENT]
 
-def create_view(spark: SparkSession, name: str, table: str, aliases: Mapping[str, str]) -> None:
-    """Make ``name`` show some columns of ``table`` under their ``aliases``."""
-    columns = ", ".join(f"{_name(column)} AS {_name(alias)}" for column, alias in aliases.items())
-    spark.sql(f"CREATE OR REPLACE VIEW {_name(name)} AS SELECT {columns} FROM {_name(table)}")
+
+def _partition(columns: Sequence[str], folder: str) -> str:
+    values = dict(step.split("=", 1) for step in folder.split("/") if "=" in step)
+    named = [f"{column} = {values[column].replace(NULL_VALUE, 'NULL')}, " for column in columns]
+    return f"PARTITION ({''.join(named)}folder_id = '{_digest([folder])}') LOCATION {_text(folder)}"
+
+
+def _digest(paths: Sequence[str]) -> str:
+    return hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
 
 
 def _name(name: str) -> str:

@@ -30,7 +30,7 @@ def ingest_csv(
     Lines that ``parse_lines`` does not accept are quarantined with their text and file name.
     """
     records = parse_lines(lines_of(upload, bronze), by_header=by_header)
-    return land(records, "csv", F.col("line_id"), bronze, quarantine, label)
+    return land(records, "csv", bronze, quarantine, label)
 
 
 def parse_lines(lines: DataFrame, *, by_header: bool = False) -> DataFrame:

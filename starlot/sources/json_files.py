@@ -23,7 +23,7 @@ def ingest_json(
     lines = spread_over_cores(lines_of(upload, bronze), "line_id")
     lines = lines.withColumnRenamed("raw_line", "raw_text")
     records = with_feed_columns(lines, strict_json.tag_strings(F.col("raw_text")))
-    return land(records, "json", F.col("line_id"), bronze, quarantine, label)
+    return land(records, "json", bronze, quarantine, label)
 
 
 def with_feed_columns(rows: DataFrame, tagged_record: Column) -> DataFrame:

@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starlot.schema import BRONZE, DIMENSIONS, FACT, INT, LONG, TEXT, TIME, Dimension, struct
+from starlot.schema import (
+    BRONZE,
+    DIMENSIONS,
+    FACT,
+    INT,
+    LONG,
+    NOTICES,
+    TEXT,
+    TIME,
+    Dimension,
+    struct,
+)
 
 SCHEMAS = {
     "bronze_sales": BRONZE,
@@ -14,6 +25,7 @@ SCHEMAS = {
     "extract_runs": struct(
         run_id=LONG, source_system=TEXT, started_at=TIME, run_status=TEXT, high_mark=TIME
     ),
+    "cancellations": NOTICES,
     "stored_fact": FACT,
     **{f"stored_{dimension.name}": dimension.schema for dimension in DIMENSIONS},
 }

@@ -2,44 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlot.frames import cached
 from starlot.operators.joins import lookup
-from starlot.operators.windows import running_sum, sliced_window
+from starlot.operators.keys import greatest_key
+from starlot.operators.windows import position, running_sum, sliced_window
 from starlot.schema import FEED_COLUMNS
 from starlot.scratch import staged
 from starlot.sources.runs import RunFolder
 
 ACCEPTED = "accepted"
-# Row ids of files landed in bronze run n start at n * ROW_IDS_PER_RUN, so no two runs share one.
-ROW_IDS_PER_RUN = 10**13
 
 
 def land(
     records: DataFrame,
     source_system: str,
-    row_id: Column,
     bronze: RunFolder,
     quarantine: RunFolder,
     label: str | None = None,
+    number_by: Sequence[str] = (),
 ) -> int:
     """Append accepted ``records`` to bronze and the rest to quarantine; return the bronze run.
 
     Records carry the feed columns, a ``verdict``, their ``raw_text`` and ``landed_at``. Deliveries
-    state no time of change, so the time of landing stands in for it.
+    state no time of change, so the time of landing stands in for it. A record's row id is its
+    ``line_id``; with ``number_by``, row ids continue after bronze's last in that order instead.
     """
-    accepted = F.col("verdict") == ACCEPTED
+    accepted, last_id = F.col("verdict") == ACCEPTED, last_row_id(bronze)
     with cached(records.withColumn("raw_text", F.when(~accepted, F.col("raw_text")))) as parsed:
         quarantine.append(parsed.where(~accepted).drop(*FEED_COLUMNS), label)
+        typed = parsed.where(accepted).drop("verdict", "raw_text")
+        if number_by:
+            typed = sliced_window(typed, [], number_by, row_id=position())
         lineage = {
-            "row_id": row_id,
+            "row_id": F.col("row_id") + last_id if number_by else F.col("line_id"),
             "source_system": F.lit(source_system),
             "modified_at": F.col("landed_at"),
         }
-        typed = parsed.where(accepted).drop("verdict", "raw_text").withColumns(lineage)
-        return bronze.append(typed, label)
+        return bronze.append(typed.withColumns(lineage), label, last_earlier_id=last_id)
+
+
+def last_row_id(bronze: RunFolder) -> int:
+    """The greatest row id in ``bronze``, and at least 0. New rows are numbered on from it.
+
+    An upload's run notes the greatest id before it, so the runs before it are not read.
+    """
+    runs = bronze.runs()
+    if not runs:
+        return 0
+    noted = next((run for run in reversed(runs) if "last_earlier_id" in bronze.notes(run)), 0)
+    earlier = bronze.notes(noted).get("last_earlier_id", 0)
+    return greatest_key(bronze.read(after=noted - 1), "row_id", earlier)
 
 
 def lines_of(upload: DataFrame | str, bronze: RunFolder) -> DataFrame:
@@ -85,9 +102,8 @@ def number_file_rows(scan: DataFrame, bronze: RunFolder) -> DataFrame:
     splits = splits.withColumn("_last_line_no", F.sum("_rows").over(within_file))
 
     before_last = F.col("_last_read_no") - F.col("_read_no")
-    first_id = (bronze.last_run() + 1) * ROW_IDS_PER_RUN
     return lookup(rows, staged(splits), split_order, "inner").select(
-        (first_id + F.col("_last_id") - before_last).alias("line_id"),
+        (last_row_id(bronze) + F.col("_last_id") - before_last).alias("line_id"),
         "file_name",
         (F.col("_last_line_no") - before_last).alias("line_no"),
         "landed_at",

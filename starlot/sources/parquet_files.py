@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starlot.schema import BRONZE, FEED, SENDER_NAMES, struct
-from starlot.sources.landing import number_file_rows
+from starlot.sources.landing import last_row_id, number_file_rows
 from starlot.sources.runs import RunFolder
 
 
@@ -29,4 +29,4 @@ def ingest_parquet(folder: str, bronze: RunFolder, label: str | None = None) ->
         F.col("landed_at").alias("modified_at"),
         "landed_at",
     )
-    return bronze.append(rows.to(BRONZE), label)
+    return bronze.append(rows.to(BRONZE), label, last_earlier_id=last_row_id(bronze))

@@ -76,6 +76,25 @@ class RunFolder:
         self._read_schema = self.schema or rows.schema
         return run_no
 
+    def correct(self, run_no: int, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of a run, whose files are kept under a hidden name.
+
+        The swap takes two renames. If a job stops between them, ``finish_corrections`` ends it.
+        """
+        draft = f"{self.path}/_draft-{uuid.uuid4().hex}"
+        (rows if self.schema is None else conform(rows, self.schema)).write.parquet(draft)
+        files.write_new_text(self.spark, f"{draft}/{_NOTES}", json.dumps(self.notes(run_no)))
+        files.publish(self.spark, draft, f"{self.path}/_corrected-{run_no}")
+        self.finish_corrections()
+
+    def finish_corrections(self) -> None:
+        for corrected in files.glob(self.spark, self.path, "_corrected-*"):
+            run_no = int(corrected.rpartition("-")[2])
+            if files.exists(self.spark, folder := self._folder(run_no)):
+                kept_as = f"{self.path}/_replaced-{run_no}-{uuid.uuid4().hex}"
+                files.publish(self.spark, folder, kept_as)
+            files.publish(self.spark, corrected, folder)
+
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The runs above ``after``, up to and including ``through``, with their ``run_no``."""
         wanted = [run for run in self.runs() if after < run and (through is None or run <= through)]

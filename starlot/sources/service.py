@@ -13,8 +13,6 @@ from starlot.sources.runs import RunFolder
 
 HTTP_OK = 200
 UNUSABLE = "unusable_response"
-# A record's row id is its response's id followed by this many bits for its place in the body.
-RECORD_BITS = 24
 
 
 def ingest_responses(
@@ -24,9 +22,14 @@ def ingest_responses(
 
     Unusable responses and rejected records are quarantined with their text.
     """
-    row_id = F.shiftleft("response_id", RECORD_BITS).bitwiseOR(F.col("record_no"))
     records = parse_responses(spread_over_cores(responses, "response_id"))
-    return land(records, "api", row_id, bronze, quarantine, label)
+    return land(records, "api", bronze, quarantine, label, number_by=["response_id", "record_no"])
+
+
+def delivery_label(responses: DataFrame) -> str:
+    """A label that is the same whenever the same responses are delivered, in any order."""
+    hashes = F.xxhash64("response_id", "landed_at").cast("decimal(38, 0)")
+    return "responses-{}-{}".format(*responses.agg(F.count("*"), F.sum(hashes)).first())
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:

@@ -4,36 +4,29 @@ from __future__ import annotations
 
 import json
 import logging
-import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot import files
-from starlot.frames import conform, no_rows, size_in_bytes
-from starlot.sources import catalog
+from starlot.frames import conform, no_rows
+from starlot.sources.catalog import NULL_VALUE, CatalogName
+from starlot.sources.partitions import Partitioning
 
 log = logging.getLogger(__name__)
 
-PART_BYTES = 1 << 30
-MAX_PARTS = 4096
-# A table is split anew once it has outgrown its number of parts by this factor.
-GROWTH_BEFORE_RESPLIT = 4
-# Spark reports exabytes for a frame whose size it does not know.
-_UNKNOWN_SIZE = 1 << 56
-
 
 @dataclass(frozen=True)
 class Version:
-    """Which folder holds each part of a table, and what its writers noted about their progress."""
+    """The folders that hold a table's rows, and what its writers noted about their progress."""
 
     number: int = 0
-    part_count: int = 1
-    folders: dict[str, str] = field(default_factory=dict)
+    folders: list[str] = field(default_factory=list)
+    divided_by: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
 
@@ -46,8 +39,8 @@ class Table:
     Notes such as "loaded through run 7" are part of that file and so commit together with the
     rows. One job writes at a time; a second one fails. Nothing is ever deleted.
 
-    With ``split_by``, a large table is divided into parts by a hash of that column, and ``update``
-    rewrites only the parts it touches. With a ``name``, it is kept registered in the catalog.
+    With ``partition_by``, ``update`` rewrites only the partitions that it touches. With a ``name``,
+    the table is kept registered in the catalog, and refuses to change if the name is another's.
     """
 
     def __init__(
@@ -57,8 +50,7 @@ class Table:
         schema: StructType,
         name: str | None = None,
         *,
-        split_by: str | None = None,
-        part_bytes: int = PART_BYTES,
+        partition_by: Sequence[Partitioning] = (),
         file_format: str = "parquet",
         read_options: Mapping[str, str] | None = None,
         write_options: Mapping[str, str] | None = None,
@@ -67,20 +59,21 @@ class Table:
         self.path = files.absolute(spark, path)
         self.schema = schema
         self.name = name
-        self.split_by = split_by
-        self.part_bytes = part_bytes
         self.file_format = file_format
         self.read_options = dict(read_options or {})
         self.write_options = dict(write_options or {})
+        self._levels = {level.name: level.sql for level in partition_by}
+        self._entry = name and CatalogName(
+            spark, name, self.path, schema, file_format, self.read_options
+        )
         self._latest = Version()
-        self._registered: Version | None = None
 
     def current(self) -> Version:
         """The latest version; number 0, without rows, if the table does not exist yet."""
         known = self._latest
         if known.number == 0 or files.exists(self.spark, self._version_file(known.number + 1)):
             if found := files.glob(self.spark, self.path, "versions/*.json"):
-                self._latest = Version(**json.loads(files.read_text(self.spark, max(found))))
+                self._latest = self._load(max(found))
         return self._latest
 
     def exists(self) -> bool:
@@ -89,124 +82,123 @@ class Table:
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         """The rows as they are now. The frame stays valid and unchanged through later writes.
 
-        Given ``touched``, parts that hold none of its ``split_by`` values are skipped.
+        Given ``touched``, only the partitions to which its rows would belong are read.
         """
-        return self._scan(self._folders_holding(touched, self.current()).values())
+        current = self.current()
+        return self._scan(current, self._folders_holding(touched, current))
+
+    def read_first_version(self) -> DataFrame:
+        """The rows with which the table was created or adopted."""
+        first = self._load(self._version_file(1))
+        return self._scan(first, first.folders)
 
     def read_by_name(self) -> DataFrame:
         """The rows as catalog users get them, after making sure that the name is up to date."""
         current = self.current()
         if current.number == 0:
             return no_rows(self.spark, self.schema)
-        self._register(current)
+        self._register(current, current)
         return self.spark.table(self.name)
 
+    def require_name(self) -> None:
+        """Raise ``NameTaken`` if the catalog has something else under this table's name."""
+        if self._entry:
+            self._entry.require_own()
+
     def adopt(self, folder: str) -> None:
-        """Start the table from existing files, which are neither copied nor ever changed."""
+        """Start the table from existing files, which are never changed.
+
+        They are not partitioned, so the first change writes all their rows anew.
+        """
         if self.exists():
             raise FileExistsError(f"{self.path} holds a table already")
-        self._commit(Version(), 1, {"0": files.absolute(self.spark, folder)}, {})
+        self._commit(Version(), [files.absolute(self.spark, folder)], [], {})
 
     def note(self, **notes) -> None:
         """Record ``notes`` without touching the rows."""
         base = self.current()
-        self._commit(base, base.part_count, base.folders, notes)
+        self._commit(base, base.folders, base.divided_by, notes)
 
     def replace(self, rows: DataFrame, **notes) -> None:
         """Make ``rows`` the whole content. They may derive from the table itself."""
-        base = self.current()
-        self._commit(base, base.part_count, self._write(rows, base.part_count), notes)
+        self.update(None, lambda _: rows, **notes)
 
     def update(
-        self,
-        touched: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        *,
-        added_bytes: int = 0,
-        in_place: bool = False,
-        **notes,
+        self, touched: DataFrame | None, change: Callable[[DataFrame], DataFrame], **notes
     ) -> None:
-        """Replace some parts by ``change(their rows)``, creating the table if need be.
+        """Replace the rows of ``read(touched)`` by ``change(them)``, creating the table if need be.
 
-        ``touched`` holds every ``split_by`` value that the change may alter or add. ``added_bytes``
-        is the rough size of what it adds, so that a large first load is split from the start.
-        ``in_place`` says that it adds little and moves no row between tasks, so the rows still lie
-        by part and are written without a shuffle.
+        A row that the change gives to any other partition is added to what that partition holds.
         """
         base = self.current()
-        part_count = self._part_count(base, added_bytes)
-        rewritten = self._folders_holding(touched if part_count == base.part_count else None, base)
-        kept = {part: folder for part, folder in base.folders.items() if part not in rewritten}
-        changed = change(self._scan(rewritten.values()))
-        written = self._write(changed, part_count, in_place and part_count == base.part_count)
-        if written.keys() & kept.keys():
-            raise ValueError(f"the change wrote {self.split_by} values that it did not announce")
-        self._commit(base, part_count, {**kept, **written}, notes)
+        rewritten = self._folders_holding(touched, base)
+        written = self._write(change(self._scan(base, rewritten)))
+        folders = sorted(set(base.folders).difference(rewritten).union(written))
+        self._commit(base, folders, list(self._levels.values()), notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire."""
-        written = files.glob(self.spark, self.path, "data/*/part_no=*")
-        return sorted(set(written) - set(self.current().folders.values()))
-
-    def _part_count(self, base: Version, added_bytes: int) -> int:
-        if self.split_by is None or base.part_count == MAX_PARTS:
-            return base.part_count
-        size = size_in_bytes(self._scan(base.folders.values()))
-        size += added_bytes if added_bytes < _UNKNOWN_SIZE else 0
-        wanted = math.ceil(size / self.part_bytes)
-        outgrown = wanted >= GROWTH_BEFORE_RESPLIT * base.part_count
-        return min(wanted, MAX_PARTS) if outgrown else base.part_count
-
-    def _part(self, part_count: int) -> Column:
-        value = F.col(self.split_by).cast(self.schema[self.split_by].dataType)
-        return F.pmod(F.xxhash64(value), F.lit(part_count))
-
-    def _folders_holding(self, touched: DataFrame | None, version: Version) -> dict[str, str]:
-        if touched is None or version.part_count == 1:
-            return version.folders
-        parts = touched.select(self._part(version.part_count)).distinct().collect()
-        wanted = {str(part) for (part,) in parts}
-        return {part: folder for part, folder in version.folders.items() if part in wanted}
+        return sorted(set(self._written("*")) - set(self.current().folders))
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        folders = [files.literal(folder) for folder in folders]
+    def _folders_holding(self, touched: DataFrame | None, version: Version) -> list[str]:
+        if touched is None or not (version.divided_by and version.folders):
+            return version.folders
+        steps = [
+            f"concat('{name}=', coalesce(string({sql}), '{NULL_VALUE}'))"
+            for name, sql in self._levels.items()
+        ]
+        wanted = set(map(tuple, touched.selectExpr(*steps).distinct().collect()))
+        return [x for x in version.folders if tuple(x.split("/")[-len(steps) :]) in wanted]
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.load(folders, self.file_format, self.schema, **self.read_options)
-
-    def _write(self, rows: DataFrame, part_count: int, in_place: bool = False) -> dict[str, str]:
-        folder = f"{self.path}/data/{uuid.uuid4().hex}"
-        rows = conform(rows, self.schema)
-        if part_count == 1:
-            rows.write.save(f"{folder}/part_no=0", self.file_format, **self.write_options)
-        else:
-            parted = rows.withColumn("part_no", self._part(part_count))
-            if not in_place:
-                # Rebalancing gives each part a few large files and spreads a hot part over tasks.
-                parted = parted.hint("rebalance", "part_no")
-            parted.write.save(folder, self.file_format, partitionBy="part_no", **self.write_options)
-        written = files.glob(self.spark, folder, "part_no=*")
-        return {path.rpartition("=")[2]: path for path in written}
-
-    def _commit(self, base: Version, part_count: int, folders: dict[str, str], notes: dict) -> None:
-        version = Version(base.number + 1, part_count, folders, {**base.notes, **notes})
+        reader = self.spark.read.options(**self.read_options)
+        if version.divided_by:
+            reader = reader.option("basePath", f"{self.path}/data")
+        rows = reader.load(list(map(files.literal, folders)), self.file_format, self.schema)
+        return rows.select(self.schema.names)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        rows, write_id = conform(rows, self.schema), f"w{uuid.uuid4().hex}"
+        if self._levels:
+            rows = rows.withColumns({name: F.expr(sql) for name, sql in self._levels.items()})
+            # Rebalancing gives each partition a few large files and spreads a hot one over tasks.
+            rows = rows.hint("rebalance", *self._levels)
+        writer = rows.write.partitionBy(*self._levels).options(**self.write_options)
+        writer.save(f"{self.path}/data/write={write_id}", self.file_format)
+        return self._written(write_id)
+
+    def _written(self, write_id: str) -> list[str]:
+        steps = [f"write={write_id}", *[f"{name}=*" for name in self._levels]]
+        return files.glob(self.spark, f"{self.path}/data", "/".join(steps))
+
+    def _commit(
+        self, base: Version, folders: list[str], divided_by: list[str], notes: dict
+    ) -> None:
+        self.require_name()
+        version = Version(base.number + 1, folders, divided_by, {**base.notes, **notes})
         content = json.dumps(asdict(version))
         files.write_new_text(self.spark, self._version_file(version.number), content)
         log.info("%s: committed version %d %s", self.path, version.number, notes)
         self._latest = version
-        if self.name:
-            self._register(version)
+        if self._entry:
+            self._register(version, base)
+
+    def _load(self, version_file: str) -> Version:
+        version = Version(**json.loads(files.read_text(self.spark, version_file)))
+        if version.divided_by not in ([], list(self._levels.values())):
+            raise ValueError(f"{self.path} was created with the partitions {version.divided_by}")
+        return version
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
-    def _register(self, version: Version) -> None:
-        if self._registered and self._registered.folders == version.folders:
-            return
-        layout = catalog.Layout(self.schema, self.file_format, self.read_options)
-        if version.part_count == 1:
-            catalog.point_table(self.spark, self.name, layout, version.folders["0"])
+    def _register(self, version: Version, previous: Version) -> None:
+        if not self._levels:
+            self._entry.point_table(version.folders[0])
+        elif not version.divided_by:
+            self._entry.point_view_at_adopted(version.folders[0])
         else:
-            folders = list(version.folders.values())
-            catalog.point_view(self.spark, self.name, layout, f"{self.path}/data", folders)
-        self._registered = version
+            columns = [name for name in self._levels if name in self.schema.names]
+            self._entry.point_view(columns, version.folders, previous.folders)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starlot.frames import shuffle_partitions, slice_count
 from starlot.functions.columns import all_present, moment
 from starlot.operators.joins import lookup
 from starlot.schema import ARRIVAL, BRONZE, GRAIN, LONG, TEXT, pick, struct
@@ -21,6 +22,7 @@ SEEN_REVENUES = pick(BRONZE, [*GRAIN, *ARRIVAL, "revenue"])
 ALERTS = struct(earlier_row_id=LONG, later_row_id=LONG, dealer_id=TEXT, revenue_change=LONG)
 QUICK = timedelta(hours=24)
 _SALE_SLOT = [*GRAIN, "slot"]
+_PARTNERS_PER_SALT = 64
 
 
 def watch_quick_corrections(
@@ -44,51 +46,74 @@ def alert_on_batch(
 def conflicting_pairs(rows: DataFrame, within: timedelta) -> DataFrame:
     """Pairs of distinct rows of one sale, at least one ``is_new``, that differ in revenue.
 
-    Each row asks only for the other revenues that occur near it, and is joined to just the rows
-    that have them. However often a sale is resent unchanged, those rows are never paired.
+    Time is cut into slots as long as ``within``. Only new rows look for partners, in their own slot
+    and the two beside it. Rows with a slot's usual revenue never meet each other, so resends cost
+    no comparisons. A crowded slot is spread over tasks, and pairs appear only in the result.
     """
     disputed = staged(_disputed_rows(rows, within))
-    later = disputed.select(
-        *_SALE_SLOT, *[F.col(x).alias(f"later_{x}") for x in ["revenue", "is_new", *ARRIVAL]]
+    slots = staged(_describe_slots(disputed))
+    row = F.struct(*ARRIVAL, "revenue", "is_new")
+    is_usual, salts = F.expr("revenue = usual"), F.expr("IF(among_usual, usual_salts, other_salts)")
+    partners = (
+        lookup(disputed, slots, _SALE_SLOT, "inner")
+        .withColumn("among_usual", is_usual)
+        .withColumn("salt", F.pmod(F.xxhash64("row_id"), salts))
     )
-    revenues = later.groupBy(*_SALE_SLOT, "later_revenue").agg(
-        (F.min("later_landed_at") - F.lit(within)).alias("in_reach_from"),
-        F.max("later_landed_at").alias("in_reach_until"),
+    visits = disputed.where("is_new").withColumn("slot", _slots_from(-1, 1))
+    askers = (
+        lookup(visits, slots, _SALE_SLOT, "inner")
+        .withColumn("among_usual", F.explode(F.array_distinct(F.array(F.lit(False), ~is_usual))))
+        .where(salts > 0)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
-    asking = staged(
-        lookup(disputed.where("is_own_slot"), revenues, _SALE_SLOT, "inner")
-        .where("revenue != later_revenue AND landed_at BETWEEN in_reach_from AND in_reach_until")
-        .drop("is_own_slot", "in_reach_from", "in_reach_until")
-    )
-    pairs = lookup(later, asking, [*_SALE_SLOT, "later_revenue"], "inner")
 
-    later_arrival = F.struct(*[F.col(f"later_{name}").alias(name) for name in ARRIVAL])
+    place, tasks = [*_SALE_SLOT, "among_usual", "salt"], shuffle_partitions(rows.sparkSession)
+    # A stated number of partitions keeps Spark from merging small inputs that have large outputs.
+    asking = askers.select(*place, row.alias("asker")).repartition(tasks, *place)
+    asked = partners.select(*place, row.alias("partner")).repartition(tasks, *place)
     return (
-        pairs.where(later_arrival > F.struct(*ARRIVAL))
-        .where(F.col("later_landed_at") - F.col("landed_at") <= F.lit(within))
-        .where("is_new OR later_is_new")
-        .select(
-            F.col("row_id").alias("earlier_row_id"),
-            "later_row_id",
+        asking.join(asked.hint("merge"), place)
+        .where("asker.revenue != partner.revenue AND (NOT partner.is_new OR partner < asker)")
+        .selectExpr("dealer_id", "least(asker, partner) earlier", "greatest(asker, partner) later")
+        .where(F.col("later.landed_at") - F.col("earlier.landed_at") <= F.lit(within))
+        .selectExpr(
+            "earlier.row_id AS earlier_row_id",
+            "later.row_id AS later_row_id",
             "dealer_id",
-            (F.col("later_revenue") - F.col("revenue")).alias("revenue_change"),
+            "later.revenue - earlier.revenue AS revenue_change",
         )
     )
 
 
 def _disputed_rows(rows: DataFrame, within: timedelta) -> DataFrame:
-    """The few rows that can have a partner, each with the slots of time in which they would meet.
+    """The few rows that can have a partner, each with its ``slot``.
 
-    Slots are as long as ``within``, and a row visits its own and the one before, so a pair meets
-    in the earlier row's own slot. A sale is kept if one of its slots has a new row and two
-    revenues. Hashes stand in for the ids in that test; a collision merely keeps a few more rows.
+    A sale is kept if two neighbouring slots have a new row and two revenues between them. Hashes
+    stand in for the ids in that test; a collision merely keeps a few more rows.
     """
     since_epoch = (F.col("landed_at") - moment(datetime(1970, 1, 1))).cast("bigint")
-    own_slot = F.floor(since_epoch / within.total_seconds())
-    slot = F.explode(F.array(own_slot, own_slot - 1))
-    hashed = rows.withColumn("sale_hash", F.xxhash64(*GRAIN))
+    slotted = rows.withColumns(
+        {"slot": F.floor(since_epoch / within.total_seconds()), "sale_hash": F.xxhash64(*GRAIN)}
+    )
     is_disputed = ((F.min("revenue") != F.max("revenue")) & F.bool_or("is_new")).alias("disputed")
-    slots = hashed.withColumn("slot", slot).groupBy("sale_hash", "slot").agg(is_disputed)
-    sales = staged(slots.where("disputed").select("sale_hash").distinct())
-    visits = lookup(hashed, sales, ["sale_hash"], "left_semi").withColumn("slot", slot)
-    return visits.withColumn("is_own_slot", F.col("slot") == own_slot).drop("sale_hash")
+    spans = slotted.withColumn("slot", _slots_from(-1, 0)).groupBy("sale_hash", "slot")
+    sales = staged(spans.agg(is_disputed).where("disputed").select("sale_hash").distinct())
+    return lookup(slotted, sales, ["sale_hash"], "left_semi").drop("sale_hash")
+
+
+def _describe_slots(rows: DataFrame) -> DataFrame:
+    """Each slot's commonest revenue, and the salts for the rows that have it and for the others."""
+
+    def salts(count: Column) -> Column:
+        return F.least(F.ceil(count / _PARTNERS_PER_SALT), F.lit(slice_count(rows.sparkSession)))
+
+    revenues = rows.groupBy(*_SALE_SLOT, "revenue").count()
+    return revenues.groupBy(*_SALE_SLOT).agg(
+        F.max_by("revenue", "count").alias("usual"),
+        salts(F.max("count")).alias("usual_salts"),
+        salts(F.sum("count") - F.max("count")).alias("other_salts"),
+    )
+
+
+def _slots_from(first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.col("slot") + first, F.col("slot") + last))

@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starlot.frames import stack
 from starlot.operators.newest import newest_with_total
+from starlot.plans.cancellations import cancel_sales
 from starlot.plans.dimensions import upsert_dimension
-from starlot.plans.sale_state import fold_batch
+from starlot.plans.sale_state import DAYS_PER_PARTITION, fold_batch, sales_table
 from starlot.plans.silver import with_derived_columns
 from starlot.plans.star import load_csv, load_star
 from starlot.plans.summary import SalesSummary
 from starlot.plans.warehouse import Warehouse
-from starlot.schema import DATE, GRAIN, LONG, SILVER, VERSION, Dimension, struct
+from starlot.schema import GRAIN, LONG, SILVER, VERSION, Dimension, struct
 from starlot.sources.landing import number_lines
 from starlot.sources.runs import RunFolder
-from starlot.sources.table import PART_BYTES, Table
+from starlot.sources.table import Table
 from starlot.streaming.history import remember
 from starlot.streaming.runner import for_each_batch
 
@@ -31,9 +33,9 @@ def append_new_rows(stream: DataFrame, target: RunFolder) -> DataStreamWriter:
     return for_each_batch(with_derived_columns(stream), partial(remember, target))
 
 
-def current_sales_table(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> Table:
+def current_sales_table(spark: SparkSession, path: str, days: int = DAYS_PER_PARTITION) -> Table:
     """A silver table with one row per sale and the number of ``deliveries`` it has had."""
-    return Table(spark, path, CURRENT_SALES, split_by=DATE.id, part_bytes=part_bytes)
+    return sales_table(spark, path, CURRENT_SALES, days)
 
 
 def keep_sales_current(stream: DataFrame, table: Table) -> DataStreamWriter:
@@ -56,15 +58,16 @@ def upsert_sales(table: Table, batch: DataFrame, label: str) -> None:
 def keep_dimension_current(
     stream: DataFrame, warehouse: Warehouse, dimension: Dimension
 ) -> DataStreamWriter:
-    """Upsert the members that the stream names. A replay finds them stored and adds none."""
+    """Upsert the members that the stream names. A replayed batch is skipped."""
     table = warehouse.dimensions[dimension]
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        reserved_key = warehouse.reserved_keys().get(dimension.name)
-        upsert_dimension(table, dimension, batch, batch_id + 1, reserved_key)
+    def upsert(batch: DataFrame, label: str) -> None:
+        if table.current().notes.get("label") != label:
+            reserved_key = warehouse.reserved_keys().get(dimension.name)
+            upsert_dimension(table, dimension, batch, reserved_key, label=label)
 
     named = with_derived_columns(stream).select(dimension.id, *dimension.labels, *VERSION)
-    return named.where(F.col(dimension.id).isNotNull()).writeStream.foreachBatch(upsert)
+    return for_each_batch(named.where(F.col(dimension.id).isNotNull()), upsert)
 
 
 def keep_star_current(stream: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -72,15 +75,36 @@ def keep_star_current(stream: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return for_each_batch(stream, partial(load_star, warehouse, require_ids=True))
 
 
+def keep_star_in_step(
+    sales: DataFrame, notices: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
+    """Like ``keep_star_current``, with a second stream of notices that cancel sales.
+
+    Both streams share one checkpoint and one writer. Which of them is ahead does not matter.
+    """
+
+    def apply(batch: DataFrame, label: str) -> None:
+        if not (rows := batch.where("is_sale").select(sales.columns)).isEmpty():
+            load_star(warehouse, rows, label, require_ids=True)
+        if not (rows := batch.where("is_sale IS NULL").select(notices.columns)).isEmpty():
+            cancel_sales(warehouse, rows, label)
+
+    return for_each_batch(stack([sales.withColumn("is_sale", F.lit(True)), notices]), apply)
+
+
 def keep_loading_uploads(
-    text: DataFrame, warehouse: Warehouse, load: Callable[..., int] = load_csv
+    uploads: DataFrame, warehouse: Warehouse, load: Callable[..., int] = load_csv
 ) -> DataStreamWriter:
-    """Take ``arriving_text`` into the star as it is uploaded, by ``load_csv`` or ``load_json``."""
+    """Take files into the star as they are uploaded, by ``load_csv`` or ``load_json``.
+
+    ``uploads`` is ``arriving_text``, or a stream of numbered lines that brings each file whole.
+    """
 
     def load_batch(batch: DataFrame, label: str) -> None:
-        load(warehouse, number_lines(batch, warehouse.bronze), label)
+        is_numbered = "line_id" in batch.columns
+        load(warehouse, batch if is_numbered else number_lines(batch, warehouse.bronze), label)
 
-    return for_each_batch(text, load_batch)
+    return for_each_batch(uploads, load_batch)
 
 
 def keep_summary_current(stream: DataFrame, summary: SalesSummary) -> DataStreamWriter:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from starlot.schema import BRONZE
 from starlot.scratch import temporary_stages
@@ -14,10 +15,13 @@ MAX_BATCH_BYTES = 256 << 30
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    schema: StructType = BRONZE,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """The bronze Parquet files that appear anywhere under ``folder``, a bounded batch at a time."""
-    return _file_reader(spark, max_batch_bytes).schema(BRONZE).parquet(folder)
+    """The Parquet files that appear anywhere under ``folder``, a bounded batch at a time."""
+    return _file_reader(spark, max_batch_bytes).schema(schema).parquet(folder)
 
 
 def arriving_text(

@@ -117,6 +117,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "extract_runs": _extract_runs(),
         "stored_fact": _fact(chance, dimensions),
         **{f"stored_{name}": members for name, members in dimensions.items()},
+        "cancellations": _cancellations(chance),
     }
 
 
@@ -150,6 +151,18 @@ def _bronze(chance: random.Random) -> list[dict]:
     return rows + chance.choices(rows, k=60)
 
 
+def _cancellations(chance: random.Random) -> list[dict]:
+    return [
+        {
+            "cancel_id": number,
+            **{f"{name}_id": chance.choice(ids) for name, ids in IDS.items()},
+            "cancelled_at": chance.choice(MOMENTS),
+            "landed_at": chance.choice(MOMENTS),
+        }
+        for number in range(600)
+    ]
+
+
 def _dimensions(chance: random.Random) -> dict[str, list[dict]]:
     """Each stores its commonest id twice, a null id twice and one unused id, and lacks others."""
     return {

@@ -24,6 +24,8 @@ from starlot.plans.star_joins import with_members
 from starlot.plans.warehouse import Warehouse
 from starlot.schema import BRONZE
 from starlot.sources import lake
+from starlot.sources.database import SOURCE_ROW
+from starlot.sources.table import Table
 
 START = datetime(2024, 1, 1)
 _CURRENT_SALES = """
@@ -88,6 +90,10 @@ def frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType = BRO
     return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
+def insert(spark: SparkSession, connection: Mapping[str, str], rows: Iterable[Mapping]) -> None:
+    frame(spark, rows, SOURCE_ROW).write.jdbc(connection["url"], "sales", "append")
+
+
 def write_lake(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a data folder with the given rows; the other tables are there but empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -128,6 +134,21 @@ def file_contents(folder: Path) -> dict[Path, bytes]:
     return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
+def folders_replaced_by(job: Callable[[], object], *tables: Table) -> list[list[str]]:
+    """For each table, the last names of the folders that it no longer uses after ``job``."""
+    before = [set(table.current().folders) for table in tables]
+    job()
+    gone = [folders.difference(table.current().folders) for folders, table in zip(before, tables)]
+    return [sorted(folder.rpartition("/")[2] for folder in folders) for folders in gone]
+
+
+def forget_last_commit(checkpoint: Path) -> None:
+    """Make it look as if the job had died between finishing a batch and recording that."""
+    last = max((checkpoint / "commits").glob("[0-9]*"))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink()
+
+
 def sql_rows(sql: str, folder: str, columns: Sequence[str] | None = None) -> list[tuple]:
     """Run SQL in DuckDB over the tables of a data folder, checking the result's column names.
 

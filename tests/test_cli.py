@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 import uuid
 
 import pytest
@@ -9,7 +10,7 @@ from starlot.queries import all_queries
 from starlot.schema import FEED_COLUMNS, SENDER_NAMES
 from starlot.sources import lake
 from tests.odd_rows import HEADER
-from tests.support import day, frame, sale, values, write_lake
+from tests.support import day, frame, insert, sale, values, write_lake
 
 
 @pytest.fixture
@@ -77,6 +78,30 @@ def test_parquet_upload_is_corrected_by_streamed_json(spark, tmp_path, starlot):
     assert values(spark.read.parquet(f"{tmp_path}/report")) == [20]
 
 
+def test_from_a_database_and_a_service_to_a_reporting_table(spark, tmp_path, starlot, connection):
+    record = {SENDER_NAMES[x]: sale(0, dealer_id="API", revenue=3)[x] for x in FEED_COLUMNS}
+    answer = {"http_status": 200, "raw_body": json.dumps({"records": [record]})}
+    folder = write_lake(
+        tmp_path / "data",
+        api_responses=[{**answer, "response_id": 1, "landed_at": day(5)}],
+        cancellations=[{**sale(0), "cancelled_at": day(1)}],
+    )
+    (settings := tmp_path / "connection.json").write_text(json.dumps(connection))
+    insert(spark, connection, [sale(1, revenue=1), sale(2, dealer_id="DLR2", revenue=2)])
+
+    def after(command, *arguments):
+        own = "--gold", tmp_path / "elsewhere", "--rename", "fact_sales", "sold"
+        starlot(command, *arguments, *own)
+        starlot("publish", settings, "flat", *own)
+        return values(spark.read.jdbc(connection["url"], "flat"), "revenue")
+
+    assert after("fetch", settings, "sales") == [1, 2]
+    assert after("responses", lake.path(folder, "api_responses")) == [1, 2, 3]
+    assert after("cancel", lake.path(folder, "cancellations")) == [2, 3]
+    assert after("withdraw", "api", "2024-01-06", "2024-01-07") == [2]
+    assert after("duplicates") == [2]
+
+
 def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     main(["queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

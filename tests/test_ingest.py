@@ -1,28 +1,31 @@
 """Ingest from real files and a database. The broken lines here are made up for the tests."""
 
 import gzip
+import json
+import math
 import os
-import uuid
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from starlot.plans import star
 from starlot.plans.export import export_to_database
 from starlot.plans.ingest import ingest_database
 from starlot.quality.feed import validate
 from starlot.schema import FEED_COLUMNS, SENDER_NAMES
 from starlot.sources import lake
 from starlot.sources.csv_files import ingest_csv
-from starlot.sources.database import SOURCE_ROW, read_changes
+from starlot.sources.database import read_changes
 from starlot.sources.json_files import ingest_json
 from starlot.sources.landing import lines_of
 from starlot.sources.parquet_files import ingest_parquet
 from starlot.sources.runs import RunFolder
 from starlot.sources.service import ingest_responses
 from tests.odd_rows import HEADER
-from tests.support import day, frame, sale, values, write_lake
+from tests.support import day, failing, flat_sales, frame, insert, sale, values, write_lake
 
 RECORD = 'BR1,DLR1,Van-M1,{},2,DT1,1,1,2024,North Yard,"Ridge, Fen Cars",Vanto'
-SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "string": "CLOB", "timestamp_ntz": "TIMESTAMP"}
 
 
 @pytest.fixture
@@ -41,23 +44,6 @@ def quarantine(spark, tmp_path):
     return RunFolder(spark, str(tmp_path / "quarantine"))
 
 
-@pytest.fixture
-def connection(spark):
-    """A database inside the session's own process, with an empty table of sales."""
-    java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    url = f"jdbc:derby:memory:test_{uuid.uuid4().hex}"
-    columns = ", ".join(f"{x.name} {SQL_TYPES[x.dataType.simpleString()]}" for x in SOURCE_ROW)
-    session = java.sql.DriverManager.getConnection(f"{url};create=true")
-    session.createStatement().execute(f"CREATE TABLE sales ({columns})")
-    session.close()
-    return {"url": url}
-
-
-def insert(spark, connection, rows):
-    frame(spark, rows, SOURCE_ROW).write.jdbc(connection["url"], "sales", "append")
-
-
 def test_each_csv_file_is_checked_against_its_own_header(upload, bronze, quarantine):
     lines = [HEADER, RECORD.format(1), "", RECORD.format("n/a"), RECORD.format(2)]
     (upload / "with mark.csv").write_bytes("\r\n".join(lines).encode("utf-8-sig"))
@@ -164,15 +150,71 @@ def test_no_division_of_the_reading_loses_or_doubles_a_row(spark, connection, co
     assert values(read_changes(spark, connection, "sales", None, connections), "row_id") == row_ids
 
 
-def test_flat_sales_are_exported_to_a_new_database_table_only(spark, connection, tmp_path):
+def test_database_load_advances_its_mark_last(spark, connection, warehouse, monkeypatch):
+    insert(spark, connection, [sale(2), sale(3, dealer_id=None)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(star, "load_fact", Mock(side_effect=OSError))
+        star.load_database(warehouse, connection, "sales")
+    assert not warehouse.marks.exists()
+    insert(spark, connection, [sale(1, dealer_id="LATE"), sale(4, revenue=4)])
+    assert [star.load_database(warehouse, connection, "sales") for _ in range(3)] == [1, 2, None]
+    assert values(flat_sales(warehouse), "dealer_id", "revenue") == [("DLR1", 4)]
+    assert values(warehouse.quarantine("null_ids").read(), "row_id") == [3]
+
+
+def test_row_ids_continue_across_responses_and_files(spark, warehouse, upload):
+    def responses(*ids):
+        record = dict.fromkeys(["Branch_ID", "Dealer_ID", "Model_ID", "Date_ID"], "X")
+        answer = {"landed_at": day(0), "http_status": 200}
+        bodies = {no: json.dumps({"records": [record, {**record, "Revenue": no}]}) for no in ids}
+        rows = [{**answer, "response_id": no, "raw_body": body} for no, body in bodies.items()]
+        return frame(spark, rows, lake.SCHEMAS["api_responses"])
+
+    star.load_responses(warehouse, responses(2**40 + 1, 1))
+    loaded = [table.current() for table in warehouse.gold_tables]
+    star.load_responses(warehouse, responses(1, 2**40 + 1))
+    assert [table.current() for table in warehouse.gold_tables] == loaded
+    assert values(flat_sales(warehouse), "revenue") == [2**40 + 1]
+
+    bronze, rejects = warehouse.bronze, warehouse.quarantine("other")
+    (upload / "a.csv").write_text(f"{HEADER}\n{RECORD.format(7)}\n")
+    ingest_csv(str(upload), bronze, rejects)
+    bronze.append(frame(spark, [sale(50)]))
+    for ids in ((), (2,)):
+        ingest_responses(responses(*ids), bronze, rejects)
+    assert values(bronze.read(), "row_id") == [1, 2, 3, 4, 6, 50, 51, 52]
+
+
+def test_row_ids_do_not_depend_on_the_number_of_runs(spark, upload, bronze, quarantine):
+    frame(spark, [sale(9)]).write.parquet(f"{bronze.path}/run_no=2000000")
+    (upload / "sales.json").write_text("{}\n")
+    assert values(bronze.read_run(ingest_json(str(upload), bronze, quarantine)), "row_id") == [10]
+
+
+def test_database_export_is_repeatable_and_all_or_nothing(spark, connection, tmp_path, monkeypatch):
+    prices = {1: math.nan, 2: -math.inf, 3: 0.5}
     folder = write_lake(
         tmp_path,
         stored_dealer=[{"dim_dealer_key": 1, "dealer_id": "DLR1", "dealer_name": ""}],
-        stored_fact=[{"dim_dealer_key": key, "revenue": 2**40} for key in (1, 2)],
+        stored_fact=[{"dim_dealer_key": key, "rev_per_unit": x} for key, x in prices.items()],
     )
-    star = lake.fact(spark, folder), lake.dimensions(spark, folder)
-    export_to_database(*star, connection, "flat")
-    with pytest.raises(Exception, match="already exists"):
-        export_to_database(*star, connection, "flat")
-    exported = spark.read.jdbc(connection["url"], "flat")
-    assert values(exported, "dealer_name", "revenue") == [(None, 2**40), ("", 2**40)]
+    fact, dimensions = lake.fact(spark, folder), lake.dimensions(spark, folder)
+
+    def exported():
+        return values(spark.read.jdbc(connection["url"], "flat"), "dealer_name", "rev_per_unit")
+
+    for rows in (fact.limit(1), fact, fact):
+        export_to_database(rows, dimensions, connection, "flat")
+    assert exported() == [(None, None), (None, 0.5), ("", None)]
+
+    def save_twice(writer, save=DataFrameWriter.save, **options):
+        """As if a task had been run again after it committed."""
+        save(writer, **options)
+        save(writer.mode("append"), **options)
+
+    with pytest.raises(Exception, match="outage"):
+        export_to_database(failing(fact), dimensions, connection, "flat")
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice)
+    with pytest.raises(RuntimeError, match="2 rows reached the database instead of 1"):
+        export_to_database(fact.limit(1), dimensions, connection, "flat")
+    assert exported() == [(None, None), (None, 0.5), ("", None)]

@@ -1,6 +1,8 @@
 """Loading silver, the dimensions and the fact, again and again and through failures."""
 
+import re
 from datetime import timedelta
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -8,14 +10,26 @@ import pytest
 from starlot.operators.merge import AMBIGUOUS_MERGE
 from starlot.plans import star, watermarks
 from starlot.plans.dimensions import INCREMENTAL, INITIAL, load_dimension, load_dimensions
-from starlot.plans.fact import load_fact, merge_into_fact
-from starlot.plans.queries import star_incremental_load
-from starlot.plans.silver import clean_sales
+from starlot.plans.fact import load_fact, merge_into_fact, rebuild_period
+from starlot.plans.placeholders import load_fact_with_placeholders, waiting_sales
+from starlot.plans.queries import dim_date_load, fact_first_load, star_incremental_load
+from starlot.plans.silver import clean_sales, load_silver
 from starlot.plans.status import last_load_outcomes
-from starlot.plans.warehouse import Warehouse
-from starlot.schema import DEALER, MARKS
+from starlot.plans.warehouse import Locations, Warehouse
+from starlot.schema import BRANCH, DEALER, FEED_COLUMNS, MARKS, SENDER_NAMES
 from starlot.scratch import staged
-from tests.support import day, failing, flat_sales, frame, plan_of, sale, values, write_lake
+from starlot.sources.catalog import NameTaken
+from tests.support import (
+    day,
+    failing,
+    flat_sales,
+    folders_replaced_by,
+    frame,
+    plan_of,
+    sale,
+    values,
+    write_lake,
+)
 
 
 def versions(warehouse):
@@ -102,20 +116,88 @@ def test_fact_catches_up_with_several_runs_once(warehouse):
 
     before, stored = versions(warehouse), warehouse.fact.read()
     with pytest.raises(Exception, match=AMBIGUOUS_MERGE):
-        merge_into_fact(warehouse, staged(stored.union(stored)), run_no=3)
+        merge_into_fact(warehouse, staged(stored.union(stored)))
     assert versions(warehouse) == before
 
 
-def test_increment_rewrites_only_the_fact_parts_of_its_dates(spark, warehouse):
-    warehouse = Warehouse(spark, warehouse.root, warehouse.database, part_bytes=700)
-    star.load_star(warehouse, frame(spark, [sale(no, date_id=f"DT{no}") for no in range(40)]))
-    star.load_star(warehouse, frame(spark, [sale(50, date_id="DT40")]))
-    before = warehouse.fact.current().folders
-    warehouse.fact.part_bytes = 10**9
-    star.load_star(warehouse, frame(spark, [sale(51, date_id="DT3", revenue=1)]))
-    assert len(before) >= 4
-    assert len(before.items() - warehouse.fact.current().folders.items()) == 1
-    assert values(flat_sales(warehouse), "revenue") == [1] + [1000] * 40
+def test_increment_and_backfill_leave_the_files_of_all_other_dates(spark, warehouse):
+    def on_days(first_id, numbers, **changes):
+        return frame(spark, [sale(first_id + n, date_id=f"DT{n:03}", **changes) for n in numbers])
+
+    def dates_rewritten_by(job):
+        (gone,) = folders_replaced_by(job, warehouse.fact)
+        return sorted(int(folder.removeprefix("dim_date_key=")) for folder in gone)
+
+    star.load_star(warehouse, on_days(0, range(1, 181)))
+    corrected = list(range(2, 181, 3))
+    increment = on_days(1000, corrected, revenue=1).union(on_days(2000, [1], branch_id="BR2"))
+    assert dates_rewritten_by(lambda: star.load_star(warehouse, increment)) == corrected
+    assert values(flat_sales(warehouse), "revenue") == [1] * 60 + [1000] * 121
+
+    backfill = partial(rebuild_period, warehouse, on_days(3000, range(1, 181)), "DT051", "DT141")
+    assert dates_rewritten_by(backfill) == list(range(51, 142))
+    one_day = spark.table(warehouse.fact.name).where("dim_date_key = 5")
+    assert re.search(r"PartitionFilters: .*\(dim_date_key#\d+L = 5\)", plan_of(one_day))
+
+
+def test_one_row_rewrites_one_bucket_of_the_fact_and_of_each_growing_dimension(spark, warehouse):
+    warehouse = Warehouse(spark, warehouse.locations, warehouse.database, fact_buckets=4)
+    rows = [sale(no, branch_id=f"BR{no}", dealer_id=f"DLR{no}") for no in range(100)]
+    star.load_star(warehouse, frame(spark, rows))
+    tables = warehouse.fact, warehouse.dimensions[BRANCH], warehouse.dimensions[DEALER]
+    assert [len(table.current().folders) for table in tables] == [4, 16, 16]
+    load = partial(star.load_star, warehouse, frame(spark, [sale(100, revenue=1, dealer_name="X")]))
+    assert list(map(len, folders_replaced_by(load, *tables))) == [1, 1, 1]
+    star.load_star(warehouse, frame(spark, [sale(101, dealer_id="NEW", revenue=2)]))
+    assert values(flat_sales(warehouse), "revenue") == [1, 2] + [1000] * 99
+    assert dealers(warehouse)[1::99] == [(2, "DLR1", "X"), (101, "NEW", "Ridge Cars")]
+
+
+def test_layers_and_names_are_the_caller_s_and_cannot_be_taken_over(spark, warehouse, tmp_path):
+    def at(name):
+        layers = [str(tmp_path / store / name) for store in ("raw", "clean", "served")]
+        return Warehouse(spark, Locations(*layers), warehouse.database, {"fact_sales": "sold"})
+
+    first, second = at("first"), at("second")
+    star.load_increment(first, frame(spark, [sale(1)]))
+    assert {path.parts[-4] for path in tmp_path.glob("*/first/*/*")} == {"raw", "clean", "served"}
+    with pytest.raises(NameTaken):
+        star.load_star(second, frame(spark, [sale(2, dealer_id="DLR2", revenue=2)]))
+    assert not second.silver.runs() and not any(x.exists() for x in second.gold_tables)
+    assert values(spark.table(f"{warehouse.database}.sold"), "revenue") == [1000]
+    assert values(flat_sales(first), "dealer_id") == ["DLR1"]
+
+
+def test_silver_refuses_a_feed_that_lacks_columns(spark, tmp_path):
+    feed = frame(spark, [sale(1)])
+    feed.write.parquet(f"{tmp_path}/whole")
+    feed.select(FEED_COLUMNS).withColumnsRenamed(SENDER_NAMES).write.parquet(f"{tmp_path}/as_sent")
+    with pytest.raises(ValueError, match="row_id is missing.*load_parquet"):
+        load_silver(spark, f"{tmp_path}/as_sent", f"{tmp_path}/silver")
+    assert load_silver(spark, f"{tmp_path}/whole", f"{tmp_path}/silver") == 1
+
+
+@pytest.mark.parametrize("query", [dim_date_load, fact_first_load])
+def test_trials_store_all_eighteen_silver_columns(spark, warehouse, tmp_path, query, monkeypatch):
+    monkeypatch.setattr(Warehouse, "temporary", lambda _: warehouse)
+    query(spark, write_lake(tmp_path, bronze_sales=[sale(1)]))
+    (stored,) = spark.read.parquet(f"{warehouse.silver.path}/run_no=1").collect()
+    assert stored.asDict() == {**sale(1), "model_category": "Van", "rev_per_unit": 500}
+
+
+def test_sales_stored_under_placeholders_get_their_keys_when_the_members_come(spark, warehouse):
+    star.load_star(warehouse, frame(spark, [sale(1)]))
+    add_to_silver(warehouse, *[sale(n, dealer_id=x) for n, x in enumerate(["A", "B", None], 2)])
+    load_fact_with_placeholders(warehouse)
+    assert values(spark.table(warehouse.fact.name), DEALER.key) == [-1, -1, -1, 1]
+
+    add_to_silver(warehouse, sale(5, dealer_id="B", revenue=5))
+    load_dimensions(warehouse, INCREMENTAL, skip_null_id=True)
+    for _ in range(2):
+        load_fact_with_placeholders(warehouse)
+        stored = values(spark.table(warehouse.fact.name), DEALER.key, "revenue")
+        assert stored == [(-1, 1000), (1, 1000), (2, 1000), (3, 5)]
+    assert values(waiting_sales(warehouse), "row_id", "dealer_id") == [(4, None)]
 
 
 @pytest.mark.parametrize("step", ["clean_sales", "load_dimensions", "load_fact", "advance_marks"])
@@ -126,7 +208,7 @@ def test_load_that_stops_at_any_step_is_finished_by_the_next(spark, warehouse, m
         star.load_increment(warehouse, feed)
     assert not warehouse.marks.exists()
 
-    reopened = Warehouse(spark, warehouse.root, warehouse.database)
+    reopened = Warehouse(spark, warehouse.locations, warehouse.database)
     assert star.load_increment(reopened, feed) == 1
     assert values(flat_sales(reopened), "dealer_id", "row_id") == [(None, 2), ("DLR1", 3)]
     assert values(reopened.marks.read(), "mark") == [sale(no)["modified_at"] for no in (2, 3)]
@@ -168,10 +250,10 @@ def test_marks_stay_after_a_failed_extract_and_never_move_back(spark, warehouse)
     assert bronze.runs() == [1]
 
 
-@pytest.mark.parametrize("sources", [2, watermarks.MAX_PUSHED_MARKS + 1])
+@pytest.mark.parametrize("sources", [2, 65, 1000])
 def test_extract_is_strictly_above_each_mark_and_skips_old_files(spark, sources):
     marks = frame(spark, [{"source_system": f"{n}", "mark": day(n)} for n in range(sources)], MARKS)
     rows = [sale(no, source_system=x, modified_at=day(1)) for no, x in enumerate(["0", "1", "new"])]
     increment = watermarks.extract(staged(frame(spark, rows)), marks)
     assert values(increment, "source_system") == ["0", "new"]
-    assert ("GreaterThan(modified_at" in plan_of(increment)) == (sources == 2)
+    assert "GreaterThan(modified_at" in plan_of(increment)

@@ -1,25 +1,33 @@
 """Tables, run folders and scratch space."""
 
 import uuid
+from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from starlot import files
-from starlot.frames import conform, size_in_bytes
+from starlot.frames import conform
 from starlot.schema import LONG, struct
 from starlot.scratch import scratch_folder, staged, temporary_stages
 from starlot.session import run_together
+from starlot.sources.catalog import NameTaken
+from starlot.sources.partitions import by_hash, by_number_in, by_value
 from starlot.sources.runs import RunFolder
 from starlot.sources.table import Table
-from tests.support import failing, file_contents, values
+from tests.support import failing, file_contents, folders_replaced_by, values
 
 NUMBERS = struct(id=LONG)
+DAYS = struct(day=LONG, id=LONG)
 
 
-def new_table(spark, tmp_path, **options) -> Table:
-    return Table(spark, str(tmp_path / "a table"), NUMBERS, f"t_{uuid.uuid4().hex}", **options)
+def days(spark, start, end):
+    return spark.range(start, end).selectExpr("nullif(id % 10, 0) - 3 AS day", "id")
+
+
+def new_table(spark, tmp_path, schema=NUMBERS, **options) -> Table:
+    return Table(spark, str(tmp_path / "a table"), schema, f"t_{uuid.uuid4().hex}", **options)
 
 
 def test_missing_table_reads_as_empty(spark, tmp_path):
@@ -49,32 +57,55 @@ def test_failed_write_changes_neither_rows_nor_notes(spark, tmp_path):
     assert table.current().notes == {"progress": 1}
 
 
-def test_update_rewrites_only_the_parts_it_touches(spark, tmp_path):
-    table = new_table(spark, tmp_path, split_by="id", part_bytes=10_000)
-    first, added = spark.range(100), spark.range(100, 101)
-    table.update(first, lambda _: first, added_bytes=80_000)
-    before = table.current().folders
-    table.update(added, lambda stored: stored.union(added))
-    assert len(before) == 8
-    assert len(before.items() & table.current().folders.items()) == 7
-    assert values(spark.table(table.name)) == list(range(101))
-    assert table.read(touched=added).count() < 30
-
-    with pytest.raises(ValueError, match="did not announce"):
-        table.update(added, lambda _: first)
-    table.update(first, lambda stored: stored.limit(0))
-    assert spark.table(table.name).isEmpty()
-
-
-def test_table_is_split_once_it_has_grown(spark, tmp_path):
-    table = new_table(spark, tmp_path, split_by="id", part_bytes=10_000)
-    first, added = spark.range(50, numPartitions=1), spark.range(50, 51)
-    unknown_size = size_in_bytes(spark.createDataFrame([(1,)], NUMBERS))
-    table.update(first, lambda _: first, added_bytes=unknown_size)
-    assert table.current().part_count == 1
-    table.update(added, lambda stored: stored.union(added), added_bytes=45_000)
-    assert table.current().part_count == 5
-    assert values(table.read_by_name()) == list(range(51))
+@pytest.mark.parametrize(
+    "levels", [[by_value("day")], [by_hash("day", 4)], [by_number_in("day", 2), by_hash("id", 2)]]
+)
+def test_update_rewrites_only_the_partitions_it_touches(spark, tmp_path, levels):
+    table = new_table(spark, tmp_path, DAYS, partition_by=levels)
+    table.replace(days(spark, 0, 100))
+    added = days(spark, 100, 101)
+    (gone,) = folders_replaced_by(lambda: table.update(added, added.union), table)
+    assert len(gone) == 1 and len(table.current().folders) >= 4
+    assert table.read(touched=added).count() < 50
+
+    only_add = partial(table.update, added.limit(0), lambda _: days(spark, 101, 110))
+    assert folders_replaced_by(only_add, table) == [[]]
+    assert values(spark.table(table.name)) == values(table.read()) == values(days(spark, 0, 110))
+    table.update(table.read(), lambda stored: stored.limit(0))
+    assert spark.table(table.name).isEmpty() and table.read().isEmpty()
+
+
+def test_partitioned_table_is_one_kind_of_object_at_any_size(spark, tmp_path):
+    table = new_table(spark, tmp_path, DAYS, partition_by=[by_value("day")])
+    days(spark, 0, 5).write.parquet(str(tmp_path / "theirs"))
+    table.adopt(str(tmp_path / "theirs"))
+    for size in (5, 0, 1, 200_000):
+        if size != 5:
+            table.replace(days(spark, 0, size))
+        assert spark.catalog.getTable(table.name).tableType == "VIEW"
+        assert spark.table(table.name).count() == size
+    names = values(spark.sql(f"SHOW TABLES LIKE '{table.name}*'"), "tableName")
+    assert names == [table.name, f"{table.name}_history"]
+    with pytest.raises(ValueError, match="created with the partitions"):
+        new_table(spark, tmp_path, DAYS, partition_by=[by_hash("day", 2)]).read()
+
+
+def test_name_is_restored_in_a_catalog_that_lacks_it_or_is_behind(spark, tmp_path):
+    layout = {"schema": DAYS, "partition_by": [by_value("day")]}
+    writer, reader = new_table(spark, tmp_path, **layout), new_table(spark, tmp_path, **layout)
+    for end in (10, 20):
+        writer.update(days(spark, 0, 0), lambda _: days(spark, end - 10, end))
+        assert values(reader.read_by_name()) == values(days(spark, 0, end))
+
+
+@pytest.mark.parametrize("levels", [[], [by_hash("id", 2)]])
+@pytest.mark.parametrize("kind", ["TABLE {} USING parquet", "VIEW {}"])
+def test_name_of_a_foreign_table_or_view_is_refused(spark, tmp_path, kind, levels):
+    table = new_table(spark, tmp_path, partition_by=levels)
+    spark.sql(f"CREATE {kind.format(table.name)} AS SELECT 7L AS id")
+    with pytest.raises(NameTaken):
+        table.replace(spark.range(2))
+    assert not table.exists() and values(spark.table(table.name)) == [7]
 
 
 def test_second_of_two_simultaneous_writers_fails(spark, tmp_path):

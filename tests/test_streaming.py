@@ -1,13 +1,19 @@
 """Streams whose files arrive out of order, and which stop, resume and replay their batches."""
 
 import os
+import random
 from datetime import timedelta
+from functools import partial
+from itertools import combinations
 from pathlib import Path
 
 import pytest
 
+from starlot.plans.star import load_csv, load_star
+from starlot.plans.status import last_load_outcomes
 from starlot.plans.summary import yearly_branch_summary
-from starlot.schema import BRONZE, DEALER, SILVER
+from starlot.schema import BRONZE, DEALER, GRAIN, SILVER
+from starlot.scratch import staged
 from starlot.sources import lake
 from starlot.sources.runs import RunFolder
 from starlot.sources.table import Table
@@ -21,7 +27,18 @@ from starlot.streaming.runner import (
     keep_running,
 )
 from tests.odd_rows import HEADER
-from tests.support import day, flat_sales, frame, sale, values, write_lake
+from tests.support import (
+    day,
+    flat_sales,
+    folders_replaced_by,
+    forget_last_commit,
+    frame,
+    largest_share,
+    plan_of,
+    sale,
+    values,
+    write_lake,
+)
 
 # The newest version of one sale comes first; a copy of it and two older versions follow.
 NEWEST = sale(3, revenue=30, dealer_name="New Name", branch_name="New Yard")
@@ -32,13 +49,6 @@ DELIVERIES = [
 ]
 
 
-def forget_last_commit(checkpoint: Path) -> None:
-    """Make it look as if the job had died between finishing a batch and recording that."""
-    last = max((checkpoint / "commits").glob("[0-9]*"))
-    last.unlink()
-    last.with_name(f".{last.name}.crc").unlink()
-
-
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a job after each delivery, and once more so that it replays its last batch."""
@@ -85,7 +95,7 @@ def test_silver_keeps_the_newest_version_and_counts_each_delivery_once(spark, tm
 def test_small_batch_is_folded_into_tables_too_large_to_broadcast(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
-    table = loads.current_sales_table(session, str(tmp_path / "silver"), part_bytes=4000)
+    table = loads.current_sales_table(session, str(tmp_path / "silver"))
     summary = yearly_branch_summary(session, str(tmp_path / "report"))
     others = [sale(no, date_id=f"DT{no}", sale_year=2020) for no in range(100, 200)]
     batches = [DELIVERIES[0] + others, DELIVERIES[1], [sale(8, dealer_id=None, units_sold=9)]]
@@ -93,12 +103,34 @@ def test_small_batch_is_folded_into_tables_too_large_to_broadcast(spark, tmp_pat
         loads.upsert_sales(table, frame(session, rows), f"batch {number}")
         summary.refresh(frame(session, rows), f"batch {number}")
 
-    assert table.current().part_count > 1
+    assert len(table.current().folders) > 1
     expected = [(3, 5), (6, 2), (7, 1), (8, 2), *[(no, 1) for no in range(100, 200)]]
     assert values(table.read(), "row_id", "deliveries") == expected
     assert values(summary.read(), "sale_count", "total") == [(1, 2), (3, 13), (100, 200)]
 
 
+def test_one_row_batch_rewrites_one_partition_of_silver_and_of_the_totals(spark, tmp_path):
+    table = loads.current_sales_table(spark, str(tmp_path / "silver"), days=1)
+    summary = yearly_branch_summary(spark, str(tmp_path / "report"))
+
+    def take(rows, label):
+        loads.upsert_sales(table, frame(spark, rows), label)
+        summary.refresh(frame(spark, rows), label)
+
+    take([sale(no, date_id=f"DT{100 * no}", sale_year=2020 + no) for no in range(5)], "first")
+    one_row = partial(take, [sale(9, date_id="DT100", sale_year=2021, units_sold=7)], "second")
+    gone = folders_replaced_by(one_row, table, summary.counted, summary.totals)
+    assert gone == [["period=100"], ["period=3"], ["period=2021"]]
+    assert values(summary.read(), "total") == values(table.read(), "units_sold") == [2, 2, 2, 2, 7]
+
+
+def test_load_after_a_dimension_stream_reports_only_its_own_rows(spark, warehouse, run):
+    run(loads.keep_dimension_current, warehouse, DEALER)
+    load_star(warehouse, frame(spark, [sale(9)]))
+    outcomes = last_load_outcomes(warehouse).where("table_name = 'dim_dealer'")
+    assert values(outcomes, "inserted", "matched", "kept") == [(0, 1, 2)]
+
+
 def test_dimension_keeps_its_keys_and_newest_names(warehouse, run):
     run(loads.keep_dimension_current, warehouse, DEALER)
     expected = [("A", "Ridge Cars", 3), ("DLR1", "New Name", 1), ("Z", "Ridge Cars", 2)]
@@ -135,6 +167,15 @@ def test_uploaded_csv_files_reach_the_fact(spark, tmp_path, warehouse):
     assert values(warehouse.quarantine("csv").read(), "raw_text", "line_no") == [("BR1,DL", 3)] * 2
 
 
+def test_uploads_may_have_their_columns_in_any_order(spark, tmp_path, warehouse):
+    (landing := tmp_path / "landing").mkdir()
+    (landing / "a.csv").write_text("revenue,date_id,model_id,dealer_id,branch_id\n7,T,M,D,B\n")
+    by_header = partial(load_csv, by_header=True)
+    job = loads.keep_loading_uploads(arriving_text(spark, str(landing)), warehouse, by_header)
+    drain(job, str(tmp_path / "checkpoint"))
+    assert values(flat_sales(warehouse), "dealer_id", "revenue", "units_sold") == [("D", 7, None)]
+
+
 def test_live_report_withdraws_corrected_sales(spark, tmp_path, run):
     summary = yearly_branch_summary(spark, str(tmp_path / "report"))
     run(loads.keep_summary_current, summary)
@@ -171,6 +212,51 @@ def test_every_quick_correction_is_reported_once(spark, tmp_path, run):
     assert found == [(1, 2, 10), (2, 3, 30), (3, 4, -30)]
 
 
+def revisions(spark, size, revenue, is_new):
+    """Rows of one sale that landed a second apart."""
+    rows = spark.range(size).selectExpr(
+        *[f"'X' AS {name}" for name in GRAIN],
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * id AS landed_at",
+        "id AS row_id",
+        f"bigint({revenue}) AS revenue",
+        f"{is_new} AS is_new",
+    )
+    return staged(rows)
+
+
+def test_pairs_across_slots_and_batches_match_brute_force(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [
+        sale(no, revenue=chance.choice([1, 1, 1, 2, 3]), landed_at=day(chance.randrange(12) / 4))
+        for no in range(400)
+    ]
+    seen = RunFolder(spark, str(tmp_path / "seen"), corrections.SEEN_REVENUES)
+    alerts = RunFolder(spark, str(tmp_path / "alerts"), corrections.ALERTS)
+    for label, batch in {"first": rows[150:], "second": rows[:200]}.items():
+        corrections.alert_on_batch(seen, alerts, frame(spark, batch), label)
+    expected = [
+        (early["row_id"], late["row_id"], late["revenue"] - early["revenue"])
+        for early, late in combinations(sorted(rows, key=lambda row: row["landed_at"]), 2)
+        if early["revenue"] != late["revenue"]
+        and late["landed_at"] - early["landed_at"] <= corrections.QUICK
+    ]
+    assert values(alerts.read().drop("dealer_id", "run_no")) == sorted(expected)
+
+
+@pytest.mark.parametrize("revenue, is_new", [("id", "id = 0"), ("id = 0", "true")])
+def test_one_odd_row_beside_many_costs_linear_work(spark, monkeypatch, revenue, is_new):
+    rows, stages = revisions(spark, 80_000, revenue, is_new), []
+    monkeypatch.setattr(corrections, "staged", lambda x: stages.append(staged(x)) or stages[-1])
+    assert corrections.conflicting_pairs(rows, corrections.QUICK).count() == 79_999
+    assert max(stage.count() for stage in stages) == 80_000
+
+
+def test_pairs_of_a_hot_sale_are_spread_over_tasks(wide_spark):
+    rows = revisions(wide_spark, 4000, "id", "id < 5")
+    pairs = corrections.conflicting_pairs(rows, corrections.QUICK)
+    assert largest_share(pairs) < 1 / 6 and "Broadcast" not in plan_of(pairs)
+
+
 def test_old_file_is_still_read_and_no_two_batches_share_a_label(spark, tmp_path):
     landing, lines_by_label = tmp_path / "landing", {}
     landing.mkdir()

@@ -106,11 +106,11 @@ def test_compaction_leaves_one_file_per_year_and_the_old_folder_readable(spark,
 
 
 def test_summary_takes_back_corrections_and_drops_emptied_groups(spark, tmp_path):
-    summary = SalesSummary(spark, str(tmp_path), ["sale_month"], "revenue", part_bytes=500)
+    summary = SalesSummary(spark, str(tmp_path), ["sale_month"], "revenue", days_per_partition=8)
     untouched = [sale(no, date_id=f"DT{no}", sale_month=12) for no in range(10, 50)]
     first = [sale(2), sale(3, date_id="DT2", sale_month=3), *untouched]
     summary.refresh(frame(spark, first), "first")
-    assert summary.counted.current().part_count > 1
+    assert len(summary.counted.current().folders) > 1
     late, moved = sale(1, date_id="DT2", revenue=5), sale(4, sale_month=None, revenue=None)
     summary.refresh(frame(spark, [late, moved]), "second")
     assert values(summary.read()) == [(None, 1, None), (3, 1, 1000), (12, 40, 40_000)]
@@ -119,7 +119,7 @@ def test_summary_takes_back_corrections_and_drops_emptied_groups(spark, tmp_path
 def test_interrupted_refresh_must_be_repeated_and_then_counts_once(spark, tmp_path, monkeypatch):
     summary, increment = monthly_dealer_summary(spark, str(tmp_path)), frame(spark, [sale(1)])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(summary.totals, "replace", Mock(side_effect=OSError))
+        patch.setattr(summary.totals, "update", Mock(side_effect=OSError))
         summary.refresh(increment, "first")
     with pytest.raises(ValueError, match="unfinished"):
         summary.refresh(increment, "second")
