@@ -89,8 +89,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         .count()
         .groupBy("host", "name")
         .agg(
-            F.expr("sum(count) FILTER (WHERE main_role IS NULL) AS misfits"),
-            F.expr("collect_list((main_role, count)) FILTER (WHERE main_role IS NOT NULL) AS votes"),
+            F.expr("sum(count) FILTER (WHERE main_role IS NULL) misfits"),
+            F.expr("collect_list((main_role, count)) FILTER (WHERE main_role IS NOT NULL) votes"),
         )
     )
     valid = (

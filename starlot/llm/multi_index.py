@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlot.frames import shuffle_partitions
+from starlot.frames import shuffle_partitions, slice_count
 from starlot.llm import batches
 from starlot.llm.codebooks import Codebooks
 from starlot.operators.newest import newest
@@ -27,11 +27,11 @@ from starlot.scratch import staged
 
 # With its square, this bounds the table of cell sizes that every task holds at 8 MB.
 MAX_CENTROIDS = 1024
-BLOCK_ENTRIES = 4096
 MIN_LIST_LENGTH = 1000
 
 _ENTRIES_PER_CELL = 8
-_QUERIES_AT_ONCE = 256
+_MIN_BLOCK_ENTRIES, _MAX_BLOCK_ENTRIES = 256, 4096
+_QUERIES_AT_ONCE, _PROBES_AT_ONCE = 256, 100_000
 _SCORES = "query_id long, vec_id long, score double"
 _PROBE = pa.struct(
     {"vec_id": pa.int64(), "vector": pa.list_(pa.float64()), "cells": pa.list_(pa.int32())}
@@ -99,13 +99,7 @@ def list_length_for(index: MultiIndex, k: int, recall: float = 0.96, trials: int
     return max(MIN_LIST_LENGTH, int(np.quantile(depths or [0], recall, method="higher")))
 
 
-def search(
-    index: MultiIndex,
-    queries: DataFrame,
-    k: int,
-    list_length: int,
-    block_entries: int = BLOCK_ENTRIES,
-) -> DataFrame:
+def search(index: MultiIndex, queries: DataFrame, k: int, list_length: int) -> DataFrame:
     """Each query's ``k`` nearest among its first ``list_length`` entries, in whole cells.
 
     The columns are ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine in double
@@ -114,6 +108,8 @@ def search(
     """
     spark, dimension = queries.sparkSession, index.dimension
     codebooks, starts = index.codebooks, batches.offsets(index.cell_sizes)
+    even_share = starts.item(-1) // slice_count(spark)
+    block_entries = min(max(even_share, _MIN_BLOCK_ENTRIES), _MAX_BLOCK_ENTRIES)
 
     @F.arrow_udf("long")
     def block(cells: pa.Array, lots: pa.Array) -> pa.Array:
@@ -192,9 +188,15 @@ def _probes(
     list_length: int,
     block_entries: int,
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block that ``queries`` need, saying which of its cells each of them wants."""
+    """Rows for the blocks that ``queries`` need, saying which of its cells each of them wants."""
     vectors = _matrix(queries["vector"], dimension)
-    wanted = defaultdict(list)
+    wanted, held = defaultdict(list), 0
+
+    def drained() -> Iterator[pa.RecordBatch]:
+        while wanted:
+            block, some = wanted.popitem()
+            yield pa.record_batch({"block": [block], "probes": pa.array([some], pa.list_(_PROBE))})
+
     for query_id, vector, unit in zip(queries["vec_id"].to_pylist(), vectors, _units(vectors)):
         cells_by_block, listed = defaultdict(list), 0
         for cell in codebooks.traverse(unit):
@@ -206,8 +208,10 @@ def _probes(
                 break
         for block, cells in cells_by_block.items():
             wanted[block].append((query_id, vector, np.array(cells, np.int32)))
-    for block, probes in wanted.items():
-        yield pa.record_batch({"block": [block], "probes": pa.array([probes], pa.list_(_PROBE))})
+        if (held := held + len(cells_by_block)) > _PROBES_AT_ONCE:
+            held = 0
+            yield from drained()
+    yield from drained()
 
 
 def _rerank(

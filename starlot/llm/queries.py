@@ -62,7 +62,7 @@ def line_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in eight shards of nearly equal bytes that keep equal texts together."""
+    """Each document's place in eight shards of nearly equal bytes, with equal texts together."""
     placed = sharding.assign_shards(corpus.read(spark, data_dir, "documents"), shards=8)
     law, grown_shard = "'bytes' AS law", "int(NULL) AS grown_shard"
     return placed.selectExpr("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -98,7 +98,8 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     risky = staged(greatest.where(F.col("disclosure") > policy.max_disclosure))
 
     unsafe = risky.selectExpr("term AS broader", "true AS is_unsafe")
-    widened = lookup(risky.withColumn("broader", policy.broader(F.col("term"))), unsafe, ["broader"])
+    widened = risky.withColumn("broader", policy.broader(F.col("term")))
+    widened = lookup(widened, unsafe, ["broader"])
     replacement = F.coalesce(F.when(F.isnull("is_unsafe"), F.col("broader")), F.lit(REMOVED))
     return widened.select("term", "disclosure", replacement.alias("replacement"))
 

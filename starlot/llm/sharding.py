@@ -133,8 +133,10 @@ def capacity_for(histogram: Sequence[tuple[int, int]], bins: int) -> int:
     for size, count in histogram:
         if size * free_bins > rest:
             rest, free_bins = rest - size * count, free_bins - count
-    share = max(1, -(-rest // free_bins))
-    return share + bisect_left(range(share, 2 * share), True, key=suffices)
+    share, slack = max(1, -(-rest // free_bins)), 1
+    while not suffices(share + slack):
+        slack *= 8
+    return share + bisect_left(range(share, share + slack), True, key=suffices)
 
 
 def _end_bin(run: Run) -> int:

@@ -48,7 +48,8 @@ def alone(html: str) -> list[str]:
 @pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "sf0.1", "odd", "empty"])
 @pytest.mark.parametrize("query", [queries.page_main_text])
 def test_the_whole_article_and_nothing_else_is_extracted(query, data, result):
-    pages = [(x["page_id"], x["url"], article_text(x["html"])) for x in rows_of(result.folder, "pages")]
+    pages = rows_of(result.folder, "pages")
+    pages = [(page["page_id"], page["url"], article_text(page["html"])) for page in pages]
     assert_same_rows(result.rows, [(*page, len(page[2])) for page in pages])
 
 
@@ -100,9 +101,11 @@ def test_what_the_markup_names_as_frame_is_left_out():
         <ARTICLE data-x='a>b'><header><h1>Head<i>line</i></h1></header><script>"</article>"</script>
         <p>1 < 2 &amp;&amp; <a href=x>a link</a>,\n\t&lt;b&gt;<!-- <p>no --> stays.<br>Next line.
         <div class="topAd">Buy.</div><ul><li>One<li>Two</ul><p hidden>No.</p></span></section>
-        <ul><li><a>Older</a><li><a>Newer</a><li><a>Top</a></ul><table><tr><td>A<td>B<tr><td>C</table>
+        <ul><li><a>Older</a><li><a>Newer</a><li><a>Top</a></ul>
+        <table><tr><td>A<td>B<tr><td>C</table>
         <form>Name <button>Send</button></form><div id=comments><article>First!</article></div>
-        </article><aside>Tags</aside><div role=dialog>Agree?</div><footer>End</footer></div></form>"""
+        </article><aside>Tags</aside><div role=dialog>Agree?</div>
+        <footer>End</footer></div></form>"""
     assert alone(html) == "Headline|1 < 2 && a link, <b> stays.|Next line.|One|Two|A|B|C".split("|")
 
 

@@ -34,7 +34,8 @@ def test_marginals_and_likelihood_match_the_sum_over_all_labellings():
     follows = np.array([1, 2, 5, 6, 7, 8])
 
     def weight(y):
-        return np.exp(features @ model.weights @ y + model.transitions[y[follows - 1], y[follows]].sum())
+        steps = model.transitions[y[follows - 1], y[follows]]
+        return np.exp(features @ model.weights @ y + steps.sum())
 
     labellings = np.array(list(product((0, 1), repeat=9)))
     weights = np.array([weight(y) for y in labellings])
@@ -47,7 +48,8 @@ def test_the_gradient_matches_finite_differences():
     model, features, labels = random_chains()
     loss, gradient = crf.loss_and_gradient(model, features, labels, LENGTHS)
     for nudge, slope in zip(np.eye(7) * 1e-6, gradient):
-        moved = crf.ChainModel(model.weights + nudge[4:], model.transitions + nudge[:4].reshape(2, 2))
+        steps = model.transitions + nudge[:4].reshape(2, 2)
+        moved = crf.ChainModel(model.weights + nudge[4:], steps)
         moved_loss, _ = crf.loss_and_gradient(moved, features, labels, LENGTHS)
         assert (moved_loss - loss) / 1e-6 == pytest.approx(slope, abs=1e-4)
 
@@ -68,12 +70,13 @@ def test_held_out_documents_of_either_label_are_recognised(query, data, result):
     predicted = {row.doc_id: row.predicted for row in result.rows if row.held_out}
     labels = [row for row in rows_of(result.folder, "labels") if row["doc_id"] in predicted]
     for label in (0, 1):
-        assert np.mean([predicted[x["doc_id"]] == label for x in labels if x["quality"] == label]) > 0.95
+        right = [predicted[row["doc_id"]] == label for row in labels if row["quality"] == label]
+        assert np.mean(right) > 0.95
 
 
 @pytest.mark.parametrize("data", ["sf0.001"])
 @pytest.mark.parametrize("query", [queries.document_quality_scores])
-def test_held_out_labels_sources_and_languages_change_no_score(query, data, result, spark, tmp_path):
+def test_held_out_labels_and_metadata_change_no_score(query, data, result, spark, tmp_path):
     held_out = {row.doc_id for row in result.rows if row.held_out}
     labels = [
         {**row, "quality": row["quality"] ^ (row["doc_id"] in held_out)}

@@ -42,7 +42,7 @@ def test_each_source_is_within_half_a_document_of_its_target(query, data, result
     sizes = {source: sum(row.size for row in rows) for source, rows in sources.items()}
     for source, target in plain_targets(sizes).items():
         rows = sources[source]
-        assert all((x.source_size, x.target) == (sizes[source], pytest.approx(target)) for x in rows)
+        assert all(row[2:4] == (sizes[source], pytest.approx(target)) for row in rows)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
 
 

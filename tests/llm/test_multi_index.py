@@ -64,13 +64,13 @@ def test_clustered_vectors_need_a_small_part_of_the_index(spark):
 
 
 def test_a_crowded_cell_is_spread_over_blocks_and_ties_go_to_the_smaller_id(spark):
-    vectors = np.random.default_rng(0).normal(size=(900, 6))
+    vectors = np.random.default_rng(0).normal(size=(3000, 6))
     vectors[::3] = vectors[0]
     rows = embeddings(vectors)
     strays = [{"vec_id": None, "embedding": [1.0] * 6}, {"vec_id": 5000, "embedding": [1.0]}]
     table = with_clashing_columns(frame(spark, rows + rows[:60] + strays, "embeddings"))
     index = multi_index.build_index(table)
-    found = multi_index.search(index, table.where("vec_id % 50 = 0"), 5, 900, block_entries=32)
+    found = multi_index.search(index, table.where("vec_id % 50 = 0"), 5, 3000)
     assert_same_rows(found.collect(), brute_force(rows))
 
 

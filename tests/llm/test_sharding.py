@@ -84,7 +84,8 @@ def test_a_fixed_capacity_gives_the_shards_of_plain_best_fit(each_spark):
 
 
 def test_a_third_of_all_rows_in_one_group_leaves_the_other_shards_even(wide_spark):
-    docs = wide_spark.range(90_000).selectExpr("id doc_id", "if(id % 3 = 0, 'same!', string(id)) text")
+    text = "IF(id % 3 = 0, 'same!', string(id)) AS text"
+    docs = wide_spark.range(90_000).selectExpr("id AS doc_id", text)
     hot, *others = loads(sharding.assign_shards(docs, shards=8).collect())
     assert hot == 6 * 30_000 and len(others) == 7 and max(others) < 1.001 * min(others)
 

@@ -32,8 +32,9 @@ def test_the_files_hold_the_library_s_ids_in_order(query, data, result):
     docs = sorted(rows_of(result.folder, "documents"), key=lambda row: row["doc_id"])
     expected, start = [], 0
     for row, ids in zip(docs, library_ids(row["text"] for row in docs)):
-        expected.append((row["doc_id"], start, len(ids) + 1, zlib.crc32(np.array([*ids, 0], "<u4"))))
-        start += len(ids) + 1
+        ended = np.array([*ids, 0], "<u4")
+        expected.append((row["doc_id"], start, len(ended), zlib.crc32(ended)))
+        start += len(ended)
     assert_same_rows(result.rows, expected)
 
 
