@@ -16,6 +16,8 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 10
 # Keys beyond these hold under 0.1% of the rows each and are joined unsalted.
 MAX_SALTED_KEYS = 1000
+# How many times the size of their files the rows of a broadcast may take in memory.
+_USUAL_PACKING = 8
 
 
 def lookup(
@@ -76,10 +78,15 @@ def narrow_to_keys(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the size that the session allows for a broadcast."""
-    limit = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
-    return size_in_bytes(table) <= int(number) * 1024 ** "bkmgtp".index(unit)
+    """Whether ``table`` is within the size that the session allows for a broadcast.
+
+    Spark knows only the size of the files, and repetitive rows pack very tightly. So unless the
+    files are far below the limit, the rows are counted too.
+    """
+    size, limit = size_in_bytes(table), _broadcast_limit(table)
+    if size > limit or _USUAL_PACKING * size <= limit:
+        return size <= limit
+    return table.count() * 8 * (len(table.columns) + 1) <= _USUAL_PACKING * limit
 
 
 def equi_join(
@@ -133,6 +140,9 @@ def salted_join(
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
+    if size_in_bytes(table) <= _broadcast_limit(table):
+        # Spark would broadcast it by the size of its files.
+        table = table.hint("merge")
     if not hot:
         return equi_join(rows, table, on, how, null_safe=null_safe)
     salts_by_hash = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")
@@ -150,6 +160,12 @@ def salted_join(
     return equi_join(spread, copied, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    limit = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
+
+
 def _scatter(rows: DataFrame, on: Sequence[str]) -> Column:
     """A number that varies among the rows of a key, but not when a lost task is run again.
 

@@ -74,25 +74,25 @@ def number_lines(text: DataFrame, bronze: RunFolder) -> DataFrame:
     return number_file_rows(text, bronze).withColumnRenamed("value", "raw_line")
 
 
-def number_file_rows(scan: DataFrame, bronze: RunFolder) -> DataFrame:
+def number_file_rows(scan: DataFrame, bronze: RunFolder, row_index: str = "") -> DataFrame:
     """Add ``line_id``, ``file_name``, ``line_no`` and ``landed_at`` to a scan of files.
 
     ``landed_at`` is the file's modification time in UTC, and ``line_id`` rises with it and within
     a file. Large files are read in several splits; a row's number is its place in its split plus
-    the sizes of the splits before, so the rows themselves are never sorted.
+    the sizes of the splits before, so the rows themselves are never sorted. Unless the format has
+    a ``row_index``, they are staged to fix their places.
     """
     content = [name for name in scan.columns if name != "_metadata"]
     modified = F.unix_micros("_metadata.file_modification_time")
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    rows = staged(
-        scan.select(
-            *content,
-            F.col("_metadata.file_path").alias("file_name"),
-            (epoch + modified * F.expr("INTERVAL 1 MICROSECOND")).alias("landed_at"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_read_no"),
-        )
+    rows = scan.select(
+        *content,
+        F.col("_metadata.file_path").alias("file_name"),
+        (epoch + modified * F.expr("INTERVAL 1 MICROSECOND")).alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.expr(row_index or "monotonically_increasing_id()").alias("_read_no"),
     )
+    rows = rows if row_index else staged(rows)
     split_order = ["landed_at", "file_name", "_split"]
     splits = rows.groupBy(*split_order).agg(
         F.count("*").alias("_rows"), F.max("_read_no").alias("_last_read_no")

@@ -22,7 +22,8 @@ def ingest_parquet(folder: str, bronze: RunFolder, label: str | None = None) ->
         raise ValueError(f"{folder} lacks the columns {', '.join(missing)}")
 
     as_sent = struct(**{SENDER_NAMES[each.name]: each.dataType for each in FEED})
-    rows = number_file_rows(reader.schema(as_sent).parquet(folder), bronze).select(
+    scan = reader.schema(as_sent).parquet(folder)
+    rows = number_file_rows(scan, bronze, "_metadata.row_index").select(
         F.col("line_id").alias("row_id"),
         *[F.col(sent_as).alias(name) for name, sent_as in SENDER_NAMES.items()],
         F.lit("parquet").alias("source_system"),

@@ -6,6 +6,7 @@ import math
 import os
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -109,6 +110,17 @@ def test_parquet_upload_is_widened_but_may_not_lack_a_column(spark, tmp_path, br
     assert values(bronze.read(), *FEED_COLUMNS) == values(sent)
 
 
+def test_parquet_rows_are_numbered_in_file_order_across_splits(spark, upload, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    sent = frame(spark, [sale(1, revenue=no) for no in range(1, 501)]).select(FEED_COLUMNS)
+    table = sent.withColumnsRenamed(SENDER_NAMES).toArrow()
+    pq.write_table(table, upload / "sales.parquet", row_group_size=50)
+    bronze = RunFolder(session, str(tmp_path / "bronze"))
+    ingest_parquet(str(upload), bronze)
+    assert values(bronze.read(), "row_id", "revenue") == [(no, no) for no in range(1, 501)]
+
+
 def test_validation_puts_each_row_in_exactly_one_folder(spark, bronze, quarantine):
     rows = [sale(1, revenue=-5), sale(2, branch_id=" "), sale(3, sale_month=2, sale_day=30)]
     rejected = validate(frame(spark, rows * 2), bronze, quarantine)

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from starlot.frames import size_in_bytes
 from starlot.operators import joins
 from starlot.operators.joins import hot_keys, lookup, narrow_to_keys, salted_join
 from starlot.operators.merge import AMBIGUOUS_MERGE, merge
@@ -58,6 +59,12 @@ def test_lookup_broadcasts_only_within_the_limit(spark):
     assert "Broadcast" not in plan_of(lookup(skewed(spark), large, ["key"]))
 
 
+def test_small_files_with_millions_of_rows_are_not_broadcast(spark):
+    packed = staged(spark.range(6 * 10**6).selectExpr("id DIV 9999 key", "hash(id) % 8 AS name"))
+    assert size_in_bytes(packed) < 10 << 20
+    assert "Broadcast" not in plan_of(lookup(skewed(spark), packed, ["key"]))
+
+
 def test_joins_that_would_repeat_table_rows_cannot_be_salted(spark):
     with pytest.raises(ValueError, match="cannot be salted"):
         salted_join(skewed(spark), names(spark), ["key"], {}, "full")
