@@ -27,13 +27,16 @@ from starlot.llm.corpus import let
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 32 << 20
 # The fold is quadratic in a word's length. Longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 256
 
-_RANKS_PER_BUCKET = 3
+_PORTION_BYTES = 2 << 20
+_BUCKETS = 1 << 15
+_START_BITS = (MAX_FOLDED_BYTES + 1).bit_length()
+_NO_RANK = (1 << 31 - _START_BITS) - 1
 _BATCH = """words array<struct<bytes binary, ids array<int>>>,
-    documents array<struct<doc_id long, word_numbers array<int>>>"""
+    portions array<array<struct<doc_id long, word_numbers array<int>>>>"""
 
 Ranks = Mapping[bytes, int]
 
@@ -56,6 +59,8 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
+    if max(ranks.values()) >= _NO_RANK:
+        raise ValueError(f"ranks must be below {_NO_RANK}")
 
     def number_words(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = regex.compile(pattern).findall
@@ -65,19 +70,21 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
 
     def encode_words(rank_map: Column) -> Column:
         def rank_of(piece: Column) -> Column:
-            return rank_map[(F.crc32(piece) % F.size(rank_map)).cast("int")][piece]
+            return let(lambda x: rank_map[F.crc32(x).bitwiseAND(_BUCKETS - 1)][x], piece)
 
         return F.transform("words", lambda word: F.coalesce(word.ids, _fold(word.bytes, rank_of)))
 
-    def assemble(ids_by_word: Column) -> Column:
-        def of_document(document: Column) -> Column:
-            ids = F.flatten(F.transform(document.word_numbers, lambda n: ids_by_word[n]))
-            return F.struct(document.doc_id.alias("doc_id"), ids.alias("token_ids"))
+    def assemble(document: Column) -> Column:
+        ids = F.flatten(F.transform(document.word_numbers, lambda n: F.col("ids_by_word")[n]))
+        return F.struct(document.doc_id.alias("doc_id"), ids.alias("token_ids"))
 
-        return F.transform("documents", of_document)
-
-    numbered = corpus.texts(docs).mapInArrow(number_words, _BATCH)
-    return numbered.select(F.inline(let(assemble, let(encode_words, _rank_map(ranks)))))
+    return (
+        corpus.texts(docs)
+        .mapInArrow(number_words, _BATCH)
+        .select(let(encode_words, _rank_map(ranks)).alias("ids_by_word"), "portions")
+        .select("ids_by_word", F.explode("portions").alias("documents"))
+        .select(F.inline(F.transform("documents", assemble)))
+    )
 
 
 def decode(token_ids: Column | str, ranks: Ranks) -> Column:
@@ -98,10 +105,10 @@ def concatenate(numbers: Column | str, pieces: Sequence[bytes | None]) -> Column
 
 def _rank_map(ranks: Ranks) -> Column:
     """The ranks by piece, one character per byte, in buckets because Spark scans a map's keys."""
-    buckets = [{} for _ in range(len(ranks) // _RANKS_PER_BUCKET)]
+    buckets = [{} for _ in range(_BUCKETS)]
     for piece, rank in ranks.items():
         key = piece.decode("latin-1")
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = rank
+        buckets[zlib.crc32(key.encode()) % _BUCKETS][key] = rank
     return _literal(buckets, "array<map<string, int>>")
 
 
@@ -113,51 +120,58 @@ def _literal(value: list, kind: str) -> Column:
 def _fold(word_bytes: Column, rank_of: Callable[[Column], Column]) -> Column:
     """The ids of one word.
 
-    The state holds the ``edges`` between the word's parts, and for each part the rank of the piece
-    that it would form with the next. A step removes one edge and looks up two ranks anew.
+    The state has a number for each part and one for the word's end. Its low bits say where the part
+    starts, and its high bits hold the rank of the piece that the part would form with the next. So
+    the least number names the next merge, which drops one number and changes the two before it.
     """
 
     def of_word(word: Column) -> Column:
-        def rank_between(start: Column, end: Column) -> Column:
-            return rank_of(F.substring(word, start, end - start))
+        def start(part: Column) -> Column:
+            return part.bitwiseAND((1 << _START_BITS) - 1)
 
-        def state_of(edges: Column, ranks: Column) -> Column:
-            return F.struct(edges.alias("edges"), ranks.alias("ranks"))
+        def rank_between(first: Column, end: Column) -> Column:
+            return rank_of(F.substring(word, first, end - first))
 
-        def merge_lowest(state: Column, _: Column) -> Column:
-            def without(edge: Column) -> Column:
-                def rerank(edges: Column) -> Column:
-                    ranks = F.transform(
-                        F.slice(state.ranks, 2, F.size(state.ranks)),
-                        lambda following, i: F.when(i >= edge, following)
-                        .when(i < edge - 2, state.ranks[i])
-                        .otherwise(rank_between(edges[i], F.get(edges, i + 2))),
-                    )
-                    return state_of(edges, ranks)
+        def part_at(first: Column, rank: Column) -> Column:
+            return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)), _START_BITS).bitwiseOR(first)
 
-                merged = let(rerank, F.array_remove(state.edges, state.edges[edge]))
-                return F.when(edge.isNull(), state).otherwise(merged)
+        def merge_lowest(parts: Column, _: Column) -> Column:
+            def absorb(second: Column) -> Column:
+                def reranked(part: Column, i: Column) -> Column:
+                    rank = rank_between(start(part), start(F.get(parts, i + 3)))
+                    return _if((i < second) & (i >= second - 2), part_at(start(part), rank), part)
 
-            return let(without, F.array_position(state.ranks, F.array_min(state.ranks)).cast("int"))
+                merged = F.transform(F.array_remove(parts, parts[second]), reranked)
+                return _if(parts[second - 1] < _NO_RANK << _START_BITS, merged, parts)
 
-        def ids(state: Column) -> Column:
-            edges = state.edges
-            return F.transform(state.ranks, lambda _, i: rank_between(edges[i], edges[i + 1]))
+            return let(absorb, F.array_position(parts, F.array_min(parts)).cast("int"))
+
+        def ids(parts: Column) -> Column:
+            ends = F.array_remove(parts, parts[0])
+            return F.transform(ends, lambda end, i: rank_between(start(parts[i]), start(end)))
 
         size = F.octet_length(word_bytes)
-        places = F.sequence(F.lit(1), size)
-        pairs = F.transform(places, lambda i: F.when(i < size, rank_of(F.substring(word, i, 2))))
-        single_bytes = state_of(F.sequence(F.lit(1), size + 1), pairs)
-        merged = F.aggregate(F.slice(places, 3, size), single_bytes, merge_lowest, ids)
-        return F.when(rank_of(word).isNull(), merged).otherwise(F.array(rank_of(word)))
+        single_bytes = F.transform(
+            F.sequence(F.lit(1), size + 1),
+            lambda i: part_at(i, _if(i < size, rank_of(F.substring(word, i, 2)), F.lit(None))),
+        )
+        merged = F.aggregate(F.array_repeat(F.lit(0), size - 2), single_bytes, merge_lowest, ids)
+        return _if(rank_of(word).isNull(), merged, F.array(rank_of(word)))
 
     return let(of_word, F.decode(word_bytes, "ISO-8859-1"))
 
 
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    return F.call_function("if", condition, then, otherwise)
+
+
 def _as_numbered_words(
     batch: pa.RecordBatch, split: Callable[[str], list[str]], ranks: Ranks
 ) -> pa.RecordBatch:
-    """One row: the batch's distinct words, and each document as the numbers of its words."""
+    """One row: the batch's distinct words, and each document as the numbers of its words.
+
+    The documents come in portions, so that Spark holds the tokens of only a few at a time.
+    """
     number_of = defaultdict(count().__next__)
     numbers = [
         np.fromiter(map(number_of.__getitem__, split(text)), np.int32)
@@ -173,8 +187,9 @@ def _as_numbered_words(
         [batch["doc_id"], batches.lists(np.concatenate(numbers), list(map(len, numbers)))],
         ["doc_id", "word_numbers"],
     )
-    row = [batches.lists(values, [len(values)]) for values in (words, documents)]
-    return pa.record_batch(row, ["words", "documents"])
+    sizes = [rows.stop - rows.start for rows in batches.portions(batch["text"], _PORTION_BYTES)]
+    row = [batches.lists(x, [len(x)]) for x in (words, batches.lists(documents, sizes))]
+    return pa.record_batch(row, ["words", "portions"])
 
 
 def _merge_long(word: bytes, ranks: Ranks) -> list[int]:

@@ -55,7 +55,8 @@ def word_count(value: Column) -> Column:
 def let(body: Callable[..., Column], *values: Column) -> Column:
     """``body(*values)`` with each value computed once per row, even if used inside a lambda."""
     if len(values) == 1:
-        return F.transform(F.array(*values), lambda value: body(value))[0]
+        # A fold over nothing hands its start value straight to its last step.
+        return F.aggregate(F.array(), *values, lambda value, _: value, lambda value: body(value))
     names = [f"value_{index}" for index in range(len(values))]
     bound = F.struct(*[value.alias(name) for value, name in zip(values, names)])
     return let(lambda row: body(*[row[name] for name in names]), bound)
