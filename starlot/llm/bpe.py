@@ -11,6 +11,7 @@ import base64
 import heapq
 import json
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import count
@@ -193,26 +194,28 @@ def _as_numbered_words(
 
 
 def _merge_long(word: bytes, ranks: Ranks) -> list[int]:
-    """The ids of one word in n log n time."""
+    """The ids of one word in n log n time. Parts are known by their start, and linked both ways."""
     if word in ranks:
         return [ranks[word]]
-    end_of = {start: start + 1 for start in range(len(word))}
-    start_of = {end: start for start, end in end_of.items()}
-    offers = []
-
-    def offer(edge: int) -> None:
-        if edge in start_of and edge in end_of:
-            start, end = start_of[edge], end_of[edge]
-            if (rank := ranks.get(word[start:end])) is not None:
-                heapq.heappush(offers, (rank, start, edge, end))
-
-    for edge in range(len(word)):
-        offer(edge)
+    size, offers = len(word), []
+    end_of, before = array("i", range(1, size + 1)), array("i", range(-1, size))
+
+    def rank_with_next(start: int) -> int | None:
+        has_next = start >= 0 and start < end_of[start] < size
+        return ranks.get(word[start : end_of[end_of[start]]]) if has_next else None
+
+    def offer(start: int) -> None:
+        if (rank := rank_with_next(start)) is not None:
+            heapq.heappush(offers, rank * size + start)
+
+    for start in range(size):
+        offer(start)
     while offers:
-        _, start, edge, end = heapq.heappop(offers)
-        if end_of.get(start) == edge and end_of[edge] == end:
-            del end_of[edge], start_of[edge]
-            end_of[start], start_of[end] = end, start
+        rank, start = divmod(heapq.heappop(offers), size)
+        if rank_with_next(start) == rank:
+            absorbed = end_of[start]
+            end_of[start], end_of[absorbed] = end_of[absorbed], 0
+            before[end_of[start]] = start
+            offer(before[start])
             offer(start)
-            offer(end)
-    return [ranks[word[start:end]] for start, end in end_of.items()]
+    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]

@@ -26,8 +26,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def text(column: str = "text") -> Column:
-    """A text column as the operators see it: null is empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column as the operators see it: null is empty, and broken UTF-8 is U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def text_hash() -> Column:

@@ -4,6 +4,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starlot.scratch import staged
@@ -18,6 +19,13 @@ def test_odd_and_empty_corpora_pass_through(query, data, result):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in result.rows)
 
 
+def test_bytes_that_are_no_utf_8_stop_no_stage(spark):
+    # The stray byte is made up for the test.
+    broken = F.concat(F.lit(b"\xff ").cast("string"), "text")
+    docs = staged(frame(spark, documents([prose(1)])).withColumn("text", broken))
+    assert [len(stage(spark, docs, "").collect()) for _, stage in corpus_pipeline.STAGES] == [1] * 5
+
+
 def test_each_stage_s_decisions_reach_the_next(spark, tmp_path):
     clean = [*map(prose, range(60)), prose(100, 4000)]
     junk = ["Too short.", " | ".join(prose(101).split()), prose(102).replace(" ", "!! ")]
