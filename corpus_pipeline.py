@@ -2,7 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <data> <output>
 
-Each stage takes all that the one before kept. All but the last return the documents' columns.
+Each stage takes all that the one before kept. All but the last return the documents' columns,
+with any further ones untouched, whatever their names. Texts of any length are processed whole, null
+ids and sources are values like any other, and an empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -18,27 +20,39 @@ from starlot.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that are no prose, and documents that are short, repetitive or lose too much."""
+    """Remove lines that are no prose, and documents that are short, repetitive or lose too much.
+
+    Null and empty texts are too short. Repeated rows stay or go together.
+    """
     return line_rules.clean(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose fingerprints are linked."""
+    """Keep one document of each group whose fingerprints are linked: that with the least id.
+
+    Null and empty texts form one group. Of repeated rows, one stays.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it."""
+    """Replace personal data and the terms that reveal it. Every row stays, and null stays null."""
     return sanitisation.sanitise(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, until each source has its weight."""
+    """Leave out or repeat documents, under their own ids, until each source has its weight.
+
+    Null and empty texts weigh nothing. Repeated rows are drawn together.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, queries.source_weights))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into byte-pair token ids, with digests of them and of their decoding."""
+    """Turn each row into byte-pair token ids, with digests of them and of their decoding.
+
+    Null and empty texts have no tokens. Repeated rows are each encoded.
+    """
     return queries.tokens_with_digests(docs)
 
 

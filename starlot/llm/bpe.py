@@ -55,8 +55,8 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     other, the two neighbouring parts that form the piece of lowest rank are merged, the leftmost
     on a tie, until no two form a piece. There are no special tokens.
 
-    A null or empty text has no tokens. Repeated rows and null ids pass through as they are,
-    further columns are ignored, and no rows give no rows.
+    A null or empty text has no tokens, and texts and words may have any length. Repeated rows and
+    null ids pass through as they are, further columns are ignored, and no rows give no rows.
     """
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")

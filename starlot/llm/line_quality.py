@@ -79,8 +79,9 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     ``line_scores`` holds, for each line that is not blank, its marginal probability of being good.
     ``score`` is their mean, weighted by the lines' lengths.
 
-    A null, empty or blank text has no such line and scores 0. Equal texts score equally, null ids
-    pass through, further columns are ignored, and no rows give no rows.
+    A null, empty or blank text has no such line and scores 0, and a text of any length is one
+    chain. Equal texts score equally, null ids pass through, further columns are ignored, and no
+    rows give no rows.
     """
 
     def of_batches(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -78,8 +78,9 @@ def assess(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
     ``n_navigation`` and ``n_boilerplate`` count the lines that each rule removed, ``lost_chars``
     the characters of their words. ``kept`` is the verdict and ``clean_text`` what remains.
 
-    A null text counts as empty and is rejected. Repeated rows and null ids are judged like any
-    other row, further columns are ignored, and no rows give no rows.
+    A null text counts as empty and is rejected, and a text of any length is judged whole. Repeated
+    rows and null ids are judged like any other row, further columns are ignored, and no rows give
+    no rows.
     """
     return docs.select("doc_id", _assessment(rules))
 

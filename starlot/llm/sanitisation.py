@@ -61,8 +61,9 @@ def find_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     The kinds come in the order email, ip, card, phone, protected, generalised, removed, and each
     kind's spans by their start. Positions are code points and ends are exclusive.
 
-    A null or empty text has no spans. Repeated rows get equal results and each counts as a
-    document, null ids pass through, further columns are ignored, and no rows give no rows.
+    A null or empty text has no spans, and a text of any length is searched whole. Repeated rows get
+    equal results and each counts as a document, null ids pass through, further columns are ignored,
+    and no rows give no rows.
     """
     return _outcomes(corpus.texts(docs), policy).select("row.doc_id", "spans")
 

@@ -46,9 +46,10 @@ def near_duplicate_groups(
     the least id that a chain of links reaches. No link is missed, whatever the ``tree_size``.
     ``group`` is null for a document that stands alone, and else shared by just its component.
 
-    Null, empty and blank texts have the fingerprint 0 and are linked like any other. Repeated rows
-    get equal results. A null id never names a component, so one of only null ids has a null
-    ``component_id``. Further columns are ignored, and no rows give no rows.
+    Null, empty and blank texts have the fingerprint 0 and are linked like any other; a text of any
+    length is hashed whole, and a tied bit is 0. Repeated rows get equal results. A null id never
+    names a component, so one of only null ids has a null ``component_id``. Further columns are
+    ignored, and no rows give no rows.
     """
     prints = staged(fingerprints(docs, shingle_words))
     distinct = staged(

@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starlot.scratch import staged
-from tests.llm.support import DOCUMENTS, documents, frame, prose, write_tables
-from tests.support import assert_same_rows
+from tests.llm.support import (
+    DOCUMENTS,
+    documents,
+    frame,
+    prose,
+    unruly_documents,
+    with_clashing_columns,
+    write_tables,
+)
+from tests.support import assert_same_rows, values
 
 
 @pytest.mark.parametrize("data", ["odd", "empty"])
@@ -19,6 +27,14 @@ def test_odd_and_empty_corpora_pass_through(query, data, result):
     assert all(row.n_tokens == len(row.token_ids) > 0 for row in result.rows)
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_each_stage_takes_unruly_rows_on_its_own(spark, name, stage):
+    docs = with_clashing_columns(frame(spark, unruly_documents()))
+    result = stage(spark, docs, "")
+    assert result.dtypes == docs.dtypes or name == "byte_pair_tokens"
+    assert set(values(result, "doc_id")) <= set(values(docs, "doc_id"))
+
+
 def test_bytes_that_are_no_utf_8_stop_no_stage(spark):
     # The stray byte is made up for the test.
     broken = F.concat(F.lit(b"\xff ").cast("string"), "text")

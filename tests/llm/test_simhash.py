@@ -14,7 +14,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, largest_share
 
 
 def fingerprint(text: str | None) -> int:
@@ -93,3 +93,10 @@ def test_one_row_of_each_group_stays_whatever_its_id(each_spark):
     )
     assert [row.doc_id for row in found if row.text == prose(1)] == [rows[13]["doc_id"]]
     assert {(row.group, row.row) for row in found} == {("mine", "mine")}
+
+
+def test_a_third_of_all_rows_as_copies_is_spread_over_tasks(wide_spark):
+    text = "IF(id % 3 = 0, 'the same', concat('number ', id)) AS text"
+    groups = simhash.near_duplicate_groups(wide_spark.range(30_000).selectExpr("id doc_id", text))
+    assert largest_share(groups) < 1 / 6
+    assert groups.where("component_id = 0").count() == 10_000
