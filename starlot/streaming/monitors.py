@@ -23,6 +23,7 @@ DAILY_VOLUMES = struct(
     source_system=TEXT, window_start=TIME, row_count=LONG, late_rows=LONG, max_delay_seconds=LONG
 )
 UNKNOWN_MEMBERS = struct(dim_name=TEXT, member_id=TEXT, row_count=LONG, first_landed_at=TIME)
+_SOURCE_DAY = ["source_system", "window_start"]
 
 
 def watch_daily_volumes(
@@ -43,7 +44,7 @@ def watch_daily_volumes(
 
     def upsert(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:
-            table.replace(merge(table.read(), changed, ["source_system", "window_start"]))
+            table.update(changed, lambda stored: merge(stored, changed, _SOURCE_DAY))
 
     totals = days.withColumn("window_start", F.col("window.start")).drop("window")
     return totals.writeStream.outputMode("update").foreachBatch(upsert)
@@ -52,7 +53,11 @@ def watch_daily_volumes(
 def watch_unknown_members(
     stream: DataFrame, dimensions: Dimensions, table: Table
 ) -> DataStreamWriter:
-    """Keep an ``UNKNOWN_MEMBERS`` table of the ids that sales name and the dimensions lack."""
+    """Keep an ``UNKNOWN_MEMBERS`` table of the ids that sales name and the dimensions lack.
+
+    If there are many, partition the table ``by_hash("member_id", ...)`` so that a batch rewrites
+    only the buckets of its own.
+    """
     return for_each_batch(
         stream.select(*GRAIN, "landed_at"), partial(count_unknown_members, dimensions, table)
     )
@@ -73,7 +78,10 @@ def count_unknown_members(
     )
     known = narrow_to_keys(all_members(dimensions).select(member), named, member)
     unknown = named.join(known, member, "left_anti")
-    alerts = table.read().unionByName(unknown).groupBy(*member).agg(
-        F.sum("row_count").alias("row_count"), F.min("first_landed_at").alias("first_landed_at")
-    )
-    table.replace(alerts, label=label)
+
+    def add_to(stored: DataFrame) -> DataFrame:
+        return stored.unionByName(unknown).groupBy(*member).agg(
+            F.sum("row_count").alias("row_count"), F.min("first_landed_at").alias("first_landed_at")
+        )
+
+    table.update(unknown, add_to, label=label)

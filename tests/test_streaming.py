@@ -15,6 +15,7 @@ from starlot.plans.summary import yearly_branch_summary
 from starlot.schema import BRONZE, DEALER, GRAIN, SILVER
 from starlot.scratch import staged
 from starlot.sources import lake
+from starlot.sources.partitions import by_hash
 from starlot.sources.runs import RunFolder
 from starlot.sources.table import Table
 from starlot.streaming import corrections, loads, monitors
@@ -191,7 +192,8 @@ def test_row_counts_in_its_own_day_however_late(spark, tmp_path, run):
 
 def test_unknown_members_are_counted_across_batches(spark, tmp_path, run):
     folder = write_lake(tmp_path / "stored", stored_dealer=[{"dealer_id": "DLR1", DEALER.key: 1}])
-    table = Table(spark, str(tmp_path / "alerts"), monitors.UNKNOWN_MEMBERS)
+    buckets = [by_hash("member_id", 4)]
+    table = Table(spark, str(tmp_path / "alerts"), monitors.UNKNOWN_MEMBERS, partition_by=buckets)
     run(monitors.watch_unknown_members, lake.dimensions(spark, folder), table)
     assert values(table.read().where("dim_name = 'dealer'").drop("dim_name")) == [
         ("A", 1, sale(7)["landed_at"]),
