@@ -101,7 +101,9 @@ def plan_mix(
         .withColumn("block", F.floor(middle / block_words))
     )
     quotas = np.array([math.ceil(target / block_words) for target in targets], np.int64)
-    drawn = copies.join(_deal_blocks(spark, quotas, shards, seed), ["source_no", "block"])
+    # The table of blocks grows with the mix, however well it packs, so it is never broadcast.
+    blocks = _deal_blocks(spark, quotas, shards, seed).hint("merge")
+    drawn = copies.join(blocks, ["source_no", "block"])
     draws = drawn.select(*_KEY, "shard", F.xxhash64("lot", "epoch").alias("lot"))
     return Mix(documents, draws, shards)
 
@@ -176,7 +178,7 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int
             columns = [source, block, np.full(len(source), shard, np.int32)]
             yield pa.record_batch(columns, ["source_no", "block", "shard"])
 
-    return staged(spark.range(shards).mapInArrow(draw, "source_no long, block long, shard int"))
+    return spark.range(shards).mapInArrow(draw, "source_no long, block long, shard int")
 
 
 def _source_sizes(units: DataFrame) -> dict[str | None, int]:
