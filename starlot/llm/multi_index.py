@@ -48,7 +48,7 @@ class MultiIndex:
 
 
 def build_index(embeddings: DataFrame, sample_size: int = 32_768) -> MultiIndex:
-    """Index every ``embedding``, with codebooks fitted on at most ``sample_size`` distinct ones.
+    """Index every ``embedding``, with codebooks fitted on at most ``sample_size`` of them.
 
     A vector takes no part if it is null, zero, or holds a null or non-finite number, if its length
     is not the commonest, or if its ``vec_id`` is null. Of rows that share an id, that with the
@@ -56,39 +56,34 @@ def build_index(embeddings: DataFrame, sample_size: int = 32_768) -> MultiIndex:
     """
     lengths = _usable(embeddings).groupBy(F.size("vector").alias("length")).count()
     dimension, rows = lengths.orderBy(F.desc("count"), "length").first() or (2, 0)
-    vectors = _vectors(embeddings, dimension)
-    sample = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(sample_size)
-    points = _matrix(sample.toArrow()["vector"], dimension) if rows else np.ones((1, dimension))
+    _, units = _sample(_usable(embeddings), dimension, sample_size, "codebooks")
     size = min(MAX_CENTROIDS, math.isqrt(rows // _ENTRIES_PER_CELL) + 1)
-    codebooks = Codebooks.fit(_units(points), size)
+    codebooks = Codebooks.fit(units if rows else np.ones((1, dimension)), size)
 
     @F.arrow_udf("int")
     def cell(vectors: pa.Array) -> pa.Array:
         return pa.array(codebooks.cells_of(_units(_matrix(vectors, dimension))), pa.int32())
 
-    entries = staged(vectors.withColumn("cell", cell("vector")))
+    entries = staged(_vectors(embeddings, dimension).withColumn("cell", cell("vector")))
     counts = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(codebooks.cell_count, np.int64)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
     return MultiIndex(codebooks, entries, cell_sizes, dimension)
 
 
-def list_length_for(index: MultiIndex, k: int, recall: float = 0.96, trials: int = 200) -> int:
+def list_length_for(index: MultiIndex, k: int, recall: float = 0.96, trials: int = 300) -> int:
     """How many entries a search must rank to find the share ``recall`` of the true ``k`` nearest.
 
-    This is measured against brute force, with ``trials`` of the index's own entries as queries.
+    This is measured against brute force, with up to ``trials`` of the index's own entries as queries.
     The result is at least ``MIN_LIST_LENGTH``, as a shorter list would save next to nothing.
     """
-    # Hashing the vector draws a much repeated one no more often than any other.
-    one_each = index.entries.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
-    queries = one_each.orderBy(F.xxhash64(F.lit("trial"), "vector")).limit(trials).toArrow()
+    query_ids, units = _sample(index.entries, index.dimension, trials, "trials")
     true_cells = defaultdict(list)
-    for row in _exact_neighbours(index, queries, k).collect():
+    for row in _exact_neighbours(index, query_ids, units, k).collect():
         true_cells[row.query_id].append(row.cell)
 
     depths = []
-    units = _units(_matrix(queries["vector"], index.dimension))
-    for query_id, unit in zip(queries["vec_id"].to_pylist(), units):
+    for query_id, unit in zip(query_ids.tolist(), units):
         missing, passed, cells = true_cells[query_id], 0, index.codebooks.traverse(unit)
         while missing:
             cell = next(cells)
@@ -153,15 +148,27 @@ def _vectors(embeddings: DataFrame, dimension: int) -> DataFrame:
     return newest(_usable(embeddings).where(F.size("vector") == dimension), ["vec_id"], ["vector"])
 
 
+def _sample(
+    rows: DataFrame, dimension: int, size: int, purpose: str
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and distinct unit vectors among ``size`` rows drawn by a hash, in the order drawn."""
+    fitting = rows.where(F.size("vector") == dimension)
+    drawn = fitting.orderBy(F.xxhash64(F.lit(purpose), "vec_id", "vector")).limit(size).toArrow()
+    units = _units(_matrix(drawn["vector"], dimension))
+    firsts = np.sort(np.unique(units, axis=0, return_index=True)[1])
+    return drawn["vec_id"].to_numpy()[firsts], units[firsts]
+
+
 def _best(scores: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scores.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def _exact_neighbours(index: MultiIndex, queries: pa.Table, k: int) -> DataFrame:
-    """The ``cell`` of the true ``k`` nearest of a few ``queries``, from one pass over the index."""
-    dimension, query_ids = index.dimension, queries["vec_id"].to_numpy()
-    units = _units(_matrix(queries["vector"], dimension))
+def _exact_neighbours(
+    index: MultiIndex, query_ids: np.ndarray, units: np.ndarray, k: int
+) -> DataFrame:
+    """The ``cell`` of the true ``k`` nearest of a few queries, from one pass over the index."""
+    dimension = index.dimension
 
     def scan(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
