@@ -35,7 +35,8 @@ def load_fact_with_placeholders(warehouse: Warehouse) -> int:
 
     A sale with an unknown member is stored under the placeholder key, so that totals are complete,
     and its ids are kept in ``waiting_sales``. Every call keys the waiting sales anew and gives
-    those whose members have come their real keys, in the same commit as the new sales.
+    those whose members have come their real keys, in the same commit as the new sales. While any
+    sale waits, use this job in place of ``load_fact``, which would add a correction beside it.
     """
     fact, last_run = warehouse.fact, warehouse.silver.last_run()
     waiting, (pending, _) = waiting_sales(warehouse), pending_sales(warehouse, last_run)

@@ -19,6 +19,7 @@ from starlot.operators.joins import lookup
 from starlot.operators.merge import unmatched, update_matched
 from starlot.plans.cancellations import not_cancelled
 from starlot.plans.dimensions import members_of
+from starlot.plans.placeholders import waiting_sales
 from starlot.plans.silver import clean_sales
 from starlot.plans.warehouse import Warehouse, next_stamp, written_in_run
 from starlot.schema import DIMENSIONS, FACT_KEYS, GRAIN, MEASURES, VERSION, Dimension
@@ -48,13 +49,16 @@ def withdraw_delivery(
     if fact.current().notes.get("silver_run") != warehouse.silver.last_run():
         raise ValueError("finish the load that is under way before withdrawing a delivery")
     delivery = [source_system, landed_from.isoformat(), landed_before.isoformat()]
-    if delivery not in (all_withdrawn := fact.current().notes.get("withdrawn", [])):
-        fact.note(withdrawn=(all_withdrawn := [*all_withdrawn, delivery]))
-
+    earlier = fact.current().notes.get("withdrawn", [])
     history = warehouse.bronze.read().drop("run_no") if history is None else history
-    remaining = history.where(all_present(GRAIN) & ~any_of(_is_in(*x) for x in all_withdrawn))
+    is_gone = any_of(_is_in(*each) for each in [*earlier, delivery])
+    remaining = history.where(all_present(GRAIN) & ~is_gone)
+
     with temporary_stages(warehouse.spark):
         withdrawn = staged(history.where(_is_in(*delivery)).select(*GRAIN, *VERSION).distinct())
+        _require_withdrawable(warehouse, _is_in(*delivery), withdrawn)
+        if delivery not in earlier:
+            fact.note(withdrawn=[*earlier, delivery])
         versions = staged(lookup(remaining, withdrawn.select(GRAIN).distinct(), GRAIN, "left_semi"))
         jobs = [
             partial(_correct_silver, warehouse.silver, _is_in(*delivery), versions),
@@ -74,6 +78,13 @@ def _is_in(source_system: str, landed_from: str, landed_before: str) -> Column:
     return (F.col("source_system") == source_system) & in_period
 
 
+def _require_withdrawable(warehouse: Warehouse, is_withdrawn: Column, withdrawn: DataFrame) -> None:
+    if not unmatched(warehouse.silver.read().where(is_withdrawn), withdrawn, VERSION).isEmpty():
+        raise ValueError("silver holds rows of the delivery that the history lacks; pass its feed")
+    if not lookup(waiting_sales(warehouse), withdrawn, VERSION, "left_semi").isEmpty():
+        raise ValueError("sales of the delivery are still stored under placeholder keys")
+
+
 def _correct_silver(silver: RunFolder, is_withdrawn: Column, versions: DataFrame) -> None:
     """In each run, the version that a withdrawn row had superseded takes its place."""
     for (run_no,) in silver.read().where(is_withdrawn).select("run_no").distinct().collect():

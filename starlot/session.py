@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # By default Spark starts a task of its own to list each folder, and the fact has one per date.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # A few rows may still go to many folders, and those are better written by all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A load compiles more than the default 100 classes, so each would be compiled again next time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than building the plan.

@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # The default local file system writes a checksum file beside each of the many small ones.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # Tiny inputs never repay the work of the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": (
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms4g"

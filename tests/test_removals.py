@@ -114,6 +114,8 @@ def test_withdrawal_restores_removes_and_keeps_later_rows(spark, warehouse):
 def test_interrupted_withdrawal_is_finished_and_restores_adopted_rows(spark, adopted, monkeypatch):
     feed = frame(spark, [delivered(1, 1, dealer_name="Wrong")])
     load_star(adopted, feed, "monday")
+    with pytest.raises(ValueError, match="history lacks"):
+        withdraw_delivery(adopted, "north", day(1), day(2))
 
     def publish_no_run(session, draft, path, publish=files.publish):
         if "run_no=" in path:
