@@ -74,7 +74,7 @@ def build_index(embeddings: DataFrame, sample_size: int = 32_768) -> MultiIndex:
 def list_length_for(index: MultiIndex, k: int, recall: float = 0.96, trials: int = 300) -> int:
     """How many entries a search must rank to find the share ``recall`` of the true ``k`` nearest.
 
-    This is measured against brute force, with up to ``trials`` of the index's own entries as queries.
+    This is measured against brute force, with up to ``trials`` of the index's entries as queries.
     The result is at least ``MIN_LIST_LENGTH``, as a shorter list would save next to nothing.
     """
     query_ids, units = _sample(index.entries, index.dimension, trials, "trials")
