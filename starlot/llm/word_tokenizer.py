@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from starlot.llm import batches
+from starlot.llm import batches, segments
 
 MAX_CACHE_BYTES = 64 << 20
 _BYTES_PER_CALL = 4 << 10
@@ -16,10 +16,8 @@ _BYTES_PER_CALL = 4 << 10
 class WordTokenizer:
     """Gives the ids that the library gives for a whole text, without special tokens.
 
-    The byte-level split never joins a space to what precedes it if a visible character stands on
-    either side of that space, nor a full stop or comma to a letter. Texts are cut there into words,
-    and the ids of the words seen so far are remembered. Any other kind of tokenizer is given each
-    text in one piece.
+    For the usual byte-level split, texts are cut into ``segments``, and the ids of those seen so
+    far are remembered. Any other kind of tokenizer is given each text in one piece.
     """
 
     def __init__(self, definition: str):
@@ -28,37 +26,22 @@ class WordTokenizer:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         split = tokenizer.pre_tokenizer
-        self._can_cut = (
+        can_cut = (
             isinstance(split, pre_tokenizers.ByteLevel)
             and split.use_regex
             and not split.add_prefix_space
             and tokenizer.normalizer is None
             and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
         )
+        self._cut = segments.cut if can_cut else segments.whole
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the offsets at which each text's begin."""
-        words, first_words = self._cut(texts)
-        numbered = words.dictionary_encode()
+        words = self._cut(texts)
+        numbered = words.values.dictionary_encode()
         ids = self._ids_of(numbered.dictionary).take(numbered.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
-
-    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of all ``texts``, and the offsets at which each text's begin."""
-        data = np.frombuffer(b"".join(texts.cast(pa.binary()).to_pylist()), np.uint8)
-        text_starts = batches.offsets(pc.binary_length(texts).to_numpy())
-        is_start = np.zeros(len(data) + 1, bool)
-        if self._can_cut:
-            visible = (data > ord(" ")) & (data <= ord("~"))
-            is_start[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-            stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-            is_start[stops + 1] = (data[stops] >= ord("a")) & (data[stops] <= ord("z"))
-        is_start[text_starts] = True
-        starts = np.flatnonzero(is_start)
-        buffers = pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)
-        words = pa.StringArray.from_buffers(len(starts) - 1, *buffers)
-        return words, np.searchsorted(starts, text_starts)
+        return ids.values.to_numpy(), ids.offsets.take(words.offsets).to_numpy()
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
