@@ -12,18 +12,16 @@ import heapq
 import json
 import zlib
 from array import array
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import count
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlot.llm import batches, corpus
+from starlot.llm import batches, corpus, segments
 from starlot.llm.corpus import let
 
 # The usual split of byte-level vocabularies: contractions, letters, digits, other signs, spaces.
@@ -33,6 +31,7 @@ BATCH_BYTES = 32 << 20
 MAX_FOLDED_BYTES = 256
 
 _PORTION_BYTES = 2 << 20
+_SPLIT_BYTES = 64 << 10
 _BUCKETS = 1 << 15
 _START_BITS = (MAX_FOLDED_BYTES + 1).bit_length()
 _NO_RANK = (1 << 31 - _START_BITS) - 1
@@ -64,10 +63,9 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
         raise ValueError(f"ranks must be below {_NO_RANK}")
 
     def number_words(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = regex.compile(pattern).findall
         for batch in incoming:
             for rows in batches.portions(batch["text"], BATCH_BYTES):
-                yield _as_numbered_words(batch[rows], split, ranks)
+                yield _as_numbered_words(batch[rows], pattern, ranks)
 
     def encode_words(rank_map: Column) -> Column:
         def rank_of(piece: Column) -> Column:
@@ -166,31 +164,50 @@ def _if(condition: Column, then: Column, otherwise: Column) -> Column:
     return F.call_function("if", condition, then, otherwise)
 
 
-def _as_numbered_words(
-    batch: pa.RecordBatch, split: Callable[[str], list[str]], ranks: Ranks
-) -> pa.RecordBatch:
+def _as_numbered_words(batch: pa.RecordBatch, pattern: str, ranks: Ranks) -> pa.RecordBatch:
     """One row: the batch's distinct words, and each document as the numbers of its words.
 
     The documents come in portions, so that Spark holds the tokens of only a few at a time.
     """
-    number_of = defaultdict(count().__next__)
-    numbers = [
-        np.fromiter(map(number_of.__getitem__, split(text)), np.int32)
-        for text in batches.each(batch["text"])
+    portions = [batch[rows] for rows in batches.portions(batch["text"], _PORTION_BYTES)]
+    cut = segments.cut if pattern == SPLIT_PATTERN else segments.whole
+    segmented = [cut(portion["text"]) for portion in portions]
+    numbered = pa.chunked_array([x.values for x in segmented]).dictionary_encode().combine_chunks()
+    words, numbers_by_segment = _split(numbered.dictionary, pattern)
+
+    documents, done = [], 0
+    for portion, texts in zip(portions, segmented):
+        numbers = numbers_by_segment.take(numbered.indices.slice(done, len(texts.values)))
+        by_text = pa.ListArray.from_arrays(numbers.offsets.take(texts.offsets), numbers.values)
+        fields = [portion["doc_id"], by_text]
+        documents.append(pa.StructArray.from_arrays(fields, ["doc_id", "word_numbers"]))
+        done += len(texts.values)
+
+    columns = [
+        pa.StructArray.from_arrays([words, _ids_of_long(words, ranks)], ["bytes", "ids"]),
+        batches.lists(pa.concat_arrays(documents), list(map(len, documents))),
     ]
-    distinct = [word.encode() for word in number_of]
-    long_ids = [_merge_long(x, ranks) if len(x) > MAX_FOLDED_BYTES else None for x in distinct]
-    words = pa.StructArray.from_arrays(
-        [pa.array(distinct, pa.binary()), pa.array(long_ids, pa.list_(pa.int32()))],
-        ["bytes", "ids"],
-    )
-    documents = pa.StructArray.from_arrays(
-        [batch["doc_id"], batches.lists(np.concatenate(numbers), list(map(len, numbers)))],
-        ["doc_id", "word_numbers"],
-    )
-    sizes = [rows.stop - rows.start for rows in batches.portions(batch["text"], _PORTION_BYTES)]
-    row = [batches.lists(x, [len(x)]) for x in (words, batches.lists(documents, sizes))]
-    return pa.record_batch(row, ["words", "portions"])
+    return pa.record_batch([batches.lists(x, [len(x)]) for x in columns], ["words", "portions"])
+
+
+def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, pa.ListArray]:
+    """The bytes of the distinct words in ``texts``, and each text as the numbers of its words."""
+    find = regex.compile(pattern).findall
+    parts = [texts[rows] for rows in batches.portions(texts, _SPLIT_BYTES)]
+    kind = pa.list_(pa.string())
+    found = [pa.array(list(map(find, part.to_pylist())), kind) for part in parts]
+    split = pa.chunked_array(found, kind).combine_chunks()
+    numbered = split.values.dictionary_encode()
+    numbers = pa.ListArray.from_arrays(split.offsets, numbered.indices)
+    return numbered.dictionary.cast(pa.binary()), numbers
+
+
+def _ids_of_long(words: pa.Array, ranks: Ranks) -> pa.Array:
+    """The ids of each word that is too long to fold, and null for the others."""
+    ids = [None] * len(words)
+    for at in pc.indices_nonzero(pc.greater(pc.binary_length(words), MAX_FOLDED_BYTES)).to_pylist():
+        ids[at] = _merge_long(words[at].as_py(), ranks)
+    return pa.array(ids, pa.list_(pa.int32()))
 
 
 def _merge_long(word: bytes, ranks: Ranks) -> list[int]:

@@ -2,11 +2,20 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from starlot.llm import bpe, queries
-from tests.llm.support import documents, frame, rows_of, unruly_documents, with_clashing_columns
+from tests.llm.support import (
+    documents,
+    frame,
+    prose,
+    rows_of,
+    unruly_documents,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, plan_of
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -55,6 +64,28 @@ def test_a_piece_may_outrank_its_parts_or_have_none(spark):
     assert_round_trip(spark, documents([*texts, "bbb", "bbbb"]), ranks)
 
 
+def test_trailing_spaces_are_one_word_and_empty_texts_need_no_words(spark):
+    ranks = {**BYTES, b"  ": 256}
+    assert_round_trip(spark, documents(["a  ", "b"] * 20), ranks)
+    assert_round_trip(spark, documents(["", None]), ranks)
+
+
+def test_another_pattern_may_join_what_the_usual_one_divides(spark):
+    encoded = bpe.encode(frame(spark, documents(["a b;a"])), {**BYTES, b"a ": 256}, "[^;]+|;")
+    assert encoded.first().token_ids == [256, *b"b;a"]
+
+
+def test_words_keep_their_numbers_across_the_portions_of_a_batch(monkeypatch):
+    monkeypatch.setattr(bpe, "_PORTION_BYTES", 300)
+    texts = [text for seed in range(20) for text in (prose(seed, 10 * seed), "")]
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    (row,) = bpe._as_numbered_words(batch, bpe.SPLIT_PATTERN, BYTES).to_pylist()
+    words = [word["bytes"].decode() for word in row["words"]]
+    found = [[words[n] for n in doc["word_numbers"]] for some in row["portions"] for doc in some]
+    assert len(row["portions"]) > 10 and len(set(words)) == len(words)
+    assert found == [regex.findall(bpe.SPLIT_PATTERN, text) for text in texts]
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(spark):
     with pytest.raises(Exception, match="not in the vocabulary"):
         spark.sql("SELECT array(1, 256) AS ids").select(bpe.decode("ids", BYTES)).collect()
