@@ -1,8 +1,8 @@
-"""MERGE for tables whose format has none, built from joins."""
+"""MERGE for tables whose format has none, built from joins and windows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +23,7 @@ def merge(
     update: Sequence[str] | None = None,
     version: Sequence[str] = (),
     null_safe: bool = False,
+    cluster_by: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """The rows of ``target`` after upserting ``source``, which has the same columns.
 
@@ -34,20 +35,25 @@ def merge(
     If one side is small, it is broadcast and the other is not shuffled at all. Otherwise each is
     shuffled once, apart from the rows of hot keys, which are merged separately. Both inputs are
     read more than once, so stage a source that is costly to compute.
+
+    ``cluster_by`` names SQL expressions over the keys, such as a table's partitions. Rows that are
+    equal in them then come in as few tasks as their size allows, so that writing them needs no
+    further shuffle. Large sides are matched and clustered by one and the same shuffle.
     """
     source = source.selectExpr(*[f"CAST(`{x}` AS {kind}) AS `{x}`" for x, kind in target.dtypes])
     if update is None:
         update = [name for name in target.columns if name not in on]
     rule = {"on": on, "update": update, "version": version, "null_safe": null_safe}
-    by_lookups, by_outer_join = partial(_by_lookups, **rule), partial(_by_outer_join, **rule)
+    rule["clusters"] = {name: F.expr(sql) for name, sql in (cluster_by or {}).items()}
+    by_lookups, by_window = partial(_by_lookups, **rule), partial(_by_window, **rule)
 
     if fits_broadcast(source) or _is_dwarfed(target, source):
         return by_lookups(target, source)
     hot = hot_keys(target.select(*on).union(source.select(*on)), on)
     if not hot:
-        return by_outer_join(target, source)
+        return by_window(target, source)
     is_hot = F.xxhash64(*on).isin(list(hot))
-    cold_rows = by_outer_join(target.where(~is_hot), source.where(~is_hot))
+    cold_rows = by_window(target.where(~is_hot), source.where(~is_hot))
     return cold_rows.union(by_lookups(target.where(is_hot), source.where(is_hot)))
 
 
@@ -64,10 +70,8 @@ def update_matched(
     offered = [F.expr(f"first(`{x}`) AS {_offered(x)}") for x in dict.fromkeys([*update, *version])]
     relevant = narrow_to_keys(source, target, on, null_safe=null_safe)
     offers = relevant.groupBy(*on).agg(F.expr("count(*) AS _offers"), *offered)
-    paired = _decide(lookup(target, offers, on, null_safe=null_safe), on, version)
-    return paired.selectExpr(
-        *[_offered_if("_accepted", x) if x in update else f"`{x}`" for x in target.columns]
-    )
+    paired = lookup(target, offers, on, null_safe=null_safe)
+    return _take_offers(paired, on, update, version).selectExpr(*_quoted(target.columns))
 
 
 def unmatched(
@@ -85,45 +89,50 @@ def _is_dwarfed(target: DataFrame, source: DataFrame) -> bool:
     return fits_broadcast(target) and 10 * size_in_bytes(target) < size_in_bytes(source)
 
 
-def _by_lookups(target: DataFrame, source: DataFrame, on, update, version, null_safe) -> DataFrame:
+def _by_lookups(
+    target: DataFrame, source: DataFrame, on, update, version, null_safe, clusters
+) -> DataFrame:
     updated = update_matched(target, source, on, update, version=version, null_safe=null_safe)
-    return updated.union(unmatched(source, target, on, null_safe=null_safe))
+    merged = updated.union(unmatched(source, target, on, null_safe=null_safe))
+    if not clusters:
+        return merged
+    clustered = merged.withColumns(clusters).hint("rebalance", *clusters)
+    return clustered.selectExpr(*_quoted(target.columns))
 
 
-def _by_outer_join(
-    target: DataFrame, source: DataFrame, on, update, version, null_safe
+def _by_window(
+    target: DataFrame, source: DataFrame, on, update, version, null_safe, clusters
 ) -> DataFrame:
-    # Counting a key's source rows and joining share one shuffle and sort, by hash and struct of
-    # the key. Structs take nulls as equal; flipping the hash on one side keeps null keys apart.
-    values = [name for name in target.columns if name not in on]
-    key_hash, key = F.xxhash64(*on), F.struct(*on).alias("_key")
+    # A join insists on being partitioned by all its keys. A window over both sides accepts ranges
+    # of its leading ones, which keep a cluster together and still divide a large one.
+    stored, offered = F.col("_stored"), list(dict.fromkeys([*update, *version]))
+    both = target.selectExpr("*", "true AS _stored").union(source.selectExpr("*", "false"))
+    both = both.withColumns({**clusters, "_hash": F.xxhash64(*on)})
+    if clusters:
+        both = both.repartitionByRange(*clusters, "_hash")
+    same_key = Window.partitionBy(*dict.fromkeys([*clusters, "_hash", *on]))
+    offer = F.when(~stored, F.struct(*[F.expr(f"`{x}` AS {_offered(x)}") for x in offered]))
     can_match = all_present(on) | F.lit(null_safe)
-    source_hash = F.when(can_match, key_hash).otherwise(F.bitwise_not(key_hash))
-    stored = target.select(key_hash.alias("_hash"), key, F.lit(True).alias("_stored"), *values)
-    offers = source.select(
-        source_hash.alias("_hash"), key, *[F.expr(f"`{x}` AS {_offered(x)}") for x in values]
-    ).withColumn("_offers", F.count("*").over(Window.partitionBy("_hash", "_key")))
-
-    paired = stored.join(offers, ["_hash", "_key"], "full").select("*", "_key.*")
-    final = [
-        _offered_if("_stored IS NULL OR _accepted" if name in update else "_stored IS NULL", name)
-        for name in values
-    ]
-    matches = paired.withColumn("_offers", F.expr("IF(_stored, _offers, NULL)"))
-    return _decide(matches, on, version).selectExpr("_key.*", *final).select(target.columns)
-
-
-def _decide(paired: DataFrame, on: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Add whether a stored row, paired with its number of source ``_offers``, has ``_accepted``."""
+    paired = both.select(
+        "*",
+        F.when(stored & can_match, F.count_if(~stored).over(same_key)).alias("_offers"),
+        F.first(offer, ignorenulls=True).over(same_key).alias("_offer"),
+        (F.max(stored).over(same_key) & can_match).alias("_known"),
+    )
+    staying = paired.where("_stored OR NOT _known").select("*", "_offer.*")
+    return _take_offers(staying, on, update, version).selectExpr(*_quoted(target.columns))
+
+
+def _take_offers(
+    paired: DataFrame, on: Sequence[str], update: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """Update each stored row that is paired with exactly one of the source's ``_offers``."""
     offered_version = ", ".join(f"{_offered(name)} AS `{name}`" for name in version)
     is_current = f"struct({offered_version}) >= struct({_listed(version)})" if version else "true"
     refusal = f"raise_error(concat('{AMBIGUOUS_MERGE}', to_json(struct({_listed(on)}))))"
     accepted = f"CASE WHEN _offers > 1 THEN {refusal} WHEN _offers = 1 THEN {is_current} END"
-    return paired.withColumn("_accepted", F.expr(accepted))
-
-
-def _offered_if(condition: str, name: str) -> str:
-    return f"IF({condition}, {_offered(name)}, `{name}`) AS `{name}`"
+    changed = {name: F.expr(f"IF(_accepted, {_offered(name)}, `{name}`)") for name in update}
+    return paired.withColumn("_accepted", F.expr(accepted)).withColumns(changed)
 
 
 def _offered(name: str) -> str:
@@ -131,4 +140,8 @@ def _offered(name: str) -> str:
 
 
 def _listed(names: Sequence[str]) -> str:
-    return ", ".join(f"`{name}`" for name in names)
+    return ", ".join(_quoted(names))
+
+
+def _quoted(names: Sequence[str]) -> list[str]:
+    return [f"`{name}`" for name in names]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,13 +76,14 @@ def merge_into_fact(
         # A look at the keys, which needs no shuffle, spares the dates that only gain rows.
         touched = lookup(fact.read(keyed), keyed, FACT_KEYS, "left_semi", null_safe=null_safe)
     source = written_in_run(keyed, notes["stamp"])
-    fact.update(touched, lambda stored: upsert_sales(stored, source, null_safe), **notes)
+    upsert = partial(upsert_sales, source=source, null_safe=null_safe, cluster_by=fact.levels)
+    fact.update(touched, upsert, clustered=True, **notes)
 
 
-def upsert_sales(stored: DataFrame, source: DataFrame, null_safe: bool = False) -> DataFrame:
+def upsert_sales(stored: DataFrame, source: DataFrame, **merge_options) -> DataFrame:
     """Fact rows after stamped ``source`` rows have replaced their older versions or been added."""
     update = [*MEASURES, *VERSION, "updated_in_run"]
-    return merge(stored, source, FACT_KEYS, update=update, version=VERSION, null_safe=null_safe)
+    return merge(stored, source, FACT_KEYS, update=update, version=VERSION, **merge_options)
 
 
 def replayable_source(bronze: DataFrame, dimensions: Dimensions) -> DataFrame:

@@ -62,7 +62,7 @@ class Table:
         self.file_format = file_format
         self.read_options = dict(read_options or {})
         self.write_options = dict(write_options or {})
-        self._levels = {level.name: level.sql for level in partition_by}
+        self.levels = {level.name: level.sql for level in partition_by}
         self._entry = name and CatalogName(
             spark, name, self.path, schema, file_format, self.read_options
         )
@@ -124,17 +124,23 @@ class Table:
         self.update(None, lambda _: rows, **notes)
 
     def update(
-        self, touched: DataFrame | None, change: Callable[[DataFrame], DataFrame], **notes
+        self,
+        touched: DataFrame | None,
+        change: Callable[[DataFrame], DataFrame],
+        *,
+        clustered: bool = False,
+        **notes,
     ) -> None:
         """Replace the rows of ``read(touched)`` by ``change(them)``, creating the table if need be.
 
         A row that the change gives to any other partition is added to what that partition holds.
+        If the change returns its rows ``clustered`` by ``levels``, they are not shuffled again.
         """
         base = self.current()
         rewritten = self._folders_holding(touched, base)
-        written = self._write(change(self._scan(base, rewritten)))
+        written = self._write(change(self._scan(base, rewritten)), clustered)
         folders = sorted(set(base.folders).difference(rewritten).union(written))
-        self._commit(base, folders, list(self._levels.values()), notes)
+        self._commit(base, folders, list(self.levels.values()), notes)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire."""
@@ -145,7 +151,7 @@ class Table:
             return version.folders
         steps = [
             f"concat('{name}=', coalesce(string({sql}), '{NULL_VALUE}'))"
-            for name, sql in self._levels.items()
+            for name, sql in self.levels.items()
         ]
         wanted = set(map(tuple, touched.selectExpr(*steps).distinct().collect()))
         return [x for x in version.folders if tuple(x.split("/")[-len(steps) :]) in wanted]
@@ -159,18 +165,18 @@ class Table:
         rows = reader.load(list(map(files.literal, folders)), self.file_format, self.schema)
         return rows.select(self.schema.names)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, clustered: bool) -> list[str]:
         rows, write_id = conform(rows, self.schema), f"w{uuid.uuid4().hex}"
-        if self._levels:
-            rows = rows.withColumns({name: F.expr(sql) for name, sql in self._levels.items()})
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in self.levels.items()})
+        if self.levels and not clustered:
             # Rebalancing gives each partition a few large files and spreads a hot one over tasks.
-            rows = rows.hint("rebalance", *self._levels)
-        writer = rows.write.partitionBy(*self._levels).options(**self.write_options)
+            rows = rows.hint("rebalance", *self.levels)
+        writer = rows.write.partitionBy(*self.levels).options(**self.write_options)
         writer.save(f"{self.path}/data/write={write_id}", self.file_format)
         return self._written(write_id)
 
     def _written(self, write_id: str) -> list[str]:
-        steps = [f"write={write_id}", *[f"{name}=*" for name in self._levels]]
+        steps = [f"write={write_id}", *[f"{name}=*" for name in self.levels]]
         return files.glob(self.spark, f"{self.path}/data", "/".join(steps))
 
     def _commit(
@@ -187,7 +193,7 @@ class Table:
 
     def _load(self, version_file: str) -> Version:
         version = Version(**json.loads(files.read_text(self.spark, version_file)))
-        if version.divided_by not in ([], list(self._levels.values())):
+        if version.divided_by not in ([], list(self.levels.values())):
             raise ValueError(f"{self.path} was created with the partitions {version.divided_by}")
         return version
 
@@ -195,10 +201,10 @@ class Table:
         return f"{self.path}/versions/{number:010d}.json"
 
     def _register(self, version: Version, previous: Version) -> None:
-        if not self._levels:
+        if not self.levels:
             self._entry.point_table(version.folders[0])
         elif not version.divided_by:
             self._entry.point_view_at_adopted(version.folders[0])
         else:
-            columns = [name for name in self._levels if name in self.schema.names]
+            columns = [name for name in self.levels if name in self.schema.names]
             self._entry.point_view(columns, version.folders, previous.folders)

@@ -91,9 +91,10 @@ def merge_row_by_row(target, source, null_safe):
     return merged
 
 
+@pytest.mark.parametrize("cluster_by", [None, {"a": "a", "bucket": "length(b)"}])
 @pytest.mark.parametrize("hot_rows", [0, 4000])
 @pytest.mark.parametrize("null_safe", [False, True])
-def test_merge_equals_merging_row_by_row(each_spark, null_safe, hot_rows):
+def test_merge_equals_merging_row_by_row(each_spark, null_safe, hot_rows, cluster_by):
     chance = random.Random(3)
     keys = [(a, b) for a in [None, *range(8)] for b in [None, "", "x", "X"]]
     stored_keys = chance.choices(keys, k=40) + [(1, "x"), (None, "x")] * hot_rows
@@ -102,7 +103,8 @@ def test_merge_equals_merging_row_by_row(each_spark, null_safe, hot_rows):
     source = [(*key, 2, chance.choice(["new", None]), "source") for key in offered_keys]
 
     rule = {"update": ["version", "value"], "version": ["version"], "null_safe": null_safe}
-    merged = merge(rows_of(each_spark, target), rows_of(each_spark, source), KEY, **rule)
+    sides = rows_of(each_spark, target), rows_of(each_spark, source)
+    merged = merge(*sides, KEY, cluster_by=cluster_by, **rule)
     assert_same_rows(merged.collect(), merge_row_by_row(target, source, null_safe))
 
 
@@ -118,12 +120,24 @@ def test_small_source_is_merged_without_sorting_the_target(spark):
     updated = merge(target, staged(target.limit(3)), ["id"])
     assert updated.selectExpr("sum(value)").collect() == target.selectExpr("sum(value)").collect()
     assert "SortMergeJoin LeftOuter" not in plan_of(updated)
-    assert "FullOuter" not in plan_of(updated)
+    assert "Window" not in plan_of(updated)
 
 
-def test_two_large_sides_are_shuffled_once_each(wide_spark):
+def test_two_large_sides_share_one_shuffle(wide_spark):
     target, source = (wide_spark.range(x, 999).selectExpr("id", "id AS value") for x in (0, 5))
-    assert plan_of(merge(target, source, ["id"])).count(") Exchange") == 2
+    assert plan_of(merge(target, source, ["id"])).count(") Exchange") == 1
+
+
+@pytest.mark.parametrize("within_day", [{}, {"bucket": "pmod(id, 2)"}])
+def test_one_shuffle_both_merges_and_clusters_and_divides_a_hot_cluster(wide_spark, within_day):
+    day = "IF(id % 3 = 0, 7, id % 100) AS day"
+    target, source = (wide_spark.range(x, 30_000).selectExpr(day, "id", f"{x} n") for x in (0, 9))
+    merged = merge(target, source, ["id", "day"], cluster_by={"day": "day", **within_day})
+    assert plan_of(merged).count(") Exchange") == 1
+    assert largest_share(merged) < 1 / 6
+    files = set(values(merged.selectExpr("spark_partition_id()", "day", *within_day.values())))
+    # Each of the 15 borders between partitions divides at most one cluster.
+    assert len(files) <= len({file[1:] for file in files}) + 15
 
 
 def test_star_lookup_samples_once_and_lets_a_filter_reach_the_fact(wide_spark, monkeypatch):
