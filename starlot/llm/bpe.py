@@ -65,7 +65,10 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     def number_words(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in incoming:
             for rows in batches.portions(batch["text"], BATCH_BYTES):
-                yield _as_numbered_words(batch[rows], pattern, ranks)
+                numbered = _as_numbered_words(batch[rows], pattern, ranks)
+                # Arrow would otherwise keep its working memory all the while that Spark folds.
+                pa.default_memory_pool().release_unused()
+                yield numbered
 
     def encode_words(rank_map: Column) -> Column:
         def rank_of(piece: Column) -> Column:
