@@ -4,13 +4,11 @@ After Sánchez and Batet, "C-sanitized: a privacy model for document redaction a
 (2016). An entity ``c`` carries the information ``-log p(c)``. A term ``t`` reveals the share
 ``log(p(c | t) / p(c)) / -log p(c)`` of it, its *disclosure*, which is 1 if ``t`` never occurs
 without ``c``. The probabilities are shares of all documents, and a term occurs with an entity if it
-stands near it, so the pairs grow with the mentions and not with their square.
+stands anywhere in the same document.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -27,7 +25,7 @@ from starlot.scratch import staged
 TERM = r"[\p{L}\p{M}\p{N}]+"
 REMOVED = "[REMOVED]"
 
-_MENTION = pa.struct({"entity": pa.string(), "terms": pa.list_(pa.string())})
+_MENTIONS = pa.struct({"entities": pa.list_(pa.string()), "covered": pa.list_(pa.string())})
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _OUTCOME = pa.struct({"spans": pa.list_(_SPAN), "safe_text": pa.string()})
 
@@ -47,10 +45,8 @@ class Policy:
     """A term above this is generalised, or removed if its broader term is above it too."""
     broader: Callable[[Column], Column] = truncated
     """The generalisation of a lower-case term, or null if it has none; a taxonomy, for example."""
-    window: int = 10
-    """How many terms on either side of an entity count as near it."""
     min_texts: int = 2
-    """In how many different texts a term must stand near an entity. Copies are no evidence."""
+    """In how many different texts a term must occur with an entity. Copies are no evidence."""
     everywhere: bool = False
     """Whether to treat revealing terms also in documents that name no protected entity."""
 
@@ -78,28 +74,42 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Each lower-case ``term`` above the threshold, with its ``disclosure`` and ``replacement``."""
+    """Each lower-case ``term`` above the threshold, with its ``disclosure`` and ``replacement``.
+
+    A term that only ever stands inside entities is hidden with them and is not listed.
+    """
     mentions = staged(_mentions(docs, policy))
-    pairs = staged(
-        mentions.select("entity", "text_hash", _with_broader(F.col("terms"), policy))
-        .groupBy("entity", "term")
+    entities = staged(_recurring_entities(mentions, policy))
+    hashed = docs.select(corpus.text_hash().alias("text_hash"), "text")
+    holders = corpus.screen(hashed, entities, ["text_hash"]).where("may_match")
+    held = staged(holders.select("text_hash", _with_broader(_terms(), policy)))
+
+    occurrences = docs.select(_with_broader(_terms(), policy))
+    candidates = corpus.screen(occurrences, held, ["term"]).where("may_match")
+    term_counts = candidates.groupBy("term").agg(F.count("*").alias("n_term"))
+    term_counts = staged(term_counts.where(F.col("n_term") >= policy.min_texts))
+    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
+
+    def disclosure(n_both: str) -> Column:
+        return 1 + F.try_divide(F.log(F.col(n_both) / F.col("n_term")), information)
+
+    # A pair is not formed if the term could not pass even by being in all the entity's documents.
+    counted = lookup(held, term_counts, ["term"], "inner")
+    pairs = (
+        lookup(counted, entities, ["text_hash"], "inner", skewed_like=held)
+        .where(disclosure("n_entity") > policy.max_disclosure)
+        .groupBy("entity", "n_entity", "term", "n_term")
         .agg(F.count("*").alias("n_both"), F.count_distinct("text_hash").alias("n_texts"))
         .where(F.col("n_texts") >= policy.min_texts)
     )
-    occurrences = docs.select(_with_broader(_terms(), policy))
-    candidates = corpus.screen(occurrences, pairs, ["term"]).where("may_match")
-    term_counts = staged(candidates.groupBy("term").agg(F.count("*").alias("n_term")))
-    entity_counts = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    counted = lookup(pairs, term_counts, ["term"], "inner")
-    counted = lookup(counted, entity_counts, ["entity"], "inner", skewed_like=pairs)
-
-    information = F.log(F.lit(docs.count()) / F.col("n_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("n_both") / F.col("n_term")), information)
-    greatest = counted.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    greatest = pairs.groupBy("term", "n_term").agg(F.max(disclosure("n_both")).alias("disclosure"))
     risky = staged(greatest.where(F.col("disclosure") > policy.max_disclosure))
 
+    covered = mentions.select(F.explode("covered").alias("term"))
+    covered = covered.groupBy("term").agg(F.count("*").alias("n_term"))
+    exposed = risky.join(covered, ["term", "n_term"], "left_anti")
     unsafe = risky.selectExpr("term AS broader", "true AS is_unsafe")
-    widened = risky.withColumn("broader", policy.broader(F.col("term")))
+    widened = exposed.withColumn("broader", policy.broader(F.col("term")))
     widened = lookup(widened, unsafe, ["broader"])
     replacement = F.coalesce(F.when(F.isnull("is_unsafe"), F.col("broader")), F.lit(REMOVED))
     return widened.select("term", "disclosure", replacement.alias("replacement"))
@@ -138,17 +148,37 @@ def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """One row per document and ``entity`` in it, with the distinct ``terms`` near the entity."""
-    protected, window = tuple(policy.protected), policy.window
+    """Per document, its distinct ``entities`` and the ``covered`` terms found only inside them."""
+    protected = tuple(policy.protected)
 
-    @F.arrow_udf("array<struct<entity string, terms array<string>>>")
+    @F.arrow_udf("entities array<string>, covered array<string>")
     def mentions(texts: pa.Array) -> pa.Array:
-        found = [list(_neighbourhoods(text, protected, window)) for text in batches.each(texts)]
-        return pa.array(found, pa.list_(_MENTION))
+        return pa.array([_mentioned(text, protected) for text in batches.each(texts)], _MENTIONS)
 
     suspects = docs.where(_may_name_entity(corpus.text(), policy))
     found = suspects.select(*corpus.key(), mentions(corpus.text()).alias("mentions"))
-    return found.select("text_hash", F.inline_outer("mentions")).where("entity IS NOT NULL")
+    return found.select("text_hash", "mentions.*")
+
+
+def _recurring_entities(mentions: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``entity`` in enough texts, with its ``n_entity`` documents, once per ``text_hash``.
+
+    Entities in the very same texts are revealed by the same terms, so they become one. A recurring
+    list of addresses is thereby paired with its terms once, and not once per address.
+    """
+    named = mentions.select("text_hash", F.explode("entities").alias("name"))
+    named = staged(named.groupBy("name", "text_hash").count())
+    recurring = staged(
+        named.groupBy("name")
+        .agg(
+            F.bit_xor("text_hash").alias("entity"),
+            F.sum("count").alias("n_entity"),
+            F.count("*").alias("n_texts"),
+        )
+        .where(F.col("n_texts") >= policy.min_texts)
+    )
+    found = lookup(named, recurring, ["name"], "inner")
+    return found.select("text_hash", "entity", "n_entity").distinct()
 
 
 def _may_name_entity(text: Column, policy: Policy) -> Column:
@@ -181,17 +211,12 @@ def _terms_outside(text: str, entities: Sequence[Span]) -> Iterator[regex.Match]
         done = max(done, end)
 
 
-def _neighbourhoods(
-    text: str, protected: Sequence[str], window: int
-) -> Iterator[tuple[str, list[str]]]:
-    if entities := _entities(text, protected):
-        terms = [(match.start(), match[0]) for match in _terms_outside(text, entities)]
-        near = defaultdict(set)
-        for span in entities:
-            place = bisect_left(terms, (span.start,))
-            around = terms[max(place - window, 0) : place + window]
-            near[personal_data.identity(text, span)].update(term.lower() for _, term in around)
-        yield from ((entity, sorted(terms)) for entity, terms in near.items())
+def _mentioned(text: str, protected: Sequence[str]) -> tuple[list[str], list[str]]:
+    entities = _entities(text, protected)
+    inside = " ".join(text[span.start : span.end] for span in entities)
+    if covered := {term.lower() for term in regex.findall(TERM, inside)}:
+        covered.difference_update(match[0].lower() for match in _terms_outside(text, entities))
+    return sorted({personal_data.identity(text, span) for span in entities}), sorted(covered)
 
 
 def _treat(

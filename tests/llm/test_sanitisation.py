@@ -85,6 +85,20 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(each_spark):
     ]
 
 
+def test_a_term_reveals_an_entity_from_hundreds_of_words_away(spark):
+    filler = "ask at home " * 200
+    texts = [f"Lindqvist {filler}ann@x.org", f"ann@x.org {filler}Lindqvist"]
+    assert sanitised(spark, texts) == [f"li* {filler}[EMAIL]", f"[EMAIL] {filler}li*"]
+
+
+def test_every_document_with_both_term_and_entity_counts(spark):
+    both, filler = "zyx@x.org bo@x.org", "ask at home " * 200
+    texts = [f"Zyx {both}", f"{both} Zyx", *[f"Zyx {filler}{both}"] * 7, both, "Zyx"]
+    terms = sanitisation.revealing_terms(frame(spark, documents([*texts, *ORDINARY])))
+    disclosure = 1 + math.log(10 / 11) / math.log(51 / 10)
+    assert_same_rows(terms.collect(), [("zyx", disclosure, "[REMOVED]")])
+
+
 def test_copies_are_no_evidence_and_overlapping_entities_are_hidden_whole(spark):
     texts = ["Zyx +1 10.20.30.40 55 Quorn"] * 3
     assert sanitised(spark, texts) == ["Zyx [PHONE] Quorn"] * 3
