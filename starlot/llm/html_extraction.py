@@ -5,6 +5,10 @@ equally often as each other on every page of a host form a class. A class that i
 markup, keeps its order and nests with the others is part of the template. The gaps between template
 tokens are slots, and the pages vote on the element whose slots hold their own text.
 
+Frequency is measured within a *layout*. The widest is the host. Pages that share a tag too rare for
+their layout's template form a narrower layout, in which the deduction is repeated, until no such
+tag is left. A layout is named by its host and these tags: ``<host>/<pages>:<role>/...``.
+
 An occurrence vector is never built: it is compared by a hash that is summed up page by page. So a
 host with a third of all pages is spread over as many tasks as any other third.
 """
@@ -13,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,13 +39,16 @@ _OUTLINE_COLUMNS = ("roles", "kinds", "ends", "chars")
 _TALLY = pa.struct({"role": pa.int64(), "n": pa.int32(), "first": pa.int32()})
 _OUTLINES = pa.schema(
     {
-        "host": pa.string(),
+        "layout": pa.string(),
         "roles": pa.list_(pa.int64()),
         **dict.fromkeys(_OUTLINE_COLUMNS[1:], pa.list_(pa.int32())),
         "tallies": pa.list_(_TALLY),
     }
 )
-_VERDICTS = pa.schema({"host": pa.string(), "name": pa.int64(), "main_role": pa.int64()})
+_VERDICTS = pa.schema(
+    {"layout": pa.string(), "name": pa.int64(), "verdict": pa.string(), "main_role": pa.int64()}
+)
+_CLASSES = "array<struct<roles array<long>, pages long, main_roles array<long>>>"
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -58,78 +66,162 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     templates = staged(deduce_templates(pages)) if templates is None else templates
 
     @F.arrow_udf("string")
-    def main_text(htmls: pa.Array, hosts: pa.Array, classes: pa.Array) -> pa.Array:
+    def main_text(htmls: pa.Array, names: pa.Array, classes: pa.Array) -> pa.Array:
         def of_page(html: str, template: Template) -> bytes:
             outline, texts = html_tokens.tokenize(html)
             return "\n".join(texts[at] for at in template.main_texts(outline)).encode()
 
-        return pa.array(map(of_page, batches.each(htmls), _templates(hosts, classes)), pa.string())
+        return pa.array(map(of_page, batches.each(htmls), _templates(names, classes)), pa.string())
 
-    rows = lookup(pages.select("page_id", "url", _host(), _html()), templates, ["host"])
-    texts = rows.select("page_id", "url", main_text("html", "host", "classes").alias("text"))
+    rows = _with_layout(pages.select("page_id", "url", _host(), _html()), templates)
+    rows = lookup(rows, templates.drop("host"), ["layout"])
+    texts = rows.select("page_id", "url", main_text("html", "layout", "classes").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its valid ``classes`` of (roles, pages, main_roles).
+    """Each ``host`` and ``layout`` with its valid ``classes`` of (roles, pages, main_roles).
 
-    A class must occur on two pages and on ``MIN_PAGE_SHARE`` of them, so that a template has at
-    most five times the tokens of the host's average page. It may misfit on ``MAX_MISFIT_SHARE``.
+    A class must occur on two pages and on ``MIN_PAGE_SHARE`` of a layout, which so adds at most
+    five times the tokens of its average page to the template of the next wider one. A class may
+    misfit on ``MAX_MISFIT_SHARE``. A narrower layout counts if its pages agree on a main slot.
     """
-    hosted = pages.select(_host(), _html()).where("host IS NOT NULL")
+    hosted = pages.select(_host().alias("layout"), _html()).where("layout IS NOT NULL")
     outlines = hosted.mapInArrow(_outline_pages, from_arrow_schema(_OUTLINES))
     outlines = staged(outlines.withColumn("page_no", F.monotonically_increasing_id()))
-    classes = staged(_equivalence_classes(outlines))
-
-    drafts = staged(_per_host(classes, "roles", "pages"))
-    tried = lookup(outlines.select("host", *_OUTLINE_COLUMNS), drafts, ["host"], "inner")
-    verdicts = (
-        tried.mapInArrow(_try_drafts, from_arrow_schema(_VERDICTS))
-        .groupBy("host", "name", "main_role")
-        .count()
-        .groupBy("host", "name")
-        .agg(
-            F.expr("sum(count) FILTER (WHERE main_role IS NULL) misfits"),
-            F.expr("collect_list((main_role, count)) FILTER (WHERE main_role IS NOT NULL) votes"),
+    layouts = outlines.groupBy("layout").agg(F.count("*").alias("layout_pages"))
+    layouts = staged(layouts.withColumn("inherited", F.array().cast(_CLASSES)))
+
+    host, found = F.substring_index("layout", "/", 1), []
+    counts = (F.col("layout") == host) | F.exists("classes", lambda x: F.size(x.main_roles) > 0)
+    while True:
+        tokens = staged(_recurring_tokens(outlines, layouts))
+        added = _valid_classes(outlines, layouts, staged(_equivalence_classes(tokens)))
+        templates = staged(
+            layouts.join(added.where(counts), "layout", "left").selectExpr(
+                "layout",
+                "coalesce(concat(classes, inherited), inherited) AS classes",
+                "classes IS NOT NULL AS is_new",
+            )
         )
-    )
-    valid = (
-        classes.join(verdicts, ["host", "name"], "left")
-        .where(F.coalesce("misfits", F.lit(0)) <= MAX_MISFIT_SHARE * F.col("pages"))
-        .withColumn("main_roles", F.expr("filter(votes, vote -> 2 * vote.count > pages).main_role"))
-    )
-    return _per_host(valid, "roles", "pages", "main_roles")
+        found.append(templates.where("is_new").select(host.alias("host"), "layout", "classes"))
+        rare_tags = tokens.where(~F.col("is_frequent") & (F.col("kind") >= html_tokens.BLOCK))
+        if rare_tags.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        outlines, layouts = _narrower_layouts(outlines, templates, rare_tags)
 
 
-def _equivalence_classes(outlines: DataFrame) -> DataFrame:
-    """The frequent classes of each host. One without markup is a copied passage, not template."""
+def _recurring_tokens(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each ``role`` on two or more pages of a layout, with the hash of its occurrence vector."""
     tokens = (
-        outlines.select("host", "page_no", "kinds", F.inline("tallies"))
-        .groupBy("host", "role")
+        outlines.select("layout", "page_no", "kinds", F.inline("tallies"))
+        .groupBy("layout", "role")
         .agg(
             F.count("*").alias("pages"),
             F.bit_xor(F.xxhash64("page_no", "n")).alias("vector"),
             F.sum("first").alias("order"),
-            F.bool_or(F.expr("kinds[first]") != html_tokens.TEXT).alias("is_markup"),
+            F.max(F.expr("kinds[first]")).alias("kind"),
         )
         .where("pages > 1")
     )
-    host_sizes = staged(outlines.groupBy("host").agg(F.count("*").alias("host_pages")))
+    sized = lookup(tokens, layouts.drop("inherited"), ["layout"], "inner", skewed_like=outlines)
+    return sized.withColumn("is_frequent", F.col("pages") >= MIN_PAGE_SHARE * F.col("layout_pages"))
+
+
+def _equivalence_classes(tokens: DataFrame) -> DataFrame:
+    """The frequent classes of each layout. One without markup is a copied passage, not template."""
     return (
-        lookup(tokens, host_sizes, ["host"], "inner", skewed_like=outlines)
-        .where(F.col("pages") >= MIN_PAGE_SHARE * F.col("host_pages"))
-        .groupBy("host", "pages", "vector")
+        tokens.where("is_frequent")
+        .groupBy("layout", "pages", "vector")
         .agg(
             F.sort_array(F.collect_list(F.struct("order", "role")))["role"].alias("roles"),
-            F.bool_or("is_markup").alias("has_markup"),
+            F.bool_or(F.col("kind") != html_tokens.TEXT).alias("has_markup"),
         )
         .where("has_markup")
-        .selectExpr("host", "roles[0] AS name", "roles", "pages")
+        .selectExpr("layout", "roles[0] AS name", "roles", "pages")
     )
 
 
-def _per_host(classes: DataFrame, *columns: str) -> DataFrame:
-    return classes.groupBy("host").agg(F.collect_list(F.struct(*columns)).alias("classes"))
+def _valid_classes(outlines: DataFrame, layouts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Per layout, the ``classes`` that fit its pages and are no copied article."""
+    drafts = staged(_per_layout(classes, "roles", "pages").join(layouts, "layout"))
+    tried = lookup(outlines.select("layout", *_OUTLINE_COLUMNS), drafts, ["layout"], "inner")
+    verdicts = (
+        tried.mapInArrow(_try_drafts, from_arrow_schema(_VERDICTS))
+        .groupBy(*_VERDICTS.names)
+        .count()
+        .groupBy("layout", "name")
+        .agg(
+            F.expr("sum(count) FILTER (WHERE verdict = 'misfit') misfits"),
+            F.expr("sum(count) FILTER (WHERE verdict = 'copy') copies"),
+            F.expr("collect_list((main_role, count)) FILTER (WHERE verdict = 'vote') votes"),
+        )
+    )
+    valid = (
+        classes.join(verdicts, ["layout", "name"], "left")
+        .where(F.coalesce("misfits", F.lit(0)) <= MAX_MISFIT_SHARE * F.col("pages"))
+        .where("2 * coalesce(copies, 0) <= pages")
+        .withColumn("main_roles", F.expr("filter(votes, vote -> 2 * vote.count > pages).main_role"))
+    )
+    return _per_layout(valid, "roles", "pages", "main_roles")
+
+
+def _per_layout(classes: DataFrame, *columns: str) -> DataFrame:
+    return classes.groupBy("layout").agg(F.collect_list(F.struct(*columns)).alias("classes"))
+
+
+def _narrower_layouts(
+    outlines: DataFrame, templates: DataFrame, rare_tags: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The pages with ``rare_tags``, each moved to the layout of its commonest, and those layouts.
+
+    Inside a main slot only containers count: a list or a quotation belongs to the article.
+    """
+    mains = templates.selectExpr("layout", "flatten(array_compact(classes.main_roles)) AS mains")
+    slots = """array_compact(transform(roles, (role, at) ->
+        if(array_contains(mains, role), named_struct('start', at, 'stop', ends[at]), NULL)))"""
+    tags = F.expr(
+        f"""aggregate(array(), {slots}, (slots, unused) -> slots, slots -> filter(tallies, tag ->
+            kinds[tag.first] >= {html_tokens.CONTAINER} OR kinds[tag.first] >= {html_tokens.BLOCK}
+            AND NOT exists(slots, slot -> tag.first > slot.start AND tag.first < slot.stop)))"""
+    )
+    tagged = lookup(outlines, mains, ["layout"])
+    tagged = tagged.select("layout", "page_no", F.explode(tags["role"]).alias("role"))
+    narrower = F.format_string("%s/%016x:%016x", "layout", "pages", "role")
+    moves = staged(
+        lookup(tagged, rare_tags.select("layout", "role", "pages"), ["layout", "role"], "inner")
+        .groupBy("layout", "page_no")
+        .agg(F.max(narrower).alias("narrower"))
+    )
+    moved = outlines.drop("layout").join(moves.drop("layout"), "page_no")
+    sizes = lookup(moves.groupBy("layout", "narrower").count(), templates, ["layout"])
+    layouts = sizes.selectExpr("narrower layout", "count layout_pages", "classes inherited")
+    return staged(moved.withColumnRenamed("narrower", "layout")), staged(layouts)
+
+
+def _with_layout(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the ``layout`` whose tags the page has. Only pages of hosts with several are read."""
+    narrower = templates.where("layout != host")
+    if narrower.isEmpty():
+        return pages.withColumn("layout", F.col("host"))
+
+    @F.arrow_udf("string")
+    def choose(htmls: pa.Array, choices: pa.Array) -> pa.Array:
+        return pa.array(map(_layout_of, batches.each(htmls), batches.each(choices)), pa.string())
+
+    choices = staged(narrower.groupBy("host").agg(F.collect_list("layout").alias("choices")))
+    chosen = choose(F.when(F.isnotnull("choices"), F.col("html")), "choices")
+    return lookup(pages, choices, ["host"]).withColumn("layout", F.coalesce(chosen, "host"))
+
+
+def _layout_of(html: str | None, choices: list[str] | None) -> str | None:
+    """Of the layouts whose tags the page has, the greatest name: commonest tags, then narrowest."""
+    roles = set(html_tokens.tokenize(html or "")[0].roles)
+
+    def fits(layout: str) -> bool:
+        return all(int(tag.split(":")[1], 16) in roles for tag in layout.split("/")[1:])
+
+    return max(filter(fits, choices or ()), default=None)
 
 
 def _host() -> Column:
@@ -142,11 +234,11 @@ def _html() -> Column:
 
 
 def _outline_pages(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def of_page(host: str, html: str) -> dict:
+    def of_page(layout: str, html: str) -> dict:
         outline, _ = html_tokens.tokenize(html)
         first = {role: at for at, role in reversed(list(enumerate(outline.roles)))}
         tallies = [(role, n, first[role]) for role, n in Counter(outline.roles).items()]
-        return {"host": host, **vars(outline), "tallies": tallies}
+        return {"layout": layout, **vars(outline), "tallies": tallies}
 
     for batch in incoming:
         for rows in batches.portions(batch["html"], _HTML_BYTES_AT_ONCE):
@@ -155,21 +247,23 @@ def _outline_pages(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _try_drafts(incoming: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row without a ``main_role`` for each misfit of a class, and one with it for each vote."""
+    """A row for each page on which a class is a misfit, is a copy, or gets the page's vote."""
     for batch in incoming:
         outlines = map(Outline, *[batches.each(batch[name]) for name in _OUTLINE_COLUMNS])
-        drafts, verdicts = _templates(batch["host"], batch["classes"]), []
-        for host, page, draft in zip(batch["host"].to_pylist(), outlines, drafts):
-            verdicts += [{"host": host, "name": name} for name in draft.misfits(page)]
+        templates = [_templates(batch["layout"], batch[x]) for x in ("classes", "inherited")]
+        verdicts = []
+        for layout, page, draft, wider in zip(batch["layout"].to_pylist(), outlines, *templates):
+            verdicts += [(layout, name, "misfit", None) for name in draft.misfits(page)]
+            verdicts += [(layout, name, "copy", None) for name in draft.copies(page, wider)]
             if vote := draft.vote(page):
-                verdicts.append({"host": host, "name": vote[0], "main_role": vote[1]})
-        yield pa.RecordBatch.from_pylist(verdicts, _VERDICTS)
+                verdicts.append((layout, vote[0], "vote", vote[1]))
+        yield pa.RecordBatch.from_struct_array(pa.array(verdicts, pa.struct(_VERDICTS)))
 
 
-def _templates(hosts: pa.Array, classes: pa.Array) -> Iterator[Template]:
-    """The template of each row, built once per host."""
+def _templates(layouts: pa.Array, classes: pa.Array) -> Iterator[Template]:
+    """The template of each row, built once per layout."""
     built = {}
-    for row, host in enumerate(hosts.to_pylist()):
-        if host not in built:
-            built[host] = Template(classes[row].as_py())
-        yield built[host]
+    for row, layout in enumerate(layouts.to_pylist()):
+        if layout not in built:
+            built[layout] = Template(classes[row].as_py())
+        yield built[layout]

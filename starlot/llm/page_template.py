@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate
 
@@ -41,6 +42,15 @@ class Template:
                 expected[name] = place + 1
         return misfits | expected.keys()
 
+    def copies(self, page: Outline, wider: Template) -> list[int]:
+        """The classes that are most of the article, if a ``wider`` template knows where that is."""
+        if wider._main_roles.isdisjoint(page.roles):
+            return []
+        chars = Counter()
+        for at in wider.main_texts(page):
+            chars[self._place_of.get(page.roles[at], [None])[0]] += page.chars[at]
+        return [name for name, n in chars.items() if name is not None and 2 * n > chars.total()]
+
     def vote(self, page: Outline) -> tuple[int, int] | None:
         """The class and role of the element with this page's own text, unless it is mostly copy."""
         own = self._own_chars(page)

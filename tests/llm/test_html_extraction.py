@@ -62,6 +62,28 @@ def test_a_template_is_deduced_without_any_hint_in_the_markup(each_spark):
     assert extracted(each_spark, sites) == ["\n".join(blocks) for blocks in stories]
 
 
+def test_each_of_six_equally_common_layouts_gets_its_template(each_spark):
+    # The strip is commoner than any layout and cuts across them all.
+    pages = [
+        "<div class=strip>Open late.</div>" * (seed < 12)
+        + f"<div class={name}>{unlabelled_page(seed)}</div>"
+        for seed, name in enumerate("uvwxyz" * 11)
+    ]
+    expected = ["\n".join(story(seed)) for seed in range(66)]
+    assert extracted(each_spark, {"//a.example": pages}) == expected
+
+
+def test_a_small_section_gets_its_template_but_rare_copies_and_quotations_stay(spark):
+    pages = [unlabelled_page(seed) for seed in range(40)]
+    stories = [story(seed) for seed in range(40)]
+    pages[:6] = [f"<div class=sport>{page}</div>" for page in pages[:6]]
+    for seed, told, tag in [(6, 6, "table"), (7, 6, "table"), (8, 8, "pre"), (9, 9, "pre")]:
+        title, first, *rest = story(told)
+        pages[seed] = unlabelled_page(seed, [title, f"{first}<{tag}>As was said.</{tag}>", *rest])
+        stories[seed] = [title, first, "As was said.", *rest]
+    assert extracted(spark, {"//a.example": pages}) == ["\n".join(x) for x in stories]
+
+
 def test_copies_near_copies_and_hostless_pages_keep_their_text(spark):
     def page(blocks):
         return f"<nav>Home</nav><div class=post><h1>{'</h1><p>'.join(blocks[:2])}<p>{blocks[2]}"
