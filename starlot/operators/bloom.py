@@ -20,6 +20,8 @@ WORDS = [f"word_{index}" for index in range(4)]
 BLOCKS = struct(block=LONG, **dict.fromkeys(WORDS, LONG))
 # With two bits set in each of four words, about 0.15% of absent keys pass.
 BITS_PER_KEY = 16
+# 32 MB of bits. With more keys than it is made for, a filter only lets more rows through.
+MAX_BROADCAST_BLOCKS = 1 << 20
 
 
 def blocks_needed(key_count: int) -> int:
@@ -39,9 +41,34 @@ def probe(
 
     ``rows`` should hold each key once; hashing then spreads them evenly over the blocks.
     """
-    paired = rows.withColumn("block", _block(keys, block_count)).join(blocks, "block", "left")
-    all_set = all_of(F.col(word).bitwiseAND(bits) == bits for word, bits in _bits(keys).items())
-    return paired.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(alias))
+    own = {name: f"_{name}" for name in BLOCKS.names}
+    in_block = _block(keys, block_count) == F.col(own["block"])
+    paired = rows.join(blocks.withColumnsRenamed(own), in_block, "left")
+    all_set = all_of(F.col(own[x]).bitwiseAND(bits) == bits for x, bits in _bits(keys).items())
+    return paired.withColumn(alias, F.coalesce(all_set, F.lit(False))).drop(*own.values())
+
+
+def split(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among the stored ``wanted`` keys (nulls equal), and all others.
+
+    Rows with equal keys stay together. None is shuffled, but each part reads all of ``rows``.
+    """
+    # Equal values of different types hash differently, so the wanted key is hashed as the rows'.
+    key = [F.col(name).try_cast(rows.schema[name].dataType) for name in on]
+    return split_by_hashes(rows, wanted.select(F.xxhash64(*key)), on)
+
+
+def split_by_hashes(
+    rows: DataFrame, hashes: DataFrame, on: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Like ``split``, given a single column with the ``xxhash64`` of each wanted key."""
+    if not (key_count := hashes.count()):
+        return rows.limit(0), rows
+    key, block_count = "_key_hash", min(blocks_needed(key_count), MAX_BROADCAST_BLOCKS)
+    blocks = F.broadcast(build(hashes.toDF(key), [key], block_count))
+    probed = probe(rows.withColumn(key, F.xxhash64(*on)), [key], blocks, block_count, "_likely")
+    likely, others = probed.where("_likely"), probed.where("NOT _likely")
+    return likely.drop(key, "_likely"), others.drop(key, "_likely")
 
 
 def _block(keys: Sequence[str], block_count: int) -> Column:

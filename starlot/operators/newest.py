@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlot.operators.joins import hot_keys
 from starlot.schema import VERSION
 
 
@@ -36,3 +37,24 @@ def newest_with_total(
         F.max_by(F.struct(*others), F.struct(*version)).alias("_row"), F.sum(tally).alias(tally)
     )
     return folded.select(*keys, "_row.*", tally).select(rows.columns)
+
+
+def clustered_newest_with_total(
+    rows: DataFrame, keys: Sequence[str], tally: str, cluster_by: Mapping[str, str]
+) -> DataFrame:
+    """The rows of ``newest_with_total``, arranged for writing by the shuffle that folds them.
+
+    ``cluster_by`` names SQL expressions over the keys, such as a table's partitions. Rows that are
+    equal in them come in as few tasks as their size allows. Hot keys are folded beforehand, so that
+    none overloads a task. ``rows`` are read several times.
+    """
+    key_hash, clusters = F.xxhash64(*keys), list(map(F.expr, cluster_by.values()))
+    if hot := hot_keys(rows, keys):
+        is_hot = key_hash.isin(list(hot))
+        rows = rows.where(~is_hot).union(newest_with_total(rows.where(is_hot), keys, tally))
+    newest_first = Window.partitionBy(*clusters, key_hash, *keys).orderBy(*map(F.desc, VERSION))
+    whole_key = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.repartitionByRange(*clusters, key_hash).withColumns(
+        {"_age": F.row_number().over(newest_first), tally: F.sum(tally).over(whole_key)}
+    )
+    return ranked.where("_age = 1").drop("_age")

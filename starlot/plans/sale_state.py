@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starlot.operators.joins import equi_join, fits_broadcast
 from starlot.schema import DATE, GRAIN
 from starlot.sources.partitions import by_number_in
 from starlot.sources.table import Table
@@ -24,23 +22,17 @@ def sales_table(
 
 
 def fold_batch(
-    table: Table, batch: DataFrame, fold: Callable[[DataFrame], DataFrame], **notes
+    table: Table,
+    batch: DataFrame,
+    fold: Callable[[DataFrame], DataFrame],
+    *,
+    clustered: bool = False,
+    **notes,
 ) -> None:
     """Replace the stored rows of the batch's sales by ``fold(those rows)``.
 
-    If the batch is small enough to broadcast, no other stored row is shuffled. Otherwise ``fold``
-    is given the other rows of the touched partitions as well, and must pass them on.
+    ``fold`` may be given other rows of the touched partitions as well, and must pass them on. In a
+    large table most of those bypass it and are not shuffled. Nor are its own rows shuffled again
+    if it returns them ``clustered`` by the table's levels.
     """
-    sales = batch.select(GRAIN).distinct()
-    is_small = fits_broadcast(sales)
-
-    def change(stored: DataFrame) -> DataFrame:
-        if not is_small or fits_broadcast(stored):
-            return fold(stored)
-        named, others = (
-            equi_join(stored, F.broadcast(sales), GRAIN, how, null_safe=True)
-            for how in ("left_semi", "left_anti")
-        )
-        return others.unionByName(fold(named))
-
-    table.update(batch, change, **notes)
+    table.update_keys(batch.select(GRAIN), fold, clustered=clustered, **notes)

@@ -13,12 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starlot import files
-from starlot.frames import conform, no_rows
+from starlot.frames import conform, no_rows, size_in_bytes
+from starlot.operators import bloom
+from starlot.operators.joins import fits_broadcast
 from starlot.sources.catalog import NULL_VALUE, CatalogName
 from starlot.sources.partitions import Partitioning
 
 log = logging.getLogger(__name__)
 
+# A partition may have so many files besides one for each _FULL_FILE_BYTES that it holds.
+SPARE_FILES = 6
+_FULL_FILE_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Version:
@@ -142,6 +148,35 @@ class Table:
         folders = sorted(set(base.folders).difference(rewritten).union(written))
         self._commit(base, folders, list(self.levels.values()), notes)
 
+    def update_keys(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        *,
+        touched: DataFrame | None = None,
+        clustered: bool = False,
+        **notes,
+    ) -> None:
+        """Like ``update``, for a change that passes on all rows but those with one of ``keys``.
+
+        The other rows of the touched partitions, by default those of the keys, are copied from
+        file to file without a shuffle, and the changed rows get files of their own. If partitions
+        are small or have gathered too many files, all their rows go through ``change`` and are
+        put together again. ``keys`` are read several times, so they should be stored.
+        """
+
+        def changed(rows: DataFrame) -> DataFrame:
+            rows = conform(change(rows), self.schema)
+            return rows if clustered else self._with_levels(rows, False).select(self.schema.names)
+
+        def rewrite(stored: DataFrame) -> DataFrame:
+            if not self._is_worth_copying(stored):
+                return changed(stored)
+            named, others = bloom.split(stored, keys, keys.columns)
+            return others.unionByName(changed(named))
+
+        self.update(keys if touched is None else touched, rewrite, clustered=True, **notes)
+
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to expire."""
         return sorted(set(self._written("*")) - set(self.current().folders))
@@ -165,12 +200,23 @@ class Table:
         rows = reader.load(list(map(files.literal, folders)), self.file_format, self.schema)
         return rows.select(self.schema.names)
 
-    def _write(self, rows: DataFrame, clustered: bool) -> list[str]:
-        rows, write_id = conform(rows, self.schema), f"w{uuid.uuid4().hex}"
+    def _is_worth_copying(self, stored: DataFrame) -> bool:
+        if not self.current().divided_by or fits_broadcast(stored):
+            return False
+        folders = [path.rpartition("/")[0] for path in stored.inputFiles()]
+        full_files = size_in_bytes(stored) // _FULL_FILE_BYTES
+        return len(folders) < full_files + SPARE_FILES * len(set(folders))
+
+    def _with_levels(self, rows: DataFrame, clustered: bool) -> DataFrame:
         rows = rows.withColumns({name: F.expr(sql) for name, sql in self.levels.items()})
         if self.levels and not clustered:
             # Rebalancing gives each partition a few large files and spreads a hot one over tasks.
             rows = rows.hint("rebalance", *self.levels)
+        return rows
+
+    def _write(self, rows: DataFrame, clustered: bool) -> list[str]:
+        rows = self._with_levels(conform(rows, self.schema), clustered)
+        write_id = f"w{uuid.uuid4().hex}"
         writer = rows.write.partitionBy(*self.levels).options(**self.write_options)
         writer.save(f"{self.path}/data/write={write_id}", self.file_format)
         return self._written(write_id)

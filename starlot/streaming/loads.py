@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starlot.frames import stack
-from starlot.operators.newest import newest_with_total
+from starlot.operators.newest import clustered_newest_with_total
 from starlot.plans.cancellations import cancel_sales
 from starlot.plans.dimensions import upsert_dimension
 from starlot.plans.sale_state import DAYS_PER_PARTITION, fold_batch, sales_table
@@ -18,7 +18,7 @@ from starlot.plans.silver import with_derived_columns
 from starlot.plans.star import load_csv, load_star
 from starlot.plans.summary import SalesSummary
 from starlot.plans.warehouse import Warehouse
-from starlot.schema import GRAIN, LONG, SILVER, VERSION, Dimension, struct
+from starlot.schema import DERIVED, GRAIN, LONG, SILVER, VERSION, Dimension, struct
 from starlot.sources.landing import number_lines
 from starlot.sources.runs import RunFolder
 from starlot.sources.table import Table
@@ -47,12 +47,14 @@ def upsert_sales(table: Table, batch: DataFrame, label: str) -> None:
     """One batch of ``keep_sales_current``. A replay is skipped, as it would count twice."""
     if table.current().notes.get("label") == label:
         return
-    arrived = with_derived_columns(batch).withColumn("deliveries", F.lit(1))
+    arrived = batch.drop(*DERIVED).withColumn("deliveries", F.lit(1))
 
     def fold(stored: DataFrame) -> DataFrame:
-        return newest_with_total(stored.unionByName(arrived), GRAIN, "deliveries")
+        versions = stored.drop(*DERIVED).unionByName(arrived)
+        sales = clustered_newest_with_total(versions, GRAIN, "deliveries", table.levels)
+        return with_derived_columns(sales)
 
-    fold_batch(table, batch, fold, label=label)
+    fold_batch(table, batch, fold, clustered=True, label=label)
 
 
 def keep_dimension_current(

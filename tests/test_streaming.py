@@ -28,6 +28,7 @@ from starlot.streaming.runner import (
     keep_running,
 )
 from tests.odd_rows import HEADER
+from tests.shuffles import SALE_COUNT, bytes_shuffled, many_sales, one_shuffle_of, version_of
 from tests.support import (
     day,
     flat_sales,
@@ -283,3 +284,28 @@ def test_running_job_takes_bounded_batches(spark, tmp_path):
     running.stop()
     assert target.runs() == [1, 2]
     assert values(target.read(), "row_id") == list(range(1, 8))
+
+
+def test_silver_shuffles_a_batch_once_and_other_stored_sales_not_at_all(shuffling_spark, tmp_path):
+    spark, feed = shuffling_spark, many_sales(shuffling_spark)
+    table = loads.current_sales_table(spark, str(tmp_path / "silver"))
+    corrections = frame(spark, [version_of(no, SALE_COUNT + no) for no in range(0, SALE_COUNT, 50)])
+    whole = one_shuffle_of(feed)
+    assert bytes_shuffled(spark, partial(loads.upsert_sales, table, feed, "a")) < 1.3 * whole
+    assert bytes_shuffled(spark, partial(loads.upsert_sales, table, corrections, "b")) < whole / 5
+    expected = [(no, 1) if no % 50 else (SALE_COUNT + no, 2) for no in range(SALE_COUNT)]
+    assert values(table.read(), "row_id", "deliveries") == sorted(expected)
+
+
+def test_silver_counts_a_hot_sale_and_its_files_do_not_pile_up(
+    shuffling_spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("starlot.sources.table.SPARE_FILES", 2)
+    table = loads.current_sales_table(shuffling_spark, str(tmp_path / "silver"))
+    hot = [sale(no) for no in range(5000)]
+    file_counts = []
+    for no, rows in enumerate([hot, [sale(5000, dealer_id="A")], [sale(5001, dealer_id="B")]]):
+        loads.upsert_sales(table, frame(shuffling_spark, rows), f"batch {no}")
+        file_counts.append(len(table.read().inputFiles()))
+    assert file_counts == [1, 2, 1]
+    assert values(table.read(), "row_id", "deliveries") == [(4999, 5000), (5000, 1), (5001, 1)]
