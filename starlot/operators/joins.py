@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlot.frames import size_in_bytes, slice_count
+from starlot.operators import bloom
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 10
@@ -44,6 +45,21 @@ def lookup(
     return salted_join(rows, table, on, hot, how, null_safe=null_safe)
 
 
+def sparse_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """A left ``lookup`` in a stored ``table`` that few of ``rows`` match.
+
+    If the table is too large to broadcast, ``rows`` are read twice and only those that pass a Bloom
+    filter of its keys are shuffled.
+    """
+    if fits_broadcast(table):
+        return equi_join(rows, F.broadcast(table), on, "left")
+    likely, others = bloom.split(rows, table, on)
+    paired = lookup(likely, table, on, skewed_like=skewed_like)
+    return paired.unionByName(others, allowMissingColumns=True)
+
+
 def lookup_each(
     rows: DataFrame, tables: Mapping[str, DataFrame], skewed_like: DataFrame | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starlot.operators import bloom
 from starlot.operators.joins import lookup
 from starlot.operators.newest import newest
 from starlot.plans.cancellations import not_cancelled
@@ -39,13 +40,18 @@ def load_fact_with_placeholders(warehouse: Warehouse) -> int:
     sale waits, use this job in place of ``load_fact``, which would add a correction beside it.
     """
     fact, last_run = warehouse.fact, warehouse.silver.last_run()
-    waiting, (pending, _) = waiting_sales(warehouse), pending_sales(warehouse, last_run)
+    waiting, (pending, taken_from) = waiting_sales(warehouse), pending_sales(warehouse, last_run)
     stamp = next_stamp(fact, last_run)
     with temporary_stages(warehouse.spark):
         still_valid = not_cancelled(warehouse, waiting.select(pending.columns), waiting)
-        sales = staged(newest(pending.union(still_valid), GRAIN))
-        keyed = staged(with_placeholder_keys(sales, warehouse.read_dimensions()))
-        complete, incomplete = keyed.where("unknown_count = 0"), keyed.where("unknown_count > 0")
+        # Each sale is pending only once, so only those that also wait have versions to compare.
+        revised, others = bloom.split(pending, waiting, GRAIN)
+        sales = others.union(newest(revised.union(still_valid), GRAIN))
+        ids = taken_from.select(GRAIN).union(waiting.select(GRAIN))
+        keyed = with_placeholder_keys(sales, warehouse.read_dimensions(), ids)
+        waits = F.col("unknown_count") > 0
+        keyed = staged(keyed.withColumns({name: F.when(waits, F.col(name)) for name in GRAIN}))
+        complete, incomplete = keyed.where(~waits), keyed.where(waits)
 
         def as_fact_rows(some: DataFrame) -> DataFrame:
             return written_in_run(some.select(KEYED_SALE), stamp)
@@ -55,8 +61,8 @@ def load_fact_with_placeholders(warehouse: Warehouse) -> int:
             merged = upsert_sales(settled, as_fact_rows(complete))
             return merged.unionByName(as_fact_rows(incomplete))
 
-        fact.update(
-            keyed.unionByName(waiting),
+        fact.update_keys(
+            keyed.unionByName(waiting).select(FACT_KEYS),
             rekey,
             silver_run=last_run,
             stamp=stamp,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starlot.frames import stack
 from starlot.functions.columns import total
+from starlot.operators.joins import sparse_lookup
 from starlot.operators.newest import newest
 from starlot.plans import (
     cancellations,
@@ -166,10 +167,11 @@ def fact_late_member_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     load_dimensions(warehouse, INCREMENTAL, skip_null_id=True)
     placeholders.load_fact_with_placeholders(warehouse)
 
-    flat = with_members(warehouse.fact.read_by_name(), without_labels(warehouse.read_dimensions()))
     waiting = placeholders.waiting_sales(warehouse).select("row_id", "unknown_count")
-    counted = flat.join(waiting, "row_id", "left").fillna({"unknown_count": 0})
-    return counted.select(*GRAIN, *FACT_KEYS, "revenue", "units_sold", "unknown_count")
+    stored = warehouse.fact.read_by_name()
+    counted = sparse_lookup(stored, waiting, ["row_id"]).fillna({"unknown_count": 0})
+    flat = with_members(counted, without_labels(warehouse.read_dimensions()))
+    return flat.select(*GRAIN, *FACT_KEYS, "revenue", "units_sold", "unknown_count")
 
 
 def fact_source_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

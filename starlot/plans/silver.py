@@ -12,7 +12,9 @@ from starlot import files
 from starlot.frames import require_schema
 from starlot.functions.sales import model_category, rev_per_unit
 from starlot.operators.newest import newest, newest_with_total
+from starlot.operators.repeats import fold_repeats
 from starlot.schema import BRONZE, GRAIN, SILVER
+from starlot.scratch import temporary_stages
 from starlot.sources.runs import RunFolder
 
 log = logging.getLogger(__name__)
@@ -46,7 +48,19 @@ def load_silver(
     several runs take its newest row. A run with a ``label`` is appended at most once.
     """
     bronze = read_bronze(spark, bronze_path)
-    return RunFolder(spark, silver_path, SILVER).append(clean_sales(bronze), label)
+    return append_clean_sales(RunFolder(spark, silver_path, SILVER), bronze, label)
+
+
+def append_clean_sales(silver: RunFolder, bronze: DataFrame, label: str | None = None) -> int:
+    """Append the ``clean_sales`` of stored bronze rows as one run, and return its number.
+
+    A sale that was delivered only once goes from file to file without a shuffle.
+    """
+    if label is not None and (earlier := silver.find(label)) is not None:
+        return earlier
+    with temporary_stages(silver.spark):
+        sales = fold_repeats(with_derived_columns(bronze), GRAIN, lambda rows, _: clean_sales(rows))
+        return silver.append(sales, label)
 
 
 def compact_silver(silver: DataFrame, target_path: str) -> DataFrame:

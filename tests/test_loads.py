@@ -19,6 +19,7 @@ from starlot.plans.warehouse import Locations, Warehouse
 from starlot.schema import BRANCH, DEALER, FEED_COLUMNS, MARKS, SENDER_NAMES
 from starlot.scratch import staged
 from starlot.sources.catalog import NameTaken
+from tests.shuffles import SALE_COUNT, bytes_shuffled, many_sales, one_shuffle_of
 from tests.support import (
     day,
     failing,
@@ -257,3 +258,22 @@ def test_extract_is_strictly_above_each_mark_and_skips_old_files(spark, sources)
     increment = watermarks.extract(staged(frame(spark, rows)), marks)
     assert values(increment, "source_system") == ["0", "new"]
     assert "GreaterThan(modified_at" in plan_of(increment)
+
+
+def test_silver_load_and_late_member_repair_leave_most_sales_unshuffled(shuffling_spark, tmp_path):
+    spark, warehouse = shuffling_spark, Warehouse.temporary(shuffling_spark)
+    feed = many_sales(spark)
+    feed.union(feed.where("row_id < 100")).write.parquet(bronze := str(tmp_path / "bronze"))
+    cleaning = bytes_shuffled(spark, partial(load_silver, spark, bronze, warehouse.silver.path))
+    load_dimensions(warehouse)
+    add_to_silver(warehouse, *[sale(-n - 1, dealer_id="Late", date_id=f"DT{n}") for n in (0, 40)])
+    load_fact_with_placeholders(warehouse)
+    assert values(waiting_sales(warehouse), "row_id") == [-41, -1]
+
+    load_dimension(warehouse, DEALER, INCREMENTAL)
+    repair = bytes_shuffled(spark, partial(load_fact_with_placeholders, warehouse))
+    stored = warehouse.fact.read()
+    assert values(stored, "row_id") == [-41, -1, *range(SALE_COUNT)]
+    assert values(stored.where("row_id < 0"), DEALER.key) == [101, 101]
+    assert repair < one_shuffle_of(stored) / 5
+    assert cleaning < one_shuffle_of(feed) / 3
