@@ -1,5 +1,6 @@
 """Cancelled sales and withdrawn deliveries."""
 
+from functools import partial
 from itertools import permutations
 
 import pytest
@@ -8,10 +9,12 @@ from starlot import files
 from starlot.plans.cancellations import cancel_sales
 from starlot.plans.fact import rebuild_period
 from starlot.plans.star import load_increment, load_star
+from starlot.plans.warehouse import Warehouse
 from starlot.plans.withdrawal import withdraw_delivery
 from starlot.schema import DEALER, FACT_KEYS, NOTICES
 from starlot.streaming.loads import keep_star_in_step
 from starlot.streaming.runner import arriving_files, drain
+from tests.shuffles import SALE_COUNT, bytes_shuffled, many_sales, one_shuffle_of, version_of
 from tests.support import (
     day,
     failing,
@@ -129,3 +132,17 @@ def test_interrupted_withdrawal_is_finished_and_restores_adopted_rows(spark, ado
     restored = values(flat_sales(adopted), "revenue", "dealer_name")
     assert restored == [(100, "Kept"), (200, "Kept"), (300, None)]
     assert adopted.silver.find("monday") == 1 and adopted.silver.read().isEmpty()
+
+
+def test_cancelling_and_booking_again_shuffle_few_of_the_stored_sales(shuffling_spark):
+    spark, warehouse = shuffling_spark, Warehouse.temporary(shuffling_spark)
+    load_star(warehouse, many_sales(spark))
+    whole, void = one_shuffle_of(warehouse.fact.read()), range(0, SALE_COUNT, 1000)
+    notices = frame(spark, [version_of(no, no) | {"cancelled_at": day(20)} for no in void], NOTICES)
+    assert bytes_shuffled(spark, partial(cancel_sales, warehouse, notices)) < whole / 4
+
+    # The first two versions are later than the notices, and the third is earlier.
+    again = frame(spark, map(version_of, [0, 5000, 9000], [40_000, 40_001, 20_000]))
+    assert bytes_shuffled(spark, partial(load_star, warehouse, again)) < whole / 4
+    standing = [no for no in range(SALE_COUNT) if no not in void]
+    assert values(warehouse.fact.read(), "row_id") == [*standing, 40_000, 40_001]
