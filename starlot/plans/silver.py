@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +68,16 @@ def compact_silver(silver: DataFrame, target_path: str) -> DataFrame:
     """Rewrite the runs of silver as few files, one row per sale, divided by ``sale_year``.
 
     ``stored_copies`` tells how many rows each sale had. The new folder appears only when it is
-    complete, and the old one is left as it is, so readers can move over at their own pace.
+    complete, and the old one is left as it is, so readers can move over at their own pace. A sale
+    that is stored once is shuffled only once, to its year.
     """
     spark = silver.sparkSession
     counted = silver.withColumn("stored_copies", F.lit(1))
-    compacted = newest_with_total(counted, GRAIN, "stored_copies")
     target_path = files.absolute(spark, target_path)
     draft = f"{target_path}.draft-{uuid.uuid4().hex}"
-    compacted.hint("rebalance", "sale_year").write.partitionBy("sale_year").parquet(draft)
+    with temporary_stages(spark):
+        compacted = fold_repeats(counted, GRAIN, partial(newest_with_total, tally="stored_copies"))
+        compacted.hint("rebalance", "sale_year").write.partitionBy("sale_year").parquet(draft)
     files.publish(spark, draft, target_path)
     return spark.read.schema(compacted.schema).parquet(target_path)
 

@@ -13,6 +13,7 @@ from starlot.plans.summary import SalesSummary, monthly_dealer_summary
 from starlot.plans.warehouse import Warehouse
 from starlot.schema import DEALER, DIMENSIONS, FACT_KEYS
 from starlot.sources.runs import RunFolder
+from tests.shuffles import SALE_COUNT, bytes_shuffled, many_sales, one_shuffle_of, version_of
 from tests.support import failing, flat_sales, frame, sale, values, write_lake
 
 
@@ -126,3 +127,14 @@ def test_interrupted_refresh_must_be_repeated_and_then_counts_once(spark, tmp_pa
     for label in ("first", "first", "second"):
         summary.refresh(increment, label)
     assert values(summary.read()) == [("DLR1", 2024, 1, 1, 1000)]
+
+
+def test_compaction_shuffles_a_sale_that_is_stored_once_only_once(shuffling_spark, tmp_path):
+    spark, target = shuffling_spark, str(tmp_path / "new")
+    old = RunFolder(spark, str(tmp_path / "old"))
+    old.append(many_sales(spark))
+    old.append(frame(spark, [version_of(no, SALE_COUNT + no) for no in range(0, SALE_COUNT, 50)]))
+    shuffled = bytes_shuffled(spark, lambda: compact_silver(old.read(), target))
+    expected = [(no, 1) if no % 50 else (SALE_COUNT + no, 2) for no in range(SALE_COUNT)]
+    assert values(spark.read.parquet(target), "row_id", "stored_copies") == sorted(expected)
+    assert shuffled < 1.5 * one_shuffle_of(old.read())
