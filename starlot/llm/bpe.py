@@ -18,7 +18,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlot.llm import batches, corpus, segments
@@ -39,6 +39,7 @@ _BATCH = """words array<struct<bytes binary, ids array<int>>>,
     portions array<array<struct<doc_id long, word_numbers array<int>>>>"""
 
 Ranks = Mapping[bytes, int]
+Pieces = Sequence[bytes | None]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -83,28 +84,50 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN) -> DataF
     return (
         corpus.texts(docs)
         .mapInArrow(number_words, _BATCH)
-        .select(let(encode_words, _rank_map(ranks)).alias("ids_by_word"), "portions")
+        .withColumn("rank_map", _as_data(docs.sparkSession, _rank_map(ranks)))
+        .select(let(encode_words, F.col("rank_map")).alias("ids_by_word"), "portions")
         .select("ids_by_word", F.explode("portions").alias("documents"))
         .select(F.inline(F.transform("documents", assemble)))
     )
 
 
-def decode(token_ids: Column | str, ranks: Ranks) -> Column:
-    """The bytes that ``token_ids`` stand for. Null gives null; an unknown id is an error."""
+def decode(token_ids: Column | str, ranks: Ranks | Column) -> Column:
+    """The bytes that ``token_ids`` stand for. Null gives null; an unknown id is an error.
+
+    A large vocabulary is better given as a column that ``with_pieces`` made of ``pieces_of`` it.
+    """
+    return concatenate(token_ids, ranks if isinstance(ranks, Column) else pieces_of(ranks))
+
+
+def pieces_of(ranks: Ranks) -> Pieces:
+    """The piece of each rank from 0, or None if there is none."""
     pieces = {rank: piece for piece, rank in ranks.items()}
-    return concatenate(token_ids, [pieces.get(rank) for rank in range(max(pieces) + 1)])
+    return [pieces.get(rank) for rank in range(max(pieces) + 1)]
+
+
+def with_pieces(rows: DataFrame, **pieces: Pieces) -> DataFrame:
+    """Add each list of ``pieces`` as a column for ``concatenate``, but not to the plan's text.
+
+    Use such a column once, in the next ``select``. It is then shared and not copied into each row.
+    """
+    spark = rows.sparkSession
+    return rows.withColumns({x: _as_data(spark, _piece_table(each)) for x, each in pieces.items()})
 
 
-def concatenate(numbers: Column | str, pieces: Sequence[bytes | None]) -> Column:
+def concatenate(numbers: Column | str, pieces: Pieces | Column) -> Column:
     """The ``pieces`` that an array of ``numbers`` selects, as one binary value."""
-    encoded = [piece and base64.b64encode(piece).decode() for piece in pieces]
-    # Only strings can be joined in linear time. The casts to them and back keep every byte.
-    table = _literal(encoded, "array<binary>").cast("array<string>")
+    table = pieces if isinstance(pieces, Column) else _piece_table(pieces)
     unknown = F.raise_error("a token id is not in the vocabulary")
     chosen = F.transform(numbers, lambda number: F.coalesce(F.get(table, number), unknown))
     return F.array_join(chosen, "").cast("binary")
 
 
+def _piece_table(pieces: Pieces) -> Column:
+    encoded = [piece and base64.b64encode(piece).decode() for piece in pieces]
+    # Only strings can be joined in linear time. The casts to them and back keep every byte.
+    return _literal(encoded, "array<binary>").cast("array<string>")
+
+
 def _rank_map(ranks: Ranks) -> Column:
     """The ranks by piece, one character per byte, in buckets because Spark scans a map's keys."""
     buckets = [{} for _ in range(_BUCKETS)]
@@ -119,6 +142,11 @@ def _literal(value: list, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def _as_data(spark: SparkSession, constant: Column) -> Column:
+    """A constant as a subquery. Spark spells out a literal in plan texts, which it keeps."""
+    return spark.sql("VALUES (0)").select(constant.alias("constant")).scalar()
+
+
 def _fold(word_bytes: Column, rank_of: Callable[[Column], Column]) -> Column:
     """The ids of one word.
 

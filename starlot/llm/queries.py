@@ -119,11 +119,12 @@ def tokens_with_digests(docs: DataFrame) -> DataFrame:
     """The ``token_ids`` of ``docs``, their SHA-256 as 32-bit integers, and that of their text."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
     little_endian = [rank.to_bytes(4, "little") for rank in range(max(ranks.values()) + 1)]
-    return bpe.encode(docs, ranks).select(
+    encoded = bpe.encode(docs, ranks)
+    return bpe.with_pieces(encoded, id_bytes=little_endian, pieces=bpe.pieces_of(ranks)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.concatenate("token_ids", little_endian), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2(bpe.concatenate("token_ids", F.col("id_bytes")), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("token_ids", F.col("pieces")), 256).alias("decoded_sha256"),
         "token_ids",
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlot.frames import sized_like
 from starlot.operators.joins import lookup
 from starlot.scratch import staged
 
@@ -19,8 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes = []
     while not passes or not edges.isEmpty():
-        passes.append(_choose_leaders(edges, seed=len(passes)))
-        edges = staged(_contract(edges, passes[-1]))
+        # Leaders are read several times, and late passes have too few rows to fill many tasks.
+        passes.append(staged(sized_like(_choose_leaders(edges, seed=len(passes)), edges)))
+        edges = staged(sized_like(_contract(edges, passes[-1]), edges))
 
     final = passes.pop()
     for leaders in reversed(passes):

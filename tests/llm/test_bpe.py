@@ -95,3 +95,9 @@ def test_unknown_ids_and_incomplete_vocabularies_are_refused(spark):
 
 def test_encoding_needs_no_shuffle(spark):
     assert "Exchange" not in plan_of(bpe.encode(frame(spark, documents(["a"])), BYTES))
+
+
+def test_the_vocabulary_is_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark):
+    plan = plan_of(queries.tokens_with_digests(frame(spark, documents(["a"]))))
+    assert len(plan) < 100_000
+    assert not regex.search(r"AS (rank_map|id_bytes|pieces)#", plan)

@@ -5,6 +5,7 @@ from collections import defaultdict
 from starlot.operators import bloom
 from starlot.operators.components import connected_components
 from starlot.operators.sampling import stratified_sample
+from starlot.scratch import staged
 from tests.support import values
 
 
@@ -35,3 +36,10 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     for node, leader in values(connected_components(edges)):
         members[leader].append(node)
     assert sorted(members.values()) == [list(range(201)), list(range(1000, 1300)), [2000]]
+
+
+def test_components_of_a_small_graph_are_not_dealt_over_all_partitions(wide_spark):
+    edges = staged(wide_spark.range(100).selectExpr("id AS a", "id + 100 AS b"))
+    components = connected_components(edges)
+    assert len(components.inputFiles()) == 1
+    assert values(components.groupBy("leader").count(), "count") == [2] * 100
